@@ -79,4 +79,5 @@ class QualityMonitor:
             "rule string, n_flagged bigint, n_total bigint, threshold_warn double, threshold_fail double",
         )
         totals = union_all([zeros, *counts]).groupBy("rule").agg(*[F.sum(c).alias(c) for c in zeros.columns[1:]])
-        return quality.grade(totals).drop("threshold_warn", "threshold_fail")
+        graded = quality.grade(totals).withColumn("rate", F.bround("rate", quality.RATE_DECIMALS))
+        return graded.drop("threshold_warn", "threshold_fail")
