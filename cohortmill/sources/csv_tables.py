@@ -14,6 +14,8 @@ from cohortmill.runtime import small_table
 # A file that may hold line breaks inside fields is read by a single task, so written files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+CSV_FILES = "*.[cC][sS][vV]"
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A derived row_seq holds the file's number above this many bits and the position within the file below them.
@@ -41,7 +43,7 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> Data
     one that differs fails the read, where Spark by default would silently match it by position. `multiline=False`
     promises that no field holds a line break, which lets many tasks share one huge file.
     """
-    scan = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, pathGlobFilter="*.csv").csv(path)
+    scan = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, pathGlobFilter=CSV_FILES).csv(path)
     names = {name: name.strip(WHITE_SPACE) for name in scan.columns if name != ROW_SEQ}
     cells = [F.col(quoted(name)).alias(trimmed) for name, trimmed in names.items()]
     ordered = scan if ROW_SEQ in scan.columns else _in_file_order(scan)

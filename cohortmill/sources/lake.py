@@ -20,7 +20,7 @@ from cohortmill.extract import ROW_SEQ, TABLES, Extract
 from cohortmill.operators.cohort import COHORT_TYPES, STRATA_TYPES
 from cohortmill.runtime import concurrently, small_table
 from cohortmill.sources import files
-from cohortmill.sources.csv_tables import read_raw_csv, read_typed_csv, write_csv
+from cohortmill.sources.csv_tables import CSV_FILES, read_raw_csv, read_typed_csv, write_csv
 from cohortmill.sources.parquet import read_by_site, write_by_site
 from cohortmill.sources.versions import VersionedFolder
 from cohortmill.study import Study
@@ -37,7 +37,7 @@ def read_csv_extract(spark: SparkSession, folder: str, multiline: bool = True) -
     """The five raw tables from `<folder>/<table>/*.csv`. A table without files has no columns, and so fails ingest."""
 
     def read(name: str) -> DataFrame:
-        if files.matching(spark, folder, f"{name}/*.csv"):
+        if files.matching(spark, folder, f"{name}/{CSV_FILES}"):
             return read_raw_csv(spark, f"{folder}/{name}", multiline)
         return small_table(spark, [], f"{ROW_SEQ} bigint")
 

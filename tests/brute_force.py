@@ -117,3 +117,15 @@ def cox(x, time, event):
         covariance = np.linalg.inv(sum(day[2] for day in days))
         beta = beta + covariance @ sum(day[1] for day in days)
     return beta, covariance, days
+
+
+def headlines(cohort):
+    """The four ratios that sum up a run."""
+    x, y = terms(cohort), cohort.improved_12mo
+    short = terms(cohort, ["age_at_index", "baseline_logmar", "sex"])
+    return {
+        "crude_or": np.exp(logistic(x.exposed, y)[0][1]),
+        "adjusted_or": np.exp(logistic(x, y)[0][1]),
+        "iptw_or": np.exp(logistic(x.exposed, y, capped_weights(cohort))[0][1]),
+        "cox_hr": np.exp(cox(short, cohort.time_to_event_days, cohort.event_observed)[0][0]),
+    }
