@@ -16,8 +16,13 @@ def quoted(name: str) -> str:
 
 
 def strip(text: Column | str) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at either end.
+
+    Most cells begin and end with a visible ASCII character, which is much cheaper to test than to trim them.
+    """
+    cell = F.col(text) if isinstance(text, str) else text
+    is_bare = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
+    return F.when(is_bare, cell).otherwise(F.btrim(cell, F.lit(WHITE_SPACE)))
 
 
 def or_empty(text: Column | str) -> Column:

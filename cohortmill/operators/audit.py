@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.relational import keep_last, with_costly_column
+from cohortmill.operators.relational import keep_first, with_costly_column
 from cohortmill.operators.schema import FAIL
 
 HEADLINE_ESTIMATES = ("crude_or", "adjusted_or", "iptw_or", "cox_hr")
@@ -68,7 +68,7 @@ def stage_records(parsed: DataFrame) -> DataFrame:
 
 def latest_accounts(records: DataFrame) -> DataFrame:
     """One record per run and stage: that of the manifest written last, and within it the last entry."""
-    return keep_last(records, ["run_id", "stage"], F.struct("written_at", "manifest_id", "entry_no"))
+    return keep_first(records, ["run_id", "stage"], F.struct("written_at", "manifest_id", "entry_no").desc())
 
 
 def latest_runs(audit: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ partitioning. Passing `unit=("eye",)` makes the treated eye, not the patient, th
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,16 +45,23 @@ STRATA_TYPES = {"site_volume_tertile": "string", "age_group": "string"}
 EYES = ("OD", "OS")
 
 
-def with_first_diagnosis(curated: Extract, definition: CohortDefinition, how: str = "inner") -> DataFrame:
-    """Patients with `first_dme_date`, their earliest qualifying diagnosis. `how="left"` keeps those without one."""
-    first = (
+def first_diagnoses(curated: Extract, definition: CohortDefinition) -> DataFrame:
+    """`first_dme_date`, the earliest qualifying diagnosis, for each patient id that has one."""
+    return (
         curated["diagnoses"]
         .where(F.col("diagnosis_code").isin(*definition.qualifying_codes))
         .groupBy(*curated.patient_key)
         .agg(F.min("diagnosis_date").alias("first_dme_date"))
     )
+
+
+def with_demographics(rows: DataFrame, curated: Extract, all_patients: bool = False) -> DataFrame:
+    """Add birth date, sex, race and home site, and drop unknown patients. `all_patients` adds those not in `rows`.
+
+    This join comes last, so that the timelines before it stay narrow.
+    """
     people = curated["patients"].select(*curated.patient_key, "birth_date", "sex", "race", "site_id")
-    return temporal.join_by_patient(people, first, curated.patient_key, how)
+    return temporal.join_by_patient(people, rows, curated.patient_key, "left" if all_patients else "inner")
 
 
 def exposure_events(curated: Extract, definition: CohortDefinition) -> DataFrame:
@@ -71,14 +76,14 @@ def treatment_history(
     """Index date, arm and study-drug use around it, for each diagnosed patient who ever had a study drug.
 
     The arm is the drug of the index date, the first by name if there are several; switching later does not change
-    it. `index_date` is null if all injections precede the diagnosis. `how="left"` keeps every other patient too.
+    it. `index_date` is null if all injections precede the diagnosis. `how="left"` keeps the never treated too.
     """
     key = [*curated.patient_key, *unit]
-    people = with_first_diagnosis(curated, definition, how)
+    diagnosed = first_diagnoses(curated, definition)
     dose = F.struct(F.col("injection_date").alias("index_date"), F.col("medication").alias("treatment"))
     start = F.min(F.when(F.col("injection_date") >= F.col("first_dme_date"), dose)).over(Window.partitionBy(*key))
     timeline = (
-        temporal.join_by_patient(people, exposure_events(curated, definition), curated.patient_key, how)
+        temporal.join_by_patient(diagnosed, exposure_events(curated, definition), curated.patient_key, how)
         .withColumn("start", start)
         .select("*", "start.*", F.datediff("injection_date", "start.index_date").alias("day"))
     )
@@ -87,7 +92,7 @@ def treatment_history(
     history = temporal.summarize(
         timeline,
         key,
-        [*people.columns, "index_date", "treatment"],
+        ["first_dme_date", "index_date", "treatment"],
         ever_treated=F.count("injection_date") > 0,
         last_prior_day=temporal.last_day(F.col("day") < 0),
         injection_count_yr1=F.count_if(within((0, definition.followup_days))),
@@ -95,17 +100,14 @@ def treatment_history(
         n_other_drug=F.count_if(after_start & other_drug),
         days_to_switch=temporal.first_day(after_start & other_drug),
     )
-    return history.withColumns(
-        {
-            "age_at_index": age_in_years("birth_date", "index_date"),
-            "has_prior_use": F.when(F.col("last_prior_day") >= -definition.washout_days, 1).otherwise(0),
-        }
-    )
+    in_washout = F.col("last_prior_day") >= -definition.washout_days
+    return history.withColumn("has_prior_use", F.when(in_washout, 1).otherwise(0))
 
 
-def starters(curated: Extract, definition: CohortDefinition, unit: Sequence[str] = ()) -> DataFrame:
+def starters(curated: Extract, definition: CohortDefinition) -> DataFrame:
     """Everybody with an index date, before any exclusion."""
-    return treatment_history(curated, definition, unit).where(F.col("index_date").isNotNull())
+    started = treatment_history(curated, definition).where(F.col("index_date").isNotNull())
+    return _with_age(with_demographics(started, curated))
 
 
 def with_outcomes(
@@ -150,8 +152,12 @@ def with_outcomes(
     ).drop("baseline", "followup")
 
 
-def _entry_criteria(definition: CohortDefinition) -> dict[str, Column]:
-    """What must hold at the index date, in order, each under the reason given to those who fail it."""
+def _with_age(people: DataFrame) -> DataFrame:
+    return people.withColumn("age_at_index", age_in_years("birth_date", "index_date"))
+
+
+def _criteria(definition: CohortDefinition) -> dict[str, Column]:
+    """What a member of the cohort must meet, in order, each under the reason given to those who fail it."""
     age = F.col("age_at_index")
     return {
         "no_diagnosis": F.col("first_dme_date").isNotNull(),
@@ -160,13 +166,17 @@ def _entry_criteria(definition: CohortDefinition) -> dict[str, Column]:
         "age": (age >= definition.min_age) & (age < definition.under_age),
         "unknown_sex": F.col("sex").isNotNull(),
         "prior_use": F.col("has_prior_use") == 0,
+        "no_baseline": F.col("baseline_logmar").isNotNull(),
+        "no_followup": F.col("followup_logmar").isNotNull(),
     }
 
 
 def eligible_starters(curated: Extract, definition: CohortDefinition, unit: Sequence[str] = ()) -> DataFrame:
     """Those who meet every criterion but need not have come back for the follow-up measurement."""
-    entrants = treatment_history(curated, definition, unit).where(reduce(and_, _entry_criteria(definition).values()))
-    return with_outcomes(entrants, curated, definition, unit).where(F.col("baseline_logmar").isNotNull())
+    criteria = _criteria(definition)
+    new_users = treatment_history(curated, definition, unit).where(criteria["no_index"] & criteria["prior_use"])
+    people = _with_age(with_demographics(with_outcomes(new_users, curated, definition, unit), curated))
+    return people.where(criteria["age"] & criteria["unknown_sex"] & criteria["no_baseline"])
 
 
 def completers(curated: Extract, definition: CohortDefinition, unit: Sequence[str] = ()) -> DataFrame:
@@ -188,12 +198,9 @@ def eye_level_cohort(curated: Extract, definition: CohortDefinition) -> DataFram
 
 def screen(curated: Extract, definition: CohortDefinition) -> DataFrame:
     """Every patient with the cohort's columns and `reason`: the first criterion they fail, or `included`."""
-    criteria = _entry_criteria(definition) | {
-        "no_baseline": F.col("baseline_logmar").isNotNull(),
-        "no_followup": F.col("followup_logmar").isNotNull(),
-    }
-    reason = F.coalesce(*[F.when(~met, name) for name, met in criteria.items()], F.lit("included"))
-    everybody = with_outcomes(treatment_history(curated, definition, how="left"), curated, definition)
+    reason = F.coalesce(*[F.when(~met, name) for name, met in _criteria(definition).items()], F.lit("included"))
+    diagnosed = with_outcomes(treatment_history(curated, definition, how="left"), curated, definition)
+    everybody = _with_age(with_demographics(diagnosed, curated, all_patients=True)).fillna({"ever_treated": False})
     return everybody.select(*curated.scope, *COHORT_COLUMNS, "ever_treated", reason.alias("reason"))
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.extract import ROW_SEQ, TABLES, Extract
-from cohortmill.operators.relational import keep_first, lookup
+from cohortmill.extract import COHORT_TABLES, ROW_SEQ, TABLES, Extract
+from cohortmill.operators.relational import first_values, keep_first, lookup
 from cohortmill.operators.standardize import fill_empty_cells, standardize, with_logmar
 from cohortmill.study import Standards
 
@@ -18,7 +18,7 @@ def registered_ids(raw: Extract) -> DataFrame:
 
 def registered_rows(raw: Extract, table: str) -> DataFrame:
     """The raw rows of an event table whose patient is registered."""
-    return lookup(fill_empty_cells(raw[table]), registered_ids(raw), raw.patient_key, "left_semi")
+    return lookup(fill_empty_cells(raw[table]), registered_ids(raw), raw.patient_key, "left_semi").to(raw[table].schema)
 
 
 def orphan_rows(raw: Extract, table: str, standards: Standards) -> DataFrame:
@@ -27,32 +27,44 @@ def orphan_rows(raw: Extract, table: str, standards: Standards) -> DataFrame:
     return standardize(orphans.to(raw[table].schema), table, standards)
 
 
-def usable_rows(raw: Extract, table: str, standards: Standards, drop_orphans: bool = True) -> DataFrame:
+def usable_rows(raw: Extract, table: str, standards: Standards) -> DataFrame:
     """The typed rows that can stand for their record, repeats included.
 
     An event needs a registered patient, a date and its whole key. Patients are always usable: one without birth date
     or sex is kept here, and excluded later where the loss is counted.
     """
-    spec = TABLES[table]
     if table == "patients":
         return standardize(raw[table], table, standards)
-    events = registered_rows(raw, table).to(raw[table].schema) if drop_orphans else raw[table]
-    return standardize(events, table, standards).dropna(subset=sorted({spec.date_column, *spec.key}))
+    return _complete_events(registered_rows(raw, table), table, standards)
 
 
-def curate_table(raw: Extract, table: str, standards: Standards, drop_orphans: bool = True) -> DataFrame:
+def curate_table(raw: Extract, table: str, standards: Standards) -> DataFrame:
     """The first usable row of each record. A later copy survives when the first has a bad date or patient."""
-    usable = usable_rows(raw, table, standards, drop_orphans)
-    return keep_first(usable, [*raw.scope, *TABLES[table].key]).drop(ROW_SEQ)
+    return keep_first(usable_rows(raw, table, standards), [*raw.scope, *TABLES[table].key]).drop(ROW_SEQ)
+
 
+def curate(raw: Extract, standards: Standards) -> Extract:
+    """Curate every table of the extract."""
+    return Extract({name: curate_table(raw, name, standards) for name in raw.tables}, raw.scope)
 
-def curate(raw: Extract, standards: Standards, drop_orphans: bool = True) -> Extract:
-    """Curate every table of the extract.
 
-    A caller that joins all events to `patients` anyway, as the cohort does, saves a join per table with
-    `drop_orphans=False`.
+def curate_for_cohort(raw: Extract, standards: Standards) -> Extract:
+    """Only as much curation as the cohort operators need; they give the same results on this as on `curate`.
+
+    They join everything to `patients` in the end and look only at the first diagnosis. So here the events of unknown
+    patients and repeated diagnoses stay, which saves four shuffles, and columns that they do not read are left out.
     """
-    return Extract({name: curate_table(raw, name, standards, drop_orphans) for name in raw.tables}, raw.scope)
+
+    def lean(table: str) -> DataFrame:
+        key = [*raw.scope, *TABLES[table].key]
+        if table == "patients":
+            return first_values(standardize(raw[table], table, standards), key, ["birth_date", "sex", "race", "site_id"])
+        events = _complete_events(raw[table], table, standards)
+        if table == "visual_acuity":
+            return first_values(events, key, ["logmar"])
+        return events.select(*key).distinct() if table == "injections" else events
+
+    return Extract({name: lean(name) for name in COHORT_TABLES if name in raw.tables}, raw.scope)
 
 
 def implausible_measurements(raw: Extract, standards: Standards) -> DataFrame:
@@ -60,3 +72,8 @@ def implausible_measurements(raw: Extract, standards: Standards) -> DataFrame:
     readings = with_logmar(fill_empty_cells(raw["visual_acuity"]))
     implausible = readings.where(~F.col("logmar").between(*standards.logmar_range))
     return lookup(implausible, registered_ids(raw), raw.patient_key, "left_semi")
+
+
+def _complete_events(events: DataFrame, table: str, standards: Standards) -> DataFrame:
+    spec = TABLES[table]
+    return standardize(events, table, standards).dropna(subset=sorted({spec.date_column, *spec.key}))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.extract import ROW_SEQ, Extract
 from cohortmill.operators import schema
-from cohortmill.operators.relational import lookup, union_all
+from cohortmill.operators.relational import first_rows, lookup, union_all
 from cohortmill.operators.rules import STRUCTURAL, Rule, default_rules
 from cohortmill.operators.schema import FAIL, PASS, WARN
 from cohortmill.operators.standardize import fill_empty_cells, standardize, with_logmar, with_parsed_date
@@ -201,15 +201,12 @@ def _patient_facts(raw: Extract, study: Study, wanted: set[str]) -> DataFrame:
 def _repeat_marks(raw: Extract, number: int, rule: Rule, by: Sequence[str]) -> DataFrame:
     """Counts of first rows, and the earliest repeats of each key as candidate examples.
 
-    Later repeats are needed for neither. Spark applies a limit on rank before the shuffle as well as after it, so a
-    key with a billion copies sends only a handful of rows per task.
+    Later repeats are needed for neither, so a key with a billion copies sends only a handful of rows per task.
     """
-    same_key = Window.partitionBy(*raw.scope, *rule.unique_on).orderBy(ROW_SEQ)
-    ranked = fill_empty_cells(raw[rule.table]).withColumn("_rank", F.row_number().over(same_key))
     is_repeat = F.col("_rank") > 1
     example = (F.col(rule.example) if rule.example else F.lit(None)).cast("string")
     return (
-        ranked.where(F.col("_rank") <= 1 + N_EXAMPLES)
+        first_rows(fill_empty_cells(raw[rule.table]), [*raw.scope, *rule.unique_on], ROW_SEQ, 1 + N_EXAMPLES, "_rank")
         .groupBy(
             *raw.scope,
             *by,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cohortmill.extract import ROW_SEQ
 from cohortmill.functions import draws
-from cohortmill.functions.text import quoted
 from cohortmill.runtime import fits_in_broadcast
 
 # A join key is split into lanes of about this many rows. Key sizes are estimated from a share of the rows.
@@ -36,20 +35,29 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Column | str = ROW_SEQ) -> DataFrame:
-    """For each key, the row with the lowest `order`.
+def first_rows(rows: DataFrame, key: Sequence[str], order: Column | str, n: int, rank: str) -> DataFrame:
+    """The first `n` rows of each key in `order`, numbered from 1 in the new column `rank`.
 
-    This is an aggregate, so each task sends on at most one row per key however many copies it read. Columns are
-    picked one by one, which lets Catalyst drop those that nobody reads; rows that tie in `order` must be copies.
+    Spark applies a limit on rank before the shuffle as well as after it (WindowGroupLimit), so each task sends on at
+    most `n` rows of a key, however many copies it read. Leading with the key's hash lets the sorts compare one
+    number, where ids that share their first eight characters would have to be compared in full.
     """
-    picks = [F.min_by(quoted(name), order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picks).select(*map(quoted, rows.columns))
+    same_key = Window.partitionBy(F.xxhash64(*key), *key).orderBy(order)
+    return rows.withColumn(rank, F.row_number().over(same_key)).where(F.col(rank) <= n)
+
+
+def keep_first(rows: DataFrame, key: Sequence[str], order: Column | str = ROW_SEQ) -> DataFrame:
+    """For each key, the row that comes first in `order`."""
+    return first_rows(rows, key, order, 1, "_rank").drop("_rank")
+
 
+def first_values(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each key, `columns` of the row with the lowest `row_seq`.
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """For each key, the row with the highest `order`. See `keep_first`."""
-    picks = [F.max_by(quoted(name), order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*picks).select(*map(quoted, rows.columns))
+    Unlike `keep_first`, this leaves the result partitioned by the key itself, ready for a join on it, and needs no
+    sort if the columns are numbers.
+    """
+    return rows.groupBy(*key).agg(*[F.min_by(name, ROW_SEQ).alias(name) for name in columns])
 
 
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left", row_id: str = ROW_SEQ) -> DataFrame:

@@ -109,29 +109,21 @@ def schoenfeld_residuals(analysis: CohortAnalysis) -> DataFrame:
     fit, terms, daily = model.fit, model.terms, model.event_days
     events = survival_set(analysis.rows).where(F.col(EVENT) == 1).withColumn("days", F.col(TIME))
 
+    position = F.col("position")
     if terms and fit.estimable.all():
-        means = small_table(
-            analysis.spark, zip(daily.days.tolist(), daily.mean_terms.tolist()), "days int, means array<double>"
-        )
-        gaps = [(term.standardized - F.col("means")[at]) * term.scale for at, term in enumerate(terms)]
-        scaled = [
-            " + ".join([f"{coefficient!r}D", *(f"{factor!r}D * plain[{at}]" for at, factor in enumerate(factors))])
-            for coefficient, factors in zip(fit.coefficients.tolist(), (model.n_events * fit.covariance).tolist())
-        ]
-        events = events.join(F.broadcast(means), "days").withColumn("plain", F.array(*gaps))
-        events = events.withColumn("scaled", F.array(*map(F.expr, scaled)))
+        means = zip(daily.days.tolist(), daily.mean_terms.tolist())
+        events = events.join(F.broadcast(small_table(analysis.spark, means, "days int, means array<double>")), "days")
+        gaps = F.array(*[(term.standardized - F.get("means", at)) * term.scale for at, term in enumerate(terms)])
+        factors = [F.get(F.lit(row), position) for row in model.n_events * fit.covariance]
+        shifts = [factor * F.get("gaps", at) for at, factor in enumerate(factors)]
+        scaled = sum(shifts, F.get(F.lit(fit.coefficients), position))
     else:
-        unknown = F.array_repeat(F.lit(None).cast("double"), len(terms))
-        events = events.withColumns({"plain": unknown, "scaled": unknown})
+        scaled = F.lit(None).cast("double")
+        gaps = F.array_repeat(scaled, len(terms))
 
-    names = F.lit(list(fit.names)).cast("array<string>")
-    return events.select("patient_id", "days", "scaled", F.posexplode("plain").alias("position", "residual")).select(
-        "patient_id",
-        F.get(names, "position").alias("term"),
-        "days",
-        "residual",
-        F.get("scaled", "position").alias("scaled_residual"),
-    )
+    by_term = events.withColumn("gaps", gaps).select("*", F.posexplode_outer("gaps").alias("position", "residual"))
+    term = F.get(F.lit(list(fit.names)).cast("array<string>"), position)
+    return by_term.select("patient_id", term.alias("term"), "days", "residual", scaled.alias("scaled_residual"))
 
 
 def _exits(cohort: DataFrame) -> DataFrame:

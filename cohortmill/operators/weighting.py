@@ -16,6 +16,7 @@ from cohortmill.operators import temporal
 from cohortmill.operators.describe import standardized_differences
 from cohortmill.operators.effects import ODDS_RATIO_SCHEMA, log_odds_ratio, outcome_cells
 from cohortmill.operators.quantiles import exact_quantile
+from cohortmill.operators.relational import with_costly_column
 from cohortmill.runtime import small_table
 from cohortmill.study import AnalysisPlan, CohortDefinition
 
@@ -36,7 +37,7 @@ def with_scores(analysis: CohortAnalysis) -> DataFrame:
         score = probability(analysis.propensity_model.fit)
     raw, (low, high) = F.col("raw_score"), analysis.plan.score_range
     clipped = F.when(raw < low, low).when(raw > high, high).otherwise(raw)
-    return analysis.rows.withColumn("raw_score", score).withColumn("propensity_score", clipped)
+    return with_costly_column(analysis.rows, "raw_score", score).withColumn("propensity_score", clipped)
 
 
 def with_raw_weights(analysis: CohortAnalysis) -> DataFrame:
@@ -127,7 +128,7 @@ def negative_control_outcomes(weighted: DataFrame, diagnoses: DataFrame, definit
     unrelated = diagnoses.where(~F.col("diagnosis_code").isin(*definition.qualifying_codes))
     timeline = temporal.around(
         weighted.select("patient_id", "index_date", EXPOSED, "weight"),
-        unrelated.select("patient_id", "diagnosis_code", "diagnosis_date"),
+        unrelated.select("patient_id", "diagnosis_code", "diagnosis_date").distinct(),
         ["patient_id"],
         "diagnosis_date",
         days=(1, definition.followup_days),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.extract import COHORT_TABLES, Extract
 from cohortmill.operators.cohort import COHORT_COLUMNS, COHORT_TYPES, new_user_cohort
-from cohortmill.operators.curate import curate
+from cohortmill.operators.curate import curate_for_cohort
 from cohortmill.operators.relational import lookup, union_all
 from cohortmill.operators.standardize import fill_empty_cells
 from cohortmill.sources.versions import VersionedFolder
@@ -62,7 +62,7 @@ class StoredCohort:
         return self.spark.read.schema(_SCHEMA).parquet(f"{folder}/cohort")
 
     def _cohort_of(self, raw: Extract) -> DataFrame:
-        return new_user_cohort(curate(raw, self.study.standards, drop_orphans=False), self.study.cohort)
+        return new_user_cohort(curate_for_cohort(raw, self.study.standards), self.study.cohort)
 
 
 def compare_cohorts(before: DataFrame, after: DataFrame) -> DataFrame:

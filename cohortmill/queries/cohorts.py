@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators import cohort, sensitivity, utilisation
-from cohortmill.operators.curate import curate, curate_table
+from cohortmill.operators.curate import curate_for_cohort, curate_table
 from cohortmill.queries.inputs import STUDY, cohort_inputs, study_cohort
 from cohortmill.sources.parquet import read_extract, read_table
 
@@ -15,7 +15,8 @@ _START_TABLES = ("patients", "diagnoses", "injections")
 def first_qualifying_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's earliest diagnosis of the study disease."""
     curated = cohort_inputs(spark, data_dir, "patients", "diagnoses")
-    return cohort.with_first_diagnosis(curated, STUDY.cohort).select("patient_id", "first_dme_date")
+    diagnosed = cohort.with_demographics(cohort.first_diagnoses(curated, STUDY.cohort), curated)
+    return diagnosed.select("patient_id", "first_dme_date")
 
 
 def index_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def site_practice_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits_around_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each starter's encounters in the years before and after the index date, a measure of contact with care."""
     raw = read_extract(spark, data_dir, [*_START_TABLES, "encounters"])
-    starters = cohort.starters(curate(raw, STUDY.standards, drop_orphans=False), STUDY.cohort)
+    starters = cohort.starters(curate_for_cohort(raw, STUDY.standards), STUDY.cohort)
     return utilisation.visits_around_index(starters, curate_table(raw, "encounters", STUDY.standards), STUDY.cohort)
 
 

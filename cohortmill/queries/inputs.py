@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.extract import COHORT_TABLES, Extract
 from cohortmill.models.analysis import CohortAnalysis
 from cohortmill.operators import cohort
-from cohortmill.operators.curate import curate
+from cohortmill.operators.curate import curate_for_cohort
 from cohortmill.plans.run import Run
 from cohortmill.runtime import materialize, new_workspace
 from cohortmill.sources.lake import Lake
@@ -18,8 +18,7 @@ STUDY = Study()
 
 
 def cohort_inputs(spark: SparkSession, data_dir: str, *tables: str) -> Extract:
-    """Curated tables for the cohort operators, which drop the events of unknown patients themselves."""
-    return curate(read_extract(spark, data_dir, tables or COHORT_TABLES), STUDY.standards, drop_orphans=False)
+    return curate_for_cohort(read_extract(spark, data_dir, tables or COHORT_TABLES), STUDY.standards)
 
 
 def study_cohort(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,13 @@ from cohortmill.operators.curate import curate_table
 from cohortmill.operators.relational import lookup, union_all
 from cohortmill.operators.schema import FAIL, PASS
 from cohortmill.plans.run import ANALYSIS_FAILURE, QUALITY_FAILURE, STRUCTURAL_FAILURE, SUCCESS
-from cohortmill.runtime import caching, concurrently, small_table
+from cohortmill.runtime import concurrently, materialize, small_table
 from cohortmill.sources.versions import VersionedFolder
 from cohortmill.streaming.feeds import start_batches
 from cohortmill.study import Study
 
+_Store = Callable[[str, DataFrame], DataFrame]
+
 _DELIVERY = "delivery_id"
 _OUTCOME_SCHEMA = (
     "notice_id bigint, delivery_id bigint, outcome string, gate string, curated_rows bigint, cohort_n bigint, "
@@ -74,18 +76,18 @@ class DeliveryIntake:
         """Do the runs that a batch of marker notices starts, unless this batch or those notices were seen before."""
         if self._batches.has(batch_id):
             return
-        with caching() as cache:
-            runs = markers.select("notice_id", _DELIVERY, "object_key").distinct()
-            runs = cache(runs.join(self.outcomes(), "notice_id", "left_anti"))
-            if runs.count() == 0:
-                return
-            with self._batches.new_version(batch_id) as folder:
-                store = partial(self._store, folder, batch_id)
-                raw = _extracts_past_preflight(runs, files, cache)
-                gates = quality.gate(store("findings", quality.report(raw, self.study)), [_DELIVERY])
-                curated = self._curate(raw, cache(gates.where(F.col("gate") != FAIL).select(_DELIVERY)), store)
-                cohort = store("cohort", new_user_cohort(curated, self.study.cohort))
-                store("outcomes", self._outcomes(runs, gates, curated, cohort))
+        unseen = markers.select("notice_id", _DELIVERY, "object_key").distinct()
+        runs = materialize(unseen.join(self.outcomes(), "notice_id", "left_anti"))
+        if runs.isEmpty():
+            return
+        with self._batches.new_version(batch_id) as folder:
+            store = partial(self._store, folder, batch_id)
+            raw = _extracts_past_preflight(runs, files, store)
+            findings = store("findings", quality.report(raw, self.study))
+            gates = store("gates", quality.gate(findings, [_DELIVERY]))
+            curated = self._curate(raw, gates.where(F.col("gate") != FAIL).select(_DELIVERY), store)
+            cohort = store("cohort", new_user_cohort(curated, self.study.cohort))
+            store("outcomes", self._outcomes(runs, gates, curated, cohort))
 
     @property
     def _batches(self) -> VersionedFolder:
@@ -107,8 +109,7 @@ class DeliveryIntake:
         latest = runs.groupBy(_DELIVERY).agg(F.max("batch").alias("batch"))
         return lookup(self._stored(name), latest, [_DELIVERY, "batch"], "left_semi", row_id).drop("batch")
 
-    def _curate(self, raw: Extract, passed: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> Extract:
-        passed.count()
+    def _curate(self, raw: Extract, passed: DataFrame, store: _Store) -> Extract:
         allowed = raw.with_tables(**{name: lookup(raw[name], passed, [_DELIVERY], "left_semi") for name in raw.tables})
 
         def curate(name: str) -> DataFrame:
@@ -142,11 +143,9 @@ class DeliveryIntake:
         )
 
 
-def _extracts_past_preflight(runs: DataFrame, files: DataFrame, cache: Callable[[DataFrame], DataFrame]) -> Extract:
-    delivered = intake.table_files(files).join(runs, _DELIVERY, "left_semi")
-    checked = cache(intake.preflight_files(delivered))
-    accepted = cache(intake.preflight_triggers(runs, checked).where(F.col("status") == PASS).select(_DELIVERY))
-    accepted.count()
-    records = cache(intake.scan_records(files.join(accepted, _DELIVERY, "left_semi")))
-    records.count()
+def _extracts_past_preflight(runs: DataFrame, files: DataFrame, store: _Store) -> Extract:
+    checked = store("files", intake.preflight_files(intake.table_files(files).join(runs, _DELIVERY, "left_semi")))
+    verdicts = store("preflight", intake.preflight_triggers(runs, checked))
+    accepted = verdicts.where(F.col("status") == PASS).select(_DELIVERY)
+    records = store("records", intake.scan_records(files.join(accepted, _DELIVERY, "left_semi")))
     return intake.as_extracts(records, checked.join(accepted, _DELIVERY, "left_semi"))

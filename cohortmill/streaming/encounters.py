@@ -31,8 +31,8 @@ class EncounterCurator:
 
     @property
     def curated(self) -> KeyedTable:
-        first_rows = partial(keep_first, key=TABLES["encounters"].key)
-        return KeyedTable(self.spark, f"{self.root}/curated", first_rows, by_site=True)
+        earliest = partial(keep_first, key=TABLES["encounters"].key)
+        return KeyedTable(self.spark, f"{self.root}/curated", earliest, by_site=True)
 
     @property
     def quarantine(self) -> KeyedTable:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.operators.intake import COMPLETION_KEY, TABLE_KEYS
-from cohortmill.operators.relational import keep_last
+from cohortmill.operators.relational import keep_first
 from cohortmill.sources.keyed import KeyedTable
 from cohortmill.streaming.feeds import start_batches
 
@@ -56,7 +56,8 @@ class DeliveryTracker:
     @property
     def statuses(self) -> KeyedTable:
         """Every change to a delivery raises its number of notices, so the row with the most is the current one."""
-        return KeyedTable(self.spark, f"{self.root}/statuses", partial(keep_last, key=["delivery_id"], order="n_notices"))
+        current = partial(keep_first, key=["delivery_id"], order=F.desc("n_notices"))
+        return KeyedTable(self.spark, f"{self.root}/statuses", current)
 
     def start(self, notices: DataFrame, every: str | None = None) -> StreamingQuery:
         updates = delivery_status(notices)

@@ -10,7 +10,7 @@ from pytest import approx
 
 from cohortmill import CohortDefinition, Standards
 from cohortmill.operators import cohort
-from cohortmill.operators.curate import curate
+from cohortmill.operators.curate import curate_for_cohort
 from cohortmill.runtime import materialize, small_table
 from tests.support import assert_same_rows, keyed, raw_extract
 
@@ -74,7 +74,7 @@ def curated(spark):
         injections=[(name, drug, on(day), eye, "S2") for name, p in people for day, drug, eye in p["doses"] * 2],
         visual_acuity=[(name, value, on(day), eye, "S2") for name, p in people for day, value, eye in p["readings"]],
     )
-    return curate(raw, Standards(), drop_orphans=False)
+    return curate_for_cohort(raw, Standards())
 
 
 @pytest.fixture(scope="module")

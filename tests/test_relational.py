@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortmill.operators.quantiles import exact_quantile
-from cohortmill.operators.relational import keep_first, keep_last, lookup, with_previous
+from cohortmill.operators.relational import first_values, keep_first, lookup, with_previous
 from cohortmill.runtime import small_table
 from tests.support import assert_same_rows
 
@@ -43,7 +43,8 @@ def test_split_lookup_leaves_no_task_with_a_whole_crowded_key(crowded, facts, wi
 def test_first_and_last_rows_are_taken_whole_even_where_they_hold_nulls(spark):
     rows = small_table(spark, [(2, "a", "x", None), (1, "a", None, 5), (3, "", "y", 6)], "row_seq int, k string, `v.1` string, w int")
     assert_same_rows(keep_first(rows, ["k"]).collect(), [(1, "a", None, 5), (3, "", "y", 6)])
-    assert_same_rows(keep_last(rows, ["k"], "row_seq").collect(), [(2, "a", "x", None), (3, "", "y", 6)])
+    assert_same_rows(keep_first(rows, ["k"], F.desc("row_seq")).collect(), [(2, "a", "x", None), (3, "", "y", 6)])
+    assert_same_rows(first_values(rows, ["k"], ["w"]).collect(), [("a", 5), ("", 6)])
 
 
 @pytest.mark.parametrize("stretch", [1, 6, 1000])
