@@ -16,3 +16,12 @@ def two_by_two(exposed: Column, outcome: Column, weight: Column | None = None) -
 def odds_ratio(a: Column, b: Column, c: Column, d: Column) -> Column:
     """The odds ratio of cells in the order of `two_by_two`; null if any is empty, with no continuity correction."""
     return F.when(F.least(a, b, c, d) > 0, (a.cast("double") * d) / (b.cast("double") * c))
+
+
+def e_value(risk_ratio: Column) -> Column:
+    """How strongly a hidden confounder would have to go with both treatment and outcome to explain a risk ratio.
+
+    The strength is itself a risk ratio (VanderWeele and Ding 2017).
+    """
+    away_from_one = F.greatest(risk_ratio, 1 / risk_ratio)
+    return away_from_one + F.sqrt(away_from_one * (away_from_one - 1))

@@ -42,8 +42,6 @@ class Cox:
     event_days: EventDays
 
     def __init__(self, terms: Sequence[Term], time: str, event: str, last_day: int) -> None:
-        if 2 * (last_day + 1) * (len(terms) + 1) ** 2 > MAX_DAILY_SUMS:
-            raise ValueError(f"{len(terms)} terms over {last_day} days are too many for a Cox model; group some levels")
         self.terms = terms
         self.inputs = {term.name: term.standardized for term in terms} | {"time": F.col(time), "event": F.col(event)}
         self._last_day = last_day
@@ -68,6 +66,8 @@ class Cox:
 
     def kernel(self) -> Kernel:
         names = [term.name for term in self.terms]
+        if 2 * (self._last_day + 1) * (len(names) + 1) ** 2 > MAX_DAILY_SUMS:
+            raise ValueError(f"{len(names)} terms over {self._last_day} days are too many; group some levels")
         return partial(kernels.risk_set_sums, names=names, point=self._search.point, last_day=self._last_day)
 
     @np.errstate(all="ignore")

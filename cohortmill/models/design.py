@@ -52,9 +52,8 @@ class Design:
     def discover(cls, rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Design:
         """Profile `columns`, of which the text ones are categorical and must not be null."""
         columns, kinds = list(dict.fromkeys(columns)), dict(rows.dtypes)
-        cells = [
-            f"'{c}', {c}, double(NULL)" if kinds[c] == "string" else f"'{c}', string(NULL), double({c})" for c in columns
-        ]
+        as_level, as_number = "'{0}', {0}, double(NULL)", "'{0}', string(NULL), double({0})"
+        cells = [(as_level if kinds[name] == "string" else as_number).format(name) for name in columns]
         statistics = ["count(*) n", "avg(value) mean", "stddev_pop(value) sd", "min(value) low", "max(value) high"]
         profile = (
             rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (name, level, value)")

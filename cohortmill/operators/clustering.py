@@ -60,6 +60,7 @@ def random_effect_model(eyes: DataFrame, plan: AnalysisPlan) -> DataFrame:
     for name in model.fit.names:
         estimate = model.fit.estimate(name)
         results.append((name, "fixed", estimate.value if estimate else None, *wald_ratio(estimate, plan.z)))
-    spreads = {"patient": math.sqrt(model.patient_variance) if any_pairs else None, "site": math.sqrt(model.site_variance)}
+    patient_spread = math.sqrt(model.patient_variance) if any_pairs else None
+    spreads = {"patient": patient_spread, "site": math.sqrt(model.site_variance)}
     results += [(level, "random", spread, *(None,) * 5) for level, spread in spreads.items()]
     return small_table(spark, [(*row, design.n, clusters.n, len(sites), model.converged) for row in results], _SCHEMA)

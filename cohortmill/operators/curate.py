@@ -58,7 +58,8 @@ def curate_for_cohort(raw: Extract, standards: Standards) -> Extract:
     def lean(table: str) -> DataFrame:
         key = [*raw.scope, *TABLES[table].key]
         if table == "patients":
-            return first_values(standardize(raw[table], table, standards), key, ["birth_date", "sex", "race", "site_id"])
+            people = standardize(raw[table], table, standards)
+            return first_values(people, key, ["birth_date", "sex", "race", "site_id"])
         events = _complete_events(raw[table], table, standards)
         if table == "visual_acuity":
             return first_values(events, key, ["logmar"])

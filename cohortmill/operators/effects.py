@@ -45,6 +45,14 @@ def adjusted_odds_ratio(analysis: CohortAnalysis) -> DataFrame:
     return _exposure_odds_ratio(analysis, analysis.outcome_model)
 
 
+def odds_ratio_table(analysis: CohortAnalysis) -> DataFrame:
+    """The odds ratio of every term in the adjusted model. Those of confounders are associations, not effects."""
+    analysis.fit(analysis.outcome_model)
+    fit = analysis.outcome_model.fit
+    rows = [(term.name, analysis.n, *wald_ratio(fit.estimate(term.name), analysis.plan.z)) for term in fit.terms]
+    return small_table(analysis.spark, rows, f"term string, {ODDS_RATIO_SCHEMA}")
+
+
 def direct_effect(analysis: CohortAnalysis) -> DataFrame:
     """The controlled direct effect: the adjusted odds ratio with the mediators held fixed as well."""
     return _exposure_odds_ratio(analysis, analysis.direct_model)

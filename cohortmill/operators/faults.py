@@ -107,10 +107,11 @@ def render_dates_by_site(dated: DataFrame, site_formats: DataFrame, standards: S
         dates.render_date("parsed_date", dates.ISO_FORMAT),
         F.lit(""),
     )
+    parsed_again = dates.parse_date("date_text", standards.date_formats)
     return (
         lookup(dated.withColumn("site_id", or_empty("site_id")), declared, ["site_id"])
         .withColumn("date_text", rendered)
-        .withColumn("reads_back", dates.parse_date("date_text", standards.date_formats).eqNullSafe(F.col("parsed_date")))
+        .withColumn("reads_back", parsed_again.eqNullSafe(F.col("parsed_date")))
     )
 
 
@@ -126,24 +127,16 @@ def start_sending_lots(
 
 def detection_drill(raw: Extract, study: Study, seed: int) -> DataFrame:
     """Plant four faults, each on its own, and count how many of its rows the rule meant for it flags."""
+    repeated = _as_planted(plant_duplicates(raw["injections"], seed))
+    orphaned = _as_planted(plant_orphans(raw["encounters"], raw["patients"], seed))
+    miscoded = plant_bad_values(raw["patients"], "sex", BAD_SEX_VALUES, BAD_SEX_RATE, seed)
     shifted = shift_injection_dates(raw["injections"], study.standards, seed)
+    misdated = shifted.withColumn("injection_date", F.col("injection_date").cast("string"))
     trials = {
-        "inject_duplicates": ("duplicate_records", "injections", _as_planted(plant_duplicates(raw["injections"], seed))),
-        "inject_orphans": (
-            "orphan_encounters",
-            "encounters",
-            _as_planted(plant_orphans(raw["encounters"], raw["patients"], seed)),
-        ),
-        "inject_bad_values": (
-            "missing_sex",
-            "patients",
-            plant_bad_values(raw["patients"], "sex", BAD_SEX_VALUES, BAD_SEX_RATE, seed),
-        ),
-        "inject_date_shift": (
-            "treatment_before_diagnosis",
-            "injections",
-            shifted.withColumn("injection_date", F.col("injection_date").cast("string")),
-        ),
+        "inject_duplicates": ("duplicate_records", "injections", repeated),
+        "inject_orphans": ("orphan_encounters", "encounters", orphaned),
+        "inject_bad_values": ("missing_sex", "patients", miscoded),
+        "inject_date_shift": ("treatment_before_diagnosis", "injections", misdated),
     }
     known = {(rule.name, rule.table): rule for rule in default_rules(study.standards)}
     before = quality.breakdown(raw, study, [known[rule, table] for rule, table, _ in trials.values()])

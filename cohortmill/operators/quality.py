@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.extract import ROW_SEQ, Extract
+from cohortmill.functions.text import PADDING
 from cohortmill.operators import schema
 from cohortmill.operators.relational import first_rows, lookup, union_all
 from cohortmill.operators.rules import STRUCTURAL, Rule, default_rules
@@ -115,6 +116,34 @@ def gate(graded: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def date_order_by_site(dated: DataFrame) -> DataFrame:
+    """Per site that writes dates like 03/04/2024: which order its dates prove, and how many are probably misread.
+
+    No rule can flag a date with day and month swapped, since it parses. But a site's other dates give it away, as a
+    number above 12 must be the day. Its ambiguous dates, which are all read in one order, are taken to be written in
+    the other as often as its provable ones are. `dated` is the result of `standardize.all_dates`.
+    """
+    shape = rf"^{PADDING}(\d\d?)/(\d\d?)/"
+    first, second = (F.regexp_extract("raw_value", shape, group).try_cast("int") for group in (1, 2))
+    ambiguous = (first <= 12) & (second <= 12) & (first != second)
+    read_month_first = F.month("parsed_date") == first
+    day_first, month_first = F.count_if(first > 12), F.count_if(second > 12)
+    share = F.try_divide(day_first, day_first + month_first)
+    misread = share * F.count_if(ambiguous & read_month_first) + (1 - share) * F.count_if(ambiguous & ~read_month_first)
+    order = F.when(day_first > month_first, "day_first").when(day_first < month_first, "month_first")
+    return (
+        dated.where(F.col("raw_value").rlike(shape) & F.col("parsed_date").isNotNull())
+        .groupBy("site_id")
+        .agg(
+            day_first.alias("n_day_first"),
+            month_first.alias("n_month_first"),
+            F.count_if(ambiguous).alias("n_ambiguous"),
+            order.otherwise("unknown").alias("likely_order"),
+            F.bround(misread).cast("bigint").alias("n_likely_misread"),
+        )
+    )
+
+
 def _rule_table(raw: Extract, study: Study, rules: Sequence[Rule]) -> DataFrame:
     rows = []
     for number, rule in enumerate(rules):

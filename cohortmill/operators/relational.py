@@ -60,7 +60,9 @@ def first_values(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) ->
     return rows.groupBy(*key).agg(*[F.min_by(name, ROW_SEQ).alias(name) for name in columns])
 
 
-def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left", row_id: str = ROW_SEQ) -> DataFrame:
+def lookup(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left", row_id: str = ROW_SEQ
+) -> DataFrame:
     """Join `rows`, which may crowd on a few keys, to `facts`, which has one row per key.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`. While the facts are small enough, Spark broadcasts them and

@@ -1,4 +1,4 @@
-"""How much the result depends on design choices and on the patients who were lost to follow-up."""
+"""How much the result depends on design choices, on patients lost to follow-up and on what nobody measured."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.extract import Extract
 from cohortmill.functions.acuity import LOGMAR_PER_LETTER
-from cohortmill.functions.ratios import odds_ratio
+from cohortmill.functions.ratios import e_value, odds_ratio
 from cohortmill.operators import cohort
 from cohortmill.operators.relational import union_all
 from cohortmill.runtime import small_table
@@ -113,3 +113,10 @@ def missing_outcome_bounds(eligible: DataFrame, comparator: str) -> DataFrame:
         scenarios.append(F.struct(F.lit(scenario).alias("scenario"), *sizes, *risks))
     table = eligible.agg(F.array(*scenarios).alias("scenarios")).select(F.inline("scenarios"))
     return table.withColumn("risk_difference", F.col("risk_a") - F.col("risk_b"))
+
+
+def with_e_values(risk_ratios: DataFrame) -> DataFrame:
+    """Add the confounding needed to move `estimate` to 1, and to make `ci_low` and `ci_high` enclose 1."""
+    low, high = F.col("ci_low"), F.col("ci_high")
+    nearest_to_one = F.when(low > 1, low).when(high < 1, high).when(low.isNotNull(), 1.0)
+    return risk_ratios.withColumns({"e_value": e_value(F.col("estimate")), "e_value_interval": e_value(nearest_to_one)})

@@ -38,10 +38,8 @@ class AuditTable:
             unreadable = parsed.where(~F.col("readable")).select(*manifests.columns)
             concurrently(
                 self.spark,
-                {
-                    "records": lambda: self.records.upsert(audit.stage_records(parsed)),
-                    "quarantine": lambda: self.quarantine.upsert(unreadable),
-                },
+                lambda: self.records.upsert(audit.stage_records(parsed)),
+                lambda: self.quarantine.upsert(unreadable),
             )
 
 

@@ -46,10 +46,10 @@ class StoredCohort:
             mentioned = union_all(fill_empty_cells(load[name].select("patient_id")) for name in COHORT_TABLES)
             mentioned.distinct().write.parquet(f"{folder}/affected_patients")
             affected = self.spark.read.schema(mentioned.schema).parquet(f"{folder}/affected_patients")
-            their_rows = {
-                name: union_all([lookup(fill_empty_cells(history[name]), affected, ["patient_id"], "left_semi"), load[name]])
-                for name in COHORT_TABLES
-            }
+            their_rows = {}
+            for name in COHORT_TABLES:
+                earlier = lookup(fill_empty_cells(history[name]), affected, ["patient_id"], "left_semi")
+                their_rows[name] = union_all([earlier, load[name]])
             untouched = before.join(affected, "patient_id", "left_anti")
             untouched.unionByName(self._cohort_of(Extract(their_rows))).write.parquet(f"{folder}/cohort")
         return compare_cohorts(before, self._read(folder))

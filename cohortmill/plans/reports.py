@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,48 +10,37 @@ from pyspark.sql import functions as F
 from cohortmill.models.analysis import EXPOSED, CohortAnalysis
 from cohortmill.operators import describe, effects, survival, weighting
 from cohortmill.operators.relational import union_all
-from cohortmill.runtime import concurrently
+from cohortmill.runtime import concurrently, for_each
 from cohortmill.sources.csv_tables import write_csv
 from cohortmill.sources.lake import read_cohort_csv
 from cohortmill.sources.versions import VersionedFolder
 from cohortmill.study import AnalysisPlan
 
-HEADLINE_SCHEMA = "estimator string, estimate double, ci_low double, ci_high double, p double, n_analyzed bigint"
-
 
 def headline_estimates(analysis: CohortAnalysis, weighted: DataFrame) -> dict[str, dict[str, Any]]:
-    """Each estimator's value, interval and p, with words on what it estimates, since they answer different questions."""
-    tables = concurrently(
+    """Each estimator's value, interval and p. They answer different questions, so each says what it estimates."""
+    crude, iptw, standardized = concurrently(
         analysis.spark,
-        {
-            "crude": partial(effects.crude_odds_ratio, analysis.rows, analysis.plan),
-            "iptw": partial(weighting.naive_odds_ratio, weighted, analysis.plan),
-            "standardized": partial(effects.g_computation, analysis),
-        },
+        lambda: effects.crude_odds_ratio(analysis.rows, analysis.plan),
+        lambda: weighting.naive_odds_ratio(weighted, analysis.plan),
+        lambda: effects.g_computation(analysis),
     )
-    sources = {
-        "crude": (tables["crude"], "odds_ratio", "unadjusted odds ratio"),
-        "adjusted_logistic": (effects.adjusted_odds_ratio(analysis), "odds_ratio", "total effect, given the confounders"),
-        "direct_effect_logistic": (effects.direct_effect(analysis), "odds_ratio", "direct effect, mediators held fixed"),
-        "iptw": (tables["iptw"], "odds_ratio", "total effect in the whole cohort, by weighting"),
-        "cox": (survival.hazard_ratio(analysis), "hazard_ratio", "hazard ratio of first improvement"),
+    estimates = {
+        "crude": _described(crude, "unadjusted association"),
+        "adjusted_logistic": _described(effects.adjusted_odds_ratio(analysis), "total effect, given the confounders"),
+        "iptw": _described(iptw, "total effect in the whole cohort, by weighting"),
+        "cox": _described(survival.hazard_ratio(analysis), "effect on the rate of first improvement", "hazard_ratio"),
     }
     for measure in ("marginal_or", "risk_difference", "risk_ratio"):
-        sources[measure] = (tables["standardized"], measure, "total effect in the whole cohort, by standardisation")
-
-    estimates = {}
-    for name, (table, column, estimand) in sources.items():
-        row = table.first().asDict()
-        estimates[name] = {
-            "estimand": estimand,
-            "estimate": row[column],
-            **{part: row.get(part) for part in ("ci_low", "ci_high", "p")},
-            "interval_kind": row.get("interval_kind", "wald" if "ci_low" in row else None),
-        }
+        estimates[measure] = _described(standardized, "total effect in the whole cohort, by standardisation", measure)
+    if analysis.plan.mediators:
+        estimates["direct_effect_logistic"] = _described(effects.direct_effect(analysis), "effect with mediators fixed")
     return estimates
 
 
-def extended_report(spark: SparkSession, cohort_path: str, output: str, plan: AnalysisPlan = AnalysisPlan()) -> DataFrame:
+def extended_report(
+    spark: SparkSession, cohort_path: str, output: str, plan: AnalysisPlan = AnalysisPlan()
+) -> DataFrame:
     """Analyse a cohort's CSV copy in full and return all ratios, one row per model and term.
 
     Unlike the analysis stage, this weights without clipping or capping and adjusts the Cox model for all confounders.
@@ -72,23 +59,29 @@ def extended_report(spark: SparkSession, cohort_path: str, output: str, plan: An
     weighted_ratio = weighting.quasibinomial_odds_ratio(weighted, plan)
     hazard_ratios = survival.hazard_ratio_table(analysis)
     tables = {
-        "table_one": lambda: describe.table_one(analysis.rows),
-        "odds_ratios": lambda: odds_ratios.coalesce(1),
-        "iptw_estimate": lambda: weighted_ratio,
-        "cox_terms": lambda: hazard_ratios.coalesce(1),
-        "covariate_balance": lambda: weighting.balance_table(analysis, weighted),
-        "cumulative_incidence": lambda: survival.cumulative_incidence(survival.kaplan_meier(analysis.rows), plan.z),
-        "risk_table": lambda: survival.risk_table(analysis.rows, plan.risk_table_days),
-        "proportional_hazards_test": lambda: survival.proportional_hazards_test(analysis).coalesce(1),
-        "schoenfeld_residuals": lambda: survival.schoenfeld_residuals(analysis),
+        "table_one": describe.table_one(analysis.rows),
+        "odds_ratios": odds_ratios.coalesce(1),
+        "iptw_estimate": weighted_ratio,
+        "cox_terms": hazard_ratios.coalesce(1),
+        "covariate_balance": weighting.balance_table(analysis, weighted),
+        "cumulative_incidence": survival.cumulative_incidence(survival.kaplan_meier(analysis.rows), plan.z),
+        "risk_table": survival.risk_table(analysis.rows, plan.risk_table_days),
+        "proportional_hazards_test": survival.proportional_hazards_test(analysis).coalesce(1),
+        "schoenfeld_residuals": survival.schoenfeld_residuals(analysis),
     }
     with VersionedFolder(spark, output).new_version() as folder:
-        concurrently(spark, {name: partial(_write, build, f"{folder}/{name}") for name, build in tables.items()})
+        for_each(spark, tables, lambda name: write_csv(tables[name], f"{folder}/{name}"))
     return union_all([odds_ratios, _ratio_rows("iptw", weighted_ratio), _ratio_rows("cox", hazard_ratios)])
 
 
-def _write(build: Callable[[], DataFrame], path: str) -> None:
-    write_csv(build(), path)
+def _described(table: DataFrame, estimand: str, column: str = "odds_ratio") -> dict[str, Any]:
+    row = table.first().asDict()
+    return {
+        "estimand": estimand,
+        "estimate": row[column],
+        **{part: row.get(part) for part in ("ci_low", "ci_high", "p")},
+        "interval_kind": row.get("interval_kind", "wald" if "ci_low" in row else None),
+    }
 
 
 def _ratio_rows(model: str, table: DataFrame) -> DataFrame:

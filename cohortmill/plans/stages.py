@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from itertools import chain
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortmill.extract import Extract
 from cohortmill.models.analysis import CohortAnalysis
 from cohortmill.operators import cohort, curate, describe, quality, schema, survival, weighting
 from cohortmill.operators.relational import union_all
+from cohortmill.operators.rules import default_rules
 from cohortmill.operators.schema import FAIL, PASS
-from cohortmill.plans.reports import HEADLINE_SCHEMA, headline_estimates
+from cohortmill.plans.reports import headline_estimates
 from cohortmill.plans.run import Run
-from cohortmill.runtime import concurrently, materialize, small_table
+from cohortmill.runtime import concurrently, for_each, materialize, small_table
 from cohortmill.sources import files
 
 log = logging.getLogger(__name__)
@@ -24,11 +26,13 @@ _TRANSFORM_SCHEMA = (
     "table_name string, rows_in bigint, rows_out bigint, rows_dropped bigint, n_sites bigint, "
     "quarantined_orphans bigint, nulled_implausible bigint"
 )
+_ESTIMATES_SCHEMA = "estimator string, estimate double, ci_low double, ci_high double, p double, n_analyzed bigint"
+_HEADLINE_ESTIMATORS = {"crude_or": "crude", "adjusted_or": "adjusted_logistic", "iptw_or": "iptw", "cox_hr": "cox"}
 
 
 def ingest(run: Run, raw: Extract, folder: str) -> DataFrame:
     """Count the rows of the extract read from `folder` and check its columns. It fails if any table lacks one."""
-    counts = row_counts(raw)
+    counts = _row_counts(raw)
     sizes = F.create_map(*[F.lit(part) for entry in counts.items() for part in entry])
     checked = schema.check_columns(raw.layout().withColumn("n_rows", sizes[F.col("table_name")].cast("bigint")))
     tables = checked.collect()
@@ -49,10 +53,19 @@ def ingest(run: Run, raw: Extract, folder: str) -> DataFrame:
 
 
 def validate(run: Run, raw: Extract) -> DataFrame:
-    """Evaluate all quality rules and publish the findings, whatever they are. The stage's status is the gate."""
-    report = quality.report(raw, run.study)
-    rows = sorted(report.collect(), key=lambda finding: (finding.rule, finding.table_name))
-    findings = small_table(run.spark, rows, report.schema).coalesce(1)
+    """Evaluate all quality rules and publish the findings, whatever they are. The stage's status is the gate.
+
+    Each table is a Spark job of its own, so that one is already running while the next is being planned.
+    """
+    raw, rules = raw.with_required_columns(), default_rules(run.study.standards)
+    column_findings = quality.schema_findings(raw)
+
+    def findings_of(table: str) -> list[Row]:
+        return quality.findings(raw, run.study, [rule for rule in rules if rule.table == table]).collect()
+
+    by_table = for_each(run.spark, raw.tables, findings_of)
+    rows = sorted(chain(column_findings.collect(), *by_table.values()), key=attrgetter("rule", "table_name"))
+    findings = small_table(run.spark, rows, column_findings.schema.toNullable()).coalesce(1)
     decision = quality.gate(findings).first().asDict()
     document = {"summary": decision, "findings": [finding.asDict() for finding in rows]}
     files.write_json(run.spark, f"{run.metadata}/validation_report.json", document)
@@ -65,37 +78,29 @@ def validate(run: Run, raw: Extract) -> DataFrame:
 
 def transform(run: Run, raw: Extract) -> DataFrame:
     """Replace the curated layer and account for every raw row. The caller decides whether the gate allows it."""
-    standards = run.study.standards
-    done = concurrently(
+    folder, rows_in, n_orphans, n_nulled = concurrently(
         run.spark,
-        {
-            "folder": lambda: run.lake.write_curated(curate.curate(raw, standards)),
-            "rows_in": partial(row_counts, raw),
-            "orphans": lambda: quarantine_orphans(run, raw).count(),
-            "nulled": lambda: curate.implausible_measurements(raw, standards).count(),
-        },
+        lambda: run.lake.write_curated(curate.curate(raw, run.study.standards)),
+        lambda: _row_counts(raw),
+        lambda: quarantine_orphans(run, raw).count(),
+        lambda: curate.implausible_measurements(raw, run.study.standards).count(),
     )
-    written = run.lake.read_curated(raw.tables, done["folder"])
-    sites = union_all(rows.select(F.lit(name).alias("name"), "site_id") for name, rows in written.tables.items())
-    sizes = {name: size for name, *size in sites.groupBy("name").agg(F.count("*"), F.count_distinct("site_id")).collect()}
-
-    rows = []
-    for name, rows_in in done["rows_in"].items():
-        rows_out, n_sites = sizes.get(name, (0, 0))
-        orphans = done["orphans"] if name == "encounters" else None
-        nulled = done["nulled"] if name == "visual_acuity" else None
-        rows.append((name, rows_in, rows_out, rows_in - rows_out, n_sites, orphans, nulled))
-    statistics = small_table(run.spark, rows, _TRANSFORM_SCHEMA)
-    tables = statistics.collect()
-    files.write_json(run.spark, f"{run.metadata}/transform_statistics.json", [table.asDict() for table in tables])
-    run.record(
-        "transform",
-        PASS,
-        sum(table.rows_out for table in tables),
-        folder=done["folder"],
-        row_counts={table.table_name: {"in": table.rows_in, "out": table.rows_out} for table in tables},
-    )
-    return statistics
+    tables = [
+        {
+            "table_name": name,
+            "rows_in": rows_in[name],
+            "rows_out": rows_out,
+            "rows_dropped": rows_in[name] - rows_out,
+            "n_sites": n_sites,
+            "quarantined_orphans": n_orphans if name == "encounters" else None,
+            "nulled_implausible": n_nulled if name == "visual_acuity" else None,
+        }
+        for name, (rows_out, n_sites) in _row_and_site_counts(run.lake.read_curated(raw.tables, folder)).items()
+    ]
+    files.write_json(run.spark, f"{run.metadata}/transform_statistics.json", tables)
+    row_counts = {table["table_name"]: {"in": table["rows_in"], "out": table["rows_out"]} for table in tables}
+    run.record("transform", PASS, sum(table["rows_out"] for table in tables), folder=folder, row_counts=row_counts)
+    return small_table(run.spark, [list(table.values()) for table in tables], _TRANSFORM_SCHEMA)
 
 
 def quarantine_orphans(run: Run, raw: Extract) -> DataFrame:
@@ -116,52 +121,51 @@ def build_cohort(run: Run, curated: Extract) -> DataFrame:
         run.write_metadata("attrition", small_table(run.spark, steps, ladder.schema).coalesce(1))
         return [step.asDict() for step in steps]
 
-    done = concurrently(
-        run.spark,
-        {
-            "folder": lambda: run.lake.publish_cohort(cohort.with_strata(cohort.included(screened)), run.study),
-            "attrition": write_attrition,
-        },
-    )
-    n = done["attrition"][-1]["n"]
-    run.record("cohort", PASS if n else FAIL, n, **done)
-    return run.lake.read_cohort(run.study, done["folder"])
+    def publish() -> str:
+        return run.lake.publish_cohort(cohort.with_strata(cohort.included(screened)), run.study)
+
+    folder, attrition = concurrently(run.spark, publish, write_attrition)
+    n = attrition[-1]["n"]
+    run.record("cohort", PASS if n else FAIL, n, folder=folder, attrition=attrition)
+    return run.lake.read_cohort(run.study, folder)
 
 
 def analyze(run: Run, published: DataFrame) -> DataFrame:
     """Estimate the effect in every planned way, and store the estimates with Table 1, curves and balance."""
     analysis = CohortAnalysis(published, run.study.analysis)
-
-    def estimate() -> dict:
-        analysis.fit(analysis.outcome_model, analysis.direct_model, analysis.propensity_model, analysis.hazard_model)
-        weighted = weighting.with_capped_weights(analysis)
-        return concurrently(
-            run.spark,
-            {
-                "estimates": partial(headline_estimates, analysis, weighted),
-                "balance": lambda: [row.asDict() for row in sorted(weighting.balance_table(analysis, weighted).collect())],
-            },
-        )
-
-    found = concurrently(
+    analysis.fit(analysis.outcome_model, analysis.direct_model, analysis.propensity_model, analysis.hazard_model)
+    weighted = weighting.with_capped_weights(analysis)
+    estimates, balance, *_ = concurrently(
         run.spark,
-        {
-            "found": estimate,
-            "table_one": lambda: run.write_result("table_one", describe.table_one(analysis.rows)),
-            "curves": lambda: run.write_result("kaplan_meier", survival.kaplan_meier(analysis.rows)),
-        },
-    )["found"]
-    document = {"n_analyzed": analysis.n, "comparator": analysis.plan.comparator, **found}
+        lambda: headline_estimates(analysis, weighted),
+        lambda: weighting.balance_table(analysis, weighted).collect(),
+        lambda: run.write_result("table_one", describe.table_one(analysis.rows)),
+        lambda: run.write_result("kaplan_meier", survival.kaplan_meier(analysis.rows)),
+    )
+    document = {
+        "n_analyzed": analysis.n,
+        "comparator": analysis.plan.comparator,
+        "confounder_terms": [term.name for term in analysis.confounder_terms],
+        "mediator_terms": [term.name for term in analysis.mediator_terms],
+        "estimates": estimates,
+        "balance": [row.asDict() for row in sorted(balance)],
+    }
     files.write_json(run.spark, f"{run.results}/estimates.json", document)
 
-    estimates = found["estimates"]
-    headlines = {"crude_or": "crude", "adjusted_or": "adjusted_logistic", "iptw_or": "iptw", "cox_hr": "cox"}
-    run.record("analyze", PASS, analysis.n, **{name: estimates[source]["estimate"] for name, source in headlines.items()})
+    headlines = {name: estimates[estimator]["estimate"] for name, estimator in _HEADLINE_ESTIMATORS.items()}
+    run.record("analyze", PASS, analysis.n, **headlines)
     rows = [(name, e["estimate"], e["ci_low"], e["ci_high"], e["p"], analysis.n) for name, e in estimates.items()]
-    return small_table(run.spark, rows, HEADLINE_SCHEMA)
+    return small_table(run.spark, rows, _ESTIMATES_SCHEMA)
+
+
+def _row_counts(extract: Extract) -> dict[str, int]:
+    return dict.fromkeys(extract.tables, 0) | dict(_stacked(extract).groupBy("table_name").count().collect())
+
+
+def _row_and_site_counts(extract: Extract) -> dict[str, tuple[int, int]]:
+    sizes = _stacked(extract, "site_id").groupBy("table_name").agg(F.struct(F.count("*"), F.count_distinct("site_id")))
+    return dict.fromkeys(extract.tables, (0, 0)) | dict(sizes.collect())
 
 
-def row_counts(extract: Extract) -> dict[str, int]:
-    """The size of every table, from one job."""
-    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in extract.tables.items())
-    return dict.fromkeys(extract.tables, 0) | dict(names.groupBy("name").count().collect())
+def _stacked(extract: Extract, *columns: str) -> DataFrame:
+    return union_all(rows.select(F.lit(name).alias("table_name"), *columns) for name, rows in extract.tables.items())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.models.analysis import analysis_set
-from cohortmill.operators import clustering, cohort, describe, effects, resampling, survival, weighting
+from cohortmill.operators import clustering, cohort, describe, effects, resampling, sensitivity, survival, weighting
 from cohortmill.queries.inputs import STUDY, cohort_inputs, study_analysis, study_cohort
 from cohortmill.runtime import materialize
 
@@ -30,6 +30,11 @@ def adjusted_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.adjusted_odds_ratio(study_analysis(spark, data_dir))
 
 
+def outcome_term_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which patient and treatment factors go with improvement: the odds ratio of every term in the adjusted model."""
+    return effects.odds_ratio_table(study_analysis(spark, data_dir))
+
+
 def g_computation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risks of improvement had everybody got one drug or the other, and their contrasts."""
     return effects.g_computation(study_analysis(spark, data_dir))
@@ -55,6 +60,12 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.bootstrap_intervals(study_analysis(spark, data_dir))
 
 
+def e_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong an unmeasured confounder would have to be to explain the standardised risk ratio away."""
+    risk_ratio = bootstrap_intervals(spark, data_dir).where("measure = 'risk_ratio'")
+    return sensitivity.with_e_values(risk_ratio.select("measure", "estimate", "ci_low", "ci_high"))
+
+
 def multiple_imputation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect among all eligible starters, with missing follow-up acuities imputed many times."""
     eligible = cohort.eligible_starters(cohort_inputs(spark, data_dir), STUDY.cohort)
@@ -80,7 +91,7 @@ def stabilized_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of the uncapped weights from a one-pass sketch; extreme ones mean that the arms barely overlap."""
+    """Sketched percentiles of the uncapped weights. Extreme ones mean that the arms barely overlap."""
     return weighting.approx_weight_quantiles(weighting.with_raw_weights(study_analysis(spark, data_dir)))
 
 

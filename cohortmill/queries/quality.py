@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators import quality
 from cohortmill.operators.rules import default_rules
+from cohortmill.operators.standardize import all_dates
 from cohortmill.queries.inputs import STUDY
 from cohortmill.sources.parquet import read_extract
 
@@ -55,6 +56,11 @@ def quality_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.breakdown(read_extract(spark, data_dir), STUDY, default_rules(STUDY.standards), by=["site_id"])
 
 
+def date_order_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites write the day before the month, and so have dates that parse without complaint as the wrong day."""
+    return quality.date_order_by_site(all_dates(read_extract(spark, data_dir), STUDY.standards))
+
+
 def _findings(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     rules = [rule for rule in default_rules(STUDY.standards) if rule.name in names]
     raw = read_extract(spark, data_dir, {table for rule in rules for table in rule.reads})

@@ -12,7 +12,8 @@ WITH record_keys AS (
     FROM raw_rows
 ), first_diagnosis AS (
     SELECT patient_id, min(parsed_date) AS diagnosed FROM raw_rows JOIN standardize_icd10 USING (row_seq)
-    WHERE table_name = 'diagnoses' AND diagnosis_code IN ('E11.311', 'E11.321', 'E11.331', 'E11.341', 'E11.351', 'H35.81')
+    WHERE table_name = 'diagnoses'
+        AND diagnosis_code IN ('E11.311', 'E11.321', 'E11.331', 'E11.341', 'E11.351', 'H35.81')
     GROUP BY patient_id
 ), verdicts (rule, table_name, site_id, row_seq, example, flagged) AS (
     SELECT 'missing_patient_id', table_name, site_id, row_seq, NULL, regexp_full_match(patient_id, '[\t-\r\x85\p{Z}]*')
@@ -42,7 +43,8 @@ WITH record_keys AS (
     SELECT 'diagnosis_before_birth', table_name, r.site_id, row_seq, patient_id, parsed_date < birth_date
     FROM raw_rows r LEFT JOIN curate_patients USING (patient_id) WHERE table_name = 'diagnoses'
     UNION ALL
-    SELECT 'va_out_of_range', table_name, site_id, row_seq, va_snellen, logmar IS NULL OR logmar NOT BETWEEN -0.3 AND 3.0
+    SELECT 'va_out_of_range', table_name, site_id, row_seq, va_snellen,
+        logmar IS NULL OR logmar NOT BETWEEN -0.3 AND 3.0
     FROM raw_rows JOIN snellen_to_logmar USING (row_seq) WHERE table_name = 'visual_acuity'
     UNION ALL
     SELECT 'followup_beyond_data_cutoff', label, site_id, row_seq, raw_value, parsed_date > DATE '2025-12-31'

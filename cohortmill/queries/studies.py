@@ -75,8 +75,12 @@ def validate_and_curate(spark: SparkSession, data_dir: str) -> DataFrame:
         (name, rows_in, graded[name, WARN], graded[name, FAIL], gate, bool(written), written and written[name]["out"])
         for name, rows_in in run.detail("ingest", "tables").items()
     ]
-    schema = "table_name string, rows_in bigint, n_warn bigint, n_fail bigint, gate string, curated boolean, rows_out bigint"
-    return small_table(spark, rows, schema)
+    return small_table(
+        spark,
+        rows,
+        "table_name string, rows_in bigint, n_warn bigint, n_fail bigint, "
+        "gate string, curated boolean, rows_out bigint",
+    )
 
 
 def cohort_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,7 @@ def study_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_lake(spark).root
     run_id = jobs.validate_and_curate(spark, root, STUDY, source=read_extract(spark, data_dir)).run_id
     records = jobs.resume_study(spark, root, run_id).stored_records()
-    rows = [(STAGES.index(record.stage) + 1, record.stage, record.attempt, record.status, record.n) for record in records]
+    rows = [(STAGES.index(r.stage) + 1, r.stage, r.attempt, r.status, r.n) for r in records]
     return small_table(spark, rows, "stage_no int, stage string, attempt int, status string, n bigint")
 
 

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -73,14 +74,20 @@ def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield cache
 
 
-def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle.
 
-    All tasks have ended, one way or the other, before this returns or raises.
+    All tasks have ended, one way or the other, before this returns their results or raises.
     """
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
-    return {name: future.result() for name, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], T]) -> dict[str, T]:
+    """The result of `action` for each of a few names, such as those of the tables, computed `concurrently`."""
+    names = list(names)
+    return dict(zip(names, concurrently(spark, *[partial(action, name) for name in names])))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

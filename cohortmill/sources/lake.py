@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from cohortmill.extract import ROW_SEQ, TABLES, Extract
 from cohortmill.operators.cohort import COHORT_TYPES, STRATA_TYPES
-from cohortmill.runtime import concurrently, small_table
+from cohortmill.runtime import concurrently, for_each, small_table
 from cohortmill.sources import files
 from cohortmill.sources.csv_tables import CSV_FILES, read_raw_csv, read_typed_csv, write_csv
 from cohortmill.sources.parquet import read_by_site, write_by_site
@@ -30,7 +30,7 @@ PUBLISHED_COHORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (COHORT_T
 
 def write_csv_extract(raw: Extract, folder: str) -> None:
     """Write each table unchanged to `<folder>/<table>/`."""
-    concurrently(raw.spark, {name: partial(write_csv, rows, f"{folder}/{name}") for name, rows in raw.tables.items()})
+    for_each(raw.spark, raw.tables, lambda name: write_csv(raw[name], f"{folder}/{name}"))
 
 
 def read_csv_extract(spark: SparkSession, folder: str, multiline: bool = True) -> Extract:
@@ -41,7 +41,7 @@ def read_csv_extract(spark: SparkSession, folder: str, multiline: bool = True) -
             return read_raw_csv(spark, f"{folder}/{name}", multiline)
         return small_table(spark, [], f"{ROW_SEQ} bigint")
 
-    return Extract(concurrently(spark, {name: partial(read, name) for name in TABLES}))
+    return Extract(for_each(spark, TABLES, read))
 
 
 def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -94,13 +94,14 @@ class Lake:
     def write_curated(self, curated: Extract) -> str:
         """Replace the curated layer. Readers see all the old tables or all the new ones."""
         with self.curated.new_version() as folder:
-            writes = {name: partial(write_by_site, rows, f"{folder}/{name}") for name, rows in curated.tables.items()}
-            concurrently(self.spark, writes)
+            for_each(self.spark, curated.tables, lambda name: write_by_site(curated[name], f"{folder}/{name}"))
             schemas = {name: rows.schema.jsonValue() for name, rows in curated.tables.items()}
             files.write_json(self.spark, f"{folder}/_schemas.json", schemas)
         return folder
 
-    def read_curated(self, tables: Iterable[str] = TABLES, folder: str | None = None, site: str | None = None) -> Extract:
+    def read_curated(
+        self, tables: Iterable[str] = TABLES, folder: str | None = None, site: str | None = None
+    ) -> Extract:
         """Curated tables, of all sites or of one."""
         folder = folder or self.curated.latest()
         schemas = files.read_json(self.spark, f"{folder}/_schemas.json")
@@ -110,16 +111,13 @@ class Lake:
                 raise FileNotFoundError(f"the curated layer at {folder} has no table {name}")
             return read_by_site(self.spark, f"{folder}/{name}", site, StructType.fromJson(schemas[name]))
 
-        return Extract(concurrently(self.spark, {name: partial(read, name) for name in tables}))
+        return Extract(for_each(self.spark, tables, read))
 
     def publish_cohort(self, cohort: DataFrame, study: Study) -> str:
         """Replace this study version's cohort, as Parquet for Spark and as CSV for statistical packages."""
         with self.cohorts(study).new_version() as folder:
-            copies = {
-                "parquet": partial(cohort.write.parquet, f"{folder}/parquet"),
-                "csv": partial(write_csv, cohort, f"{folder}/csv"),
-            }
-            concurrently(self.spark, copies)
+            as_parquet = partial(cohort.write.parquet, f"{folder}/parquet")
+            concurrently(self.spark, as_parquet, partial(write_csv, cohort, f"{folder}/csv"))
         return folder
 
     def read_cohort(self, study: Study, folder: str | None = None) -> DataFrame:

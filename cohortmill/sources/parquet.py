@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cohortmill.extract import TABLES, Extract
 from cohortmill.functions.text import quoted
-from cohortmill.runtime import concurrently, small_table
+from cohortmill.runtime import for_each, small_table
 from cohortmill.sources import files
 
 SITE = "site_id"
@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_extract(spark: SparkSession, folder: str, tables: Iterable[str] = TABLES) -> Extract:
     """Raw tables from `<folder>/<name>.parquet`, each of text columns and `row_seq`."""
-    return Extract(concurrently(spark, {name: partial(read_table, spark, folder, name) for name in tables}))
+    return Extract(for_each(spark, tables, partial(read_table, spark, folder)))
 
 
 def write_by_site(rows: DataFrame, path: str, append: bool = False) -> None:
@@ -46,7 +46,9 @@ def write_by_site(rows: DataFrame, path: str, append: bool = False) -> None:
         small_table(spark, [], filed.drop(SITE).schema).write.parquet(f"{path}/{SITE}={_NO_SITE}")
 
 
-def read_by_site(spark: SparkSession, path: str, site: str | None = None, schema: StructType | None = None) -> DataFrame:
+def read_by_site(
+    spark: SparkSession, path: str, site: str | None = None, schema: StructType | None = None
+) -> DataFrame:
     """Read a table stored by site, or only the folder of one `site`. The site comes back as the text it was.
 
     Without a `schema`, the columns of all files are joined by name, which costs a look at every file's footer.

@@ -22,7 +22,7 @@ from cohortmill.operators.curate import curate_table
 from cohortmill.operators.relational import lookup, union_all
 from cohortmill.operators.schema import FAIL, PASS
 from cohortmill.plans.run import ANALYSIS_FAILURE, QUALITY_FAILURE, STRUCTURAL_FAILURE, SUCCESS
-from cohortmill.runtime import concurrently, materialize, small_table
+from cohortmill.runtime import for_each, materialize, small_table
 from cohortmill.sources.versions import VersionedFolder
 from cohortmill.streaming.feeds import start_batches
 from cohortmill.study import Study
@@ -115,7 +115,7 @@ class DeliveryIntake:
         def curate(name: str) -> DataFrame:
             return store(name, curate_table(allowed, name, self.study.standards))
 
-        return Extract(concurrently(self.spark, {name: partial(curate, name) for name in raw.tables}), raw.scope)
+        return Extract(for_each(self.spark, raw.tables, curate), raw.scope)
 
     def _outcomes(self, runs: DataFrame, gates: DataFrame, curated: Extract, cohort: DataFrame) -> DataFrame:
         exposed, improved = F.col("treatment") != self.study.analysis.comparator, F.col("improved_12mo") == 1

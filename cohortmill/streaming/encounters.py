@@ -47,8 +47,6 @@ class EncounterCurator:
         raw = Extract({"patients": patients, "encounters": batch})
         concurrently(
             self.spark,
-            {
-                "curated": lambda: self.curated.upsert(curate.usable_rows(raw, "encounters", self.standards)),
-                "quarantine": lambda: self.quarantine.upsert(curate.orphan_rows(raw, "encounters", self.standards)),
-            },
+            lambda: self.curated.upsert(curate.usable_rows(raw, "encounters", self.standards)),
+            lambda: self.quarantine.upsert(curate.orphan_rows(raw, "encounters", self.standards)),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
@@ -37,9 +38,10 @@ class QualityMonitor:
 
     def start(self, rows: DataFrame, static: Extract, every: str | None = None) -> StreamingQuery:
         """Follow the raw stream `rows`. `static` holds the other raw tables that the rules consult."""
-        cells, key = fill_empty_cells(rows), TABLES[self.table].key
-        new_keys = cells.select(*key).dropDuplicates().withColumn("new_key", F.lit(True))
-        return start_batches(union_all([cells, new_keys]), partial(self._add_batch, static), self.root, every)
+        cells = fill_empty_cells(rows)
+        new_keys = _first_seen(cells, TABLES[self.table].key).withColumn("new_key", F.lit(True))
+        add_batch = partial(self._add_batch, static)
+        return start_batches(union_all([cells, new_keys]), add_batch, self.root, every, "update")
 
     def findings(self) -> DataFrame:
         """One graded row per rule, over all rows seen so far."""
@@ -81,3 +83,14 @@ class QualityMonitor:
         totals = union_all([zeros, *counts]).groupBy("rule").agg(*[F.sum(c).alias(c) for c in zeros.columns[1:]])
         graded = quality.grade(totals).withColumn("rate", F.bround("rate", quality.RATE_DECIMALS))
         return graded.drop("threshold_warn", "threshold_fail")
+
+
+def _first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """In update mode, the keys of each batch that no earlier batch had.
+
+    On a stream `dropDuplicates` sends all copies of a key to one task, whereas an aggregate first merges them where
+    they are read. All rows of a batch share one `current_timestamp`, and a replay of the batch gets the same again.
+    """
+    stamped = stream.select(*key, F.current_timestamp().alias("batch_time"))
+    seen = stamped.groupBy(*key).agg((F.min("batch_time") == F.max("batch_time")).alias("in_one_batch"))
+    return seen.where("in_one_batch").select(*key)

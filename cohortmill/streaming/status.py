@@ -24,8 +24,10 @@ def delivery_status(notices: DataFrame) -> DataFrame:
     """
     key = F.col("object_key")
     first_sent = [F.min(F.when(key == path, F.col("sent_at"))).alias(table) for table, path in TABLE_KEYS.items()]
+    # A stream de-duplicates only after its shuffle. Doing so per source partition first spreads a flood of copies.
+    thinned = notices.withColumn("source", F.spark_partition_id()).dropDuplicates(["notice_id", "source"])
     deliveries = (
-        notices.dropDuplicates(["notice_id"])
+        thinned.dropDuplicates(["notice_id"])
         .groupBy("delivery_id")
         .agg(
             F.count("*").alias("n_notices"),

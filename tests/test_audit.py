@@ -16,10 +16,22 @@ def manifest(*stages):
 
 
 WHOLE = manifest({"stage": "cohort", "n": 1})
-UNREADABLE = [None, "", WHOLE[:-5], f"[{WHOLE}]", f"{WHOLE} x", f"{WHOLE},{WHOLE}", '{"stages": {}}', "{}", "{'stages': []}"]
+UNREADABLE = [
+    None,
+    "",
+    WHOLE[:-5],
+    f"[{WHOLE}]",
+    f"{WHOLE} x",
+    f"{WHOLE},{WHOLE}",
+    '{"stages": {}}',
+    "{}",
+    "{'stages': []}",
+]
+INGEST = {"stage": "ingest", "status": "PASS", "tables": {"x": 2, "y": 3}, "fingerprints": {"y": "1", "x": "2"}}
+TRANSFORM = {"stage": "transform", "row_counts": {"x": {"in": 2, "out": 1}}}
 ROWS = [
-    (9, "a", 1, manifest({"stage": "ingest", "status": "PASS", "tables": {"x": 2, "y": 3}, "fingerprints": {"y": "1", "x": "2"}})),
-    (8, "a", 1, manifest({"stage": "transform", "row_counts": {"x": {"in": 2, "out": 1}}}, {"stage": "ingest"}, {"n": 5}, None)),
+    (9, "a", 1, manifest(INGEST)),
+    (8, "a", 1, manifest(TRANSFORM, {"stage": "ingest"}, {"n": 5}, None)),
     (7, "a", 1, manifest({"stage": "analyze", "n": 1, "cox_hr": 9.0})),
     (1, "a", 2, manifest({"stage": "analyze", "n": 2, "cox_hr": 8.0}, {"stage": "analyze", "n": 3, "adjusted_or": 2})),
     (2, "b", 2, manifest({"stage": "validate", "gate": "FAIL", "status": "PASS"})),
@@ -31,7 +43,11 @@ def test_loading_in_any_order_or_twice_keeps_the_latest_account_of_each_stage(sp
     table = AuditTable(spark, str(tmp_path))
     for part in (ROWS[3:], ROWS[:3], ROWS[1:]):
         rows = [(number, run, datetime(2026, 1, day), text) for number, run, day, text in part]
-        table.load(small_table(spark, rows, "manifest_id bigint, run_id string, written_at timestamp_ntz, manifest_json string"))
+        table.load(
+            small_table(
+                spark, rows, "manifest_id bigint, run_id string, written_at timestamp_ntz, manifest_json string"
+            )
+        )
 
     records = keyed(table.records.read(), "run_id", "stage")
     assert {key: (row.manifest_id, row.status, row.n_rows, row.fingerprints) for key, row in records.items()} == {

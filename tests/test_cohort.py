@@ -27,7 +27,10 @@ USUAL = {
 PATIENTS = {
     "usual": ({}, {"reason": "included", "improved_12mo": 1, "time_to_event_days": 365, "injection_count_yr1": 1}),
     "near miss of a code": ({"code": "E11.3111"}, {"reason": "no_diagnosis"}),
-    "other drug": ({"doses": [(0, "Drug C", "OD"), (0, "drug a", "OD")]}, {"reason": "no_index", "ever_treated": False}),
+    "other drug": (
+        {"doses": [(0, "Drug C", "OD"), (0, "drug a", "OD")]},
+        {"reason": "no_index", "ever_treated": False},
+    ),
     "treated only before": ({"doses": [(-1, "Drug A", "OD")]}, {"reason": "no_index", "ever_treated": True}),
     "both drugs at once": (
         {"doses": [(0, "Drug B", "OD"), (0, "Drug A", "OS"), (365, "Drug B", "OD"), (366, "Drug B", "OD")]},
@@ -49,14 +52,25 @@ PATIENTS = {
         {"reason": "included", "time_to_event_days": 455, "event_observed": 0},
     ),
     "ties": (
-        {"readings": [(0, "20/80", "OD"), (0, "20/200", None), (370, "20/20", "OD"), (360, "20/40", "OS"), (365, "CF", "OD")]},
+        {
+            "readings": [
+                (0, "20/80", "OD"),
+                (0, "20/200", None),
+                (370, "20/20", "OD"),
+                (360, "20/40", "OS"),
+                (365, "CF", "OD"),
+            ]
+        },
         {"baseline_logmar": 1.0, "followup_logmar": math.log10(2)},
     ),
     "relapse": (
         {"readings": [(0, "20/80", "OD"), (90, "20/40", "OS"), (365, "20/80", "OD")]},
         {"improved_12mo": 0, "event_observed": 1, "time_to_event_days": 90},
     ),
-    "one short line": ({"readings": [(0, "20/25", "OD"), (365, "20/20", "OD")]}, {"improved_12mo": 0, "event_observed": 0}),
+    "one short line": (
+        {"readings": [(0, "20/25", "OD"), (365, "20/20", "OD")]},
+        {"improved_12mo": 0, "event_observed": 0},
+    ),
 }
 
 

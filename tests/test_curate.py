@@ -19,7 +19,9 @@ def curated(spark, table, rows):
 
 
 def test_the_first_registration_wins_even_if_it_is_the_poorer(spark):
-    assert_same_rows(curated(spark, "patients", PATIENTS), [("P1", None, None, "", "S1"), ("", date(1970, 1, 2), "F", "x", "")])
+    assert_same_rows(
+        curated(spark, "patients", PATIENTS), [("P1", None, None, "", "S1"), ("", date(1970, 1, 2), "F", "x", "")]
+    )
 
 
 def test_a_later_copy_of_an_encounter_replaces_an_unusable_first(spark):
@@ -36,19 +38,30 @@ def test_a_later_copy_of_an_encounter_replaces_an_unusable_first(spark):
 
 
 def test_spellings_of_one_diagnosis_are_one_row(spark):
-    rows = [("P1", "e11311", "03/04/2024", "S9"), ("P1", "E11.311", "4-mar-2024", "S1"), ("P1", "nan", "2024-03-04", "S1")]
+    rows = [
+        ("P1", "e11311", "03/04/2024", "S9"),
+        ("P1", "E11.311", "4-mar-2024", "S1"),
+        ("P1", "nan", "2024-03-04", "S1"),
+    ]
     assert curated(spark, "diagnoses", rows) == [("P1", "E11.311", DAY, "S9")]
 
 
 def test_an_implausible_acuity_keeps_its_row_and_its_place(spark):
-    rows = [("P1", value, "2024-03-04", eye, "S1") for value, eye in (("20/10", "OD"), ("20/20", "OD"), ("20/2000", "od"))]
+    rows = [
+        ("P1", value, "2024-03-04", eye, "S1") for value, eye in (("20/10", "OD"), ("20/20", "OD"), ("20/2000", "od"))
+    ]
     expected = [("P1", "20/10", DAY, "OD", "S1", None), ("P1", "20/2000", DAY, "od", "S1", 2.0)]
     assert_same_rows(curated(spark, "visual_acuity", rows), expected)
 
 
 def test_drug_names_are_trimmed_and_unexpected_columns_pass_through(spark):
-    rows = [("P1", drug, "2024-03-04", "OD", "S1", note) for drug, note in (("\xa0Drug A\t", None), ("Drug A", "2"), ("drug a", "3"))]
-    raw = raw_extract(spark, patients=PATIENTS).with_tables(injections=raw_table(spark, "injections", rows, ["dose.mg"]))
+    rows = [
+        ("P1", drug, "2024-03-04", "OD", "S1", note)
+        for drug, note in (("\xa0Drug A\t", None), ("Drug A", "2"), ("drug a", "3"))
+    ]
+    raw = raw_extract(spark, patients=PATIENTS).with_tables(
+        injections=raw_table(spark, "injections", rows, ["dose.mg"])
+    )
     expected = [("P1", "Drug A", DAY, "OD", "S1", ""), ("P1", "drug a", DAY, "OD", "S1", "3")]
     assert_same_rows(curate.curate_table(raw, "injections", STANDARDS).collect(), expected)
 

@@ -18,7 +18,7 @@ from cohortmill.operators import describe, effects, resampling, survival, weight
 from cohortmill.runtime import small_table
 from tests import brute_force
 from tests.brute_force import Z
-from tests.support import keyed
+from tests.support import assert_same_rows, keyed
 
 PLAN = AnalysisPlan()
 COHORT = brute_force.invented_cohort()
@@ -70,6 +70,8 @@ def test_too_many_levels_are_refused(spark):
 def test_adjusted_odds_ratio(analysis):
     beta, errors = brute_force.logistic(TERMS, COHORT.improved_12mo)
     assert tuple(effects.adjusted_odds_ratio(analysis).first()) == approx((600, *wald(beta[1], errors[1])), rel=1e-7)
+    expected = [(name, 600, *wald(value, error)) for name, value, error in zip(TERMS, beta[1:], errors[1:])]
+    assert_same_rows(effects.odds_ratio_table(analysis).collect(), expected, rel=1e-7)
 
 
 def test_adjustment_removes_confounding(spark):
@@ -222,7 +224,9 @@ def test_balance_table(analysis, weighted):
 
 
 def test_standardized_difference_of_known_values(spark):
-    rows = small_table(spark, [(1, 1.0, 0.1), (1, 3.0, 0.1), (0, 2.0, 0.7), (0, 6.0, 0.7)], "exposed int, x double, flat double")
+    rows = small_table(
+        spark, [(1, 1.0, 0.1), (1, 3.0, 0.1), (0, 2.0, 0.7), (0, 6.0, 0.7)], "exposed int, x double, flat double"
+    )
     found = dict(describe.standardized_differences(rows, [Term("x"), Term("flat")], smd=F.lit(0.3)).collect())
     assert found == approx({"x": 2 / math.sqrt(2.5), "flat": 0.0})
 
@@ -241,7 +245,11 @@ def test_negative_controls_count_each_patient_once_inside_follow_up(spark, weigh
     cases = COHORT.index % 5 == 0
     rows = [(patient, "I10", date(2024, 1, day)) for patient in COHORT.patient_id[cases] for day in (2, 9)]
     rows += [(patient, "I10", day) for patient in COHORT.patient_id for day in (date(2024, 1, 1), date(2025, 1, 1))]
-    rows += [("P00000", "H35.81", date(2024, 6, 1)), ("P00000", "N18.3", date(2024, 12, 31)), ("X", "Z00", date(2024, 6, 1))]
+    rows += [
+        ("P00000", "H35.81", date(2024, 6, 1)),
+        ("P00000", "N18.3", date(2024, 12, 31)),
+        ("X", "Z00", date(2024, 6, 1)),
+    ]
     diagnoses = small_table(spark, rows, "patient_id string, diagnosis_code string, diagnosis_date date")
     found = keyed(weighting.negative_control_outcomes(weighted, diagnoses, CohortDefinition()), "diagnosis_code")
 

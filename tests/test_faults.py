@@ -31,12 +31,15 @@ def test_duplicates_depend_on_the_seed_and_not_on_row_order(spark, medium_dir):
 
     assert copies(source, 1) == copies(source.repartition(5), 1) != copies(source, 2)
     assert len(copies(source, 1)) == near_rate(source.count(), 0.015)
-    assert_same_rows(queries.inject_duplicates(spark, medium_dir).where("NOT is_copy").drop("is_copy").collect(), source.collect())
+    originals = queries.inject_duplicates(spark, medium_dir).where("NOT is_copy").drop("is_copy")
+    assert_same_rows(originals.collect(), source.collect())
 
 
 def test_orphans_get_ids_that_nobody_has(spark):
     awkward = ["ORPHAN", "ORPHAN-0", "ORPHAN-1", "ORPHAN-1-1", "", None]
-    raw = raw_extract(spark, patients=[(i, "", "", "", "") for i in awkward], encounters=[(i, i, "d", None, "s") for i in awkward])
+    raw = raw_extract(
+        spark, patients=[(i, "", "", "", "") for i in awkward], encounters=[(i, i, "d", None, "s") for i in awkward]
+    )
     rows = faults.plant_orphans(raw["encounters"], raw["patients"], seed=1, rate=1.0).collect()
     assert [row[:-1] for row in rows if not row.is_copy] == raw["encounters"].collect()
     for column in ("encounter_id", "patient_id"):
@@ -68,7 +71,9 @@ def test_standardising_undoes_every_respelling(spark, medium_dir):
     spellings = {row.variant: row.diagnosis_code for row in rows if row.clean_code == "H35.81"}
     assert spellings == {"none": "H35.81", "lower": "h35.81", "dash": "H35-81", "no_dot": "H3581", "padded": " H35.81 "}
     counts = Counter(row.variant for row in rows if row.clean_code)
-    assert all(counts[variant] == near_rate(counts.total(), rate) for variant, rate in faults.CODE_VARIANT_RATES.items())
+    assert all(
+        counts[variant] == near_rate(counts.total(), rate) for variant, rate in faults.CODE_VARIANT_RATES.items()
+    )
 
 
 def test_dates_are_rendered_as_each_site_declares(spark):
@@ -85,7 +90,9 @@ def test_dates_are_rendered_as_each_site_declares(spark):
     }
     rows = [*((at, site, date(987, 3, 5)) for at, site in enumerate(expected)), (9, "odd", None)]
     dated = small_table(spark, rows, "row_seq bigint, site_id string, parsed_date date")
-    rendered = faults.render_dates_by_site(dated, small_table(spark, declared, "site_id string, date_format string"), Standards())
+    rendered = faults.render_dates_by_site(
+        dated, small_table(spark, declared, "site_id string, date_format string"), Standards()
+    )
     assert rendered.orderBy("row_seq").select("date_text", "reads_back").collect() == [*expected.values(), ("", True)]
 
 
@@ -95,14 +102,16 @@ def test_only_ambiguous_day_first_dates_are_misread(spark, small_dir):
 
 
 def test_schema_drift_fills_lots_for_one_site_from_one_day(spark, small_dir):
-    days = dict(by_sql(small_dir, "standardize_dates").filter("table_name = 'injections'").select("row_seq, parsed_date").fetchall())
+    parsed = by_sql(small_dir, "standardize_dates").filter("table_name = 'injections'")
+    days = dict(parsed.select("row_seq, parsed_date").fetchall())
     for row in queries.inject_schema_drift(spark, small_dir).collect():
         assert row.planted == (row.site_id == "SITE_05" and (days[row.row_seq] or date.min) >= date(2023, 7, 1))
         assert re.fullmatch(r"LOT-\d{4}", row.lot_number) if row.planted else row.lot_number is None
 
 
 def test_the_drill_catches_what_it_plants(spark, medium_dir):
-    before = {row[:2]: row[2] for row in by_sql(medium_dir, "row_rule_findings").select("rule, table_name, n_flagged").fetchall()}
+    findings = by_sql(medium_dir, "row_rule_findings").select("rule, table_name, n_flagged").fetchall()
+    before = {(rule, table): n_flagged for rule, table, n_flagged in findings}
     drill = keyed(queries.fault_detection_drill(spark, medium_dir), "fault")
     assert len(drill) == 4
     for fault, row in drill.items():

@@ -52,13 +52,16 @@ def test_dates_match_strptime_on_every_combination_of_odd_parts(spark):
         return None
 
     parts = ["0", "00", "2", "02", "12", "13", "29", "31", "32", "1900", "2024", "Feb", "dec", "Xyz"]
-    cells = [pad + separator.join(three) for three in product(parts, repeat=3) for separator in "-/" for pad in ("", " ")]
-    assert apply(spark, dates.parse_date("cell", FORMATS).cast("string"), cells) == [by_strptime(cell) for cell in cells]
+    cells = [
+        pad + separator.join(three) for three in product(parts, repeat=3) for separator in "-/" for pad in ("", " ")
+    ]
+    parsed = apply(spark, dates.parse_date("cell", FORMATS).cast("string"), cells)
+    assert parsed == [by_strptime(cell) for cell in cells]
 
 
 def test_the_list_of_formats_is_a_parameter(spark):
     day_first = dates.parse_date("cell", ["DD/MM/YYYY", "DD.MM.YYYY"])
-    assert apply(spark, day_first, ["03/04/2024", "3.4.2024", "03x04x2024"]) == [date(2024, 4, 3), date(2024, 4, 3), None]
+    assert apply(spark, day_first, ["03/04/2024", "3.4.2024", "03x04x2024"]) == [date(2024, 4, 3)] * 2 + [None]
     with pytest.raises(ValueError, match="is not YYYY"):
         dates.parse_date("cell", ["YY-MM-DD"])
 
@@ -83,8 +86,16 @@ def test_age_bands_include_their_lower_edge(spark):
 
 def test_snellen_fractions(spark):
     cases = dict.fromkeys(["20/40", "6/12", "020/040", "\xa020 / 40\t"], math.log10(2))
-    cases |= {"20/20": 0.0, "20/200": 1.0, "20/10": -math.log10(2), "1/1" + "0" * 24: 24.0, "2/4" + "0" * 400: 400.30103}
-    cases |= dict.fromkeys([None, "", "20/0", "0/20", "-1", "CF", "20/40-2", "6/7.5", "2 0/40", "1e1/20", "note " * 100])
+    cases |= {
+        "20/20": 0.0,
+        "20/200": 1.0,
+        "20/10": -math.log10(2),
+        "1/1" + "0" * 24: 24.0,
+        "2/4" + "0" * 400: 400.30103,
+    }
+    cases |= dict.fromkeys(
+        [None, "", "20/0", "0/20", "-1", "CF", "20/40-2", "6/7.5", "2 0/40", "1e1/20", "note " * 100]
+    )
     check(spark, acuity.logmar("cell"), cases)
 
 
@@ -99,7 +110,9 @@ def split_files(spark, texts):
     return apply(spark, F.transform(csv_text.records("cell"), csv_text.fields), texts)
 
 
-_RECORDS = st.lists(st.lists(st.text(alphabet='a,"\n\r\\ é', max_size=5), min_size=1, max_size=4), min_size=1, max_size=4)
+_RECORDS = st.lists(
+    st.lists(st.text(alphabet='a,"\n\r\\ é', max_size=5), min_size=1, max_size=4), min_size=1, max_size=4
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -108,7 +121,9 @@ def test_csv_text_reads_back_what_the_csv_module_writes(spark, tables):
     texts = []
     for records, ending, quote_all, cut_last_break in tables:
         out = io.StringIO()
-        csv.writer(out, lineterminator=ending, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows(records)
+        csv.writer(out, lineterminator=ending, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows(
+            records
+        )
         texts.append(out.getvalue().removesuffix(ending) if cut_last_break else out.getvalue())
     assert split_files(spark, texts) == [records for records, *_ in tables]
 

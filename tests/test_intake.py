@@ -101,13 +101,24 @@ def test_file_preflight(spark, data_dir, files):
 def test_batch_preflight(spark, data_dir, files):
     checked = {(file.delivery_id, file.object_key): preflight(file) for file in files}
     expected = []
-    for delivery, key in set(read_table(spark, data_dir, "arrival_notices").select("delivery_id", "object_key").collect()):
+    notices = read_table(spark, data_dir, "arrival_notices")
+    for delivery, key in set(notices.select("delivery_id", "object_key").collect()):
         marker = key.split("/")[-1] in ("_COMPLETE", "_SUCCESS")
         keys = sorted(f"raw/{table}/{table}.csv" for table in TABLES) if marker else [key]
         results = {k: checked.get((delivery, k), (None, "absent", None, None)) for k in keys}
         failed = [k for k, result in results.items() if result[1]]
         drifted = any(names and names - set(TABLES[table].required) for table, _, _, names in results.values())
-        expected.append((delivery, key, marker, len(keys), failed, "FAIL" if failed else "PASS", ["no_unexpected_columns"] * drifted))
+        expected.append(
+            (
+                delivery,
+                key,
+                marker,
+                len(keys),
+                failed,
+                "FAIL" if failed else "PASS",
+                ["no_unexpected_columns"] * drifted,
+            )
+        )
     assert_same_rows(queries.batch_preflight(spark, data_dir).collect(), expected)
 
 
@@ -132,7 +143,8 @@ def test_drift_between_loads(spark, data_dir, files):
             change = (None,) * 5
             if (file.sender_id, table) in latest:
                 previous, old_rows, old = latest[file.sender_id, table]
-                change = (previous, names != old, sorted(names - old), sorted(old - names), n_rows / old_rows if old_rows else None)
+                ratio = n_rows / old_rows if old_rows else None
+                change = (previous, names != old, sorted(names - old), sorted(old - names), ratio)
             expected.append((file.file_id, file.sender_id, table, n_rows, fingerprint(names), *change))
             latest[file.sender_id, table] = (file.file_id, n_rows, names)
     assert_same_rows(queries.delivery_drift(spark, data_dir).collect(), expected)

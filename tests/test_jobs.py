@@ -47,20 +47,29 @@ def test_a_whole_run_gives_the_independent_results(spark, finished, small_dir):
     cohort = by_sql(small_dir, "cohort_publish")
     raw_rows, curated_rows = by_sql(small_dir, "curate_extract").aggregate("sum(rows_in), sum(rows_out)").fetchall()[0]
     counts = {"raw_rows": raw_rows, "curated_rows": curated_rows, "cohort_n": len(cohort)}
-    assert finished.summary() == approx({"outcome": "success", "gate": "WARN", **counts, **brute_force.headlines(cohort.df())})
+    assert finished.summary() == approx(
+        {"outcome": "success", "gate": "WARN", **counts, **brute_force.headlines(cohort.df())}
+    )
     assert_matches(finished.lake.read_cohort(STUDY), cohort)
-    assert sorted(read_cohort_csv(spark, finished.lake.cohort_csv(STUDY)).collect()) == sorted(finished.lake.read_cohort(STUDY).collect())
+    csv_copy = read_cohort_csv(spark, finished.lake.cohort_csv(STUDY))
+    assert sorted(csv_copy.collect()) == sorted(finished.lake.read_cohort(STUDY).collect())
 
 
 def test_a_whole_run_leaves_its_reports(spark, finished, small_dir):
     findings = document(f"{finished.metadata}/validation_report.json")["findings"]
-    assert_same_rows([list(finding.values())[:-1] for finding in findings], by_sql(small_dir, "graded_findings").fetchall())
+    assert_same_rows(
+        [list(finding.values())[:-1] for finding in findings], by_sql(small_dir, "graded_findings").fetchall()
+    )
     ladder = spark.read.csv(f"{finished.metadata}/attrition", header=True, inferSchema=True).drop("step")
     assert_matches(ladder, by_sql(small_dir, "attrition_counts"))
 
     estimates = document(f"{finished.results}/estimates.json")
     assert estimates["estimates"]["iptw"]["interval_kind"] == "naive" and estimates["balance"]
-    for report in ("metadata/first/validation_report", "metadata/first/quarantined_encounters", "results/first/kaplan_meier"):
+    for report in (
+        "metadata/first/validation_report",
+        "metadata/first/quarantined_encounters",
+        "results/first/kaplan_meier",
+    ):
         assert list(Path(finished.lake.root, report).glob("*.csv"))
     assert finished.lake.latest_run_id() == "first"
 
@@ -70,7 +79,7 @@ def test_a_runs_own_manifest_loads_into_the_audit_table(spark, finished, tmp_pat
     table.load(manifests_in(finished.lake))
     records, summary = keyed(table.records.read(), "stage"), finished.summary()
     assert {(row.run_id, row.config_sha256) for row in records.values()} == {("first", STUDY.parameter_hash)}
-    assert [records[stage].n_rows for stage in ("ingest", "transform")] == [summary["raw_rows"], summary["curated_rows"]]
+    assert (records["ingest"].n_rows, records["transform"].n_rows) == (summary["raw_rows"], summary["curated_rows"])
     assert (records["validate"].status, records["analyze"].cox_hr) == (summary["gate"], summary["cox_hr"])
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-import pytest
 from pyspark.sql import functions as F
 
 from cohortmill import Extract, Study, Threshold
 from cohortmill.extract import TABLES
 from cohortmill.operators import quality, schema
 from cohortmill.operators.rules import CLINICAL, Rule, default_rules
+from cohortmill.operators.standardize import all_dates
 from cohortmill.runtime import small_table
 from tests.support import keyed, raw_extract
 
@@ -35,7 +35,10 @@ DEFECTS = {
     },
     ("encounters", "encounter_id", "E1"): {("duplicate_records", "encounters"): ["E1"]},
     ("encounters", "patient_id", "p2"): {("orphan_encounters", "encounters"): ["p2"]},
-    ("diagnoses", "patient_id", None): {("orphan_encounters", "diagnoses"): [""], ("missing_patient_id", "diagnoses"): []},
+    ("diagnoses", "patient_id", None): {
+        ("orphan_encounters", "diagnoses"): [""],
+        ("missing_patient_id", "diagnoses"): [],
+    },
     ("diagnoses", "diagnosis_date", "NaT"): {("unparseable_dates", "diagnoses.diagnosis_date"): ["NaT"]},
     ("injections", "injection_date", "12/31/2023"): {("treatment_before_diagnosis", "injections"): ["P2"]},
     ("injections", "injection_date", "1-JAN-2026"): {
@@ -67,7 +70,9 @@ def test_each_defect_raises_exactly_its_findings_and_only_in_its_own_extract(spa
 
 def test_empty_tables_pass_and_changed_columns_are_findings(spark):
     raw = raw_extract(spark, patients=CLEAN["patients"])
-    raw = raw.with_tables(injections=raw["injections"].drop("eye"), patients=raw["patients"].withColumn("zip", F.lit("")))
+    raw = raw.with_tables(
+        injections=raw["injections"].drop("eye"), patients=raw["patients"].withColumn("zip", F.lit(""))
+    )
     report = quality.report(raw, STUDY)
     findings = keyed(report, "rule", "table_name")
     assert findings["duplicate_records", "encounters"][3:7] == ("PASS", 0, 0, 0.0)
@@ -77,7 +82,13 @@ def test_empty_tables_pass_and_changed_columns_are_findings(spark):
 
 
 def test_a_rate_must_exceed_its_threshold(spark):
-    cases = [(1, 100, 0.01, 0.05), (5, 100, 0.01, 0.05), (50_001, 10**6, 0.01, 0.05), (0, 0, 0.0, 0.0), (9, 9, None, None)]
+    cases = [
+        (1, 100, 0.01, 0.05),
+        (5, 100, 0.01, 0.05),
+        (50_001, 10**6, 0.01, 0.05),
+        (0, 0, 0.0, 0.0),
+        (9, 9, None, None),
+    ]
     counts = small_table(spark, cases, "n_flagged bigint, n_total bigint, threshold_warn double, threshold_fail double")
     assert [row.status for row in quality.grade(counts).collect()] == ["PASS", "WARN", "FAIL", "PASS", "PASS"]
 
@@ -95,12 +106,29 @@ def test_many_copies_are_all_counted_and_the_earliest_are_the_examples(spark):
 
 def test_a_study_can_bring_its_own_rule(spark):
     same_day = F.col("parsed_date") == F.col("first_dme_date")
-    rule = Rule("same_day", CLINICAL, "injections", "were given at once", same_day, facts=("first_dme_date",), example="eye")
+    rule = Rule(
+        "same_day", CLINICAL, "injections", "were given at once", same_day, facts=("first_dme_date",), example="eye"
+    )
     study = replace(STUDY, thresholds={"same_day": Threshold(warn=0.1)})
     finding = quality.findings(raw_extract(spark, **CLEAN), study, [rule]).first()
     assert (finding.status, finding.examples, finding.detail) == ("WARN", ["OS"], "1 of 2 rows were given at once")
 
 
+def test_a_site_that_writes_the_day_first_gives_itself_away(spark):
+    written = {
+        "european": ["13/04/2024", " 25/12/2023", "03/04/2024", "5/6/2024", "07/07/2024", "31/02/2024"],
+        "american": ["04/13/2024", "03/04/2024"],
+        "unclear": ["03/04/2024"],
+        "iso": ["2024-03-04", "2024/03/04"],
+    }
+    raw = raw_extract(spark, patients=[("P", day, "", "", site) for site, days in written.items() for day in days])
+    assert sorted(quality.date_order_by_site(all_dates(raw, STUDY.standards)).collect()) == [
+        ("american", 0, 1, 1, "month_first", 0),
+        ("european", 2, 0, 2, "day_first", 2),
+        ("unclear", 0, 0, 1, "unknown", None),
+    ]
+
+
 def test_fingerprints_ignore_column_order(spark):
     raw = raw_extract(spark)
     reversed_patients = raw["patients"].select(*raw["patients"].columns[::-1])

@@ -19,10 +19,15 @@ def test_late_records_insert_update_and_delete_patients(spark, tmp_path):
     )
     second = raw_extract(
         spark,
-        injections=[("dosed again", "Drug A", "2023-03-01", "OD", "S1"), ("prior user", "Drug B", "2022-12-01", "OS", "S1")],
+        injections=[
+            ("dosed again", "Drug A", "2023-03-01", "OD", "S1"),
+            ("prior user", "Drug B", "2022-12-01", "OS", "S1"),
+        ],
         visual_acuity=[(name, "20/200", "2024-02-01", "OD", "S1") for name in ("measured late", "steady")],
     )
-    second = second.with_tables(**{name: rows.withColumn("row_seq", rows.row_seq + 100) for name, rows in second.tables.items()})
+    second = second.with_tables(
+        **{name: rows.withColumn("row_seq", rows.row_seq + 100) for name, rows in second.tables.items()}
+    )
     stored = StoredCohort(spark, str(tmp_path), Study())
     stored.rebuild(first)
     before = sorted(stored.read().collect())

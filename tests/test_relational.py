@@ -41,7 +41,9 @@ def test_split_lookup_leaves_no_task_with_a_whole_crowded_key(crowded, facts, wi
 
 
 def test_first_and_last_rows_are_taken_whole_even_where_they_hold_nulls(spark):
-    rows = small_table(spark, [(2, "a", "x", None), (1, "a", None, 5), (3, "", "y", 6)], "row_seq int, k string, `v.1` string, w int")
+    rows = small_table(
+        spark, [(2, "a", "x", None), (1, "a", None, 5), (3, "", "y", 6)], "row_seq int, k string, `v.1` string, w int"
+    )
     assert_same_rows(keep_first(rows, ["k"]).collect(), [(1, "a", None, 5), (3, "", "y", 6)])
     assert_same_rows(keep_first(rows, ["k"], F.desc("row_seq")).collect(), [(2, "a", "x", None), (3, "", "y", 6)])
     assert_same_rows(first_values(rows, ["k"], ["w"]).collect(), [("a", 5), ("", 6)])
@@ -60,4 +62,5 @@ def test_previous_row_equals_a_plain_lag(spark, stretch):
 def test_exact_quantile_equals_numpy_when_it_has_to_narrow_down(spark, share, decimals):
     values = np.random.default_rng(1).lognormal(size=30_002).round(decimals)
     rows = small_table(spark, [(None,), *zip(values.tolist())], "w double")
-    assert exact_quantile(rows, "w", share, len(values), max_top_k=3) == pytest.approx(np.quantile(values, share), rel=1e-13)
+    found = exact_quantile(rows, "w", share, len(values), max_top_k=3)
+    assert found == pytest.approx(np.quantile(values, share), rel=1e-13)

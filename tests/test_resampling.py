@@ -14,6 +14,8 @@ from cohortmill.models import kernels
 from cohortmill.models.analysis import CohortAnalysis
 from cohortmill.models.newton import Estimate
 from cohortmill.operators import resampling
+from cohortmill.operators.sensitivity import with_e_values
+from cohortmill.runtime import small_table
 from tests import brute_force
 from tests.support import assert_same_rows, keyed
 
@@ -48,6 +50,12 @@ def test_bootstrap_agrees_with_explicit_resampling_in_any_row_order(spark):
         assert [rescale(row.ci_low), rescale(row.ci_high)] == approx(ends, abs=0.7 * row.std_error)
 
 
+def test_e_values_of_known_risk_ratios(spark):
+    ratios = [(3.9, 1.8, 8.7), (1 / 3.9, 1 / 8.7, 1 / 1.8), (1.0, 0.8, 1.2), (None, None, None)]
+    found = with_e_values(small_table(spark, ratios, "estimate double, ci_low double, ci_high double")).collect()
+    assert [row[3:] for row in found] == [approx((7.263034, 3.0))] * 2 + [(1.0, 1.0), (None, None)]
+
+
 def test_rubins_rules_on_known_estimates():
     ratio, error, low, _, _, share = resampling.pool([Estimate(value, 0.2) for value in (0.4, 0.5, 0.6)], 0.05)
     assert (ratio, error, share) == approx((math.exp(0.5), math.sqrt(0.04 + 0.04 / 3), 0.25))
@@ -96,7 +104,9 @@ def test_imputation_with_nothing_missing_is_the_plain_fit(spark, starters):
     rows = starters[:500]
     beta, errors = brute_force.logistic(brute_force.terms(rows), rows.improved_12mo)
     adjusted = impute(spark, rows, F.lit(False))["adjusted"]
-    assert (adjusted.odds_ratio, adjusted.std_error, adjusted.missing_information) == approx((math.exp(beta[1]), errors[1], 0))
+    assert (adjusted.odds_ratio, adjusted.std_error, adjusted.missing_information) == approx(
+        (math.exp(beta[1]), errors[1], 0)
+    )
 
 
 def test_imputation_with_everything_missing_is_null(spark, starters):

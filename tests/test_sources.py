@@ -17,11 +17,24 @@ from cohortmill.sources.parquet import read_by_site, write_by_site
 from cohortmill.sources.versions import VersionedFolder
 from tests.support import assert_same_rows
 
-SITES = ["", "007", "7", "a/b=c", "50%", "%41", " pad ", "{x}*", "Zürich 視力", "note " * 1000, "~x", "__HIVE_DEFAULT_PARTITION__"]
+SITES = [
+    "",
+    "007",
+    "7",
+    "a/b=c",
+    "50%",
+    "%41",
+    " pad ",
+    "{x}*",
+    "Zürich 視力",
+    "note " * 1000,
+    "~x",
+    "__HIVE_DEFAULT_PARTITION__",
+]
 
 
 def test_raw_cells_survive_csv_unchanged(spark, tmp_path):
-    cells = [None, "", " ", "nan", "NULL", '""', "#x", "\\", "﻿", "a\r\nb", "x" * 20_000]
+    cells = [None, "", " ", "nan", "NULL", '""', "#x", "\\", "\ufeff", "a\r\nb", "x" * 20_000]
     cells += ["".join(random.Random(seed).choices('a ,"\n\r\t\\é', k=seed % 7)) for seed in range(500)]
     rows = list(zip(range(0, 10**6, 7), cells, reversed(cells)))
     write_csv(small_table(spark, rows, "row_seq bigint, a string, `b.c` string"), f"{tmp_path}/t")
@@ -32,7 +45,11 @@ def test_raw_cells_survive_csv_unchanged(spark, tmp_path):
 def test_files_without_row_numbers_keep_their_order_across_splits(spark, tmp_path, configure, multiline):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     configure("spark.sql.files.openCostInBytes", "1")
-    for name, numbers in {"a é 100%.csv": range(1500), "b.CSV": range(1500, 1510), "c+d.csv": range(1510, 2500)}.items():
+    for name, numbers in {
+        "a é 100%.csv": range(1500),
+        "b.CSV": range(1500, 1510),
+        "c+d.csv": range(1510, 2500),
+    }.items():
         (tmp_path / name).write_bytes(b" n \r\n" + b"".join(b"%d\r\n" % number for number in numbers))
     (tmp_path / "readme.txt").write_text("not data")
     rows = sorted(read_raw_csv(spark, str(tmp_path), multiline).collect())
@@ -60,7 +77,8 @@ def test_any_site_comes_back_as_the_same_text(spark, tmp_path):
 def test_numeric_sites_stay_text_and_columns_are_joined_by_name(spark, tmp_path):
     write_by_site(small_table(spark, [("01", 1)], "site_id string, a int"), f"{tmp_path}/t")
     write_by_site(small_table(spark, [("x", "2", 2)], "b string, site_id string, a int"), f"{tmp_path}/t", append=True)
-    assert sorted(read_by_site(spark, f"{tmp_path}/t").select("site_id", "a", "b").collect()) == [("01", 1, None), ("2", 2, "x")]
+    merged = read_by_site(spark, f"{tmp_path}/t").select("site_id", "a", "b")
+    assert sorted(merged.collect()) == [("01", 1, None), ("2", 2, "x")]
 
 
 def test_an_empty_table_keeps_its_columns_and_an_absent_one_is_an_error(spark, tmp_path):
