@@ -2,7 +2,7 @@
 
 Registry cohorts routinely have redundant terms, or a rare level in which everybody improved. Both show up as flat
 directions of the information matrix: the first from the start, the second as the coefficient runs off to infinity.
-Flat directions are left alone, which gives all other coefficients their limiting values, and a coefficient is
+The search ends when all other directions have settled, which gives them their limiting values, and a coefficient is
 reported only if no flat direction involves it.
 """
 
@@ -25,6 +25,7 @@ MAX_PASSES = 120
 STEP_TOLERANCE = 1e-9
 # A direction is flat when it has less than this share of the information that it had, or could have had, at first.
 FLAT = 1e-10
+_DAMPING = 1e-13
 _INVOLVED = 1e-5
 
 
@@ -49,11 +50,23 @@ class Curvature:
 
     def invert(self, information: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A generalised inverse of `information`, and its flat directions as columns."""
-        values, vectors = np.linalg.eigh(self._whitening.T @ information @ self._whitening)
-        directions, live = self._whitening @ vectors, values > FLAT
+        values, directions = self._decompose(information)
+        live = values > FLAT
         inverse = (directions[:, live] / values[live]) @ directions[:, live].T
         return inverse, np.hstack([self._redundant, directions[:, ~live]])
 
+    def damped_step(self, information: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """A Newton step that still follows nearly flat directions.
+
+        When several coefficients diverge at different speeds, holding the fastest still would block the others.
+        """
+        values, directions = self._decompose(information)
+        return (directions / (values.clip(0) + _DAMPING)) @ (directions.T @ gradient)
+
+    def _decompose(self, information: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, vectors = np.linalg.eigh(self._whitening.T @ information @ self._whitening)
+        return values, self._whitening @ vectors
+
 
 class Newton:
     """One maximisation from zero. Evaluate the likelihood at `point` and call `advance`, until `done`."""
@@ -88,6 +101,8 @@ class Newton:
         step = inverse @ gradient
         if np.abs(step).max(initial=0) < self._tolerance:
             self.converged, self.covariance, self.flat = True, inverse, flat
+        else:
+            step = self._curvature.damped_step(information, gradient)
         self.point = self.point + step * trusted_share(step, self.point)
 
 

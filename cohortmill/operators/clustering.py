@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +20,21 @@ MAX_SITES = 100_000
 
 _SCHEMA = (
     "term string, kind string, estimate double, odds_ratio double, std_error double, ci_low double, ci_high double, "
-    "p double, n_eyes bigint, n_patients bigint, n_sites bigint, converged boolean"
+    "p double, population_odds_ratio double, n_eyes bigint, n_patients bigint, n_sites bigint, converged boolean"
 )
 
+# Averaging over a normal intercept of variance v flattens log odds by about sqrt(1 + v times this)
+# (Zeger, Liang and Albert 1988).
+_ATTENUATION = (16 * math.sqrt(3) / (15 * math.pi)) ** 2
+
 
 def random_effect_model(eyes: DataFrame, plan: AnalysisPlan) -> DataFrame:
     """Mixed logistic model of improvement on an eye-level cohort, with random intercepts for patient and home site.
 
-    Rows of kind `fixed` give a term's coefficient as `estimate`, and its odds ratio (within patient and site) with
-    interval. The two rows of kind `random` give the standard deviation of the patient and site intercepts in log
-    odds; the first is null if nobody had both eyes treated. The site intercept replaces the site's volume tertile.
+    Rows of kind `fixed` give a term's coefficient as `estimate`, and its odds ratio within one patient and site, with
+    interval. `population_odds_ratio` averages over those, and is the one to compare with other models. The two rows
+    of kind `random` give the standard deviation of the patient and site intercepts in log odds; the first is null if
+    nobody had both eyes treated. The site intercept replaces the site's volume tertile.
     """
     spark = eyes.sparkSession
     rows = materialize(analysis_set(eyes.drop("site_volume_tertile"), plan))
@@ -56,11 +62,17 @@ def random_effect_model(eyes: DataFrame, plan: AnalysisPlan) -> DataFrame:
     model = MixedLogistic(terms, len(sites), any_pairs)
     fit_together(numbered, [model])
 
-    results = []
+    sizes = (design.n, clusters.n, len(sites))
+    return small_table(spark, [(*row, *sizes, model.converged) for row in _report(model, any_pairs, plan)], _SCHEMA)
+
+
+def _report(model: MixedLogistic, any_pairs: bool, plan: AnalysisPlan) -> Iterator[tuple]:
+    flattening = math.sqrt(1 + _ATTENUATION * (model.patient_variance + model.site_variance))
     for name in model.fit.names:
-        estimate = model.fit.estimate(name)
-        results.append((name, "fixed", estimate.value if estimate else None, *wald_ratio(estimate, plan.z)))
-    patient_spread = math.sqrt(model.patient_variance) if any_pairs else None
-    spreads = {"patient": patient_spread, "site": math.sqrt(model.site_variance)}
-    results += [(level, "random", spread, *(None,) * 5) for level, spread in spreads.items()]
-    return small_table(spark, [(*row, design.n, clusters.n, len(sites), model.converged) for row in results], _SCHEMA)
+        if estimate := model.fit.estimate(name):
+            averaged = wald_ratio(estimate._replace(value=estimate.value / flattening), plan.z)[0]
+            yield name, "fixed", estimate.value, *wald_ratio(estimate, plan.z), averaged
+        else:
+            yield name, "fixed", *(None,) * 7
+    yield "patient", "random", math.sqrt(model.patient_variance) if any_pairs else None, *(None,) * 6
+    yield "site", "random", math.sqrt(model.site_variance), *(None,) * 6

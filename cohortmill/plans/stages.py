@@ -80,7 +80,7 @@ def transform(run: Run, raw: Extract) -> DataFrame:
     """Replace the curated layer and account for every raw row. The caller decides whether the gate allows it."""
     folder, rows_in, n_orphans, n_nulled = concurrently(
         run.spark,
-        lambda: run.lake.write_curated(curate.curate(raw, run.study.standards)),
+        lambda: store_curated(run, raw),
         lambda: _row_counts(raw),
         lambda: quarantine_orphans(run, raw).count(),
         lambda: curate.implausible_measurements(raw, run.study.standards).count(),
@@ -103,6 +103,12 @@ def transform(run: Run, raw: Extract) -> DataFrame:
     return small_table(run.spark, [list(table.values()) for table in tables], _TRANSFORM_SCHEMA)
 
 
+def store_curated(run: Run, raw: Extract) -> str:
+    """Curate the tables of `raw` into a new version of the curated layer, and return its folder."""
+    n_sites = raw["patients"].agg(F.approx_count_distinct("site_id")).first()[0]
+    return run.lake.write_curated(curate.curate(raw, run.study.standards), n_sites)
+
+
 def quarantine_orphans(run: Run, raw: Extract) -> DataFrame:
     """Set aside the encounters of unknown patients, so that their sites can be asked. If none, nothing is written."""
     orphans = materialize(curate.orphan_rows(raw, "encounters", run.study.standards))

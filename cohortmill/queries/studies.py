@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.extract import COHORT_TABLES
 from cohortmill.operators.audit import HEADLINE_ESTIMATES
 from cohortmill.operators.cohort import with_strata
-from cohortmill.operators.curate import curate
 from cohortmill.operators.schema import FAIL, WARN
 from cohortmill.plans import jobs, reports, stages
 from cohortmill.plans.run import STAGES, SUMMARY_SCHEMA
@@ -46,7 +45,7 @@ def curate_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cohort from the stored curated layer, publish it, and return it as read back."""
     run = new_run(spark)
-    _store_curated(run.lake, data_dir)
+    stages.store_curated(run, read_extract(spark, data_dir, COHORT_TABLES))
     return stages.build_cohort(run, run.lake.read_curated(COHORT_TABLES))
 
 
@@ -85,9 +84,9 @@ def validate_and_curate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the second unattended job on the stored curated layer, and give its attrition and headline estimates."""
-    lake = new_lake(spark)
-    _store_curated(lake, data_dir)
-    run = jobs.cohort_and_analyze(spark, lake.root, STUDY)
+    earlier = new_run(spark)
+    stages.store_curated(earlier, read_extract(spark, data_dir, COHORT_TABLES))
+    run = jobs.cohort_and_analyze(spark, earlier.lake.root, STUDY, earlier.run_id)
     ladder = [step["n"] for step in run.detail("cohort", "attrition")]
     return small_table(
         spark,
@@ -106,10 +105,6 @@ def study_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "stage_no int, stage string, attempt int, status string, n bigint")
 
 
-def _store_curated(lake: Lake, data_dir: str) -> None:
-    lake.write_curated(curate(read_extract(lake.spark, data_dir, COHORT_TABLES), STUDY.standards))
-
-
 def _publish_cohort(lake: Lake, data_dir: str) -> str:
     folder = lake.publish_cohort(with_strata(materialize(study_cohort(lake.spark, data_dir))), STUDY)
     return lake.cohort_csv(STUDY, folder)

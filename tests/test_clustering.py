@@ -55,7 +55,10 @@ def test_with_one_site_the_fit_maximises_the_marginal_likelihood(spark):
 
 
 def test_known_parameters_are_recovered(spark):
-    found = fit(spark, invented_eyes(12_000, 120, patient_sd=1.5, site_sd=0.6, paired_share=0.7))
+    eyes = invented_eyes(12_000, 120, patient_sd=1.5, site_sd=0.6, paired_share=0.7)
+    found = fit(spark, eyes)
+    ignoring_clusters = brute_force.logistic(brute_force.terms(eyes, ["baseline_logmar"]), eyes.improved_12mo)[0][1]
+    assert found["exposed"].population_odds_ratio == approx(np.exp(ignoring_clusters), rel=0.05)
     assert found["exposed"].converged
     assert found["exposed"].estimate == approx(0.8, abs=3 * found["exposed"].std_error)
     assert found["exposed"].std_error < 0.05

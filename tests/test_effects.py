@@ -129,6 +129,20 @@ def test_a_redundant_confounder_and_a_level_with_one_outcome_leave_the_effect_at
     assert {row[1:] for row in effects.continuous_change_model(degenerate).collect()} == {(None,) * 4}
 
 
+def test_several_coefficients_diverging_at_different_speeds_leave_the_effect_at_its_limit(spark):
+    cohort = brute_force.invented_cohort(n=30, seed=78)
+    sparse = analyse(spark, cohort, partitions=1)
+    found = effects.adjusted_odds_ratio(sparse).first()
+
+    # In the limit some patients are predicted perfectly and drop out, along with the terms that only they inform.
+    x, y = brute_force.terms(cohort), cohort.improved_12mo
+    informative = abs(y - brute_force.sigmoid(brute_force.with_ones(x) @ sparse.outcome_model.fit.coefficients)) > 1e-8
+    independent = np.abs(np.diag(np.linalg.qr(brute_force.with_ones(x[informative])).R))[1:] > 1e-9
+    beta, errors = brute_force.logistic(x.loc[informative, independent], y[informative])
+    assert (~independent).sum() == 2
+    assert found[1:] == approx(wald(beta[1], errors[1]))
+
+
 @pytest.mark.parametrize(
     "cohort",
     [
