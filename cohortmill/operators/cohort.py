@@ -16,7 +16,7 @@ from cohortmill.extract import Extract
 from cohortmill.functions.codes import age_band
 from cohortmill.functions.dates import age_in_years
 from cohortmill.operators import temporal
-from cohortmill.operators.relational import lookup
+from cohortmill.operators.relational import lookup, with_total_before
 from cohortmill.operators.temporal import within
 from cohortmill.study import CohortDefinition
 
@@ -44,6 +44,8 @@ STRATA_TYPES = {"site_volume_tertile": "string", "age_group": "string"}
 # Right eye and left eye. Any other spelling cannot be assigned to one eye.
 EYES = ("OD", "OS")
 
+MAX_BROADCAST_SITES = 10_000
+
 
 def first_diagnoses(curated: Extract, definition: CohortDefinition) -> DataFrame:
     """`first_dme_date`, the earliest qualifying diagnosis, for each patient id that has one."""
@@ -233,19 +235,25 @@ def attrition(screened: DataFrame) -> DataFrame:
 def site_volume_tertiles(cohort: DataFrame) -> DataFrame:
     """Label each site low, mid or high by its number of cohort rows.
 
-    Sites are ranked, not patients, so no site spans two tertiles and the window sees one row per site. When the
-    sites do not divide by three the upper tertiles are the larger ones, the opposite of what `ntile` does.
+    Sites are ranked, not patients, so no site spans two tertiles. When the sites do not divide by three the upper
+    tertiles are the larger ones, the opposite of what `ntile` does.
     """
-    by_volume = Window.orderBy("n_patients", "site_id")
-    n_sites = F.count("*").over(by_volume.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    rank = F.row_number().over(by_volume) - 1
-    tertile = F.when(rank < F.floor(n_sites / 3), "low").when(rank < F.floor(2 * n_sites / 3), "mid").otherwise("high")
-    sites = cohort.groupBy("site_id").agg(F.count("*").alias("n_patients"))
-    return sites.select("*", rank.alias("site_rank"), tertile.alias("site_volume_tertile"))
+    return _labelled_sites(cohort)[0]
 
 
 def with_strata(cohort: DataFrame) -> DataFrame:
     """Add `site_volume_tertile` and `age_group`. The cohort is read twice, so it should be materialised."""
-    tertiles = site_volume_tertiles(cohort).select("site_id", "site_volume_tertile")
-    labelled = lookup(cohort, tertiles, ["site_id"], row_id="patient_id")
+    sites, n_sites = _labelled_sites(cohort)
+    if n_sites <= MAX_BROADCAST_SITES:
+        labelled = cohort.join(F.broadcast(sites), "site_id", "left")
+    else:
+        labelled = lookup(cohort, sites, ["site_id"], row_id="patient_id")
     return labelled.select(*cohort.columns, "site_volume_tertile", age_band(F.col("age_at_index")).alias("age_group"))
+
+
+def _labelled_sites(cohort: DataFrame) -> tuple[DataFrame, int]:
+    sites = cohort.groupBy("site_id").agg(F.count("*").alias("n_patients"))
+    ranked, n_sites = with_total_before(sites, "site_rank", F.lit(1), ["n_patients", "site_id"])
+    rank = F.col("site_rank")
+    tertile = F.when(rank < n_sites // 3, "low").when(rank < 2 * n_sites // 3, "mid").otherwise("high")
+    return ranked.withColumns({"site_rank": rank.cast("int"), "site_volume_tertile": tertile}), n_sites

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.extract import ROW_SEQ
 from cohortmill.functions import draws
-from cohortmill.runtime import fits_in_broadcast
+from cohortmill.runtime import fits_in_broadcast, materialize
 
 # A join key is split into lanes of about this many rows. Key sizes are estimated from a share of the rows.
 ROWS_PER_LANE = 20_000
@@ -105,3 +106,18 @@ def with_previous(
     is_interior = F.col(name).isNotNull() & F.col("_followed").isNotNull()
     across = Window.partitionBy(*key, F.when(is_interior, period)).orderBy(*order)
     return neighbours.withColumn(name, F.coalesce(name, F.lag(value).over(across))).drop("_followed")
+
+
+def with_total_before(rows: DataFrame, name: str, weight: Column, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add the total `weight` of the rows that come strictly earlier in `order`, and also return the grand total.
+
+    One window over everything would run in one task. Instead the rows are cut into ranges, and each range continues
+    from the totals of those before it. Spark picks the cuts by sampling, so they are fixed by a checkpoint.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
+    offsets = np.cumsum([0, *(totals.get(number, 0) for number in range(max(totals, default=0)))])
+    so_far = F.sum(weight).over(Window.partitionBy("_range").orderBy(*order))
+    tied = F.sum(weight).over(Window.partitionBy("_range", *order))
+    before = F.get(F.lit(offsets), "_range") + so_far - tied
+    return ranged.withColumn(name, before).drop("_range"), sum(totals.values())

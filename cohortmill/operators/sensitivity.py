@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.extract import Extract
 from cohortmill.functions.acuity import LOGMAR_PER_LETTER
 from cohortmill.functions.ratios import e_value, odds_ratio
 from cohortmill.operators import cohort
-from cohortmill.operators.relational import union_all
+from cohortmill.operators.relational import union_all, with_total_before
 from cohortmill.runtime import small_table
 from cohortmill.study import Study
 
@@ -87,13 +87,9 @@ def retention_by_severity(eligible: DataFrame) -> DataFrame:
     readings = eligible.groupBy("baseline_logmar", "treatment").agg(
         F.count("*").alias("n_eligible"), F.count("followup_logmar").alias("n_retained")
     )
-    by_acuity = Window.orderBy("baseline_logmar")
-    everybody = F.sum("n_eligible").over(by_acuity.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    as_good = F.sum("n_eligible").over(by_acuity.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    equal = F.sum("n_eligible").over(by_acuity.rangeBetween(Window.currentRow, Window.currentRow))
+    ranked, n = with_total_before(readings, "n_better", F.col("n_eligible"), ["baseline_logmar"])
     return (
-        readings.withColumns({"n_better": as_good - equal, "n": everybody})
-        .groupBy(F.expr("int(1 + (4 * n_better) div n)").alias("baseline_quartile"), "treatment")
+        ranked.groupBy(F.expr(f"int(1 + (4 * n_better) div {n})").alias("baseline_quartile"), "treatment")
         .agg(F.sum("n_eligible").alias("n_eligible"), F.sum("n_retained").alias("n_retained"))
         .withColumn("retained_pct", 100.0 * F.col("n_retained") / F.col("n_eligible"))
     )

@@ -1,4 +1,4 @@
-"""Upserts into a Parquet table, at a cost that follows the size of the batch and not that of the table."""
+"""Upserts into a Parquet table that do not rewrite the table for every batch."""
 
 from __future__ import annotations
 

@@ -142,3 +142,10 @@ def test_an_eye_stands_on_its_own_rows(curated):
 def test_site_tertiles(spark, sizes, labels):
     rows = small_table(spark, [(f"S{site}",) for site, size in enumerate(sizes) for _ in range(size)], "site_id string")
     assert [row.site_volume_tertile for row in sorted(cohort.site_volume_tertiles(rows).collect())] == labels.split()
+
+
+def test_strata_are_the_same_when_there_are_too_many_sites_to_broadcast(spark, without_broadcasts, monkeypatch):
+    rows = spark.range(200).selectExpr("id AS patient_id", "string(int(sqrt(id))) AS site_id", "id / 2 AS age_at_index")
+    expected = cohort.with_strata(rows).collect()
+    monkeypatch.setattr(cohort, "MAX_BROADCAST_SITES", 3)
+    assert_same_rows(cohort.with_strata(rows).collect(), expected)

@@ -26,7 +26,9 @@ def plan_of(spark, small_dir, without_broadcasts, configure, capsys):
     "query",
     [
         cohorts.cohort_sensitivity_grid,
+        cohorts.retention_by_severity,
         cohorts.site_practice_profile,
+        cohorts.site_volume_tertile,
         deliveries.delivery_drift,
         estimates.cumulative_incidence,
         estimates.risk_table,

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortmill.operators.quantiles import exact_quantile
-from cohortmill.operators.relational import first_values, keep_first, lookup, with_previous
+from cohortmill.operators.relational import first_values, keep_first, lookup, with_previous, with_total_before
 from cohortmill.runtime import small_table
 from tests.support import assert_same_rows
 
@@ -57,6 +57,14 @@ def test_previous_row_equals_a_plain_lag(spark, stretch):
     assert_same_rows(found.collect(), expected.collect())
 
 
+def test_total_before_equals_a_plain_rank_across_many_ranges(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(500).selectExpr("id", "pmod(hash(id), 40) AS size")
+    found, total = with_total_before(rows, "before", F.lit(2), ["size"])
+    assert total == 1000
+    assert_same_rows(found.collect(), rows.select("*", 2 * (F.rank().over(Window.orderBy("size")) - 1)).collect())
+
+
 @pytest.mark.parametrize("share", [0.0, 0.4, 0.99, 1.0])
 @pytest.mark.parametrize("decimals", [0, 12], ids=["heavily tied", "distinct"])
 def test_exact_quantile_equals_numpy_when_it_has_to_narrow_down(spark, share, decimals):
