@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.extract import ROW_SEQ
 from cohortmill.functions import draws
-from cohortmill.runtime import fits_in_broadcast, materialize
+from cohortmill.runtime import broadcast_limit, estimated_bytes, materialize
 
 # A join key is split into lanes of about this many rows. Key sizes are estimated from a share of the rows.
 ROWS_PER_LANE = 20_000
@@ -20,6 +20,9 @@ MAX_LANES = 8192
 # Only this many of the largest keys are split, which bounds the broadcast list of them. Any other key holds less
 # than one part in this many of the table, and joins unsplit.
 MAX_SPLIT_KEYS = 20_000
+# Hashing the facts takes half the time of sorting the rows, but cannot spill, so it is done only up to this many
+# bytes of facts per task.
+MAX_HASHED_BYTES = 16 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -70,13 +73,15 @@ def lookup(
     the rows never move. Beyond that, each crowded key is spread over lanes by `row_id` and its fact is repeated in
     each lane. The estimate of key sizes only decides where rows meet; it cannot change the result.
     """
-    key = list(key)
-    if fits_in_broadcast(facts):
+    spark, key, size = rows.sparkSession, list(key), estimated_bytes(facts)
+    if size <= broadcast_limit(spark):
         return rows.join(facts, key, how)
     crowded = F.broadcast(_crowded_keys(rows, key, row_id))
     lanes = F.coalesce("_lanes", F.lit(1))
     spread = rows.join(crowded, key, "left").withColumn("_lane", F.pmod(F.hash(row_id), lanes))
     repeated = facts.join(crowded, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    if size <= MAX_HASHED_BYTES * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        repeated = repeated.hint("shuffle_hash")
     return spread.drop("_lanes").join(repeated.drop("_lanes"), [*key, "_lane"], how).drop("_lane")
 
 
@@ -93,31 +98,38 @@ def _crowded_keys(rows: DataFrame, key: list[str], row_id: str) -> DataFrame:
     )
 
 
-def with_previous(
-    rows: DataFrame, name: str, value: Column, key: Sequence[str], order: Sequence[str], period: Column
-) -> DataFrame:
-    """Add the `value` of the preceding row of the same key, without bringing a whole key into one task.
+def with_previous(rows: DataFrame, name: str, value: Column, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the `value`, which must never be null, of the preceding row of the same key.
 
-    `value` must never be null, and `period` must cut `order` into consecutive stretches, such as hours. Most rows
-    find their predecessor inside their own stretch. Only the first and last rows of the stretches then meet by key.
+    A plain `lag` would bring a whole key into one task. Here most rows find their predecessor inside their own range,
+    and only the first and last rows of the ranges then meet by key.
     """
-    inside = Window.partitionBy(*key, period).orderBy(*order)
-    neighbours = rows.withColumns({name: F.lag(value).over(inside), "_followed": F.lead(F.lit(True)).over(inside)})
+    inside = Window.partitionBy(*key, "_range").orderBy(*order)
+    neighbours = _in_ranges(rows, [*key, *order]).withColumns(
+        {name: F.lag(value).over(inside), "_followed": F.lead(F.lit(True)).over(inside)}
+    )
     is_interior = F.col(name).isNotNull() & F.col("_followed").isNotNull()
-    across = Window.partitionBy(*key, F.when(is_interior, period)).orderBy(*order)
-    return neighbours.withColumn(name, F.coalesce(name, F.lag(value).over(across))).drop("_followed")
+    across = Window.partitionBy(*key, F.when(is_interior, F.col("_range"))).orderBy(*order)
+    return neighbours.withColumn(name, F.coalesce(name, F.lag(value).over(across))).drop("_range", "_followed")
 
 
 def with_total_before(rows: DataFrame, name: str, weight: Column, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add the total `weight` of the rows that come strictly earlier in `order`, and also return the grand total.
 
-    One window over everything would run in one task. Instead the rows are cut into ranges, and each range continues
-    from the totals of those before it. Spark picks the cuts by sampling, so they are fixed by a checkpoint.
+    One window over everything would run in one task. Here each range continues from the totals of those before it.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(rows, order)
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     offsets = np.cumsum([0, *(totals.get(number, 0) for number in range(max(totals, default=0)))])
     so_far = F.sum(weight).over(Window.partitionBy("_range").orderBy(*order))
     tied = F.sum(weight).over(Window.partitionBy("_range", *order))
     before = F.get(F.lit(offsets), "_range") + so_far - tied
     return ranged.withColumn(name, before).drop("_range"), sum(totals.values())
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `_range`, which numbers consecutive stretches of `order` of about equal size.
+
+    Spark reads the rows once more to pick the cuts, and may pick others next time, so a checkpoint fixes them.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

@@ -49,10 +49,12 @@ def test_first_and_last_rows_are_taken_whole_even_where_they_hold_nulls(spark):
     assert_same_rows(first_values(rows, ["k"], ["w"]).collect(), [("a", 5), ("", 6)])
 
 
-@pytest.mark.parametrize("stretch", [1, 6, 1000])
-def test_previous_row_equals_a_plain_lag(spark, stretch):
-    rows = spark.range(300).selectExpr("id", "pmod(hash(id), 3) AS key")
-    found = with_previous(rows, "previous", F.col("id"), ["key"], ["id"], F.expr(f"id div {stretch}"))
+@pytest.mark.parametrize("n_ranges", ["1", "8", "40"])
+def test_previous_row_equals_a_plain_lag(spark, configure, n_ranges):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", n_ranges)
+    rows = spark.range(60).selectExpr("id", "pmod(hash(id), 3) AS key")
+    found = with_previous(rows, "previous", F.col("id"), ["key"], ["id"])
     expected = rows.withColumn("previous", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
     assert_same_rows(found.collect(), expected.collect())
 
