@@ -39,6 +39,13 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal a small input out to all cores. A few megabytes of compressed text are one split but seconds of parsing."""
+    spark = rows.sparkSession
+    is_small = estimated_bytes(rows) <= broadcast_limit(spark)
+    return rows.repartition(spark.sparkContext.defaultParallelism, row_id) if is_small else rows
+
+
 def first_rows(rows: DataFrame, key: Sequence[str], order: Column | str, n: int, rank: str) -> DataFrame:
     """The first `n` rows of each key in `order`, numbered from 1 in the new column `rank`.
 

@@ -22,6 +22,9 @@ from cohortmill.sources import files
 
 log = logging.getLogger(__name__)
 
+_FEW_SITES = 32
+_PATIENTS_OF_A_LARGE_SITE = 5_000
+
 _TRANSFORM_SCHEMA = (
     "table_name string, rows_in bigint, rows_out bigint, rows_dropped bigint, n_sites bigint, "
     "quarantined_orphans bigint, nulled_implausible bigint"
@@ -104,9 +107,14 @@ def transform(run: Run, raw: Extract) -> DataFrame:
 
 
 def store_curated(run: Run, raw: Extract) -> str:
-    """Curate the tables of `raw` into a new version of the curated layer, and return its folder."""
-    n_sites = raw["patients"].agg(F.approx_count_distinct("site_id")).first()[0]
-    return run.lake.write_curated(curate.curate(raw, run.study.standards), n_sites)
+    """Curate the tables of `raw` into a new version of the curated layer, and return its folder.
+
+    Curation leaves the rows evenly spread, so with a few large sites they are written where they are. Only many or
+    small sites, which would leave countless tiny files, are worth another shuffle.
+    """
+    n_patients, n_sites = raw["patients"].agg(F.count("*"), F.approx_count_distinct("site_id")).first()
+    few_and_large = n_sites <= _FEW_SITES and n_patients >= n_sites * _PATIENTS_OF_A_LARGE_SITE
+    return run.lake.write_curated(curate.curate(raw, run.study.standards), rebalance=not few_and_large)
 
 
 def quarantine_orphans(run: Run, raw: Extract) -> DataFrame:

@@ -24,7 +24,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # A study generates several hundred classes, and one that falls out of this cache is compiled and warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression makes building a plan markedly slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

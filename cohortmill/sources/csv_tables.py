@@ -9,10 +9,13 @@ from pyspark.sql.types import AtomicType
 from cohortmill.extract import ROW_SEQ
 from cohortmill.functions.text import WHITE_SPACE, quoted
 from cohortmill.operators.standardize import fill_empty_cells
-from cohortmill.runtime import small_table
+from cohortmill.runtime import estimated_bytes, small_table
 
-# A file that may hold line breaks inside fields is read by a single task, so written files are kept moderate.
+# A file that may hold line breaks inside fields is read by a single task, so written files are kept moderate. A
+# small table is cut finer, so that reading it back still uses several cores.
 ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE_OF_SMALL_TABLE = 100_000
+SMALL_TABLE_BYTES = 128 * 2**20
 
 CSV_FILES = "*.[cC][sS][vV]"
 
@@ -27,7 +30,8 @@ def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     """Write a folder of CSV files with headers. Arrays and structs are written as JSON."""
     nested = {f.name: F.to_json(quoted(f.name)) for f in rows.schema if not isinstance(f.dataType, AtomicType)}
     writer = rows.withColumns(nested).write.mode("overwrite" if replace else "errorifexists")
-    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows_per_file = ROWS_PER_FILE_OF_SMALL_TABLE if estimated_bytes(rows) < SMALL_TABLE_BYTES else ROWS_PER_FILE
+    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

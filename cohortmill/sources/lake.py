@@ -91,9 +91,9 @@ class Lake:
         """The latest landed extract, or if none was landed, the one uploaded straight to `raw/<table>/`."""
         return self.raw.latest() if self.raw.committed() else self.raw.path
 
-    def write_curated(self, curated: Extract, n_sites: int | None = None) -> str:
+    def write_curated(self, curated: Extract, rebalance: bool = True) -> str:
         """Replace the curated layer. Readers see all the old tables or all the new ones."""
-        write = partial(write_by_site, n_sites=n_sites)
+        write = partial(write_by_site, rebalance=rebalance)
         with self.curated.new_version() as folder:
             for_each(self.spark, curated.tables, lambda name: write(curated[name], f"{folder}/{name}"))
             schemas = {name: rows.schema.jsonValue() for name, rows in curated.tables.items()}

@@ -16,7 +16,6 @@ from cohortmill.runtime import for_each, small_table
 from cohortmill.sources import files
 
 SITE = "site_id"
-MAX_FILES_PER_TASK = 32
 
 # Spark's folder name for an empty partition value.
 _NO_SITE = "__HIVE_DEFAULT_PARTITION__"
@@ -35,16 +34,15 @@ def read_extract(spark: SparkSession, folder: str, tables: Iterable[str] = TABLE
     return Extract(for_each(spark, tables, partial(read_table, spark, folder)))
 
 
-def write_by_site(rows: DataFrame, path: str, append: bool = False, n_sites: int | None = None) -> None:
+def write_by_site(rows: DataFrame, path: str, append: bool = False, rebalance: bool = True) -> None:
     """Write one folder per site, so that a question about one site reads only that site.
 
-    If the caller knows that there are few sites, every task writes its rows where they are. Otherwise that could
-    leave countless tiny files, so rows are rebalanced first: a small site then gets one file, and adaptive execution
-    splits a large one over as many tasks as it needs.
+    Rebalancing gives a small site one file, and adaptive execution splits a large one over as many tasks as it needs.
+    Without it there is no shuffle, but every task writes a file for every site that it holds.
     """
     spark, site, mode = rows.sparkSession, F.col(SITE), "append" if append else "errorifexists"
     filed = rows.withColumns({SITE: _site_folder(site), _UNFILEABLE_SITE: F.when(~_is_fileable(site), site)})
-    if n_sites is None or n_sites > MAX_FILES_PER_TASK:
+    if rebalance:
         filed = filed.hint("rebalance", SITE)
     filed.write.mode(mode).partitionBy(SITE).parquet(path)
     if not _site_folders(spark, path):

@@ -76,7 +76,12 @@ def test_any_site_comes_back_as_the_same_text(spark, tmp_path):
 
 def test_numeric_sites_stay_text_and_columns_are_joined_by_name(spark, tmp_path):
     write_by_site(small_table(spark, [("01", 1)], "site_id string, a int"), f"{tmp_path}/t")
-    write_by_site(small_table(spark, [("x", "2", 2)], "b string, site_id string, a int"), f"{tmp_path}/t", append=True)
+    write_by_site(
+        small_table(spark, [("x", "2", 2)], "b string, site_id string, a int"),
+        f"{tmp_path}/t",
+        append=True,
+        rebalance=False,
+    )
     merged = read_by_site(spark, f"{tmp_path}/t").select("site_id", "a", "b")
     assert sorted(merged.collect()) == [("01", 1, None), ("2", 2, "x")]
 
