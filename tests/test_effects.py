@@ -14,6 +14,7 @@ from cohortmill import AnalysisPlan, CohortDefinition
 from cohortmill.models import passes
 from cohortmill.models.analysis import CohortAnalysis, analysis_set
 from cohortmill.models.design import Design, Term
+from cohortmill.models.logistic import Logistic
 from cohortmill.operators import describe, effects, resampling, survival, weighting
 from cohortmill.runtime import small_table
 from tests import brute_force
@@ -95,6 +96,20 @@ def test_neither_row_order_nor_a_tree_of_partitions_moves_an_estimate(spark, ana
     assert tuple(effects.adjusted_odds_ratio(shuffled).first()) == approx(tuple(expected), rel=1e-10)
 
 
+def test_a_fit_survives_losing_its_cached_blocks_between_passes(spark, analysis):
+    class Forgetful(Logistic):
+        def absorb(self, total):
+            cached = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+            assert cached or self.points.any()
+            for blocks in cached:
+                blocks.unpersist(True)
+            super().absorb(total)
+
+    model = Forgetful(analysis.terms, "improved_12mo")
+    analysis.fit(model)
+    assert model.fit.coefficients == approx(brute_force.logistic(TERMS, COHORT.improved_12mo)[0])
+
+
 def test_g_computation(analysis):
     one, zero = brute_force.standardized_risks(TERMS, COHORT.improved_12mo)
     expected = (600, one, zero, one - zero, one / zero, (one / (1 - one)) / (zero / (1 - zero)))

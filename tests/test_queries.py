@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+import shutil
 from importlib.resources import files
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cohortmill import Standards, queries
+from cohortmill.extract import TABLES
 from cohortmill.operators.utilisation import approx_active_patients
 from cohortmill.queries import cohorts, curation, deliveries, estimates, quality, studies
 from tests.support import assert_matches, by_sql
@@ -18,12 +23,42 @@ STATED = [
     if (files(queries) / "sql" / f"{name}.sql").is_file()
 ]
 
+AWKWARD_TEXT = ["", " ", "007", "a/b=c", "視力 é", "note " * 600, "a\r\nb", 'q"q,\\', "\x00z", "nan", "😀", "\uffff"]
+AWKWARD_DATES = ["0001-01-01", "9999-12-31", "1582-10-10", "1/1/1500", "29-feb-1900", "\u20032024-02-29\u3000"]
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(medium_dir, tmp_path_factory):
+    """The sample registry shuffled, with nulls, repeats, one crowded patient and made-up awkward cells added."""
+    folder, chance = tmp_path_factory.mktemp("awkward"), random.Random(3)
+    for name in ("landed_files", "run_manifests"):
+        shutil.copyfile(f"{medium_dir}/{name}.parquet", folder / f"{name}.parquet")
+    for name in TABLES:
+        table = pq.read_table(f"{medium_dir}/{name}.parquet")
+        rows = table.to_pylist()
+        copies = [dict(row) for row in chance.sample(rows, len(rows) // 8)]
+        for row in copies[::2]:
+            column = chance.choice(table.column_names[1:])
+            row[column] = chance.choice([None, *(AWKWARD_DATES if column.endswith("_date") else AWKWARD_TEXT)])
+        for row in copies[::3]:
+            row["patient_id"] = rows[100]["patient_id"]
+        rows += copies
+        for row, position in zip(rows, chance.sample(range(-(2**61), 2**61), len(rows))):
+            row["row_seq"] = position
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
+    return str(folder)
+
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_equals_its_sql(spark, medium_dir, query):
     assert_matches(query(spark, medium_dir), by_sql(medium_dir, query.__name__))
 
 
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_equals_its_sql_on_awkward_data_with_shuffled_joins(spark, awkward_dir, without_broadcasts, query):
+    assert_matches(query(spark, awkward_dir), by_sql(awkward_dir, query.__name__))
+
+
 def test_sketched_patient_counts_are_exact_while_they_are_small(spark, medium_dir):
     sketched = cohorts.approx_active_patients(spark, medium_dir).withColumnRenamed("approx_patients", "n_patients")
     assert_matches(sketched, by_sql(medium_dir, "active_patients"))
