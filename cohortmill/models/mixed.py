@@ -44,6 +44,8 @@ class MixedLogistic:
         self._point = np.zeros(len(terms) + 2)
         self._passes = 0
         self._curvature: Curvature | None = None
+        self._last_step: np.ndarray | None = None
+        self._last_share = 1.0
 
     @property
     def done(self) -> bool:
@@ -71,15 +73,28 @@ class MixedLogistic:
 
         site_step = site_variance * pull - self.site_effects
         whole_step = np.concatenate([step, site_step])
-        share = trusted_share(whole_step, self._point)
+        share = self._share_of(whole_step)
         self._point = self._point + share * step
-        self._point[-1] = max(self._point[-1], 0.0)
+        self._point[-1] = np.clip(self._point[-1], 0, self._max_patient_variance)
         self.site_effects = self.site_effects + share * site_step
         self.site_variance = site_variance
         self.converged = bool(np.abs(whole_step).max() < _STEP_TOLERANCE)
         involved = np.linalg.svd(np.linalg.qr(flat).Q[:-1], full_matrices=False)
         self.fit = Fit.unscaled(self.terms, self._point[:-1], covariance[:-1, :-1], involved.U[:, involved.S > 1e-3])
 
+    def _share_of(self, step: np.ndarray) -> float:
+        """How much of a scoring step to take, by Aitken's rule.
+
+        With few pairs of eyes the expected information is a poor guide, and full steps crawl or swing back and forth.
+        How much of the previous step is still left to go shows by what factor they are off.
+        """
+        share = 1.0
+        if self._last_step is not None:
+            progress = 1 - step @ self._last_step / (self._last_step @ self._last_step)
+            share = min(self._last_share / progress, 2.0) if progress > 0 else 1.0
+        self._last_step, self._last_share = step, share * trusted_share(share * step, self._point)
+        return self._last_share
+
 
 class _LocalModel:
     """The log-likelihood as a quadratic around the current point.

@@ -13,6 +13,8 @@ from cohortmill.extract import ROW_SEQ
 from cohortmill.functions import draws
 from cohortmill.runtime import broadcast_limit, estimated_bytes, materialize
 
+# Size estimates come from compressed files, so facts are broadcast only this many times below the session's limit.
+COMPRESSION_MARGIN = 4
 # A join key is split into lanes of about this many rows. Key sizes are estimated from a share of the rows.
 ROWS_PER_LANE = 20_000
 ESTIMATION_SHARE = 0.005
@@ -76,13 +78,14 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, which may crowd on a few keys, to `facts`, which has one row per key.
 
-    `how` is `left`, `inner`, `left_semi` or `left_anti`. While the facts are small enough, Spark broadcasts them and
+    `how` is `left`, `inner`, `left_semi` or `left_anti`. While the facts are small enough, they are broadcast and
     the rows never move. Beyond that, each crowded key is spread over lanes by `row_id` and its fact is repeated in
     each lane. The estimate of key sizes only decides where rows meet; it cannot change the result.
     """
     spark, key, size = rows.sparkSession, list(key), estimated_bytes(facts)
-    if size <= broadcast_limit(spark):
-        return rows.join(facts, key, how)
+    if size * COMPRESSION_MARGIN <= broadcast_limit(spark):
+        # Without the hint, adaptive execution may fall back to a shuffle, in which no key would be split.
+        return rows.join(F.broadcast(facts), key, how)
     crowded = F.broadcast(_crowded_keys(rows, key, row_id))
     lanes = F.coalesce("_lanes", F.lit(1))
     spread = rows.join(crowded, key, "left").withColumn("_lane", F.pmod(F.hash(row_id), lanes))

@@ -46,9 +46,9 @@ class KeyedTable:
         return parts[0] if len(parts) == 1 else self.winners(union_all(parts))
 
     def compact(self) -> None:
-        """Merge the pending batches into a new full version."""
+        """Merge the pending batches into a new full version, with few files per site."""
         if len(self._current()) > 1:
-            self._write(self.read(), FULL)
+            self._write(self.read(), FULL, rebalance=True)
 
     def _current(self) -> list[Version]:
         versions = VersionedFolder(self.spark, self.path).committed()
@@ -57,9 +57,9 @@ class KeyedTable:
     def _read(self, path: str) -> DataFrame:
         return read_by_site(self.spark, path) if self.by_site else self.spark.read.parquet(path)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, rebalance: bool = False) -> None:
         with VersionedFolder(self.spark, self.path).new_version(kind=kind) as folder:
             if self.by_site:
-                write_by_site(rows, folder)
+                write_by_site(rows, folder, rebalance=rebalance)
             else:
                 rows.write.parquet(folder)

@@ -12,9 +12,9 @@ from tests import brute_force
 from tests.support import keyed
 
 
-def invented_eyes(n_patients, n_sites, patient_sd, site_sd, paired_share):
+def invented_eyes(n_patients, n_sites, patient_sd, site_sd, paired_share, seed=4):
     """Made-up eyes with log odds of -0.5 + 0.8 for Drug A + baseline acuity + patient and site intercepts."""
-    random = np.random.default_rng(4)
+    random = np.random.default_rng(seed)
     site = random.integers(0, n_sites, n_patients)
     intercept = random.normal(0, patient_sd, n_patients) + random.normal(0, site_sd, n_sites)[site]
     patient = np.concatenate([np.arange(n_patients), np.arange(int(paired_share * n_patients))])
@@ -65,6 +65,11 @@ def test_known_parameters_are_recovered(spark):
     assert (found["patient"].estimate, found["site"].estimate) == approx((1.5, 0.6), abs=0.12)
 
 
+def test_a_dozen_pairs_are_enough_to_converge(spark):
+    found = fit(spark, invented_eyes(600, 20, patient_sd=3, site_sd=0.7, paired_share=0.02, seed=13))
+    assert found["exposed"].converged
+
+
 def test_without_pairs_or_sites_it_is_plain_logistic_regression(spark):
     eyes = invented_eyes(500, 1, patient_sd=0, site_sd=0, paired_share=0)
     beta, errors = brute_force.logistic(brute_force.terms(eyes, ["baseline_logmar"]), eyes.improved_12mo)

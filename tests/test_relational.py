@@ -40,6 +40,15 @@ def test_split_lookup_leaves_no_task_with_a_whole_crowded_key(crowded, facts, wi
     assert sizes.agg(F.max("count")).first()[0] < 1_200_000 / 10
 
 
+def test_facts_that_turn_out_larger_than_estimated_do_not_cause_an_unsplit_shuffle(spark, crowded, configure, tmp_path):
+    spark.range(50_000).selectExpr("id AS key", "repeat('x', 200) AS fact").write.parquet(f"{tmp_path}/facts")
+    configure("spark.sql.autoBroadcastJoinThreshold", "2MB")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    joined = lookup(crowded, spark.read.parquet(f"{tmp_path}/facts").distinct(), ["key"])
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("fact").alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < 1_200_000 / 3
+
+
 def test_first_and_last_rows_are_taken_whole_even_where_they_hold_nulls(spark):
     rows = small_table(
         spark, [(2, "a", "x", None), (1, "a", None, 5), (3, "", "y", 6)], "row_seq int, k string, `v.1` string, w int"
