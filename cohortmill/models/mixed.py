@@ -59,7 +59,7 @@ class MixedLogistic:
         return partial(kernels.paired_logistic_sums, eyes=self._eyes, point=self._point, site_effects=self.site_effects)
 
     def absorb(self, total: np.ndarray) -> None:
-        """Take one scoring step. If it would push the patient variance over a bound, it takes it to the bound."""
+        """Take one scoring step. The patient variance stops at a bound that the step would cross."""
         self._passes += 1
         size = len(self._point)
         self._curvature = self._curvature or Curvature(total[:size, :-1])
@@ -79,8 +79,7 @@ class MixedLogistic:
         self.site_effects = self.site_effects + share * site_step
         self.site_variance = site_variance
         self.converged = bool(np.abs(whole_step).max() < _STEP_TOLERANCE)
-        involved = np.linalg.svd(np.linalg.qr(flat).Q[:-1], full_matrices=False)
-        self.fit = Fit.unscaled(self.terms, self._point[:-1], covariance[:-1, :-1], involved.U[:, involved.S > 1e-3])
+        self.fit = Fit.unscaled(self.terms, self._point[:-1], covariance[:-1, :-1], _among_coefficients(flat))
 
     def _share_of(self, step: np.ndarray) -> float:
         """How much of a scoring step to take, by Aitken's rule.
@@ -96,6 +95,12 @@ class MixedLogistic:
         return self._last_share
 
 
+def _among_coefficients(flat: np.ndarray) -> np.ndarray:
+    """What is left of some flat directions without the last parameter; one that lies along it alone vanishes."""
+    shadows = np.linalg.svd(np.linalg.qr(flat).Q[:-1], full_matrices=False)
+    return shadows.U[:, shadows.S > 1e-3]
+
+
 class _LocalModel:
     """The log-likelihood as a quadratic around the current point.
 

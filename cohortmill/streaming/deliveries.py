@@ -27,7 +27,7 @@ from cohortmill.sources.versions import VersionedFolder
 from cohortmill.streaming.feeds import start_batches
 from cohortmill.study import Study
 
-_Store = Callable[[str, DataFrame], DataFrame]
+_Store = Callable[..., DataFrame]
 
 _DELIVERY = "delivery_id"
 _OUTCOME_SCHEMA = (
@@ -93,9 +93,10 @@ class DeliveryIntake:
     def _batches(self) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/batches")
 
-    def _store(self, folder: str, batch_id: int, name: str, rows: DataFrame) -> DataFrame:
+    def _store(self, folder: str, batch_id: int, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a product and read it back, so that the next step starts from the files and not from its lineage."""
-        rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.parquet(f"{folder}/{name}")
+        stamped = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        stamped.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
         return self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     def _stored(self, name: str) -> DataFrame:
@@ -147,5 +148,5 @@ def _extracts_past_preflight(runs: DataFrame, files: DataFrame, store: _Store) -
     checked = store("files", intake.preflight_files(intake.table_files(files).join(runs, _DELIVERY, "left_semi")))
     verdicts = store("preflight", intake.preflight_triggers(runs, checked))
     accepted = verdicts.where(F.col("status") == PASS).select(_DELIVERY)
-    records = store("records", intake.scan_records(files.join(accepted, _DELIVERY, "left_semi")))
+    records = store("records", intake.scan_records(files.join(accepted, _DELIVERY, "left_semi")), "table_name")
     return intake.as_extracts(records, checked.join(accepted, _DELIVERY, "left_semi"))
