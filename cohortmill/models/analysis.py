@@ -13,7 +13,7 @@ from cohortmill.models.distributions import normal_two_sided
 from cohortmill.models.linear import LeastSquares
 from cohortmill.models.logistic import Logistic
 from cohortmill.models.newton import Estimate
-from cohortmill.models.passes import Model, fit_together
+from cohortmill.models.passes import Model, fit_together, with_full_blocks
 from cohortmill.runtime import materialize
 from cohortmill.study import AnalysisPlan
 
@@ -45,10 +45,11 @@ class CohortAnalysis:
     def __init__(self, cohort: DataFrame, plan: AnalysisPlan) -> None:
         self.plan = plan
         self.spark = cohort.sparkSession
-        self.rows = materialize(analysis_set(cohort, plan))
+        rows = materialize(analysis_set(cohort, plan))
         wanted = (EXPOSED, *plan.confounders, *plan.hazard_covariates, *plan.mediators, CHANGE, TIME)
-        self.design = Design.discover(self.rows, [name for name in wanted if name in self.rows.columns])
+        self.design = Design.discover(rows, [name for name in wanted if name in rows.columns])
         self.n = self.design.n
+        self.rows = with_full_blocks(rows, self.n)
         self.confounder_terms = self.design.terms(plan.confounders)
         self.mediator_terms = self.design.terms(plan.mediators)
         self.terms = [*self.design.terms([EXPOSED]), *self.confounder_terms]

@@ -67,6 +67,11 @@ class Blocks:
                 model.absorb(total)
 
 
+def with_full_blocks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions that hold less than a block. A cohort inherits the partitions of tables many times its size."""
+    return rows.coalesce(max(n_rows // kernels.BLOCK_ROWS, 1))
+
+
 @contextmanager
 def cached_blocks(rows: DataFrame, models: Sequence[Model]) -> Iterator[Blocks]:
     """Cache the inputs of `models`. Blocks lost with an executor are rebuilt from `rows`, so materialise those."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortmill.models.analysis import EXPOSED, OUTCOME, analysis_set, wald_ratio
 from cohortmill.models.design import Design
 from cohortmill.models.mixed import MixedLogistic
-from cohortmill.models.passes import fit_together
+from cohortmill.models.passes import fit_together, with_full_blocks
 from cohortmill.runtime import materialize, small_table
 from cohortmill.study import AnalysisPlan
 
@@ -60,7 +60,7 @@ def random_effect_model(eyes: DataFrame, plan: AnalysisPlan) -> DataFrame:
     sites, any_pairs = clusters.levels["site_id"], clusters.numbers["n_eyes"].high == 2
     numbered = patients.join(F.broadcast(small_table(spark, enumerate(sites), "site int, site_id string")), "site_id")
     model = MixedLogistic(terms, len(sites), any_pairs)
-    fit_together(numbered, [model])
+    fit_together(with_full_blocks(numbered, clusters.n), [model])
 
     sizes = (design.n, clusters.n, len(sites))
     return small_table(spark, [(*row, *sizes, model.converged) for row in _report(model, any_pairs, plan)], _SCHEMA)

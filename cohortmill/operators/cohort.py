@@ -124,9 +124,8 @@ def with_outcomes(
     first_followup_day = definition.followup_days - definition.tolerance_days
     reading = ("eye", "logmar", "measurement_date")
     readings = curated["visual_acuity"].where(F.col("logmar").isNotNull()).select(*curated.patient_key, *reading)
-    timeline = temporal.around(
-        people, readings, key, "measurement_date", (-definition.baseline_days, definition.last_day)
-    )
+    span = (-definition.baseline_days, definition.last_day)
+    timeline = temporal.around(people, readings, curated.patient_key, "measurement_date", span, unit=unit)
     baseline = temporal.nearest(0, (-definition.baseline_days, 0), *reading).over(Window.partitionBy(*key))
     observed = within((1, definition.last_day))
     improved = F.col("baseline.logmar") - F.col("logmar") >= definition.min_logmar_gain

@@ -24,7 +24,7 @@ from cohortmill.models.kernels import Kernel
 from cohortmill.models.linear import LeastSquares
 from cohortmill.models.logistic import Logistic
 from cohortmill.models.newton import Estimate
-from cohortmill.models.passes import cached_blocks, fit_together
+from cohortmill.models.passes import cached_blocks, fit_together, with_full_blocks
 from cohortmill.operators.effects import marginal_contrasts, standardized_risks
 from cohortmill.runtime import materialize, small_table
 from cohortmill.study import Study
@@ -89,6 +89,7 @@ def multiple_imputation_effect(eligible: DataFrame, study: Study, n_imputations:
     rows = materialize(with_exposure(eligible.dropna(subset=covariates), plan).withColumns(auxiliaries))
     predictors = [EXPOSED, *covariates, *auxiliaries]
     design = Design.discover(rows, predictors)
+    rows = with_full_blocks(rows, design.n)
 
     predictor = LeastSquares(design.terms(predictors), Term("followup_logmar"))
     fit_together(rows, [predictor])

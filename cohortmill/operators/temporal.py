@@ -31,15 +31,23 @@ def around(
     days: DayRange | None = None,
     anchor_date: str = "index_date",
     how: str = "left",
+    unit: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair each anchor with its events in the range `days`, and add `day`, the event's offset from the anchor."""
-    renamed = {name: f"_event_{name}" for name in key}
+    """Pair each anchor with its events in the range `days`, and add `day`, the event's offset from the anchor.
+
+    `unit` tells apart the few anchors of one key, such as a patient's two eyes. An event of another unit gets no
+    `day`, so every aggregate ignores it; joining on the unit too would shuffle both sides again.
+    """
+    renamed = {name: f"_event_{name}" for name in (*key, *unit)}
+    agrees = {name: F.col(name) == F.col(other) for name, other in renamed.items()}
     day = F.datediff(event_date, anchor_date)
-    conditions = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    conditions = [agrees[name] for name in key]
     if days is not None:
         conditions.append(day.between(*days))
+    for name in unit:
+        day = F.when(agrees[name], day)
     paired = join_by_patient(anchors, events.withColumnsRenamed(renamed), conditions, how)
-    return paired.drop(*renamed.values()).withColumn("day", day)
+    return paired.withColumn("day", day).drop(*renamed.values())
 
 
 def summarize(timeline: DataFrame, key: Sequence[str], carry: Sequence[str], **summaries: Column) -> DataFrame:

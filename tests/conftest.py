@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cohortmill.models import kernels
 from cohortmill.runtime import build_session
 
 
@@ -55,3 +56,9 @@ def configure(spark):
 def without_broadcasts(configure):
     """Make joins take the path that they take on a large registry."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Make even a small cohort span many blocks and keep its partitions, as a large one does."""
+    monkeypatch.setattr(kernels, "BLOCK_ROWS", 64)

@@ -36,7 +36,7 @@ def fit(spark, eyes):
     return keyed(random_effect_model(spark.createDataFrame(eyes), AnalysisPlan()), "term")
 
 
-def test_with_one_site_the_fit_maximises_the_marginal_likelihood(spark):
+def test_with_one_site_the_fit_maximises_the_marginal_likelihood(spark, small_blocks):
     eyes = invented_eyes(1500, 1, patient_sd=1.3, site_sd=0, paired_share=0.6)
     x = brute_force.with_ones(brute_force.terms(eyes, ["baseline_logmar"]))
     nodes, weights = np.polynomial.hermite_e.hermegauss(60)

@@ -89,10 +89,11 @@ def test_adjustment_removes_confounding(spark):
     assert by_weighting.odds_ratio == approx(marginal.marginal_or)
 
 
-def test_neither_row_order_nor_a_tree_of_partitions_moves_an_estimate(spark, analysis, monkeypatch):
+def test_neither_row_order_nor_a_tree_of_partitions_moves_an_estimate(spark, analysis, small_blocks, monkeypatch):
     expected = effects.adjusted_odds_ratio(analysis).first()
     monkeypatch.setattr(passes, "FAN_IN", 2)
     shuffled = analyse(spark, COHORT.sample(frac=1, random_state=1), partitions=5)
+    assert shuffled.rows.rdd.getNumPartitions() == 5
     assert tuple(effects.adjusted_odds_ratio(shuffled).first()) == approx(tuple(expected), rel=1e-10)
 
 

@@ -49,8 +49,9 @@ def test_row_by_row_work_needs_no_shuffle(plan_of, query):
     assert "Exchange" not in plan_of(query)
 
 
-def test_the_cohort_reads_each_table_once_and_only_the_columns_it_needs(plan_of):
-    plan = plan_of(cohorts.new_user_cohort)
+@pytest.mark.parametrize("query", [cohorts.new_user_cohort, cohorts.eye_level_cohort, cohorts.exclusion_reasons])
+def test_a_cohort_reads_each_table_once_and_only_the_columns_it_needs(plan_of, query):
+    plan = plan_of(query)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (4, 6)
     assert "lot_number" not in plan
 

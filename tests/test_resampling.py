@@ -26,7 +26,7 @@ def test_resample_counts_are_independent_poisson_draws():
     assert np.abs(np.corrcoef(counts.T) - np.eye(20)).max() < 0.04
 
 
-def test_bootstrap_agrees_with_explicit_resampling_in_any_row_order(spark):
+def test_bootstrap_agrees_with_explicit_resampling_in_any_row_order(spark, small_blocks):
     cohort = brute_force.invented_cohort()
     x, y, random = brute_force.terms(cohort), cohort.improved_12mo, np.random.default_rng(5)
     counts = random.multinomial(len(x), np.full(len(x), 1 / len(x)), 1000)
@@ -85,7 +85,7 @@ def impute(spark, starters, lost, partitions=2):
     return keyed(resampling.multiple_imputation_effect(held_out, Study()), "model")
 
 
-def test_imputation_recovers_the_effect_that_selective_dropout_hides(spark, starters):
+def test_imputation_recovers_the_effect_that_selective_dropout_hides(spark, starters, small_blocks):
     truth = brute_force.logistic(brute_force.terms(starters), starters.improved_12mo)
     stayed = starters[~starters.lost]
     complete_case = brute_force.logistic(brute_force.terms(stayed), stayed.improved_12mo)[0][1]
