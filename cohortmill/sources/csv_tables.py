@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from cohortmill.extract import ROW_SEQ
 from cohortmill.functions.text import WHITE_SPACE, quoted
+from cohortmill.operators.relational import union_all
 from cohortmill.operators.standardize import fill_empty_cells
 from cohortmill.runtime import estimated_bytes, small_table
+from cohortmill.sources import files
 
 # A file that may hold line breaks inside fields is read by a single task, so written files are kept moderate. A
 # small table is cut finer, so that reading it back still uses several cores.
@@ -40,33 +45,62 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return fill_empty_cells(reader.csv(path))
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True, required: Collection[str] = ()) -> DataFrame:
     """Read a raw table with every column as text, and `row_seq` to give the order of its rows.
 
-    Files without a `row_seq` column are ordered by name and then by position. All files must have the same header;
-    one that differs fails the read, where Spark by default would silently match it by position. `multiline=False`
-    promises that no field holds a line break, which lets many tasks share one huge file.
+    Files that bring `row_seq` are parts of one export and must share one header. Others are ordered by name and then
+    by position, and may each have their own header: columns are matched by name, where Spark would silently match
+    them by position. A `required` column counts as present only if every file has it.
+
+    `multiline=False` promises that no field holds a line break, which lets many tasks share one huge file.
     """
-    scan = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, pathGlobFilter=CSV_FILES).csv(path)
-    names = {name: name.strip(WHITE_SPACE) for name in scan.columns if name != ROW_SEQ}
-    cells = [F.col(quoted(name)).alias(trimmed) for name, trimmed in names.items()]
-    ordered = scan if ROW_SEQ in scan.columns else _in_file_order(scan)
-    return fill_empty_cells(ordered.select(F.col(ROW_SEQ).cast("bigint"), *cells))
+    scan = _scan_as_text(spark, path, multiline)
+    if ROW_SEQ in scan.columns:
+        return fill_empty_cells(_with_trimmed_names(scan))
+
+    paths = sorted(scan.inputFiles())
+    if len(paths) > _MAX_FILES:
+        raise ValueError(f"at most {_MAX_FILES} files without {ROW_SEQ} can be put in order, but {path} has more")
+    numbers = small_table(spark, enumerate(p.rpartition("/")[2] for p in paths), "_file_no bigint, _file string")
+    groups = _files_by_header(spark, path) if len(paths) > 1 else []
+    scans = [_scan_as_text(spark, group, multiline) for group in groups] if len(groups) > 1 else [scan]
+    parts = [_with_trimmed_names(_in_file_order(one, numbers)) for one in scans]
+    lacking = {name for name in required for part in parts if name not in part.columns}
+    return fill_empty_cells(union_all(parts).drop(*lacking))
+
+
+def _scan_as_text(spark: SparkSession, paths: str | list[str], multiline: bool) -> DataFrame:
+    """The header is read line by line, since in multi-line mode Spark would take brackets in a name for a pattern."""
+    reader = spark.read.options(**_DIALECT, pathGlobFilter=CSV_FILES)
+    return reader.schema(reader.csv(paths).schema).options(multiLine=multiline, enforceSchema=False).csv(paths)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The paths of the files, grouped by their first line. The result is no larger than the folder's listing."""
+    lines = spark.read.text(path, pathGlobFilter=CSV_FILES).select("value", "_metadata")
+    numbered = lines.where("_metadata.file_block_start = 0").withColumn("line_no", F.monotonically_increasing_id())
+    headers = numbered.where("value != ''").groupBy("_metadata.file_path").agg(F.min_by("value", "line_no"))
+    groups: dict[str, list[str]] = {}
+    for uri, header in sorted(headers.collect()):
+        groups.setdefault(header, []).append(files.literal(unquote(uri)))
+    return list(groups.values())
+
+
+def _with_trimmed_names(scan: DataFrame) -> DataFrame:
+    cells = [F.col(quoted(name)).alias(name.strip(WHITE_SPACE)) for name in scan.columns if name != ROW_SEQ]
+    return scan.select(F.col(ROW_SEQ).cast("bigint"), *cells)
 
 
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    """Add `row_seq` without a shuffle, as the split's byte offset plus the number of rows that the task has read.
+def _in_file_order(scan: DataFrame, file_numbers: DataFrame) -> DataFrame:
+    """Add `row_seq` without a shuffle, from the file's number, the split's byte offset and the rows read so far.
 
     A row takes at least a byte, and only the last split of a file can share a task with others, so no row reaches
     the offset of the next split.
     """
-    paths = sorted(path.rpartition("/")[2] for path in scan.inputFiles())
-    if len(paths) > _MAX_FILES or len(set(paths)) < len(paths):
-        raise ValueError(f"files without {ROW_SEQ} must have distinct names and number at most {_MAX_FILES}")
-    numbers = small_table(scan.sparkSession, enumerate(paths), "_file_no bigint, _file string")
     rows_read = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     located = scan.withColumns(
         {"_file": F.col("_metadata.file_name"), "_position": F.col("_metadata.file_block_start") + rows_read}
     )
-    numbered = located.join(F.broadcast(numbers), "_file", "left")
-    return numbered.withColumn(ROW_SEQ, F.shiftleft("_file_no", _POSITION_BITS) + F.col("_position"))
+    row_seq = F.shiftleft("_file_no", _POSITION_BITS) + F.col("_position")
+    numbered = located.join(F.broadcast(file_numbers), "_file", "left")
+    return numbered.select(row_seq.alias(ROW_SEQ), *map(quoted, scan.columns))

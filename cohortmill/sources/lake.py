@@ -38,7 +38,7 @@ def read_csv_extract(spark: SparkSession, folder: str, multiline: bool = True) -
 
     def read(name: str) -> DataFrame:
         if files.matching(spark, folder, f"{name}/{CSV_FILES}"):
-            return read_raw_csv(spark, f"{folder}/{name}", multiline)
+            return read_raw_csv(spark, f"{folder}/{name}", multiline, TABLES[name].required)
         return small_table(spark, [], f"{ROW_SEQ} bigint")
 
     return Extract(for_each(spark, TABLES, read))

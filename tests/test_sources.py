@@ -56,10 +56,19 @@ def test_files_without_row_numbers_keep_their_order_across_splits(spark, tmp_pat
     assert [int(row.n) for row in rows] == list(range(2500)) and len({row.row_seq for row in rows}) == 2500
 
 
-def test_parts_with_swapped_columns_are_an_error_not_a_mix_up(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    for read in (partial(read_raw_csv, spark), partial(read_typed_csv, spark, schema="a int, b int")):
+def test_files_of_different_sites_are_matched_by_column_name(spark, tmp_path):
+    texts = {"1 [é].csv": "a,b\n1,2\n", "2%20.csv": '\nb, a ,lot\n"4\n",3,L\n', "3.csv": "a,b\n5,6\n", "4.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    rows = read_raw_csv(spark, str(tmp_path)).orderBy("row_seq").select("a", "b", "lot")
+    assert rows.collect() == [("1", "2", ""), ("3", "4\n", "L"), ("5", "6", "")]
+    assert read_raw_csv(spark, str(tmp_path), required=["a", "lot"]).columns == ["row_seq", "a", "b"]
+
+
+def test_parts_of_one_export_with_swapped_columns_are_an_error_not_a_mix_up(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("row_seq,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("b,row_seq\n2,1\n")
+    for read in (partial(read_raw_csv, spark), partial(read_typed_csv, spark, schema="row_seq int, b int")):
         with pytest.raises(Exception, match="header does not conform"):
             read(str(tmp_path)).collect()
 
