@@ -17,7 +17,7 @@ from cohortmill.functions import codes, dates, draws
 from cohortmill.functions.text import or_empty
 from cohortmill.operators import quality
 from cohortmill.operators.relational import lookup, union_all, with_costly_column
-from cohortmill.operators.rules import default_rules
+from cohortmill.operators.rules import rules_of
 from cohortmill.operators.standardize import with_parsed_date
 from cohortmill.runtime import small_table
 from cohortmill.study import Standards, Study
@@ -138,7 +138,7 @@ def detection_drill(raw: Extract, study: Study, seed: int) -> DataFrame:
         "inject_bad_values": ("missing_sex", "patients", miscoded),
         "inject_date_shift": ("treatment_before_diagnosis", "injections", misdated),
     }
-    known = {(rule.name, rule.table): rule for rule in default_rules(study.standards)}
+    known = {(rule.name, rule.table): rule for rule in rules_of(study)}
     before = quality.breakdown(raw, study, [known[rule, table] for rule, table, _ in trials.values()])
     after = [
         quality.breakdown(raw.with_tables(**{table: faulty}), study, [known[rule, table]], by=["planted"])

@@ -15,7 +15,7 @@ from cohortmill.extract import ROW_SEQ, Extract
 from cohortmill.functions.text import PADDING
 from cohortmill.operators import schema
 from cohortmill.operators.relational import first_rows, lookup, union_all
-from cohortmill.operators.rules import STRUCTURAL, Rule, default_rules
+from cohortmill.operators.rules import STRUCTURAL, Rule, rules_of
 from cohortmill.operators.schema import FAIL, PASS, WARN
 from cohortmill.operators.standardize import fill_empty_cells, standardize, with_logmar, with_parsed_date
 from cohortmill.runtime import small_table
@@ -88,10 +88,10 @@ def schema_findings(raw: Extract) -> DataFrame:
     return schema.check_columns(raw.layout()).withColumns(completed).select(*raw.scope, *FINDING_COLUMNS)
 
 
-def report(raw: Extract, study: Study, extra_rules: Sequence[Rule] = ()) -> DataFrame:
-    """The findings of all built-in rules, of `extra_rules` and of the schema check."""
+def report(raw: Extract, study: Study) -> DataFrame:
+    """The findings of all the study's rules and of the schema check."""
     raw = raw.with_required_columns()
-    return findings(raw, study, [*default_rules(study.standards), *extra_rules]).unionByName(schema_findings(raw))
+    return findings(raw, study, rules_of(study)).unionByName(schema_findings(raw))
 
 
 def grade(counts: DataFrame) -> DataFrame:

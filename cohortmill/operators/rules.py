@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortmill.extract import EVENT_TABLES, TABLES
 from cohortmill.functions.dates import age_in_years
 from cohortmill.functions.text import is_blank, strip
-from cohortmill.study import Standards
+from cohortmill.study import Standards, Study
 
 STRUCTURAL, CLINICAL = "structural", "clinical"
 
@@ -47,6 +47,8 @@ class Rule:
     def __post_init__(self) -> None:
         if (self.flagged is None) == (not self.unique_on):
             raise ValueError(f"rule {self.name} needs exactly one of flagged and unique_on")
+        if self.table not in TABLES or not set(self.facts) <= set(FACT_SOURCES):
+            raise ValueError(f"rule {self.name} needs one of the tables {[*TABLES]} and facts from {[*FACT_SOURCES]}")
 
     @property
     def label(self) -> str:
@@ -58,9 +60,13 @@ class Rule:
         return {self.table, *(FACT_SOURCES[fact] for fact in self.facts)}
 
 
-def default_rules(standards: Standards) -> list[Rule]:
-    """All built-in row rules."""
-    return [*_structural_rules(), *_clinical_rules(standards)]
+def rules_of(study: Study) -> list[Rule]:
+    """The built-in row rules and the study's own."""
+    own = [
+        Rule(r.name, r.tier, r.table, f"meet {r.flags}", F.expr(r.flags), facts=r.facts, example=r.example)
+        for r in study.custom_rules
+    ]
+    return [*_structural_rules(), *_clinical_rules(study.standards), *own]
 
 
 def _structural_rules() -> list[Rule]:

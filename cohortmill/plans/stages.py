@@ -13,7 +13,7 @@ from cohortmill.extract import Extract
 from cohortmill.models.analysis import CohortAnalysis
 from cohortmill.operators import cohort, curate, describe, quality, schema, survival, weighting
 from cohortmill.operators.relational import union_all
-from cohortmill.operators.rules import default_rules
+from cohortmill.operators.rules import rules_of
 from cohortmill.operators.schema import FAIL, PASS
 from cohortmill.plans.reports import headline_estimates
 from cohortmill.plans.run import Run
@@ -60,7 +60,7 @@ def validate(run: Run, raw: Extract) -> DataFrame:
 
     Each table is a Spark job of its own, so that one is already running while the next is being planned.
     """
-    raw, rules = raw.with_required_columns(), default_rules(run.study.standards)
+    raw, rules = raw.with_required_columns(), rules_of(run.study)
     column_findings = quality.schema_findings(raw)
 
     def findings_of(table: str) -> list[Row]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators import quality
-from cohortmill.operators.rules import default_rules
+from cohortmill.operators.rules import rules_of
 from cohortmill.operators.standardize import all_dates
 from cohortmill.queries.inputs import STUDY
 from cohortmill.sources.parquet import read_extract
@@ -53,7 +53,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row rule graded per site, to show whose export is behind a warning or failure."""
-    return quality.breakdown(read_extract(spark, data_dir), STUDY, default_rules(STUDY.standards), by=["site_id"])
+    return quality.breakdown(read_extract(spark, data_dir), STUDY, rules_of(STUDY), by=["site_id"])
 
 
 def date_order_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,6 @@ def date_order_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _findings(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    rules = [rule for rule in default_rules(STUDY.standards) if rule.name in names]
+    rules = [rule for rule in rules_of(STUDY) if rule.name in names]
     raw = read_extract(spark, data_dir, {table for rule in rules for table in rule.reads})
     return quality.findings(raw, STUDY, rules).drop("detail")

@@ -28,10 +28,6 @@ class KeyedTable:
     by_site: bool = False
     max_pending_batches: int = 16
 
-    @property
-    def exists(self) -> bool:
-        return bool(self._current())
-
     def upsert(self, rows: DataFrame) -> None:
         current = self._current()
         self._write(self.winners(rows), _CHANGES if current else FULL)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,9 @@ FEED_SCHEMAS = {
     },
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, folder: str, feed: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in `folder`, as a stream. The jobs take any other stream with the same columns."""
@@ -41,3 +45,19 @@ def start_batches(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{root}/stream_checkpoint")
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.foreachBatch(process).start()
+
+
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, unless the session has chosen a state store.
+
+    Spark's default store holds all state on the executors' heaps, which does not do for one entry per record.
+    """
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortmill.extract import TABLES, Extract
 from cohortmill.operators import quality
 from cohortmill.operators.relational import union_all
-from cohortmill.operators.rules import Rule, default_rules
+from cohortmill.operators.rules import Rule, rules_of
 from cohortmill.operators.standardize import fill_empty_cells
 from cohortmill.runtime import caching, small_table
 from cohortmill.sources.versions import VersionedFolder
-from cohortmill.streaming.feeds import start_batches
+from cohortmill.streaming.feeds import start_batches, state_off_heap
 from cohortmill.study import Study, Threshold
 
 _SCHEMA = "rule string, n_flagged bigint, n_total bigint, rate double, status string"
@@ -28,7 +28,7 @@ class QualityMonitor:
     """Adds each batch's counts to the stored findings, using the very rules of the batch report.
 
     Only the repeat rule needs to remember rows: Spark's state store keeps every record key seen, with no watermark,
-    because a repeat counts however late it comes. On a large feed, use the RocksDB state store provider.
+    because a repeat counts however late it comes.
     """
 
     spark: SparkSession
@@ -41,7 +41,8 @@ class QualityMonitor:
         cells = fill_empty_cells(rows)
         new_keys = _first_seen(cells, TABLES[self.table].key).withColumn("new_key", F.lit(True))
         add_batch = partial(self._add_batch, static)
-        return start_batches(union_all([cells, new_keys]), add_batch, self.root, every, "update")
+        with state_off_heap(self.spark):
+            return start_batches(union_all([cells, new_keys]), add_batch, self.root, every, "update")
 
     def findings(self) -> DataFrame:
         """One graded row per rule, over all rows seen so far."""
@@ -54,7 +55,7 @@ class QualityMonitor:
 
     @cached_property
     def _rules(self) -> list[Rule]:
-        return [rule for rule in default_rules(self.study.standards) if rule.table == self.table]
+        return [rule for rule in rules_of(self.study) if rule.table == self.table]
 
     def _add_batch(self, static: Extract, batch: DataFrame, batch_id: int) -> None:
         with caching() as cache:

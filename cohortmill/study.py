@@ -53,6 +53,21 @@ DEFAULT_THRESHOLDS = {
 }
 
 
+@dataclass(frozen=True)
+class CustomRule:
+    """A study's own quality rule. `flags` is a Spark SQL condition on a raw row; see `operators.rules.Rule`.
+
+    It is graded by the entry of the study's thresholds under its name.
+    """
+
+    name: str
+    table: str
+    flags: str
+    tier: str = "clinical"
+    facts: tuple[str, ...] = ()
+    example: str = "patient_id"
+
+
 @dataclass(frozen=True)
 class CohortDefinition:
     """Who enters the cohort and how the outcome is measured. Day 0 is the index date; windows include both ends."""
@@ -119,6 +134,11 @@ class Study:
     thresholds: Mapping[str, Threshold] = field(default_factory=lambda: dict(DEFAULT_THRESHOLDS))
     cohort: CohortDefinition = CohortDefinition()
     analysis: AnalysisPlan = AnalysisPlan()
+    custom_rules: tuple[CustomRule, ...] = ()
+
+    def __post_init__(self) -> None:
+        if ungraded := {rule.name for rule in self.custom_rules} - set(self.thresholds):
+            raise ValueError(f"the rules {sorted(ungraded)} have no thresholds, so they could never fire")
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> Study:
@@ -128,11 +148,13 @@ class Study:
         if isinstance(standards.get("data_cutoff"), str):
             standards["data_cutoff"] = date.fromisoformat(standards["data_cutoff"])
         thresholds = {rule: Threshold(**levels) for rule, levels in rest.pop("thresholds", {}).items()}
+        custom_rules = tuple(CustomRule(**_frozen(rule)) for rule in rest.pop("custom_rules", []))
         return cls(
             standards=Standards(**standards),
             thresholds=DEFAULT_THRESHOLDS | thresholds,
             cohort=CohortDefinition(**cohort),
             analysis=AnalysisPlan(**analysis),
+            custom_rules=custom_rules,
             **rest,
         )
 

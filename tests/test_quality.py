@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import functions as F
 
-from cohortmill import Extract, Study, Threshold
+from cohortmill import Extract, Study
 from cohortmill.extract import TABLES
 from cohortmill.operators import quality, schema
-from cohortmill.operators.rules import CLINICAL, Rule, default_rules
+from cohortmill.operators.rules import rules_of
 from cohortmill.operators.standardize import all_dates
+from cohortmill.plans import stages
+from cohortmill.plans.run import Run
 from cohortmill.runtime import small_table
+from cohortmill.sources.lake import Lake
 from tests.support import keyed, raw_extract
 
 STUDY = Study()
@@ -97,21 +98,21 @@ def test_many_copies_are_all_counted_and_the_earliest_are_the_examples(spark):
     ids = ["A", "B", "B", *["A"] * 40, None, ""]
     raw = raw_extract(spark, patients=[(pid, "", "", "", f"S{at % 2}") for at, pid in enumerate(ids)])
     raw = raw.with_tables(patients=raw["patients"].repartition(5))
-    rules = [r for r in default_rules(STUDY.standards) if (r.name, r.table) == ("duplicate_records", "patients")]
+    rules = [r for r in rules_of(STUDY) if (r.name, r.table) == ("duplicate_records", "patients")]
     finding = quality.findings(raw, STUDY, rules).first()
     assert (finding.n_flagged, finding.examples) == (42, ["B", "A", "A", "A", "A"])
     sites = keyed(quality.breakdown(raw, STUDY, rules, by=["site_id"]), "site_id")
     assert {site: (row.n_flagged, row.n_total) for site, row in sites.items()} == {"S0": (22, 23), "S1": (20, 22)}
 
 
-def test_a_study_can_bring_its_own_rule(spark):
-    same_day = F.col("parsed_date") == F.col("first_dme_date")
-    rule = Rule(
-        "same_day", CLINICAL, "injections", "were given at once", same_day, facts=("first_dme_date",), example="eye"
-    )
-    study = replace(STUDY, thresholds={"same_day": Threshold(warn=0.1)})
-    finding = quality.findings(raw_extract(spark, **CLEAN), study, [rule]).first()
-    assert (finding.status, finding.examples, finding.detail) == ("WARN", ["OS"], "1 of 2 rows were given at once")
+def test_a_study_can_bring_its_own_rule_to_the_gate(spark, tmp_path):
+    rule = {"name": "same_day", "table": "injections", "flags": "parsed_date = first_dme_date", "example": "eye"}
+    settings = {"custom_rules": [rule | {"facts": ["first_dme_date"]}], "thresholds": {"same_day": {"fail": 0.1}}}
+    lake = Lake(spark, str(tmp_path))
+    run = Run.reopen(lake, Run(lake, Study.from_dict(settings)).run_id)
+    finding = stages.validate(run, raw_extract(spark, **CLEAN)).where("rule = 'same_day'").first()
+    assert (finding.examples, finding.detail) == (["OS"], "1 of 2 rows meet parsed_date = first_dme_date")
+    assert (run.outcome, run.detail("validate", "failing_rules")) == ("quality_failure", ["same_day"])
 
 
 def test_a_site_that_writes_the_day_first_gives_itself_away(spark):

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cohortmill import AnalysisPlan, CohortDefinition, Study, Threshold
+from cohortmill import AnalysisPlan, CohortDefinition, CustomRule, Study, Threshold
 from cohortmill.cli import load_study
 
 
@@ -38,6 +38,7 @@ def test_the_example_file_spells_out_the_defaults():
         lambda: CohortDefinition(tolerance_days=365),
         lambda: AnalysisPlan(alpha=0),
         lambda: AnalysisPlan(confounders=("injection_count_yr1",)),
+        lambda: Study(custom_rules=(CustomRule("ungraded", "patients", "race = ''"),)),
         lambda: Study.from_dict({"cohort": {"washout": 10}}),
     ],
 )
