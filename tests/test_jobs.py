@@ -15,7 +15,7 @@ from cohortmill import CohortDefinition, Study, cli
 from cohortmill.plans import jobs, reports, stages
 from cohortmill.plans.audit_table import AuditTable, manifests_in
 from cohortmill.plans.run import STAGES, Run
-from cohortmill.sources.lake import Lake, read_cohort_csv, write_csv_extract
+from cohortmill.sources.lake import Lake, read_cohort_csv, read_csv_extract, write_csv_extract
 from cohortmill.sources.parquet import read_extract
 from tests import brute_force
 from tests.support import assert_matches, assert_same_rows, by_sql, keyed
@@ -152,3 +152,16 @@ def test_the_extended_report(spark, finished, tmp_path):
     assert {model for model, _ in ratios} == {"crude", "adjusted", "iptw", "cox"} and ("cox", "sex=M") in ratios
     written = {path.parent.name for path in tmp_path.glob("*/*/*.csv")}
     assert len(written) == 9 and {"proportional_hazards_test", "schoenfeld_residuals", "covariate_balance"} < written
+
+
+def test_a_sites_plain_csv_files_are_split_and_landed_in_order(spark, raw, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    for name, rows in raw.tables.items():
+        (tmp_path / name).mkdir()
+        rows.orderBy("row_seq").drop("row_seq").toPandas().to_csv(tmp_path / name / f"{name}.csv", index=False)
+    assert cli.main(["run", "--root", f"{tmp_path}/lake", "--large-csv", str(tmp_path), "--stage", "ingest"]) == 0
+
+    landed = read_csv_extract(spark, Lake(spark, f"{tmp_path}/lake").latest_raw())["encounters"]
+    expected = [tuple(cell or "" for cell in row[1:]) for row in sorted(raw["encounters"].collect())]
+    assert len(landed.inputFiles()) > 1
+    assert [row[1:] for row in sorted(landed.collect())] == expected
