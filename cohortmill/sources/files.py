@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with the scheme of the file system on which Spark would look for it."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match a wildcard pattern; none if the folder is absent."""
     system, target = _resolve(spark, f"{literal(folder)}/{pattern}")
