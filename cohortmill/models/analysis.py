@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from cohortmill.models.cox import Cox
 from cohortmill.models.design import Design, Term
 from cohortmill.models.distributions import normal_two_sided
+from cohortmill.models.fit import Estimate
 from cohortmill.models.linear import LeastSquares
 from cohortmill.models.logistic import Logistic
-from cohortmill.models.newton import Estimate
 from cohortmill.models.passes import Model, fit_together, with_full_blocks
 from cohortmill.runtime import materialize
 from cohortmill.study import AnalysisPlan
@@ -36,7 +37,7 @@ def analysis_set(cohort: DataFrame, plan: AnalysisPlan) -> DataFrame:
 
 
 class CohortAnalysis:
-    """Materialises the analysis set, codes its covariates and sets up the plan's models, still unfitted.
+    """Materialises the analysis set, and sets up each of the plan's models, still unfitted, when it is first needed.
 
     Each estimator calls `fit` for the model it needs. Calling it with several models beforehand lets those share
     their passes over the rows.
@@ -45,21 +46,50 @@ class CohortAnalysis:
     def __init__(self, cohort: DataFrame, plan: AnalysisPlan) -> None:
         self.plan = plan
         self.spark = cohort.sparkSession
-        rows = materialize(analysis_set(cohort, plan))
+        self._rows = materialize(analysis_set(cohort, plan))
         wanted = (EXPOSED, *plan.confounders, *plan.hazard_covariates, *plan.mediators, CHANGE, TIME)
-        self.design = Design.discover(rows, [name for name in wanted if name in rows.columns])
-        self.n = self.design.n
-        self.rows = with_full_blocks(rows, self.n)
-        self.confounder_terms = self.design.terms(plan.confounders)
-        self.mediator_terms = self.design.terms(plan.mediators)
-        self.terms = [*self.design.terms([EXPOSED]), *self.confounder_terms]
-
-        last_day = max(int(self.design.numbers[TIME].high), 0) if TIME in self.design.numbers else 0
-        self.outcome_model = Logistic(self.terms, OUTCOME)
-        self.direct_model = Logistic([*self.terms, *self.mediator_terms], OUTCOME)
-        self.propensity_model = Logistic(self.confounder_terms, EXPOSED)
-        self.hazard_model = Cox(self.design.terms([EXPOSED, *plan.hazard_covariates]), TIME, EVENT, last_day)
-        self.full_hazard_model = Cox(self.terms, TIME, EVENT, last_day)
+        self.design = Design(self._rows, wanted)
+
+    @property
+    def n(self) -> int:
+        return self.design.n
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return with_full_blocks(self._rows, self.n)
+
+    @cached_property
+    def terms(self) -> list[Term]:
+        """Exposure and confounders."""
+        return self.design.terms([EXPOSED, *self.plan.confounders])
+
+    @cached_property
+    def confounder_terms(self) -> list[Term]:
+        return self.design.terms(self.plan.confounders)
+
+    @cached_property
+    def mediator_terms(self) -> list[Term]:
+        return self.design.terms(self.plan.mediators)
+
+    @cached_property
+    def outcome_model(self) -> Logistic:
+        return Logistic(self.terms, OUTCOME)
+
+    @cached_property
+    def direct_model(self) -> Logistic:
+        return Logistic([*self.terms, *self.mediator_terms], OUTCOME)
+
+    @cached_property
+    def propensity_model(self) -> Logistic:
+        return Logistic(self.confounder_terms, EXPOSED)
+
+    @cached_property
+    def hazard_model(self) -> Cox:
+        return self._cox(self.design.terms([EXPOSED, *self.plan.hazard_covariates]))
+
+    @cached_property
+    def full_hazard_model(self) -> Cox:
+        return self._cox(self.terms)
 
     @property
     def exposed_share(self) -> float | None:
@@ -76,6 +106,16 @@ class CohortAnalysis:
         if pending := [model for model in models if not model.done]:
             fit_together(self.rows, pending)
 
+    def formula(self, *covariates: str) -> str:
+        """The outcome model with these covariates as statistical packages write it, where `C()` marks categories."""
+        kinds = dict(self._rows.dtypes)
+        terms = [f"C({name})" if kinds[name] == "string" else name for name in covariates if name in kinds]
+        return f"{OUTCOME} ~ {' + '.join([EXPOSED, *terms])}"
+
+    def _cox(self, terms: list[Term]) -> Cox:
+        times = self.design.numbers.get(TIME)
+        return Cox(terms, TIME, EVENT, max(int(times.high), 0) if times else 0)
+
 
 def wald_ratio(log_ratio: Estimate | None, z: float) -> tuple[float | None, ...]:
     """Ratio, standard error of its logarithm, interval ends and two-sided p; all None without an estimate."""

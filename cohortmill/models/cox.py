@@ -1,7 +1,9 @@
 """The Cox proportional-hazards model with Efron's treatment of ties (Cox 1972; Efron 1977).
 
 Times are whole days within the follow-up horizon. Executors reduce their patients to sums per exit day, and all
-risk sets follow from those, so patients are never sorted or shuffled.
+risk sets follow from those, so patients are never sorted or shuffled. Only first moments are needed day by day. The
+second moments of all risk sets together are one sum over the patients, each weighted by their cumulative hazard, so a
+step takes two passes and no task returns anything that grows with days times terms squared.
 """
 
 from __future__ import annotations
@@ -14,26 +16,55 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortmill.models import kernels
-from cohortmill.models.design import Term
+from cohortmill.models.design import Coding, Input, Term
+from cohortmill.models.fit import Fit
 from cohortmill.models.kernels import Kernel
-from cohortmill.models.newton import Curvature, Fit, Newton
-
-# Each task returns two matrices per day. This bounds the number of their entries, and so the memory of a pass.
-MAX_DAILY_SUMS = 2**24
+from cohortmill.models.newton import Curvature, Newton
 
 _DIRECT_TERMS = 512
 
 
 @dataclass(frozen=True)
 class EventDays:
-    """What each day with events contributes to the partial likelihood, for the standardised terms."""
+    """The risk sets of each day with events, for the standardised terms.
+
+    With d events on a day, Efron's j-th risk set is everybody who outlasts the day plus j/d of each event. Its mean is
+    the events' `own` mean plus `excess / (others + j)`, where both are measured in the `unit` of the average event's
+    hazard. Sums over j therefore come down to the sums of 1 / (others + j) and of its square.
+    """
 
     days: np.ndarray
     n_events: np.ndarray
     n_at_risk: np.ndarray
-    mean_terms: np.ndarray
-    score: np.ndarray
-    information: np.ndarray
+    term_sums: np.ndarray
+    unit: np.ndarray
+    others: np.ndarray
+    own: np.ndarray
+    excess: np.ndarray
+    inverses: np.ndarray
+    inverse_squares: np.ndarray
+
+    @property
+    def mean_terms(self) -> np.ndarray:
+        return self.own + (self.inverses / self.n_events)[:, None] * self.excess
+
+    @property
+    def score(self) -> np.ndarray:
+        return self.term_sums - self.n_events[:, None] * self.mean_terms
+
+    def exit_weights(self, day_weights: np.ndarray, last_day: int) -> np.ndarray:
+        """The cumulative hazard, with weighted days, of somebody censored on each day and then of an event on it."""
+        outlasting, ending = np.zeros((2, last_day + 1))
+        outlasting[self.days] = day_weights * self.inverses / self.unit
+        ending[self.days] = day_weights * (1 - self.others * self.inverses / self.n_events) / self.unit
+        through = np.cumsum(outlasting)
+        return np.column_stack([through, np.append(0, through[:-1]) + ending]).ravel()
+
+    def squared_means(self, day_weights: np.ndarray) -> np.ndarray:
+        """The sum over all risk sets, with weighted days, of the outer product of their mean with itself."""
+        mixed = self.own.T * (day_weights * self.inverses) @ self.excess
+        own = self.own.T * (day_weights * self.n_events) @ self.own
+        return own + mixed + mixed.T + self.excess.T * (day_weights * self.inverse_squares) @ self.excess
 
 
 class Cox:
@@ -43,18 +74,23 @@ class Cox:
 
     def __init__(self, terms: Sequence[Term], time: str, event: str, last_day: int) -> None:
         self.terms = terms
-        self.inputs = {term.name: term.standardized for term in terms} | {"time": F.col(time), "event": F.col(event)}
-        self._last_day = last_day
-        self._search = Newton(len(terms))
+        self.coding = Coding(terms)
+        self.inputs = self.coding.inputs | {"time": Input(F.col(time)), "event": Input(F.col(event))}
+        self.last_day = last_day
+        self.search = Newton(len(terms))
         self._plain_sums: np.ndarray | None = None
+        # The log-likelihood at the current point, while its information is still to be summed.
+        self._value: float | None = None
 
     @property
     def done(self) -> bool:
-        return self._search.done
+        return self.search.done
 
     @property
     def fit(self) -> Fit:
-        return Fit.unscaled(self.terms, self._search.point, self._search.covariance, self._search.flat)
+        if not (peak := self.search.peak):
+            return Fit.given_up(self.terms, len(self.terms))
+        return Fit.of_dense(self.terms, self.search.point, peak.covariance, peak.flat)
 
     @property
     def n_patients(self) -> int:
@@ -65,70 +101,95 @@ class Cox:
         return int(self.event_days.n_events.sum())
 
     def kernel(self) -> Kernel:
-        names = [term.name for term in self.terms]
-        if 2 * (self._last_day + 1) * (len(names) + 1) ** 2 > MAX_DAILY_SUMS:
-            raise ValueError(f"{len(names)} terms over {self._last_day} days are too many; group some levels")
-        return partial(kernels.risk_set_sums, names=names, point=self._search.point, last_day=self._last_day)
+        if self._value is None:
+            return partial(kernels.exit_sums, columns=self.coding.columns, point=self._point, last_day=self.last_day)
+        return self.moments_kernel([np.ones_like(self.event_days.n_events)])
 
     @np.errstate(all="ignore")
     def absorb(self, total: np.ndarray) -> None:
-        """Evaluate the partial likelihood.
+        if self._value is None:
+            value = self._absorb_exits(total)
+            if self.search.overshot(value):
+                self.search.retreat()
+            else:
+                self._value = value
+            return
+        daily, moments = self.event_days, self.second_moments(total[0])
+        information = moments - daily.squared_means(np.ones_like(daily.n_events))
+        sums = np.column_stack([information, np.zeros(len(self.terms)), daily.score.sum(axis=0)])
+        self.search.advance(self._value, sums, magnitude=np.diag(moments))
+        self._value = None
+
+    def moments_kernel(self, day_weights: Sequence[np.ndarray]) -> Kernel:
+        """Sums the second moments of all risk sets, once for each weighting of the event days."""
+        weights = np.column_stack([self.event_days.exit_weights(one, self.last_day) for one in day_weights])
+        return partial(
+            kernels.hazard_weighted_sums, columns=self.coding.columns, point=self._point, exit_weights=weights
+        )
 
-        With d events on a day, Efron's j-th risk set is everybody who outlasts the day plus j/d of each event. Any
-        weighted mean over it is the events' own mean plus `excess / (others + j)`, where both are measured in units
-        of the average event's hazard. Sums over j therefore come down to sums of 1 / (others + j) and its square.
-        """
+    def second_moments(self, sums: np.ndarray) -> np.ndarray:
+        """One result of `moments_kernel` as a matrix of terms by terms."""
+        strata, dense = np.split(sums, [self.coding.columns.n_strata])
+        whole = np.block([[np.diag(strata[:, -2]), strata[:, :-2]], [strata[:, :-2].T, dense[:, :-2]]])
+        return whole[np.ix_(self.coding.positions, self.coding.positions)]
+
+    @property
+    def _point(self) -> np.ndarray:
+        point = np.zeros(self.coding.columns.size)
+        point[self.coding.positions] = self.search.point
+        return point
+
+    def _absorb_exits(self, total: np.ndarray) -> float:
+        """Set `event_days` and return the partial log-likelihood."""
+        hazard = total[:, :, : self.coding.columns.n_strata].sum(axis=2, keepdims=True)
+        total = np.concatenate([hazard, total[:, :, self.coding.positions]], axis=2)
         if self._plain_sums is None:
             # The search starts at zero, where every relative hazard is 1: these are head counts and sums of terms.
-            self._plain_sums = total[:, :, 0].copy()
+            self._plain_sums = total
         days = np.flatnonzero(self._plain_sums[:, 1, 0])
         d, term_sums = self._plain_sums[days, 1, 0], self._plain_sums[days, 1, 1:]
-        events = total[days, 1]
-        outlasting = (total[:, 0] + _after(total.sum(axis=1)))[days]
-
-        unit = events[:, 0, 0] / d
-        own = events / events[:, :1, :1]
-        excess = (outlasting - outlasting[:, :1, :1] * own) / unit[:, None, None]
-        logs, inverses, inverse_squares = harmonic_sums(outlasting[:, 0, 0] / unit, d)
-
-        moments = d[:, None, None] * own + inverses[:, None, None] * excess
-        own_mean, excess_mean = own[:, 0, 1:], excess[:, 0, 1:]
-        squared_means = (
-            _outer(d, own_mean, own_mean)
-            + _outer(inverses, own_mean, excess_mean)
-            + _outer(inverses, excess_mean, own_mean)
-            + _outer(inverse_squares, excess_mean, excess_mean)
-        )
+        events, outlasting = total[days, 1], (total[:, 0] + _after(total.sum(axis=1)))[days]
         leaving = self._plain_sums[:, :, 0].sum(axis=1)
-        self.event_days = EventDays(
-            days=days,
-            n_events=d,
-            n_at_risk=(leaving + _after(leaving))[days],
-            mean_terms=moments[:, 0, 1:] / d[:, None],
-            score=term_sums - moments[:, 0, 1:],
-            information=moments[:, 1:, 1:] - squared_means,
-        )
-        self._search.advance(
-            value=(term_sums @ self._search.point - d * np.log(unit) - logs).sum(),
-            gradient=self.event_days.score.sum(axis=0),
-            information=self.event_days.information.sum(axis=0),
-            magnitude=np.diag(moments[:, 1:, 1:].sum(axis=0)),
-        )
 
-    def time_trend_statistic(self, positions: Sequence[int]) -> float | None:
-        """Score statistic for a drift in the effects of some terms (Grambsch and Therneau 1994).
+        unit, own = events[:, 0] / d, events[:, 1:] / events[:, :1]
+        others, excess = outlasting[:, 0] / unit, (outlasting[:, 1:] - outlasting[:, :1] * own) / unit[:, None]
+        logs, *inverses = harmonic_sums(others, d)
+        at_risk = (leaving + _after(leaving))[days]
+        self.event_days = EventDays(days, d, at_risk, term_sums, unit, others, own, excess, *inverses)
+        return (term_sums @ self.search.point - d * np.log(unit) - logs).sum()
+
+
+class HazardDrift:
+    """Score tests for a drift in the effects of a fitted Cox model (Grambsch and Therneau 1994), from one more pass.
+
+    Time is measured as one minus the pooled Kaplan-Meier survival just before each event day.
+    """
+
+    def __init__(self, model: Cox) -> None:
+        daily = model.event_days
+        self.inputs = model.inputs
+        self.done = not (model.terms and model.fit.estimable.all())
+        self._model = model
+        self._clock = 1 - np.concatenate([[1.0], np.cumprod(1 - daily.n_events / daily.n_at_risk)[:-1]])
+        self._trend: np.ndarray | None = None
+
+    def kernel(self) -> Kernel:
+        return self._model.moments_kernel([self._clock**power for power in range(3)])
 
-        Time is measured as one minus the pooled Kaplan-Meier survival just before each event day. The result is None
-        if any coefficient is undetermined or the data cannot show a drift in these terms.
-        """
-        if not self.fit.estimable.all():
+    def absorb(self, total: np.ndarray) -> None:
+        model, daily = self._model, self._model.event_days
+        plain, once, twice = (model.second_moments(total[n]) - daily.squared_means(self._clock**n) for n in range(3))
+        explained = once @ model.search.peak.covariance
+        self._magnitude, self._variance = np.diag(plain), twice - explained @ once
+        self._trend = self._clock @ daily.score - explained @ daily.score.sum(axis=0)
+        self.done = True
+
+    def statistic(self, positions: Sequence[int]) -> float | None:
+        """The statistic for some terms; None if any coefficient is undetermined or the data cannot show their drift."""
+        if self._trend is None:
             return None
-        daily = self.event_days
-        clock = 1 - np.concatenate([[1.0], np.cumprod(1 - daily.n_events / daily.n_at_risk)[:-1]])
-        once, twice = (np.tensordot(clock**power, daily.information, 1) for power in (1, 2))
-        variance = (twice - once @ self._search.covariance @ once)[np.ix_(positions, positions)]
-        inverse, flat = Curvature(variance, np.diag(daily.information.sum(axis=0))[positions]).invert(variance)
-        trend = (clock @ daily.score - once @ self._search.covariance @ daily.score.sum(axis=0))[positions]
+        variance, trend = self._variance[np.ix_(positions, positions)], self._trend[positions]
+        inverse, flat = Curvature(variance, self._magnitude[positions]).invert(variance)
         return None if flat.size else float(trend @ inverse @ trend)
 
 
@@ -153,7 +214,3 @@ def harmonic_sums(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.
 def _after(daily: np.ndarray) -> np.ndarray:
     """For each day, the sum over all later days."""
     return np.concatenate([np.cumsum(daily[:0:-1], axis=0)[::-1], np.zeros_like(daily[:1])])
-
-
-def _outer(weight: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("t,ti,tj->tij", weight, left, right)

@@ -1,16 +1,19 @@
-"""Code covariates as the numeric terms that all models share."""
+"""Code covariates as the numeric terms that all models share.
+
+A categorical covariate may have any number of levels, since every note pasted into a coded cell is one. It travels as
+a single column, which a task turns into integer codes; no plan has an expression per level.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Information matrices are dense, so a covariate with more levels than this needs grouping or a random effect.
-MAX_LEVELS = 500
+from cohortmill.models.kernels import Columns
 
 
 @dataclass(frozen=True)
@@ -30,60 +33,99 @@ class Term:
     def name(self) -> str:
         return self.covariate if self.level is None else f"{self.covariate}={self.level}"
 
-    @cached_property
-    def value(self) -> Column:
-        column = F.col(self.covariate)
-        return (column if self.level is None else column == self.level).cast("double")
 
-    @cached_property
-    def standardized(self) -> Column:
-        return self.value if (self.centre, self.scale) == (0, 1) else (self.value - self.centre) / self.scale
+class Input(NamedTuple):
+    """A column that a model reads. With `levels` it is text, coded by its place among them from 1, or else as 0."""
+
+    column: Column
+    levels: Sequence[str] | None = None
+
+
+class Coding:
+    """The inputs of some terms, and where each term stands among a model's parameters.
+
+    The categorical covariate with the most levels divides the rows into strata. Each stratum gets an intercept of its
+    own, and these come first. As they do not interact, time and memory grow only linearly with their number.
+    """
+
+    def __init__(self, terms: Sequence[Term], stratified: bool = True, prefix: str = "") -> None:
+        """`prefix` leads to the covariates where they are the fields of a struct."""
+        levels, codes, self.inputs = {}, {}, {}
+        for term in terms:
+            name = prefix + term.covariate
+            if term.level is None:
+                self.inputs[name] = Input((F.col(name).cast("double") - term.centre) / term.scale)
+            else:
+                levels.setdefault(name, []).append(term.level)
+                codes[term] = len(levels[name])
+        self.inputs |= {name: Input(F.col(name), found) for name, found in levels.items()}
+
+        strata = max(levels, key=lambda name: len(levels[name]), default=None) if stratified else None
+        self.terms = terms
+        self.dense_terms = [term for term in terms if prefix + term.covariate != strata]
+        dense = [(prefix + term.covariate, codes.get(term)) for term in self.dense_terms]
+        self.columns = Columns(dense, strata, 1 + len(levels.get(strata, ())))
+        places = codes | {term: self.columns.n_strata + at for at, term in enumerate(self.dense_terms)}
+        self.positions = [places[term] for term in terms]
 
 
-@dataclass(frozen=True)
 class Design:
-    """What one pass over the rows found: their number, each text column's levels and each number's range."""
-
-    n: int
-    levels: Mapping[str, Sequence[str]]
-    numbers: Mapping[str, Row]
-
-    @classmethod
-    def discover(cls, rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Design:
-        """Profile `columns`, of which the text ones are categorical and must not be null."""
-        columns, kinds = list(dict.fromkeys(columns)), dict(rows.dtypes)
-        as_level, as_number = "'{0}', {0}, double(NULL)", "'{0}', string(NULL), double({0})"
-        cells = [(as_level if kinds[name] == "string" else as_number).format(name) for name in columns]
-        statistics = ["count(*) n", "avg(value) mean", "stddev_pop(value) sd", "min(value) low", "max(value) high"]
-        profile = (
-            rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (name, level, value)")
-            .groupBy("name", "level")
-            .agg(*map(F.expr, statistics))
-            .orderBy("name", "level")
-            .take(len(columns) + max_levels + 1)
-        )
-        if sum(row.level is not None for row in profile) > max_levels:
-            raise ValueError(f"the categorical columns among {columns} have more than {max_levels} levels")
-        return cls(
-            n=sum(row.n for row in profile if row.name == columns[0]),
-            levels={c: [row.level for row in profile if row.name == c] for c in columns if kinds[c] == "string"},
-            numbers={row.name: row for row in profile if row.mean is not None},
-        )
-
-    def terms(self, covariates: Iterable[str]) -> list[Term]:
+    """What the rows hold in those of `columns` that they have: each number's range and each text column's levels.
+
+    Text columns are categorical and must not be null. Their levels are looked up only once a model asks for them.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
+        kinds = dict(rows.dtypes)
+        self._rows = rows
+        self._is_text = {name: kinds[name] == "string" for name in columns if name in kinds}
+        self._profiles: dict[str, list[Row]] = {}
+
+    @property
+    def n(self) -> int:
+        first = next(iter(self._is_text))
+        return sum(row.n for row in self._profile([first])[first])
+
+    @property
+    def numbers(self) -> dict[str, Row]:
+        """The `mean`, `sd`, `low` and `high` of each numeric column that has a value."""
+        return {name: found[0] for name, found in self._profile([]).items() if found and found[0].mean is not None}
+
+    def levels(self, name: str) -> list[str]:
+        return sorted(row.level for row in self._profile([name])[name])
+
+    def terms(self, covariates: Sequence[str]) -> list[Term]:
         """The terms of those `covariates` that were found. Of sorted levels, the first is the base and has none."""
+        self._profile(covariates)
         terms = []
         for name in covariates:
-            if name in self.levels:
-                terms += [Term(name, level) for level in self.levels[name][1:]]
+            if self._is_text.get(name):
+                terms += [Term(name, level) for level in self.levels(name)[1:]]
             elif name in self.numbers:
                 terms.append(_numeric_term(self.numbers[name]))
         return terms
 
+    def _profile(self, wanted: Sequence[str]) -> dict[str, list[Row]]:
+        """One pass finds whatever is still unknown of all numbers and of the `wanted` text columns."""
+        needed = [name for name, is_text in self._is_text.items() if name in wanted or not is_text]
+        if due := [name for name in needed if name not in self._profiles]:
+            statistics = ["count(*) n", "avg(value) mean", "stddev_pop(value) sd", "min(value) low", "max(value) high"]
+            cells = covariate_cells(self._rows, due)
+            found = cells.groupBy("covariate", "level").agg(*map(F.expr, statistics)).collect()
+            self._profiles = self._profiles | {name: [row for row in found if row.covariate == name] for name in due}
+        return self._profiles
+
+
+def covariate_cells(rows: DataFrame, covariates: Iterable[str], *kept: str) -> DataFrame:
+    """One row per row and `covariate`: the `kept` columns, and the `level` of a text or the `value` of a number."""
+    as_level, as_number, kinds = "'{0}', {0}, double(NULL)", "'{0}', string(NULL), double({0})", dict(rows.dtypes)
+    cells = [(as_level if kinds[name] == "string" else as_number).format(name) for name in covariates]
+    return rows.selectExpr(*kept, f"stack({len(cells)}, {', '.join(cells)}) AS (covariate, level, value)")
+
 
 def _numeric_term(profile: Row) -> Term:
     if profile.low == profile.high:
-        return Term(profile.name, centre=profile.low)
+        return Term(profile.covariate, centre=profile.low)
     if (profile.low, profile.high) == (0, 1):
-        return Term(profile.name)
-    return Term(profile.name, centre=profile.mean, scale=profile.sd)
+        return Term(profile.covariate)
+    return Term(profile.covariate, centre=profile.mean, scale=profile.sd)

@@ -11,15 +11,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 
 Block = Mapping[str, np.ndarray]
 Kernel = Callable[[Block], np.ndarray]
 
 BLOCK_ROWS = 8192
+_RESIDUALS_AT_ONCE = 2**16
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 
@@ -28,10 +31,63 @@ _NODES = np.linspace(-6, 6, 49)
 _NODE_WEIGHTS = np.exp(-(_NODES**2) / 2) / np.exp(-(_NODES**2) / 2).sum()
 
 
-def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of doubles into blocks of one binary cell each, which later passes read without any conversion."""
+class Columns(NamedTuple):
+    """How the inputs in a block make up a model: an intercept per stratum, and then the dense terms.
+
+    A dense term names its input and, if it is an indicator, the code that it indicates. `strata` names the input whose
+    codes are the strata; without it there is only one.
+    """
+
+    dense: Sequence[tuple[str, int | None]]
+    strata: str | None
+    n_strata: int
+
+    @property
+    def size(self) -> int:
+        return self.n_strata + len(self.dense)
+
+    def matrix(self, block: Block) -> np.ndarray:
+        values = [block[name] if code is None else block[name] == code for name, code in self.dense]
+        return np.array(values, float).reshape(len(values), _n_rows(block)).T
+
+    def stratum(self, block: Block) -> np.ndarray:
+        return block[self.strata].astype(int) if self.strata else np.zeros(_n_rows(block), int)
+
+    def predict(self, block: Block, points: np.ndarray) -> np.ndarray:
+        """The linear predictor of each row, with one column for each row of `points`."""
+        return points.T[self.stratum(block)] + self.matrix(block) @ points.T[self.n_strata :]
+
+    def sums(self, block: Block, curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        """For each column of the weights, the information and gradient in compact form, with one row per parameter.
+
+        A row has the parameter's information with each dense term and with the overall intercept, and its gradient.
+        """
+        x, stratum = self.matrix(block), self.stratum(block)
+        bordered = np.column_stack([x, np.ones(len(x))])
+        sums = np.zeros((curvature.shape[1], self.size, x.shape[1] + 2))
+        order = np.argsort(stratum, kind="stable")
+        present, starts = np.unique(stratum[order], return_index=True)
+        for at, rows in zip(present, np.split(order, starts[1:])):
+            sums[:, at, :-1], sums[:, at, -1] = curvature[rows].T @ bordered[rows], slope[rows].sum(axis=0)
+        for j in range(x.shape[1]):
+            sums[:, self.n_strata + j, :-1] = curvature.T @ (bordered * x[:, [j]])
+        sums[:, self.n_strata :, -1] = slope.T @ x
+        return sums
+
+
+def as_numbers(columns: Sequence[pa.Array], levels: Sequence[Sequence[str] | None]) -> np.ndarray:
+    """One row of doubles per column. A column with `levels` is coded by its place among them from 1, or else as 0."""
+    coded = (
+        column if known is None else pc.add(pc.index_in(column, pa.array(known, column.type)), 1).fill_null(0)
+        for column, known in zip(columns, levels)
+    )
+    return np.array([column.to_numpy(zero_copy_only=False) for column in coded], dtype=float)
+
+
+def pack(batches: Iterator[pa.RecordBatch], levels: Sequence[Sequence[str] | None]) -> Iterator[pa.RecordBatch]:
+    """Turn rows into blocks of one binary cell each, which later passes read without any conversion."""
     for batch in batches:
-        matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float)
+        matrix = as_numbers(batch.columns, levels)
         for start in range(0, batch.num_rows, BLOCK_ROWS):
             yield pa.record_batch({"block": [matrix[:, start : start + BLOCK_ROWS].tobytes()]})
 
@@ -57,53 +113,41 @@ def merge_sums(partials: pa.Table) -> pa.Table:
     return pa.table({"slot": partials["slot"][:1], "sums": [total.tobytes()]})
 
 
-def with_intercept(block: Block, names: Sequence[str]) -> np.ndarray:
-    """The matrix of a column of ones and the named inputs."""
-    n_rows = len(next(iter(block.values())))
-    return np.column_stack([np.ones(n_rows), *(block[name] for name in names)])
-
-
 def observed(block: Block, name: str) -> np.ndarray:
     """An outcome that is the same in every replicate of a fit."""
     return block[name][:, None]
 
 
-def cross_products(block: Block, names: Sequence[str]) -> np.ndarray:
-    """Sums of products of the intercept and the named inputs, over the rows where the last of them is known."""
-    matrix = with_intercept(block, names)[~np.isnan(block[names[-1]])]
-    return matrix.T @ matrix
+def least_squares_sums(block: Block, columns: Columns, response: str) -> np.ndarray:
+    """`Columns.sums` over the rows whose response is known, and below them the sum of its squares."""
+    known = _where(block, ~np.isnan(block[response]))
+    y = observed(known, response)
+    return _with_total(columns.sums(known, np.ones_like(y), y), (y * y).sum(axis=0))[0]
 
 
 def logistic_sums(
-    block: Block, names: Sequence[str], points: np.ndarray, outcome: Kernel, weights: Kernel | None
+    block: Block, columns: Columns, points: np.ndarray, outcome: Kernel, weights: Kernel | None
 ) -> np.ndarray:
-    """For each row of `points`: the information matrix, bordered by the gradient, with the log-likelihood last."""
-    x = with_intercept(block, names)
+    """For each row of `points`: `Columns.sums`, and below them the log-likelihood."""
     weight = 1.0 if weights is None else weights(block)
     sign = 2 * outcome(block) - 1
-    margin = sign * (x @ points.T)
+    margin = sign * columns.predict(block, points)
     odds = np.exp(-np.abs(margin))
     likelier = 1 / (1 + odds)
     rarer = odds * likelier
-    curvature = (weight * likelier * rarer).T
-
-    sums = np.zeros((len(points), x.shape[1] + 1, x.shape[1] + 1))
-    for j in range(x.shape[1]):
-        sums[:, j, :-1] = curvature @ (x * x[:, [j]])
-    sums[:, -1, :-1] = (weight * sign * np.where(margin > 0, rarer, likelier)).T @ x
-    sums[:, -1, -1] = (weight * (np.minimum(margin, 0) - np.log1p(odds))).sum(axis=0)
-    return sums
+    sums = columns.sums(block, weight * likelier * rarer, weight * sign * np.where(margin > 0, rarer, likelier))
+    return _with_total(sums, (weight * (np.minimum(margin, 0) - np.log1p(odds))).sum(axis=0))
 
 
 def counterfactual_risks(
-    block: Block, names: Sequence[str], exposure: str, points: np.ndarray, weights: Kernel
+    block: Block, columns: Columns, exposure: str, points: np.ndarray, weights: Kernel
 ) -> np.ndarray:
     """For each row of `points`: total weight, and weighted predicted risk with everybody exposed and unexposed."""
     weight = weights(block)
     sums = [weight.sum(axis=0)]
     for assigned in (1.0, 0.0):
-        x = with_intercept({**block, exposure: np.full_like(block[exposure], assigned)}, names)
-        sums.append((weight * _sigmoid(x @ points.T)).sum(axis=0))
+        log_odds = columns.predict({**block, exposure: np.full_like(block[exposure], assigned)}, points)
+        sums.append((weight * _sigmoid(log_odds)).sum(axis=0))
     return np.column_stack(sums)
 
 
@@ -123,7 +167,7 @@ def resample_weights(block: Block, replicates: int) -> np.ndarray:
 
 def imputed_improvement(
     block: Block,
-    names: Sequence[str],
+    columns: Columns,
     points: np.ndarray,
     pool_edges: np.ndarray,
     readings: np.ndarray,
@@ -137,44 +181,69 @@ def imputed_improvement(
     """
     followup = np.repeat(block["followup_logmar"][:, None], len(points), axis=1)
     missing = np.isnan(block["followup_logmar"])
-    pools = np.searchsorted(pool_edges, with_intercept(block, names)[missing] @ points.T)
+    pools = np.searchsorted(pool_edges, columns.predict(_where(block, missing), points))
     pointers = pools + uniforms(block["identity"][missing], len(points))
     for m, shares in enumerate(cumulative_shares):
         followup[missing, m] = readings[np.searchsorted(shares[:-1], pointers[:, m], side="right")]
     return (block["plain_baseline"][:, None] - followup >= min_gain).astype(float)
 
 
-def risk_set_sums(block: Block, names: Sequence[str], point: np.ndarray, last_day: int) -> np.ndarray:
-    """Per exit day, and apart for the censored and the events: sums of relative hazard times [1, x] [1, x]'."""
-    followed = block["time"] > 0
-    x = with_intercept(block, names)[followed]
-    cell = (2 * block["time"] + block["event"])[followed].astype(int)
-    order = np.argsort(cell, kind="stable")
-    x, cell = x[order], cell[order]
-    weighted = x * np.exp(x[:, 1:] @ point)[:, None]
+def exit_sums(block: Block, columns: Columns, point: np.ndarray, last_day: int) -> np.ndarray:
+    """Per exit day, apart for the censored and the events: relative hazard by stratum, and times each dense term."""
+    followed, cell, hazard = _exits(block, columns, point)
+    n_cells, n_strata = 2 * (last_day + 1), columns.n_strata
+    by_stratum = np.bincount(cell * n_strata + columns.stratum(followed), hazard, n_cells * n_strata)
+    by_term = [np.bincount(cell, hazard * values, n_cells) for values in columns.matrix(followed).T]
+    return np.column_stack([by_stratum.reshape(n_cells, n_strata), *by_term]).reshape(-1, 2, columns.size).astype(float)
+
+
+def hazard_weighted_sums(block: Block, columns: Columns, point: np.ndarray, exit_weights: np.ndarray) -> np.ndarray:
+    """`Columns.sums` weighted by relative hazard times each column of `exit_weights`, with two rows a day."""
+    followed, cell, hazard = _exits(block, columns, point)
+    weights = hazard[:, None] * exit_weights[cell]
+    return columns.sums(followed, weights, weights)
 
-    sums = np.zeros((2 * (last_day + 1), x.shape[1], x.shape[1]))
-    cells, starts, sizes = np.unique(cell, return_index=True, return_counts=True)
-    for at, start, stop in zip(cells, starts, starts + sizes):
-        sums[at] = weighted[start:stop].T @ x[start:stop]
-    return sums.reshape(last_day + 1, 2, x.shape[1], x.shape[1])
+
+def residual_rows(
+    batches: Iterator[pa.RecordBatch],
+    levels: Mapping[str, Sequence[str] | None],
+    columns: Columns,
+    positions: Sequence[int],
+    daily_means: np.ndarray,
+    scales: np.ndarray,
+    coefficients: np.ndarray,
+    spread: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
+    """From rows of `patient_id`, `days` and the inputs in `levels`, the plain and scaled residuals of all terms."""
+    step = max(1, _RESIDUALS_AT_ONCE // len(positions))
+    for batch in batches:
+        numbers = as_numbers(batch.columns[2:], list(levels.values()))
+        for start in range(0, batch.num_rows, step):
+            events, block = batch.select([0, 1]).slice(start, step), dict(zip(levels, numbers[:, start : start + step]))
+            indicators = columns.stratum(block)[:, None] == np.arange(columns.n_strata)
+            terms = np.hstack([indicators, columns.matrix(block)])[:, positions]
+            plain = (terms - daily_means[events["days"].to_numpy()]) * scales
+            for name, values in {"residual": plain, "scaled_residual": coefficients + plain @ spread}.items():
+                offsets = np.arange(0, values.size + 1, len(positions))
+                events = events.append_column(name, pa.ListArray.from_arrays(offsets, values.ravel()))
+            yield events
 
 
 def paired_logistic_sums(
-    block: Block, eyes: Sequence[Sequence[str]], point: np.ndarray, site_effects: np.ndarray
+    block: Block, eyes: Sequence[Columns], outcomes: Sequence[str], point: np.ndarray, site_effects: np.ndarray
 ) -> np.ndarray:
     """Scoring sums for patients whose one or two eyes share a normal random intercept, which is integrated out.
 
-    Each of `eyes` names that eye's terms and then its outcome. `point` holds the coefficients and then the
+    `eyes` and `outcomes` say where to find those of either eye. `point` holds the coefficients and then the
     intercept's variance. The result stacks the expected information, bordered on the right by the gradient, on one
     row per site: that site's share of the first (intercept) row.
     """
     site = block["site"].astype(int)
-    x = [with_intercept(block, names[:-1]) for names in eyes]
+    x = [np.column_stack([np.ones(len(site)), eye.matrix(block)]) for eye in eyes]
     shift = site_effects[site][:, None] + math.sqrt(point[-1]) * _NODES
     first, second = (_sigmoid((terms @ point[:-1])[:, None] + shift) for terms in x)
     second = second * (block["n_eyes"] == 2)[:, None]
-    seen = block[eyes[0][-1]], block[eyes[1][-1]] * (block["n_eyes"] == 2)
+    seen = block[outcomes[0]], block[outcomes[1]] * (block["n_eyes"] == 2)
     spread = first * (1 - first) + second * (1 - second)
 
     overall = np.zeros((len(point), len(point) + 1))
@@ -194,5 +263,26 @@ def paired_logistic_sums(
     return np.vstack([overall, by_site])
 
 
+def _n_rows(block: Block) -> int:
+    return len(next(iter(block.values())))
+
+
+def _where(block: Block, chosen: np.ndarray) -> Block:
+    return {name: values[chosen] for name, values in block.items()}
+
+
+def _with_total(sums: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Give each matrix one more row, which ends in its total."""
+    extended = np.pad(sums, ((0, 0), (0, 1), (0, 0)))
+    extended[:, -1, -1] = totals
+    return extended
+
+
+def _exits(block: Block, columns: Columns, point: np.ndarray) -> tuple[Block, np.ndarray, np.ndarray]:
+    followed = _where(block, block["time"] > 0)
+    cell = (2 * followed["time"] + followed["event"]).astype(int)
+    return followed, cell, np.exp(columns.predict(followed, point[None])[:, 0])
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))

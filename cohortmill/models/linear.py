@@ -9,41 +9,55 @@ from functools import partial
 import numpy as np
 
 from cohortmill.models import kernels
-from cohortmill.models.design import Term
+from cohortmill.models.design import Coding, Term
+from cohortmill.models.fit import Fit
 from cohortmill.models.kernels import Kernel
-from cohortmill.models.newton import Curvature, Fit
+from cohortmill.models.newton import Quadratic
 
 
 class LeastSquares:
     """Regress `response` on an intercept and `terms`, over the rows where it is known.
 
-    Standard errors are the classical ones, and None when no degree of freedom is left.
+    Standard errors are the classical ones, and None when no degree of freedom is left. A stratum in which no response
+    is known has no estimate; for predictions it gets the average intercept.
     """
 
-    point: np.ndarray
-    covariance: np.ndarray
     residual_df: int
     fit: Fit
 
     def __init__(self, terms: Sequence[Term], response: Term) -> None:
-        self.terms = terms
-        self.inputs = {term.name: term.standardized for term in (*terms, response)}
+        self.coding = Coding(terms)
+        self.inputs = self.coding.inputs | Coding([response]).inputs
         self.done = False
         self._response = response
 
     def kernel(self) -> Kernel:
-        return partial(kernels.cross_products, names=[term.name for term in (*self.terms, self._response)])
+        return partial(kernels.least_squares_sums, columns=self.coding.columns, response=self._response.name)
 
     def absorb(self, total: np.ndarray) -> None:
-        gram, moments, squares = total[:-1, :-1], total[:-1, -1], total[-1, -1]
-        inverse, flat = Curvature(gram).invert(gram)
-        solution = inverse @ moments
-        self.residual_df = int(total[0, 0]) - (len(gram) - flat.shape[1])
-        residual_squares = max(squares - solution @ moments, 0.0)
-        variance = residual_squares / self.residual_df if self.residual_df > 0 else math.nan
-
-        self.point = solution * self._response.scale
-        self.point[0] += self._response.centre
-        self.covariance = inverse * variance * self._response.scale**2
-        self.fit = Fit.unscaled(self.terms, self.point, self.covariance, flat)
+        peak = self._peak = Quadratic(total[:-1])
+        solution, sizes = peak.solve(peak.gradient), peak.weights
+        self.residual_df = int(sizes.sum()) - peak.rank
+        residual_squares = max(total[-1, -1] - solution @ peak.gradient, 0.0) * self._response.scale**2
+        self._variance = residual_squares / self.residual_df if self.residual_df > 0 else math.nan
+
+        self._point = solution * self._response.scale
+        intercepts = self._point[: len(sizes)]
+        intercepts[sizes == 0] = intercepts @ sizes / max(sizes.sum(), 1)
+        intercepts += self._response.centre
+        self.fit = Fit.of_strata(self.coding, self._point, peak, self._variance)
         self.done = True
+
+    def plausible_points(self, generator: np.random.Generator, count: int) -> np.ndarray:
+        """Rows of parameters, as `Columns.predict` takes them, drawn from their posterior under a flat prior."""
+        peak = self._peak
+        dense = generator.standard_normal((count, len(peak.root))) @ _symmetric_root(peak.covariance)
+        own = generator.standard_normal((count, len(peak.weights))) * np.sqrt(peak.intercept_variances)
+        spread = np.sqrt(self._variance * self.residual_df / generator.chisquare(self.residual_df, (count, 1)))
+        return self._point + spread * np.hstack([own - dense @ peak.means.T, dense])
+
+
+def _symmetric_root(covariance: np.ndarray) -> np.ndarray:
+    """The one square root that does not depend on which eigenvectors the solver happens to pick."""
+    values, vectors = np.linalg.eigh(covariance)
+    return (vectors * np.sqrt(values.clip(0))) @ vectors.T

@@ -1,7 +1,8 @@
-"""Unpenalised logistic regression."""
+"""Unpenalised logistic regression, and the profile likelihood of one of its coefficients."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -9,10 +10,11 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortmill.models import kernels
-from cohortmill.models.design import Term
+from cohortmill.models import kernels, newton
+from cohortmill.models.design import Coding, Input, Term
+from cohortmill.models.fit import Fit
 from cohortmill.models.kernels import Kernel
-from cohortmill.models.newton import STEP_TOLERANCE, Fit, Newton
+from cohortmill.models.newton import STEP_TOLERANCE, Newton, Quadratic, trusted_share, warn_unconverged
 
 
 class Logistic:
@@ -28,47 +30,85 @@ class Logistic:
         outcome: str | Kernel,
         weights: Kernel | None = None,
         replicates: int = 1,
-        extra_inputs: Mapping[str, Column] | None = None,
+        extra_inputs: Mapping[str, Input] | None = None,
         tolerance: float = STEP_TOLERANCE,
     ) -> None:
-        self.terms = terms
-        self.inputs = {term.name: term.standardized for term in terms} | dict(extra_inputs or {})
+        self.coding = Coding(terms)
+        self.inputs = self.coding.inputs | dict(extra_inputs or {})
         if isinstance(outcome, str):
-            self.inputs[f"outcome {outcome}"] = F.col(outcome)
+            self.inputs[f"outcome {outcome}"] = Input(F.col(outcome))
             outcome = partial(kernels.observed, name=f"outcome {outcome}")
-        self._outcome = outcome
-        self._weights = weights
-        self._searches = [Newton(len(terms) + 1, tolerance) for _ in range(replicates)]
+        self.sums_at = partial(kernels.logistic_sums, columns=self.coding.columns, outcome=outcome, weights=weights)
+        self.searches = [Newton(len(terms) + 1, tolerance) for _ in range(replicates)]
 
     @property
     def done(self) -> bool:
-        return all(search.done for search in self._searches)
+        return all(search.done for search in self.searches)
 
     @property
     def points(self) -> np.ndarray:
-        """The coefficients of the standardised terms, one row per replicate."""
-        return np.array([search.point for search in self._searches])
+        """The parameters as `Columns.predict` takes them, one row per replicate."""
+        return np.array([search.point for search in self.searches])
 
     @property
     def fits(self) -> list[Fit]:
-        return [Fit.unscaled(self.terms, search.point, search.covariance, search.flat) for search in self._searches]
+        unfitted = Fit.given_up(self.coding.terms, self.coding.columns.size)
+        return [Fit.of_strata(self.coding, one.point, one.peak) if one.peak else unfitted for one in self.searches]
 
     @property
     def fit(self) -> Fit:
         return self.fits[0]
 
     def kernel(self) -> Kernel:
-        names = [term.name for term in self.terms]
-        return partial(
-            kernels.logistic_sums, names=names, points=self.points, outcome=self._outcome, weights=self._weights
-        )
+        return partial(self.sums_at, points=self.points)
 
     def absorb(self, total: np.ndarray) -> None:
-        for search, sums in zip(self._searches, total):
+        for search, sums in zip(self.searches, total):
             if not search.done:
-                search.advance(sums[-1, -1], sums[-1, :-1], sums[:-1, :-1])
+                search.advance(sums[-1, -1], sums[:-1])
 
 
-def probability(fit: Fit, **fixed: float) -> Column:
-    """Each row's predicted probability. `fixed` sets covariates to one value for everybody."""
-    return 1 / (1 + F.exp(-fit.linear_predictor(**fixed)))
+class ProfileLimits:
+    """The two values of a numeric term's coefficient at which the best log-likelihood is `drop` below its maximum.
+
+    `model` must be fitted and have an estimate for the term. Both searches share their passes, and each step moves the
+    other coefficients towards their best values and this one towards its limit (Venzon and Moolgavkar 1988), so both
+    limits take about as many passes as one fit.
+    """
+
+    def __init__(self, model: Logistic, name: str, drop: float) -> None:
+        (search,), at = model.searches, [term.name for term in model.coding.terms].index(name)
+        self.inputs = model.inputs
+        self.limits: tuple[float, float] | None = None
+        self._sums_at, self._peak, self._target = model.sums_at, search.peak, search.best_value - drop
+        self._position, self._scale = model.coding.positions[at], model.coding.terms[at].scale
+        self._points = np.array([search.point, search.point])
+        self._passes = 0
+
+    @property
+    def done(self) -> bool:
+        return self.limits is not None or self._passes >= newton.MAX_PASSES
+
+    def kernel(self) -> Kernel:
+        return partial(self._sums_at, points=self._points)
+
+    def absorb(self, total: np.ndarray) -> None:
+        steps = np.array([self._step(sums, side) for sums, side in zip(total, (-1, 1))])
+        self._points = self._points + steps
+        self._passes += 1
+        if np.abs(steps).max() < 100 * STEP_TOLERANCE:
+            self.limits = tuple((self._points[:, self._position] / self._scale).tolist())
+        elif self.done:
+            warn_unconverged("a profile likelihood")
+
+    def _step(self, sums: np.ndarray, side: int) -> np.ndarray:
+        local = Quadratic(sums[:-1], self._peak)
+        uphill = local.solve(local.gradient)
+        along_profile = local.solve(np.eye(1, len(uphill), self._position)[0])
+        height = max(sums[-1, -1] + local.gradient @ uphill / 2 - self._target, 0.0)
+        step = uphill + side * math.sqrt(2 * height / along_profile[self._position]) * along_profile
+        return step * trusted_share(step, np.zeros(0))
+
+
+def probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -13,31 +13,36 @@ from functools import partial
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortmill.models import kernels
-from cohortmill.models.design import Term
+from cohortmill.models import kernels, newton
+from cohortmill.models.design import Coding, Input, Term
+from cohortmill.models.fit import Fit
 from cohortmill.models.kernels import Kernel
-from cohortmill.models.newton import MAX_PASSES, Curvature, Fit, trusted_share
+from cohortmill.models.newton import Curvature, trusted_share, warn_unconverged
 
 # On the log-odds scale a larger variance means that a patient's eyes, or a site's patients, never differ.
 MAX_VARIANCE = 36.0
 
 _STEP_TOLERANCE = 1e-5
+_EYES = ("first_eye", "last_eye")
 
 
 class MixedLogistic:
-    """Fit on one row per patient: `site` (numbered from 0), `n_eyes`, `first_eye` and `last_eye`.
+    """Fit on one row per patient: `site_id` (one of `sites`), `n_eyes`, `first_eye` and `last_eye`.
 
-    An eye is an array of its standardised `terms` followed by its outcome. Unless `any_pairs`, nothing tells the
-    variation between patients from that between eyes, and the patient variance stays 0.
+    An eye is a struct of its covariates and its `outcome`. Unless `any_pairs`, nothing tells the variation between
+    patients from that between eyes, and the patient variance stays 0.
     """
 
     fit: Fit
 
-    def __init__(self, terms: Sequence[Term], n_sites: int, any_pairs: bool) -> None:
+    def __init__(self, terms: Sequence[Term], outcome: str, sites: Sequence[str], any_pairs: bool) -> None:
         self.terms = terms
-        self._eyes = [[f"{eye}[{at}]" for at in range(len(terms) + 1)] for eye in ("first_eye", "last_eye")]
-        self.inputs = {name: F.expr(name) for name in ("site", "n_eyes", *self._eyes[0], *self._eyes[1])}
-        self.site_effects = np.zeros(n_sites)
+        eyes = [Coding(terms, stratified=False, prefix=f"{eye}.") for eye in _EYES]
+        outcomes = {f"{eye}.{outcome}": Input(F.col(eye)[outcome]) for eye in _EYES}
+        clusters = {"site": Input(F.col("site_id"), sites[1:]), "n_eyes": Input(F.col("n_eyes"))}
+        self.inputs = clusters | eyes[0].inputs | eyes[1].inputs | outcomes
+        self._sums = partial(kernels.paired_logistic_sums, eyes=[eye.columns for eye in eyes], outcomes=list(outcomes))
+        self.site_effects = np.zeros(len(sites))
         self.site_variance = 0.0
         self.converged = False
         self._max_patient_variance = MAX_VARIANCE if any_pairs else 0.0
@@ -49,14 +54,19 @@ class MixedLogistic:
 
     @property
     def done(self) -> bool:
-        return self.converged or self._passes >= MAX_PASSES
+        return self.converged or self._passes >= newton.MAX_PASSES
 
     @property
     def patient_variance(self) -> float:
         return float(self._point[-1])
 
+    @property
+    def at_bound(self) -> bool:
+        """Whether a variance was stopped at `MAX_VARIANCE`, so that it and the coefficients are understated."""
+        return max(self.patient_variance, self.site_variance) > MAX_VARIANCE - 10 * _STEP_TOLERANCE
+
     def kernel(self) -> Kernel:
-        return partial(kernels.paired_logistic_sums, eyes=self._eyes, point=self._point, site_effects=self.site_effects)
+        return partial(self._sums, point=self._point, site_effects=self.site_effects)
 
     def absorb(self, total: np.ndarray) -> None:
         """Take one scoring step. The patient variance stops at a bound that the step would cross."""
@@ -79,7 +89,11 @@ class MixedLogistic:
         self.site_effects = self.site_effects + share * site_step
         self.site_variance = site_variance
         self.converged = bool(np.abs(whole_step).max() < _STEP_TOLERANCE)
-        self.fit = Fit.unscaled(self.terms, self._point[:-1], covariance[:-1, :-1], _among_coefficients(flat))
+        if self.converged:
+            self.fit = Fit.of_dense(self.terms, self._point[:-1], covariance[:-1, :-1], _among_coefficients(flat))
+        elif self.done:
+            self.fit = Fit.given_up(self.terms, len(self.terms) + 1)
+            warn_unconverged("the random-effect model")
 
     def _share_of(self, step: np.ndarray) -> float:
         """How much of a scoring step to take, by Aitken's rule.
@@ -134,11 +148,21 @@ class _LocalModel:
         return step + self._fixed_step, (self._site_slope - self._cross @ step) / damping, covariance, flat
 
     def best_site_variance(self) -> float:
-        """Where the likelihood, with the site effects integrated out, stops rising."""
+        """Where the likelihood, with the site effects integrated out, stops rising.
+
+        The coefficients are eliminated once, so a trial solves only for as many unknowns as there are sites or terms,
+        whichever are fewer.
+        """
+        root, _ = self._curvature.split(*self._curvature.decompose(self._information))
+        unexplained = self._site_slope - self._cross @ root @ (root.T @ self._slope)
+        shared = np.linalg.qr((self._cross @ root).T).R.T
         low, high = 0.0, MAX_VARIANCE
         for _ in range(45):
             middle = (low + high) / 2
-            pull = self.solve(middle)[1]
-            rising = pull @ pull > (self._site_information / (1 + middle * self._site_information)).sum()
+            damping = 1 + middle * self._site_information
+            shrunk = shared.T * (middle / damping)
+            common = np.linalg.solve(np.eye(len(shrunk)) - shrunk @ shared, shrunk @ unexplained)
+            pull = (unexplained + shared @ common) / damping
+            rising = pull @ pull > (self._site_information / damping).sum()
             low, high = (middle, high) if rising else (low, middle)
         return low

@@ -9,31 +9,24 @@ reported only if no flat direction involves it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+import warnings
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from cohortmill.models.design import Term
-
-INTERCEPT = "intercept"
 
+# A search that has not settled after this many steps is given up, with a warning and without estimates.
 MAX_PASSES = 120
 STEP_TOLERANCE = 1e-9
 # A direction is flat when it has less than this share of the information that it had, or could have had, at first.
 FLAT = 1e-10
 _DAMPING = 1e-13
-_INVOLVED = 1e-5
 
 
-class Estimate(NamedTuple):
-    """A coefficient and its standard error."""
+class NotConverged(UserWarning):
+    """A fit was given up. Its estimates are null for that reason, and not because the data cannot determine them."""
 
-    value: float
-    std_error: float | None
+
+def warn_unconverged(model: str) -> None:
+    warnings.warn(f"{model} did not converge in {MAX_PASSES} steps and gives no estimates", NotConverged, stacklevel=2)
 
 
 class Curvature:
@@ -50,22 +43,66 @@ class Curvature:
 
     def invert(self, information: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A generalised inverse of `information`, and its flat directions as columns."""
-        values, directions = self._decompose(information)
+        root, flat = self.split(*self.decompose(information))
+        return root @ root.T, flat
+
+    def decompose(self, information: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The share of their first information that independent directions have left, and those as columns."""
+        values, vectors = np.linalg.eigh(self._whitening.T @ information @ self._whitening)
+        return values, self._whitening @ vectors
+
+    def split(self, values: np.ndarray, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the result of `decompose`, a square root of the generalised inverse, and the flat directions."""
         live = values > FLAT
-        inverse = (directions[:, live] / values[live]) @ directions[:, live].T
-        return inverse, np.hstack([self._redundant, directions[:, ~live]])
+        return directions[:, live] / np.sqrt(values[live]), np.hstack([self._redundant, directions[:, ~live]])
 
-    def damped_step(self, information: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+
+class Quadratic:
+    """A log-likelihood near one point, from its `Columns.sums` there.
+
+    The intercepts of the strata are eliminated first, which leaves the information of the dense terms about their
+    `means` within the strata. Only that small matrix is ever inverted, into `covariance`.
+    """
+
+    def __init__(self, sums: np.ndarray, first: Quadratic | None = None, magnitude: np.ndarray | None = None) -> None:
+        """`first` is the quadratic at the start of the search; for `magnitude` see `Curvature`."""
+        strata, dense = np.split(sums, [len(sums) - (sums.shape[1] - 2)])
+        self.gradient, self.weights = sums[:, -1], strata[:, -2]
+        self.means = _ratio(strata[:, :-2], self.weights[:, None])
+        within = dense[:, :-2] - self.means.T @ strata[:, :-2]
+
+        self._first_weights = first._first_weights if first else self.weights
+        magnitude = np.diag(dense[:, :-2]) if magnitude is None else magnitude
+        self._curvature = first._curvature if first else Curvature(within, magnitude)
+        self._values, self._directions = self._curvature.decompose(within)
+        self.live_strata = self.weights > FLAT * self._first_weights
+        self.root, self.flat = self._curvature.split(self._values, self._directions)
+        self.covariance = self.root @ self.root.T
+
+    @property
+    def rank(self) -> int:
+        return int(self.live_strata.sum()) + self.root.shape[1]
+
+    @property
+    def intercept_variances(self) -> np.ndarray:
+        """The variance of each live stratum's intercept if the dense coefficients were known."""
+        return _ratio(self.live_strata, self.weights)
+
+    def solve(self, vector: np.ndarray) -> np.ndarray:
+        """The generalised inverse of the information times `vector`. For the gradient, that is Newton's step."""
+        own, rest = np.split(vector, [len(self.weights)])
+        dense = self.covariance @ (rest - self.means.T @ own)
+        return np.concatenate([own * self.intercept_variances - self.means @ dense, dense])
+
+    def damped_step(self) -> np.ndarray:
         """A Newton step that still follows nearly flat directions.
 
         When several coefficients diverge at different speeds, holding the fastest still would block the others.
         """
-        values, directions = self._decompose(information)
-        return (directions / (values.clip(0) + _DAMPING)) @ (directions.T @ gradient)
-
-    def _decompose(self, information: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        values, vectors = np.linalg.eigh(self._whitening.T @ information @ self._whitening)
-        return values, self._whitening @ vectors
+        own, rest = np.split(self.gradient, [len(self.weights)])
+        pull = self._directions.T @ (rest - self.means.T @ own)
+        dense = self._directions @ (pull / (self._values.clip(0) + _DAMPING))
+        return np.concatenate([_ratio(own, self.weights + _DAMPING * self._first_weights) - self.means @ dense, dense])
 
 
 class Newton:
@@ -73,37 +110,45 @@ class Newton:
 
     def __init__(self, size: int, tolerance: float = STEP_TOLERANCE) -> None:
         self.point = np.zeros(size)
-        self.covariance = np.zeros((size, size))
-        self.flat = np.eye(size)
-        self.converged = False
+        self.best_value = -math.inf
+        # The likelihood around its maximum, once that is found.
+        self.peak: Quadratic | None = None
         self._tolerance = tolerance
         self._passes = 0
-        self._best_value = -math.inf
         self._best_point = self.point
-        self._curvature: Curvature | None = None
+        self._first: Quadratic | None = None
 
     @property
     def done(self) -> bool:
-        return self.converged or self._passes >= MAX_PASSES
+        return self.peak is not None or self._passes >= MAX_PASSES
 
-    def advance(
-        self, value: float, gradient: np.ndarray, information: np.ndarray, magnitude: np.ndarray | None = None
-    ) -> None:
-        """Step forward, or back by half if the last step overshot. Without convergence all directions stay flat."""
-        self._passes += 1
-        finite = math.isfinite(value) and np.isfinite(information).all()
-        if not finite or value < self._best_value - 1e-10 * (1 + abs(self._best_value)):
-            self.point = (self.point + self._best_point) / 2
+    def overshot(self, value: float) -> bool:
+        """Whether the likelihood at `point` shows that the last step went too far."""
+        return not math.isfinite(value) or value < self.best_value - 1e-10 * (1 + abs(self.best_value))
+
+    def retreat(self) -> None:
+        """Take back half of the last step."""
+        self._move_to((self.point + self._best_point) / 2)
+
+    def advance(self, value: float, sums: np.ndarray, magnitude: np.ndarray | None = None) -> None:
+        if self.overshot(value) or not np.isfinite(sums).all():
+            self.retreat()
             return
-        self._best_value, self._best_point = value, self.point
-        self._curvature = self._curvature or Curvature(information, magnitude)
-        inverse, flat = self._curvature.invert(information)
-        step = inverse @ gradient
+        self.best_value, self._best_point = value, self.point
+        local = Quadratic(sums, self._first, magnitude)
+        self._first = self._first or local
+        step = local.solve(local.gradient)
         if np.abs(step).max(initial=0) < self._tolerance:
-            self.converged, self.covariance, self.flat = True, inverse, flat
+            self.peak = local
         else:
-            step = self._curvature.damped_step(information, gradient)
-        self.point = self.point + step * trusted_share(step, self.point)
+            step = local.damped_step()
+        self._move_to(self.point + step * trusted_share(step, self.point))
+
+    def _move_to(self, point: np.ndarray) -> None:
+        self.point = point
+        self._passes += 1
+        if self.done and self.peak is None:
+            warn_unconverged(f"a model of {len(point)} parameters")
 
 
 def trusted_share(step: np.ndarray, point: np.ndarray) -> float:
@@ -112,37 +157,6 @@ def trusted_share(step: np.ndarray, point: np.ndarray) -> float:
     return reach / max(np.abs(step).max(initial=0), reach)
 
 
-@dataclass(frozen=True)
-class Fit:
-    """A fitted model, per unit of its plain terms. If it has an intercept, that comes first."""
-
-    terms: Sequence[Term]
-    names: Sequence[str]
-    coefficients: np.ndarray
-    covariance: np.ndarray
-    estimable: np.ndarray
-
-    @classmethod
-    def unscaled(cls, terms: Sequence[Term], point: np.ndarray, covariance: np.ndarray, flat: np.ndarray) -> Fit:
-        """Convert a solution for standardised terms."""
-        names = [term.name for term in terms]
-        back = np.diag([1 / term.scale for term in terms])
-        if len(point) > len(terms):
-            names = [INTERCEPT, *names]
-            back = np.diag([1.0, *np.diag(back)])
-            back[0, 1:] = [-term.centre / term.scale for term in terms]
-        involvement = np.linalg.norm(back @ np.linalg.qr(flat).Q, axis=1) / np.linalg.norm(back, axis=1)
-        return cls(terms, names, back @ point, back @ covariance @ back.T, involvement < _INVOLVED)
-
-    def estimate(self, name: str) -> Estimate | None:
-        """The named coefficient, or None if it has no unique finite value."""
-        if name not in self.names or not self.estimable[at := self.names.index(name)]:
-            return None
-        variance = self.covariance[at, at]
-        return Estimate(float(self.coefficients[at]), math.sqrt(variance) if variance >= 0 else None)
-
-    def linear_predictor(self, **fixed: float) -> Column:
-        """Each row's intercept plus coefficients times terms. `fixed` sets covariates to one value for everybody."""
-        slopes = dict(zip(self.names, self.coefficients.tolist()))
-        constant = slopes.get(INTERCEPT, 0.0) + sum(slopes[name] * value for name, value in fixed.items())
-        return sum((term.value * slopes[term.name] for term in self.terms if term.name not in fixed), F.lit(constant))
+def _ratio(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Zero where there is next to no weight, as in a stratum that a resample left empty."""
+    return values / np.where(weights > 1e-200, weights, np.inf)

@@ -9,17 +9,20 @@ from typing import Protocol
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.models import kernels
+from cohortmill.models.design import Input
 from cohortmill.models.kernels import Kernel
 from cohortmill.runtime import caching
 
 cloudpickle.register_pickle_by_value(kernels)
 
-# No process adds up more partial sums than this; with more partitions they are merged in a tree.
+# No process adds up more partial sums at once than this, or than fit in this many bytes, though always two. Beyond
+# that they are merged in a tree.
 FAN_IN = 64
+FAN_IN_BYTES = 64 * 2**20
 
 _SUMS_SCHEMA = "slot bigint, sums binary"
 
@@ -27,7 +30,7 @@ _SUMS_SCHEMA = "slot bigint, sums binary"
 class Model(Protocol):
     """A fit in progress. It says what to sum next and moves on when it is told the total."""
 
-    inputs: Mapping[str, Column]
+    inputs: Mapping[str, Input]
 
     @property
     def done(self) -> bool: ...
@@ -49,14 +52,14 @@ class Blocks:
         """The sum of each kernel over all rows, in one pass."""
         inputs = self._inputs
         partials = self._packed.mapInArrow(lambda batches: kernels.sum_partition(batches, inputs, wanted), _SUMS_SCHEMA)
-        n_partials = self._n_partitions
-        while n_partials > FAN_IN:
-            n_partials = math.ceil(n_partials / FAN_IN)
-            grouped = partials.withColumn("slot", F.expr(f"slot div {FAN_IN}")).groupBy("slot")
-            partials = grouped.applyInArrow(kernels.merge_sums, _SUMS_SCHEMA)
-
         zeros = [kernel(dict.fromkeys(inputs, np.empty(0))) for kernel in wanted]
         ends = np.cumsum([zero.size for zero in zeros])
+        n_partials, fan_in = self._n_partitions, max(2, min(FAN_IN, FAN_IN_BYTES // sum(z.nbytes for z in zeros)))
+        while n_partials > fan_in:
+            n_partials = math.ceil(n_partials / fan_in)
+            grouped = partials.withColumn("slot", F.expr(f"slot div {fan_in}")).groupBy("slot")
+            partials = grouped.applyInArrow(kernels.merge_sums, _SUMS_SCHEMA)
+
         flat = sum((np.frombuffer(row.sums) for row in sorted(partials.collect())), np.zeros(ends[-1]))
         return [part.reshape(zero.shape) for part, zero in zip(np.split(flat, ends[:-1]), zeros)]
 
@@ -75,10 +78,12 @@ def with_full_blocks(rows: DataFrame, n_rows: int) -> DataFrame:
 @contextmanager
 def cached_blocks(rows: DataFrame, models: Sequence[Model]) -> Iterator[Blocks]:
     """Cache the inputs of `models`. Blocks lost with an executor are rebuilt from `rows`, so materialise those."""
-    inputs = {name: column for model in models for name, column in model.inputs.items()}
-    numbers = rows.select(*inputs.values()).toDF(*[f"input_{position}" for position in range(len(inputs))])
+    inputs = {name: source for model in models for name, source in model.inputs.items()}
+    values = rows.select(*[source.column.alias(f"input_{at}") for at, source in enumerate(inputs.values())])
+    levels = [source.levels for source in inputs.values()]
     with caching() as cache:
-        yield Blocks(cache(numbers.mapInArrow(kernels.pack, "block binary")), list(inputs), rows.rdd.getNumPartitions())
+        packed = cache(values.mapInArrow(lambda batches: kernels.pack(batches, levels), "block binary"))
+        yield Blocks(packed, list(inputs), rows.rdd.getNumPartitions())
 
 
 def fit_together(rows: DataFrame, models: Sequence[Model]) -> None:

@@ -15,12 +15,10 @@ from cohortmill.models.passes import fit_together, with_full_blocks
 from cohortmill.runtime import materialize, small_table
 from cohortmill.study import AnalysisPlan
 
-# Every site has an effect of its own, which each task receives and each pass updates.
-MAX_SITES = 100_000
-
 _SCHEMA = (
     "term string, kind string, estimate double, odds_ratio double, std_error double, ci_low double, ci_high double, "
-    "p double, population_odds_ratio double, n_eyes bigint, n_patients bigint, n_sites bigint, converged boolean"
+    "p double, population_odds_ratio double, variance_at_bound boolean, "
+    "n_eyes bigint, n_patients bigint, n_sites bigint, converged boolean"
 )
 
 # Averaging over a normal intercept of variance v flattens log odds by about sqrt(1 + v times this)
@@ -35,18 +33,19 @@ def random_effect_model(eyes: DataFrame, plan: AnalysisPlan) -> DataFrame:
     interval. `population_odds_ratio` averages over those, and is the one to compare with other models. The two rows
     of kind `random` give the standard deviation of the patient and site intercepts in log odds; the first is null if
     nobody had both eyes treated. The site intercept replaces the site's volume tertile.
+
+    `variance_at_bound` says that a variance grew without limit and was stopped; such a fit has not `converged`.
     """
     spark = eyes.sparkSession
     rows = materialize(analysis_set(eyes.drop("site_volume_tertile"), plan))
     covariates = [name for name in (EXPOSED, *plan.confounders) if name in rows.columns]
-    design = Design.discover(rows, covariates)
+    design = Design(rows, covariates)
+    terms = design.terms(covariates)
     if design.n == 0:
         return small_table(spark, [], _SCHEMA)
 
-    terms = design.terms(covariates)
-    eye = F.array(*[term.standardized for term in terms], F.col(OUTCOME).cast("double"))
     patients = materialize(
-        rows.withColumn("values", eye)
+        rows.withColumn("values", F.struct(*covariates, OUTCOME))
         .groupBy("patient_id", "site_id")
         .agg(
             F.count("*").alias("n_eyes"),
@@ -54,16 +53,15 @@ def random_effect_model(eyes: DataFrame, plan: AnalysisPlan) -> DataFrame:
             F.max_by("values", "eye").alias("last_eye"),
         )
     )
-    clusters = Design.discover(patients, ["n_eyes", "site_id"], MAX_SITES)
-    if clusters.numbers["n_eyes"].high > 2:
+    clusters = Design(patients, ["n_eyes", "site_id"])
+    sites, most_eyes = clusters.levels("site_id"), clusters.numbers["n_eyes"].high
+    if most_eyes > 2:
         raise ValueError("an eye-level cohort has at most two rows per patient")
-    sites, any_pairs = clusters.levels["site_id"], clusters.numbers["n_eyes"].high == 2
-    numbered = patients.join(F.broadcast(small_table(spark, enumerate(sites), "site int, site_id string")), "site_id")
-    model = MixedLogistic(terms, len(sites), any_pairs)
-    fit_together(with_full_blocks(numbered, clusters.n), [model])
+    model = MixedLogistic(terms, OUTCOME, sites, any_pairs=most_eyes == 2)
+    fit_together(with_full_blocks(patients, clusters.n), [model])
 
-    sizes = (design.n, clusters.n, len(sites))
-    return small_table(spark, [(*row, *sizes, model.converged) for row in _report(model, any_pairs, plan)], _SCHEMA)
+    summary = (model.at_bound, design.n, clusters.n, len(sites), model.converged and not model.at_bound)
+    return small_table(spark, [(*row, *summary) for row in _report(model, most_eyes == 2, plan)], _SCHEMA)
 
 
 def _report(model: MixedLogistic, any_pairs: bool, plan: AnalysisPlan) -> Iterator[tuple]:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.ratios import two_by_two
 from cohortmill.models.analysis import CHANGE, EXPOSED, OUTCOME, CohortAnalysis, wald_ratio
+from cohortmill.models.fit import Estimate
 from cohortmill.models.logistic import Logistic, probability
-from cohortmill.models.newton import Estimate
 from cohortmill.runtime import small_table
 from cohortmill.study import AnalysisPlan
 
@@ -62,9 +62,10 @@ def standardized_risks(analysis: CohortAnalysis) -> tuple[float, float] | None:
     """The mean predicted risk had everybody been exposed, and had nobody been."""
     analysis.fit(analysis.outcome_model)
     fit = analysis.outcome_model.fit
-    if fit.estimate(EXPOSED) is None:
+    if (effect := fit.estimate(EXPOSED)) is None:
         return None
-    return tuple(analysis.rows.agg(*[F.avg(probability(fit, exposed=arm)) for arm in (1, 0)]).first())
+    log_odds = [F.col("linear_predictor") + effect.value * (arm - F.col(EXPOSED)) for arm in (1, 0)]
+    return tuple(fit.with_linear_predictor(analysis.rows).agg(*[F.avg(probability(one)) for one in log_odds]).first())
 
 
 def marginal_contrasts(treated: float, untreated: float) -> dict[str, float]:

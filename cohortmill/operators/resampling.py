@@ -11,19 +11,19 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions import draws
 from cohortmill.functions.acuity import LOGMAR_PER_LETTER
 from cohortmill.models import kernels
 from cohortmill.models.analysis import EXPOSED, OUTCOME, CohortAnalysis, wald_ratio, with_exposure
-from cohortmill.models.design import Design, Term
+from cohortmill.models.design import Design, Input, Term
 from cohortmill.models.distributions import student_critical_value, student_two_sided
+from cohortmill.models.fit import Estimate
 from cohortmill.models.kernels import Kernel
 from cohortmill.models.linear import LeastSquares
 from cohortmill.models.logistic import Logistic
-from cohortmill.models.newton import Estimate
 from cohortmill.models.passes import cached_blocks, fit_together, with_full_blocks
 from cohortmill.operators.effects import marginal_contrasts, standardized_risks
 from cohortmill.runtime import materialize, small_table
@@ -51,9 +51,12 @@ def bootstrap_intervals(analysis: CohortAnalysis, n_resamples: int = N_RESAMPLES
     if analysis.exposed_share is not None:
         with cached_blocks(analysis.rows, [refits]) as blocks:
             blocks.fit([analysis.outcome_model, refits])
-            names = [term.name for term in analysis.terms]
             standardize = partial(
-                kernels.counterfactual_risks, names=names, exposure=EXPOSED, points=refits.points, weights=weights
+                kernels.counterfactual_risks,
+                columns=refits.coding.columns,
+                exposure=EXPOSED,
+                points=refits.points,
+                weights=weights,
             )
             (sums,) = blocks.totals([standardize])
         resampled = [
@@ -88,10 +91,10 @@ def multiple_imputation_effect(eligible: DataFrame, study: Study, n_imputations:
     covariates = [name for name in (*plan.confounders, *plan.mediators) if name in eligible.columns]
     rows = materialize(with_exposure(eligible.dropna(subset=covariates), plan).withColumns(auxiliaries))
     predictors = [EXPOSED, *covariates, *auxiliaries]
-    design = Design.discover(rows, predictors)
-    rows = with_full_blocks(rows, design.n)
-
+    design = Design(rows, predictors)
     predictor = LeastSquares(design.terms(predictors), Term("followup_logmar"))
+
+    rows = with_full_blocks(rows, design.n)
     fit_together(rows, [predictor])
     donors = _donor_counts(rows, predictor)
     analyses = {"crude": [EXPOSED], "adjusted": [EXPOSED, *plan.confounders]}
@@ -99,7 +102,7 @@ def multiple_imputation_effect(eligible: DataFrame, study: Study, n_imputations:
     if predictor.residual_df > 0:
         outcome = _imputer(predictor, donors, study, n_imputations)
         inputs = predictor.inputs | {
-            "plain_baseline": F.col("baseline_logmar"),
+            "plain_baseline": Input(F.col("baseline_logmar")),
             "identity": _identity(plan.seed, "imputation"),
         }
         models = {
@@ -135,40 +138,31 @@ def pool(estimates: Sequence[Estimate | None], alpha: float) -> tuple[float | No
     return *interval, student_two_sided(pooled.value / pooled.std_error, df), share
 
 
-def _identity(seed: int, purpose: str) -> Column:
+def _identity(seed: int, purpose: str) -> Input:
     """A random whole number per patient that a double holds exactly."""
-    return F.shiftrightunsigned(draws.random_bits(seed, purpose, "patient_id"), 11)
+    return Input(F.shiftrightunsigned(draws.random_bits(seed, purpose, "patient_id"), 11))
 
 
 def _donor_counts(rows: DataFrame, predictor: LeastSquares) -> np.ndarray:
     """Sorted rows of (pool, reading, patients). A pool is the measured patients predicted to read the same letter.
 
-    Readings are told apart to a twentieth of a letter, so the acuity scale bounds the size of this table.
+    Readings are exact. There are as many as the charts in use have lines, however many patients read them.
     """
-    letter = F.floor(predictor.fit.linear_predictor() / LOGMAR_PER_LETTER)
-    counts = (
-        rows.where(F.col("followup_logmar").isNotNull())
-        .groupBy(letter.alias("pool"), F.bround("followup_logmar", 3))
-        .agg(F.min("followup_logmar").alias("reading"), F.count("*").alias("patients"))
-        .select("pool", "reading", "patients")
-    )
+    measured = predictor.fit.with_linear_predictor(rows.where(F.col("followup_logmar").isNotNull()))
+    counts = measured.groupBy(F.floor(F.col("linear_predictor") / LOGMAR_PER_LETTER), "followup_logmar").count()
     return np.array(sorted(counts.collect()), dtype=float).reshape(-1, 3)
 
 
 def _imputer(predictor: LeastSquares, donors: np.ndarray, study: Study, n_imputations: int) -> Kernel:
     """Each imputation draws its own coefficients and donor shares, so the spread includes uncertainty about both."""
     generator = np.random.default_rng(study.analysis.seed)
-    values, vectors = np.linalg.eigh(predictor.covariance)
-    root = (vectors * np.sqrt(values.clip(0))) @ vectors.T
-    inflation = np.sqrt(predictor.residual_df / generator.chisquare(predictor.residual_df, (n_imputations, 1)))
-    points = predictor.point + inflation * (generator.standard_normal((n_imputations, len(root))) @ root)
-
+    points = predictor.plausible_points(generator, n_imputations)
     pools, starts, pool_of = np.unique(donors[:, 0], return_index=True, return_inverse=True)
     masses = generator.gamma(donors[:, 2], size=(n_imputations, len(donors)))
     shares = masses / np.add.reduceat(masses, starts, axis=1)[:, pool_of]
     return partial(
         kernels.imputed_improvement,
-        names=[term.name for term in predictor.terms],
+        columns=predictor.coding.columns,
         points=points,
         pool_edges=(pools[:-1] + pools[1:] + 1) / 2 * LOGMAR_PER_LETTER,
         readings=donors[:, 1],

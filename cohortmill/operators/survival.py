@@ -6,13 +6,17 @@ Curves are built from counts per arm and day, so every window here spans the fol
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cohortmill.models import kernels
 from cohortmill.models.analysis import EVENT, EXPOSED, TIME, CohortAnalysis, wald_ratio
+from cohortmill.models.cox import Cox, HazardDrift
 from cohortmill.models.distributions import chi_square_upper
-from cohortmill.runtime import small_table
+from cohortmill.runtime import small_table, text_array
 
 
 def survival_set(cohort: DataFrame) -> DataFrame:
@@ -86,6 +90,7 @@ def proportional_hazards_test(analysis: CohortAnalysis) -> DataFrame:
     """
     model = analysis.full_hazard_model
     analysis.fit(model)
+    analysis.fit(drift := HazardDrift(model))
     groups: dict[str, list[int]] = {}
     for position, term in enumerate(model.terms):
         groups.setdefault(term.covariate, []).append(position)
@@ -93,7 +98,7 @@ def proportional_hazards_test(analysis: CohortAnalysis) -> DataFrame:
         groups["GLOBAL"] = list(range(len(model.terms)))
     rows = []
     for covariate, positions in groups.items():
-        statistic, df = model.time_trend_statistic(positions), len(positions)
+        statistic, df = drift.statistic(positions), len(positions)
         rows.append((covariate, statistic, df, None if statistic is None else chi_square_upper(statistic, df)))
     return small_table(analysis.spark, rows, "covariate string, chi_square double, df int, p double")
 
@@ -101,29 +106,38 @@ def proportional_hazards_test(analysis: CohortAnalysis) -> DataFrame:
 def schoenfeld_residuals(analysis: CohortAnalysis) -> DataFrame:
     """Per event and term of the full model: the patient's value minus the risk set's mean, plain and scaled.
 
-    Plotted against time, scaled residuals scatter around the coefficient as it was at that time. The means come from
-    the fit's last pass, one row per event day, so their broadcast is bounded by the follow-up horizon.
+    Plotted against time, scaled residuals scatter around the coefficient as it was at that time.
     """
     model = analysis.full_hazard_model
     analysis.fit(model)
-    fit, terms, daily = model.fit, model.terms, model.event_days
-    events = survival_set(analysis.rows).where(F.col(EVENT) == 1).withColumn("days", F.col(TIME))
-
-    position = F.col("position")
-    if terms and fit.estimable.all():
-        means = zip(daily.days.tolist(), daily.mean_terms.tolist())
-        events = events.join(F.broadcast(small_table(analysis.spark, means, "days int, means array<double>")), "days")
-        gaps = F.array(*[(term.standardized - F.get("means", at)) * term.scale for at, term in enumerate(terms)])
-        factors = [F.get(F.lit(row), position) for row in model.n_events * fit.covariance]
-        shifts = [factor * F.get("gaps", at) for at, factor in enumerate(factors)]
-        scaled = sum(shifts, F.get(F.lit(fit.coefficients), position))
+    events = survival_set(analysis.rows).where(F.col(EVENT) == 1).withColumn("days", F.col(TIME).cast("int"))
+    kinds = ("residual", "scaled_residual")
+    if model.terms and model.fit.estimable.all():
+        events = _residual_arrays(events, model)
     else:
-        scaled = F.lit(None).cast("double")
-        gaps = F.array_repeat(scaled, len(terms))
-
-    by_term = events.withColumn("gaps", gaps).select("*", F.posexplode_outer("gaps").alias("position", "residual"))
-    term = F.get(F.lit(list(fit.names)).cast("array<string>"), position)
-    return by_term.select("patient_id", term.alias("term"), "days", "residual", scaled.alias("scaled_residual"))
+        events = events.withColumns(dict.fromkeys(kinds, F.array().cast("array<double>")))
+    by_term = F.inline(F.arrays_zip(text_array(model.fit.names).alias("term"), *kinds))
+    return events.select("patient_id", "days", by_term).select("patient_id", "term", "days", *kinds)
+
+
+def _residual_arrays(events: DataFrame, model: Cox) -> DataFrame:
+    """Tasks get the covariance and the mean terms of each day, whose size does not depend on the cohort's."""
+    inputs, scales = model.coding.inputs, np.array([term.scale for term in model.terms])
+    means = np.zeros((model.last_day + 1, len(scales)))
+    means[model.event_days.days] = model.event_days.mean_terms
+    compute = partial(
+        kernels.residual_rows,
+        levels={name: source.levels for name, source in inputs.items()},
+        columns=model.coding.columns,
+        positions=model.coding.positions,
+        daily_means=means,
+        scales=scales,
+        coefficients=model.fit.coefficients,
+        spread=model.n_events * model.search.peak.covariance / np.outer(scales, scales),
+    )
+    values = events.select("patient_id", "days", *[source.column.alias(name) for name, source in inputs.items()])
+    schema = "patient_id string, days int, residual array<double>, scaled_residual array<double>"
+    return values.mapInArrow(compute, schema)
 
 
 def _exits(cohort: DataFrame) -> DataFrame:

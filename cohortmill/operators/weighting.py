@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.ratios import odds_ratio
 from cohortmill.models.analysis import EXPOSED, CohortAnalysis, wald_ratio
 from cohortmill.models.distributions import student_two_sided
+from cohortmill.models.fit import Fit
 from cohortmill.models.logistic import probability
 from cohortmill.operators import temporal
 from cohortmill.operators.describe import standardized_differences
@@ -29,15 +30,14 @@ _PERCENTILE_ACCURACY = 10_000
 def with_scores(analysis: CohortAnalysis) -> DataFrame:
     """The analysis set with each patient's modelled chance of exposure: `raw_score`, and `propensity_score` clipped.
 
-    Both are null if there is only one arm.
+    Both are null, and so are all weights, if there is only one arm or the model did not converge.
     """
-    score = F.lit(None).cast("double")
-    if analysis.exposed_share is not None:
-        analysis.fit(analysis.propensity_model)
-        score = probability(analysis.propensity_model.fit)
+    fit, rows, score = _propensity_fit(analysis), analysis.rows, F.lit(None).cast("double")
+    if fit:
+        rows, score = fit.with_linear_predictor(rows), probability(F.col("linear_predictor"))
     raw, (low, high) = F.col("raw_score"), analysis.plan.score_range
     clipped = F.when(raw < low, low).when(raw > high, high).otherwise(raw)
-    return with_costly_column(analysis.rows, "raw_score", score).withColumn("propensity_score", clipped)
+    return with_costly_column(rows, "raw_score", score).drop("linear_predictor").withColumn("propensity_score", clipped)
 
 
 def with_raw_weights(analysis: CohortAnalysis) -> DataFrame:
@@ -48,7 +48,7 @@ def with_raw_weights(analysis: CohortAnalysis) -> DataFrame:
 def with_capped_weights(analysis: CohortAnalysis) -> DataFrame:
     """Add `weight`: `raw_weight`, but at most its exact upper quantile `weight_cap`. Nobody is dropped."""
     weighted, cap = with_raw_weights(analysis), None
-    if analysis.exposed_share is not None:
+    if _propensity_fit(analysis):
         cap = exact_quantile(weighted, "raw_weight", analysis.plan.weight_cap_quantile, analysis.n)
     limit = F.lit(cap).cast("double")
     return weighted.withColumns({"weight_cap": limit, "weight": F.least("raw_weight", limit)})
@@ -139,6 +139,14 @@ def negative_control_outcomes(weighted: DataFrame, diagnoses: DataFrame, definit
     return crude.withColumn("iptw_or", F.when(F.col("crude_or").isNotNull(), ratio("weight")))
 
 
+def _propensity_fit(analysis: CohortAnalysis) -> Fit | None:
+    model = analysis.propensity_model
+    if analysis.exposed_share is None:
+        return None
+    analysis.fit(model)
+    return model.fit if model.fit.converged else None
+
+
 def _stabilized(analysis: CohortAnalysis, score: str) -> Column:
     share = F.lit(analysis.exposed_share).cast("double")
     return F.when(F.col(EXPOSED) == 1, F.try_divide(share, score)).otherwise(F.try_divide(1 - share, 1 - F.col(score)))

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.models.analysis import analysis_set
-from cohortmill.operators import clustering, cohort, describe, effects, resampling, sensitivity, survival, weighting
+from cohortmill.operators import (
+    clustering,
+    cohort,
+    describe,
+    effects,
+    intervals,
+    resampling,
+    sensitivity,
+    survival,
+    weighting,
+)
 from cohortmill.queries.inputs import STUDY, cohort_inputs, study_analysis, study_cohort
 from cohortmill.runtime import materialize
 
@@ -15,6 +25,11 @@ def table_one(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.table_one(study_cohort(spark, data_dir))
 
 
+def table_one_smd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every characteristic of the two arms side by side, with the standardised difference between them."""
+    return describe.arm_comparison(cohort.with_strata(materialize(study_cohort(spark, data_dir))), STUDY.analysis)
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure and confounders as the numeric terms that all models share."""
     return describe.design_matrix(study_analysis(spark, data_dir))
@@ -60,6 +75,11 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.bootstrap_intervals(study_analysis(spark, data_dir))
 
 
+def profile_likelihood_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crude, adjusted and weighted odds ratios with intervals that stay valid on sparse data."""
+    return intervals.profile_likelihood_intervals(study_analysis(spark, data_dir))
+
+
 def e_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong an unmeasured confounder would have to be to explain the standardised risk ratio away."""
     risk_ratio = bootstrap_intervals(spark, data_dir).where("measure = 'risk_ratio'")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
+import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -12,10 +15,13 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortmill.sources import files
+
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
@@ -40,7 +46,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, from `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which is removed when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -48,6 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="cohortmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,6 +71,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, readable column by column, and of a size that joins can check."""
+    spark = rows.sparkSession
+    path = new_workspace(spark, label)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(files.literal(path))
+
+
 @contextmanager
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that caches frames until the block ends. They keep their lineage, so lost blocks come back."""
@@ -99,6 +114,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array as one expression, where `lit` would make one for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of `rows`. No job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -83,3 +83,17 @@ def test_one_arm_gives_no_effect_and_no_eyes_give_no_rows(spark):
     found = fit(spark, eyes)
     assert found["exposed"].odds_ratio is None and found["baseline_logmar"].odds_ratio > 1
     assert random_effect_model(spark.createDataFrame(eyes).limit(0), AnalysisPlan()).count() == 0
+
+
+def test_a_variance_that_grows_without_limit_is_flagged(spark):
+    eyes = invented_eyes(400, 1, patient_sd=1, site_sd=0, paired_share=1)
+    found = fit(spark, eyes.assign(improved_12mo=eyes.groupby("patient_id").improved_12mo.transform("first")))
+    assert found["patient"].variance_at_bound and not found["patient"].converged
+
+
+def test_a_covariate_may_have_many_levels(spark):
+    eyes = invented_eyes(4000, 1, patient_sd=0, site_sd=0, paired_share=0)
+    eyes["race"] = [f"made-up note {at % 150}" for at in range(len(eyes))]
+    beta, errors = brute_force.logistic(brute_force.terms(eyes, ["race", "baseline_logmar"]), eyes.improved_12mo)
+    found = fit(spark, eyes)
+    assert (found["exposed"].estimate, found["exposed"].std_error) == approx((beta[1], errors[1]), rel=1e-5)

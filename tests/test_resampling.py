@@ -12,7 +12,7 @@ from pytest import approx
 from cohortmill import AnalysisPlan, Study
 from cohortmill.models import kernels
 from cohortmill.models.analysis import CohortAnalysis
-from cohortmill.models.newton import Estimate
+from cohortmill.models.fit import Estimate
 from cohortmill.operators import resampling
 from cohortmill.operators.sensitivity import with_e_values
 from cohortmill.runtime import small_table
