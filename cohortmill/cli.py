@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 from cohortmill.plans import jobs, reports
 from cohortmill.plans.run import STAGES, SUCCESS, Run
 from cohortmill.runtime import build_session
-from cohortmill.sources.lake import read_csv_extract
 from cohortmill.sources.parquet import read_extract
 from cohortmill.streaming.extracts import ExtractWatcher
 from cohortmill.study import Study
@@ -37,11 +36,7 @@ def load_study(path: str) -> Study:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    source = options.csv
-    if options.parquet:
-        source = read_extract(spark, options.parquet)
-    elif options.large_csv:
-        source = read_csv_extract(spark, options.large_csv, multiline=False)
+    source = read_extract(spark, options.parquet) if options.parquet else options.csv
     return _finish(jobs.run_study(spark, options.root, options.study, options.run_id, options.stage, source))
 
 
@@ -80,9 +75,6 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group()
     source.add_argument("--parquet", metavar="FOLDER", help="land FOLDER/<table>.parquet in the raw layer first")
     source.add_argument("--csv", metavar="FOLDER", help="read FOLDER/<table>/*.csv where it lies")
-    source.add_argument(
-        "--large-csv", metavar="FOLDER", help="split and land huge CSV files; no field may hold a line break"
-    )
     run.set_defaults(action=_run)
 
     resume = commands.add_parser("resume", parents=[with_root], help="finish a run that was stopped")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from cohortmill.extract import ROW_SEQ
+from cohortmill.functions import csv_text
 from cohortmill.functions.text import WHITE_SPACE, quoted
-from cohortmill.operators.relational import union_all
+from cohortmill.operators.relational import lookup, union_all, with_costly_column
 from cohortmill.operators.standardize import fill_empty_cells
-from cohortmill.runtime import estimated_bytes, small_table
-from cohortmill.sources import files
+from cohortmill.runtime import small_table
+from cohortmill.sources import csv_records, files
 
-# A file that may hold line breaks inside fields is read by a single task, so written files are kept moderate. A
-# small table is cut finer, so that reading it back still uses several cores.
+# Written files are kept moderate, for readers that cannot split a file whose fields may hold line breaks.
 ROWS_PER_FILE = 1_000_000
-ROWS_PER_FILE_OF_SMALL_TABLE = 100_000
-SMALL_TABLE_BYTES = 128 * 2**20
 
 CSV_FILES = "*.[cC][sS][vV]"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A derived row_seq holds the file's number above this many bits and the position within the file below them.
-_POSITION_BITS = 43
-_MAX_FILES = 2 ** (63 - _POSITION_BITS)
-
 
 def write_csv(rows: DataFrame, path: str, replace: bool = False) -> None:
     """Write a folder of CSV files with headers. Arrays and structs are written as JSON."""
     nested = {f.name: F.to_json(quoted(f.name)) for f in rows.schema if not isinstance(f.dataType, AtomicType)}
     writer = rows.withColumns(nested).write.mode("overwrite" if replace else "errorifexists")
-    rows_per_file = ROWS_PER_FILE_OF_SMALL_TABLE if estimated_bytes(rows) < SMALL_TABLE_BYTES else ROWS_PER_FILE
-    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path)
+    writer.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -45,26 +39,34 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return fill_empty_cells(reader.csv(path))
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True, required: Collection[str] = ()) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, required: Collection[str] = (), parallel: bool = True) -> DataFrame:
     """Read a raw table with every column as text, and `row_seq` to give the order of its rows.
 
     Files that bring `row_seq` are parts of one export and must share one header. Others are ordered by name and then
     by position, and may each have their own header: columns are matched by name, where Spark would silently match
     them by position. A `required` column counts as present only if every file has it.
 
-    `multiline=False` promises that no field holds a line break, which lets many tasks share one huge file.
+    Many tasks share a large file, whatever its fields hold; that takes a first pass over it to look for quoted line
+    breaks. `parallel=False` saves the pass but gives each file to one task, which suits a look at the first rows.
     """
-    scan = _scan_as_text(spark, path, multiline)
-    if ROW_SEQ in scan.columns:
-        return fill_empty_cells(_with_trimmed_names(scan))
-
-    paths = sorted(scan.inputFiles())
-    if len(paths) > _MAX_FILES:
-        raise ValueError(f"at most {_MAX_FILES} files without {ROW_SEQ} can be put in order, but {path} has more")
-    numbers = small_table(spark, enumerate(p.rpartition("/")[2] for p in paths), "_file_no bigint, _file string")
-    groups = _files_by_header(spark, path) if len(paths) > 1 else []
-    scans = [_scan_as_text(spark, group, multiline) for group in groups] if len(groups) > 1 else [scan]
-    parts = [_with_trimmed_names(_in_file_order(one, numbers)) for one in scans]
+    spans_lines = parallel and csv_records.spans_lines(spark.read.text(path, pathGlobFilter=CSV_FILES))
+    scans = [_scan_as_text(spark, path, multiline=not parallel)]
+    if ROW_SEQ in scans[0].columns and not spans_lines:
+        return fill_empty_cells(_with_trimmed_names(scans[0]))
+
+    names = sorted(uri.rpartition("/")[2] for uri in scans[0].inputFiles())
+    groups = _files_by_header(spark, path) if len(names) > 1 else []
+    if len(groups) > 1:
+        scans = [_scan_as_text(spark, group, multiline=not parallel) for group in groups]
+    if spans_lines:
+        sources = zip(groups if len(groups) > 1 else [path], scans)
+        parts = [_reassembled(spark, paths, scan.columns) for paths, scan in sources]
+    else:
+        place = {"_file": F.col("_metadata.file_name"), "_position": csv_records.position()}
+        parts = [scan.withColumns(place) for scan in scans]
+
+    stride = files.largest_bytes(spark, path) + csv_records.ROWS_PER_TASK
+    parts = [_with_trimmed_names(_in_file_order(part, names, stride)) for part in parts]
     lacking = {name for name in required for part in parts if name not in part.columns}
     return fill_empty_cells(union_all(parts).drop(*lacking))
 
@@ -75,6 +77,15 @@ def _scan_as_text(spark: SparkSession, paths: str | list[str], multiline: bool)
     return reader.schema(reader.csv(paths).schema).options(multiLine=multiline, enforceSchema=False).csv(paths)
 
 
+def _reassembled(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+    records = csv_records.data_records(spark.read.text(paths, lineSep="\n", pathGlobFilter=CSV_FILES))
+    return with_costly_column(records, "cells", csv_text.fields(F.col("record"))).select(
+        *[F.get("cells", at).alias(name) for at, name in enumerate(columns)],
+        F.col("file").alias("_file"),
+        F.col("position").alias("_position"),
+    )
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The paths of the files, grouped by their first line. The result is no larger than the folder's listing."""
     lines = spark.read.text(path, pathGlobFilter=CSV_FILES).select("value", "_metadata")
@@ -91,16 +102,9 @@ def _with_trimmed_names(scan: DataFrame) -> DataFrame:
     return scan.select(F.col(ROW_SEQ).cast("bigint"), *cells)
 
 
-def _in_file_order(scan: DataFrame, file_numbers: DataFrame) -> DataFrame:
-    """Add `row_seq` without a shuffle, from the file's number, the split's byte offset and the rows read so far.
-
-    A row takes at least a byte, and only the last split of a file can share a task with others, so no row reaches
-    the offset of the next split.
-    """
-    rows_read = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    located = scan.withColumns(
-        {"_file": F.col("_metadata.file_name"), "_position": F.col("_metadata.file_block_start") + rows_read}
-    )
-    row_seq = F.shiftleft("_file_no", _POSITION_BITS) + F.col("_position")
-    numbered = located.join(F.broadcast(file_numbers), "_file", "left")
-    return numbered.select(row_seq.alias(ROW_SEQ), *map(quoted, scan.columns))
+def _in_file_order(rows: DataFrame, names: list[str], stride: int) -> DataFrame:
+    """Make any missing `row_seq` from `_file`, one of the sorted `names`, and `_position`, less than `stride`."""
+    if ROW_SEQ not in rows.columns:
+        bases = small_table(rows.sparkSession, zip(names, count(0, stride)), "_file string, _base bigint")
+        rows = lookup(rows, bases, ["_file"], row_id="_position").withColumn(ROW_SEQ, F.expr("_base + _position"))
+    return rows.drop("_file", "_position", "_base")

@@ -46,6 +46,11 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def largest_bytes(spark: SparkSession, folder: str) -> int:
+    system, target = _resolve(spark, folder)
+    return max((status.getLen() for status in system.listStatus(target)), default=0)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _resolve(spark, path)
     stream = system.open(target)

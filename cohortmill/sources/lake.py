@@ -5,6 +5,7 @@
     analytics/<study>/<study version>/<version>/{parquet,csv}/   the published cohort
     metadata/<run id>/                          parameters, audit records, quality reports, attrition, quarantine
     results/<run id>/                           estimates, tables and the run's manifest
+    pseudonymized/                              the same layers from curated on, without source identifiers
 """
 
 from __future__ import annotations
@@ -33,12 +34,12 @@ def write_csv_extract(raw: Extract, folder: str) -> None:
     for_each(raw.spark, raw.tables, lambda name: write_csv(raw[name], f"{folder}/{name}"))
 
 
-def read_csv_extract(spark: SparkSession, folder: str, multiline: bool = True) -> Extract:
+def read_csv_extract(spark: SparkSession, folder: str, parallel: bool = True) -> Extract:
     """The five raw tables from `<folder>/<table>/*.csv`. A table without files has no columns, and so fails ingest."""
 
     def read(name: str) -> DataFrame:
         if files.matching(spark, folder, f"{name}/{CSV_FILES}"):
-            return read_raw_csv(spark, f"{folder}/{name}", multiline, TABLES[name].required)
+            return read_raw_csv(spark, f"{folder}/{name}", TABLES[name].required, parallel)
         return small_table(spark, [], f"{ROW_SEQ} bigint")
 
     return Extract(for_each(spark, TABLES, read))
@@ -64,6 +65,11 @@ class Lake:
     def curated(self) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/curated")
 
+    @property
+    def pseudonymized(self) -> Lake:
+        """A lake of its own for analysts, who can be given this folder without any of the others."""
+        return Lake(self.spark, f"{self.root}/pseudonymized")
+
     def cohorts(self, study: Study) -> VersionedFolder:
         name = f"{files.folder_name(study.study_id)}/{files.folder_name(study.version)}"
         return VersionedFolder(self.spark, f"{self.root}/analytics/{name}")
@@ -91,11 +97,10 @@ class Lake:
         """The latest landed extract, or if none was landed, the one uploaded straight to `raw/<table>/`."""
         return self.raw.latest() if self.raw.committed() else self.raw.path
 
-    def write_curated(self, curated: Extract, rebalance: bool = True) -> str:
+    def write_curated(self, curated: Extract) -> str:
         """Replace the curated layer. Readers see all the old tables or all the new ones."""
-        write = partial(write_by_site, rebalance=rebalance)
         with self.curated.new_version() as folder:
-            for_each(self.spark, curated.tables, lambda name: write(curated[name], f"{folder}/{name}"))
+            for_each(self.spark, curated.tables, lambda name: write_by_site(curated[name], f"{folder}/{name}"))
             schemas = {name: rows.schema.jsonValue() for name, rows in curated.tables.items()}
             files.write_json(self.spark, f"{folder}/_schemas.json", schemas)
         return folder
