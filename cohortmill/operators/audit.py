@@ -8,14 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.relational import keep_first, with_costly_column
+from cohortmill.operators.relational import keep_first, with_costly_column, with_previous
 from cohortmill.operators.schema import FAIL
 
 HEADLINE_ESTIMATES = ("crude_or", "adjusted_or", "iptw_or", "cox_hr")
+# Estimates that differ by no more than this count as reproduced.
+ESTIMATE_TOLERANCE = 1e-6
+RECORD_KEY = ("run_id", "stage")
 
 MANIFEST_SCHEMA = """
     study struct<id: string, version: string>,
-    pins struct<config_sha256: string>,
+    pins struct<config_sha256: string, code_git_sha: string, code_sha256: string>,
     stages array<struct<
         stage: string, status: string, gate: string, n: bigint,
         tables: map<string, bigint>,
@@ -63,12 +66,18 @@ def stage_records(parsed: DataFrame) -> DataFrame:
         *[f"entry.{name}" for name in HEADLINE_ESTIMATES],
         "written_at",
         "entry_no",
+        F.coalesce("manifest.pins.code_git_sha", "manifest.pins.code_sha256").alias("code_pin"),
     )
 
 
+def latest_first() -> Column:
+    """The order in which accounts of the same run and stage take precedence."""
+    return F.struct("written_at", "manifest_id", "entry_no").desc()
+
+
 def latest_accounts(records: DataFrame) -> DataFrame:
     """One record per run and stage: that of the manifest written last, and within it the last entry."""
-    return keep_first(records, ["run_id", "stage"], F.struct("written_at", "manifest_id", "entry_no").desc())
+    return keep_first(records, RECORD_KEY, latest_first())
 
 
 def latest_runs(audit: DataFrame) -> DataFrame:
@@ -94,5 +103,36 @@ def latest_runs(audit: DataFrame) -> DataFrame:
     return summary.select("*", F.col("analysed.run_id").alias("result_run_id"), "analysed.results.*").drop("analysed")
 
 
+def compare_runs(audit: DataFrame) -> DataFrame:
+    """Each analysed run against its study's previous one: what changed, and whether that explains moved estimates.
+
+    A flag or difference is null if either run lacks a value that it compares. Moved estimates are `unexplained` only
+    if code, parameters, schema and volume are all known to be the same. A study's first run has nothing but nulls.
+    """
+    ingested = audit.where("stage = 'ingest'").select("run_id", "fingerprints", F.col("n_rows").alias("volume"))
+    analysed = audit.where("stage = 'analyze' AND study_id IS NOT NULL").drop("fingerprints")
+    runs = analysed.join(ingested, "run_id", "left")
+    causes = {"code": "code_pin", "config": "config_sha256", "schema": "fingerprints", "volume": "volume"}
+    facts = F.struct("run_id", "n_rows", *causes.values(), *HEADLINE_ESTIMATES)
+    pairs = with_previous(runs, "previous", facts, ["study_id"], ["written_at", "run_id"])
+
+    def change(name: str) -> Column:
+        return F.try_subtract(name, F.col("previous")[name])
+
+    changed = {f"{cause}_changed": F.col(name) != F.col("previous")[name] for cause, name in causes.items()}
+    moved = sum((F.abs(change(name)) > ESTIMATE_TOLERANCE).cast("int") for name in HEADLINE_ESTIMATES) > 0
+    unexplained = moved & (sum(flag.cast("int") for flag in changed.values()) == 0)
+    return pairs.select(
+        "run_id",
+        "study_id",
+        F.col("previous.run_id").alias("previous_run_id"),
+        *[flag.alias(name) for name, flag in changed.items()],
+        moved.alias("estimates_changed"),
+        change("n_rows").alias("cohort_n_change"),
+        change("adjusted_or").alias("adjusted_or_change"),
+        F.when(F.col("previous").isNotNull(), F.coalesce(unexplained, F.lit(False))).alias("unexplained"),
+    )
+
+
 def _total(counts: Column) -> Column:
     return F.aggregate(F.array_compact(counts), F.lit(0).cast("bigint"), F.try_add)

@@ -22,11 +22,11 @@ class AuditTable:
 
     @property
     def records(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/records", audit.latest_accounts)
+        return KeyedTable(self.spark, f"{self.path}/records", audit.RECORD_KEY, audit.latest_first())
 
     @property
     def quarantine(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/quarantine", lambda rows: rows.distinct())
+        return KeyedTable(self.spark, f"{self.path}/quarantine", ["manifest_id"], "written_at")
 
     def load(self, manifests: DataFrame) -> None:
         """Merge in more manifests. A later job of a run replaces only the stages that it ran again.

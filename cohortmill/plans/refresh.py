@@ -8,58 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.extract import COHORT_TABLES, Extract
-from cohortmill.operators.cohort import COHORT_COLUMNS, COHORT_TYPES, new_user_cohort
+from cohortmill.operators.cohort import COHORT_COLUMNS, new_user_cohort
 from cohortmill.operators.curate import curate_for_cohort
 from cohortmill.operators.relational import lookup, union_all
 from cohortmill.operators.standardize import fill_empty_cells
-from cohortmill.sources.versions import VersionedFolder
+from cohortmill.runtime import store
+from cohortmill.sources.keyed import KeyedTable
 from cohortmill.study import Study
 
-_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COHORT_TYPES.items())
-
 
 @dataclass(frozen=True)
 class StoredCohort:
-    """A cohort at `path`. Every change is a new version, so a job that stops midway leaves the last one readable."""
+    """A cohort at `path`. A merge stores only the patients that it touches, and all of them or none."""
 
     spark: SparkSession
     path: str
     study: Study
 
     def read(self) -> DataFrame:
-        return self._read(self._versions.latest())
+        """The members. Somebody who has left the cohort is stored as a row without an index date."""
+        return self._table.read().where(F.col("index_date").isNotNull()).select(*COHORT_COLUMNS)
 
     def rebuild(self, raw: Extract) -> None:
         """Store the cohort of a whole raw extract."""
-        with self._versions.new_version() as folder:
-            self._cohort_of(raw).write.parquet(f"{folder}/cohort")
+        self._table.replace(self._as_next_revision(self._cohort_of(raw)))
 
     def merge(self, history: Extract, load: Extract) -> DataFrame:
         """Bring in a new raw `load`, given all raw rows before it, and return what `compare_cohorts` finds.
 
         A late record can move an index date or reveal prior use, so a patient who appears in the load is worked out
-        again from all their rows. Everybody else's row is carried over. It does no harm if `history` already holds
+        again from all their rows. Everybody else's row stays where it is. It does no harm if `history` already holds
         the load, so a merge can be repeated.
         """
         before = self.read()
-        with self._versions.new_version() as folder:
-            mentioned = union_all(fill_empty_cells(load[name].select("patient_id")) for name in COHORT_TABLES)
-            mentioned.distinct().write.parquet(f"{folder}/affected_patients")
-            affected = self.spark.read.schema(mentioned.schema).parquet(f"{folder}/affected_patients")
-            their_rows = {}
-            for name in COHORT_TABLES:
-                earlier = lookup(fill_empty_cells(history[name]), affected, ["patient_id"], "left_semi")
-                their_rows[name] = union_all([earlier, load[name]])
-            untouched = before.join(affected, "patient_id", "left_anti")
-            untouched.unionByName(self._cohort_of(Extract(their_rows))).write.parquet(f"{folder}/cohort")
-        return compare_cohorts(before, self._read(folder))
+        mentioned = union_all(fill_empty_cells(load[name].select("patient_id")) for name in COHORT_TABLES)
+        affected = store(mentioned.distinct(), "affected-patients")
+        their_rows = {}
+        for name in COHORT_TABLES:
+            earlier = lookup(fill_empty_cells(history[name]), affected, ["patient_id"], "left_semi")
+            their_rows[name] = union_all([earlier, load[name]])
+        revised = affected.join(self._cohort_of(Extract(their_rows)), "patient_id", "left")
+        self._table.upsert(self._as_next_revision(revised))
+        return compare_cohorts(before, self.read())
 
     @property
-    def _versions(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.path)
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.path, ["patient_id"], F.desc("revision"))
 
-    def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(f"{folder}/cohort")
+    def _as_next_revision(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("revision", F.lit(self._table.n_writes))
 
     def _cohort_of(self, raw: Extract) -> DataFrame:
         return new_user_cohort(curate_for_cohort(raw, self.study.standards), self.study.cohort)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.operators import audit, intake
 from cohortmill.plans.audit_table import AuditTable
-from cohortmill.runtime import new_workspace
+from cohortmill.runtime import materialize, new_workspace
 from cohortmill.sources.parquet import read_table
 
 
@@ -43,10 +43,19 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All manifests loaded into a stored audit table, which has one record per run and stage."""
     table = AuditTable(spark, new_workspace(spark, "audit"))
     table.load(read_table(spark, data_dir, "run_manifests"))
-    return table.records.read().drop("written_at", "entry_no")
+    return table.records.read().drop("written_at", "entry_no", "code_pin")
 
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every study version, its latest run and the latest one whose results can be quoted."""
+    return audit.latest_runs(_audit_records(spark, data_dir))
+
+
+def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether code, parameters or data changed between a study's consecutive runs when their estimates moved."""
+    return audit.compare_runs(materialize(_audit_records(spark, data_dir)))
+
+
+def _audit_records(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = audit.parse_manifests(read_table(spark, data_dir, "run_manifests"))
-    return audit.latest_runs(audit.latest_accounts(audit.stage_records(parsed)))
+    return audit.latest_accounts(audit.stage_records(parsed))

@@ -1,60 +1,103 @@
-"""Upserts into a Parquet table that do not rewrite the table for every batch."""
+"""Upserts into a Parquet table at a cost that follows the size of the batch, not of the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from cohortmill.operators.relational import union_all
+from cohortmill.extract import ROW_SEQ
+from cohortmill.operators.relational import keep_first, union_all
+from cohortmill.sources import files
 from cohortmill.sources.parquet import read_by_site, write_by_site
-from cohortmill.sources.versions import FULL, Version, VersionedFolder
+from cohortmill.sources.versions import Version, VersionedFolder
 
-_CHANGES = "changes"
+# The kind of a version is one of these and a number: the id of its batch, or the first version that it replaces.
+_BATCH, _MERGED = "batch", "merged"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The latest full version of a table plus the batches written since, which are merged into it now and then.
+    """A table with one row per `key`, stored as the batches written to it, which are merged now and then.
 
-    `winners` reduces any rows to one per key. It must choose by the rows' own values, such as the lowest sequence
-    number; then batches may come in any order, and loading one twice changes nothing.
+    Of rows with the same key, which must not be null, the first in `order` wins. That goes by the rows' own values, so
+    batches may come in any order, and loading one twice does not change the table.
     """
 
     spark: SparkSession
     path: str
-    winners: Callable[[DataFrame], DataFrame]
+    key: Sequence[str]
+    order: Column | str = ROW_SEQ
     by_site: bool = False
-    max_pending_batches: int = 16
+    max_parts: int = 16
 
-    def upsert(self, rows: DataFrame) -> None:
-        current = self._current()
-        self._write(self.winners(rows), _CHANGES if current else FULL)
-        if len(current) >= self.max_pending_batches:
-            self.compact()
+    @property
+    def n_writes(self) -> int:
+        """A number that rises with every write, from 0 before the first."""
+        return max((version.number for version in self._versions.committed()), default=0)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store a batch. A stream passes its `batch_id`, so that a replay stores nothing."""
+        kind = _BATCH if batch_id is None else f"{_BATCH}{batch_id}"
+        if batch_id is None or not any(version.kind == kind for version in self._versions.committed()):
+            self._write(self._winners(rows), kind)
+        if len(parts := self._parts()) > self.max_parts:
+            self._merge(self._newest_of_like_size(parts))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, which must have one row per key, the whole table."""
+        self._write(rows, f"{_MERGED}0")
 
     def read(self) -> DataFrame:
-        """The table with every batch applied. After `compact` this is a plain scan."""
-        parts = [self._read(version.path) for version in self._current()]
-        if not parts:
+        """The table with every batch applied. Of the oldest part, only rows that a later one touches are shuffled."""
+        if not (parts := self._parts()):
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        return parts[0] if len(parts) == 1 else self.winners(union_all(parts))
+        return self._applied(parts)
 
     def compact(self) -> None:
-        """Merge the pending batches into a new full version, with few files per site."""
-        if len(self._current()) > 1:
-            self._write(self.read(), FULL, rebalance=True)
+        """Merge all parts into one, with few files per site, after which `read` is a plain scan."""
+        if len(parts := self._parts()) > 1:
+            self._merge(parts)
+
+    @property
+    def _versions(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path)
+
+    def _parts(self) -> list[Version]:
+        """The versions that no merged one has replaced, oldest first."""
+        parts = []
+        for version in self._versions.committed():
+            if version.kind.startswith(_MERGED):
+                parts = [part for part in parts if part.number < int(version.kind.removeprefix(_MERGED))]
+            parts.append(version)
+        return parts
+
+    def _newest_of_like_size(self, parts: list[Version]) -> list[Version]:
+        """An older part is rewritten only once the newer ones outweigh it, which at least doubles its size."""
+        sizes = [files.total_bytes(self.spark, part.path) for part in parts]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return parts[next(outweighed, -2) :]
+
+    def _applied(self, parts: list[Version]) -> DataFrame:
+        oldest, *later = (self._read(part.path) for part in parts)
+        if not later:
+            return oldest
+        changes = union_all(later)
+        touched, untouched = (oldest.join(changes, list(self.key), how) for how in ("left_semi", "left_anti"))
+        return union_all([self._winners(union_all([changes, touched])), untouched])
+
+    def _merge(self, parts: list[Version]) -> None:
+        self._write(self._applied(parts), f"{_MERGED}{parts[0].number}", rebalance=True)
 
-    def _current(self) -> list[Version]:
-        versions = VersionedFolder(self.spark, self.path).committed()
-        return versions[max((at for at, version in enumerate(versions) if version.kind == FULL), default=0) :]
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.key, self.order)
 
     def _read(self, path: str) -> DataFrame:
         return read_by_site(self.spark, path) if self.by_site else self.spark.read.parquet(path)
 
     def _write(self, rows: DataFrame, kind: str, rebalance: bool = False) -> None:
-        with VersionedFolder(self.spark, self.path).new_version(kind=kind) as folder:
+        with self._versions.new_version(kind=kind) as folder:
             if self.by_site:
                 write_by_site(rows, folder, rebalance=rebalance)
             else:

@@ -45,7 +45,12 @@ class VersionedFolder:
         return versions
 
     def has(self, number: int) -> bool:
-        return bool(files.matching(self.spark, self.path, f"v{number:09d}-*/{_MARKER}"))
+        return self.path_of(number) is not None
+
+    def path_of(self, number: int) -> str | None:
+        """The path of a version, if it is finished."""
+        markers = files.matching(self.spark, self.path, f"v{number:09d}-*/{_MARKER}")
+        return f"{self.path}/{markers[0].split('/')[-2]}" if markers else None
 
     def latest(self) -> str:
         """The path of the newest finished version."""

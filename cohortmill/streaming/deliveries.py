@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,11 +18,12 @@ from cohortmill.extract import Extract
 from cohortmill.functions.ratios import odds_ratio, two_by_two
 from cohortmill.operators import intake, quality
 from cohortmill.operators.cohort import new_user_cohort
-from cohortmill.operators.curate import curate_table
+from cohortmill.operators.curate import curate
 from cohortmill.operators.relational import lookup, union_all
 from cohortmill.operators.schema import FAIL, PASS
 from cohortmill.plans.run import ANALYSIS_FAILURE, QUALITY_FAILURE, STRUCTURAL_FAILURE, SUCCESS
 from cohortmill.runtime import for_each, materialize, small_table
+from cohortmill.sources.keyed import KeyedTable
 from cohortmill.sources.versions import VersionedFolder
 from cohortmill.streaming.feeds import start_batches
 from cohortmill.study import Study
@@ -30,6 +31,8 @@ from cohortmill.study import Study
 _Store = Callable[..., DataFrame]
 
 _DELIVERY = "delivery_id"
+# Up to this many ids of a batch are handed to a scan one by one. Of more, it gets only the least and the greatest.
+_LISTED_IDS = 1000
 _OUTCOME_SCHEMA = (
     "notice_id bigint, delivery_id bigint, outcome string, gate string, curated_rows bigint, cohort_n bigint, "
     "crude_or double"
@@ -56,9 +59,9 @@ class DeliveryIntake:
 
     def outcomes(self) -> DataFrame:
         """One row per run. Values of stages that a run did not reach are null."""
-        if not self._batches.committed():
+        if not self._ledger.n_writes:
             return small_table(self.spark, [], _OUTCOME_SCHEMA)
-        return self._stored("outcomes").drop("batch")
+        return self._ledger.read().drop("batch")
 
     def findings(self) -> DataFrame:
         """Each delivery's quality findings, from its latest run that passed preflight."""
@@ -74,12 +77,16 @@ class DeliveryIntake:
 
     def process(self, markers: DataFrame, batch_id: int, files: DataFrame) -> None:
         """Do the runs that a batch of marker notices starts, unless this batch or those notices were seen before."""
-        if self._batches.has(batch_id):
-            return
-        unseen = markers.select("notice_id", _DELIVERY, "object_key").distinct()
-        runs = materialize(unseen.join(self.outcomes(), "notice_id", "left_anti"))
-        if runs.isEmpty():
-            return
+        if not self._batches.has(batch_id):
+            notices = materialize(markers.select("notice_id", _DELIVERY, "object_key").distinct())
+            seen = self.outcomes().where(_may_be_among(notices, "notice_id"))
+            runs = materialize(notices.join(seen, "notice_id", "left_anti"))
+            if runs.isEmpty():
+                return
+            self._run(runs, batch_id, files.where(_may_be_among(runs, _DELIVERY)))
+        self._ledger.upsert(self.spark.read.parquet(f"{self._batches.path_of(batch_id)}/outcomes"), batch_id)
+
+    def _run(self, runs: DataFrame, batch_id: int, files: DataFrame) -> None:
         with self._batches.new_version(batch_id) as folder:
             store = partial(self._store, folder, batch_id)
             raw = _extracts_past_preflight(runs, files, store)
@@ -93,6 +100,11 @@ class DeliveryIntake:
     def _batches(self) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.root}/batches")
 
+    @property
+    def _ledger(self) -> KeyedTable:
+        """The outcomes of all committed batches, merged into a few files."""
+        return KeyedTable(self.spark, f"{self.root}/outcomes", ["notice_id"], "batch")
+
     def _store(self, folder: str, batch_id: int, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a product and read it back, so that the next step starts from the files and not from its lineage."""
         stamped = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
@@ -106,17 +118,14 @@ class DeliveryIntake:
         return self.spark.read.parquet(*paths)
 
     def _current(self, name: str, reached: str, row_id: str) -> DataFrame:
-        runs = self._stored("outcomes").where(F.col(reached).isNotNull())
+        runs = self._ledger.read().where(F.col(reached).isNotNull())
         latest = runs.groupBy(_DELIVERY).agg(F.max("batch").alias("batch"))
         return lookup(self._stored(name), latest, [_DELIVERY, "batch"], "left_semi", row_id).drop("batch")
 
     def _curate(self, raw: Extract, passed: DataFrame, store: _Store) -> Extract:
         allowed = raw.with_tables(**{name: lookup(raw[name], passed, [_DELIVERY], "left_semi") for name in raw.tables})
-
-        def curate(name: str) -> DataFrame:
-            return store(name, curate_table(allowed, name, self.study.standards))
-
-        return Extract(for_each(self.spark, raw.tables, curate), raw.scope)
+        curated = curate(allowed, self.study.standards)
+        return Extract(for_each(self.spark, raw.tables, lambda name: store(name, curated[name])), raw.scope)
 
     def _outcomes(self, runs: DataFrame, gates: DataFrame, curated: Extract, cohort: DataFrame) -> DataFrame:
         exposed, improved = F.col("treatment") != self.study.analysis.comparator, F.col("improved_12mo") == 1
@@ -144,6 +153,14 @@ class DeliveryIntake:
         )
 
 
+def _may_be_among(batch: DataFrame, column: str) -> Column:
+    """A condition on constants, which unlike a join lets a scan skip the files and row groups of other ids."""
+    ids = [row[0] for row in batch.select(column).take(_LISTED_IDS + 1)]
+    if len(ids) <= _LISTED_IDS:
+        return F.col(column).isin(ids)
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+
+
 def _extracts_past_preflight(runs: DataFrame, files: DataFrame, store: _Store) -> Extract:
     checked = store("files", intake.preflight_files(intake.table_files(files).join(runs, _DELIVERY, "left_semi")))
     verdicts = store("preflight", intake.preflight_triggers(runs, checked))

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.extract import ROW_SEQ, TABLES, Extract
 from cohortmill.operators import curate
-from cohortmill.operators.relational import keep_first
-from cohortmill.runtime import concurrently
+from cohortmill.runtime import concurrently, materialize
 from cohortmill.sources.keyed import KeyedTable
 from cohortmill.streaming.feeds import start_batches
 from cohortmill.study import Standards
@@ -31,22 +29,22 @@ class EncounterCurator:
 
     @property
     def curated(self) -> KeyedTable:
-        earliest = partial(keep_first, key=TABLES["encounters"].key)
-        return KeyedTable(self.spark, f"{self.root}/curated", earliest, by_site=True)
+        return KeyedTable(self.spark, f"{self.root}/curated", TABLES["encounters"].key, by_site=True)
 
     @property
     def quarantine(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/quarantine", partial(keep_first, key=[ROW_SEQ]))
+        return KeyedTable(self.spark, f"{self.root}/quarantine", [ROW_SEQ])
 
     def start(self, encounters: DataFrame, patients: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the raw stream `encounters`; `patients` is the raw static table."""
-        return start_batches(encounters, lambda batch, _: self.merge(batch, patients), self.root, every)
+        return start_batches(encounters, lambda batch, number: self.merge(batch, number, patients), self.root, every)
 
-    def merge(self, batch: DataFrame, patients: DataFrame) -> None:
-        """Apply one batch. Applying it again changes nothing."""
+    def merge(self, batch: DataFrame, batch_id: int, patients: DataFrame) -> None:
+        """Apply one batch. Applying it again stores nothing."""
         raw = Extract({"patients": patients, "encounters": batch})
+        judged = materialize(curate.judged_rows(raw, "encounters", self.standards))
         concurrently(
             self.spark,
-            lambda: self.curated.upsert(curate.usable_rows(raw, "encounters", self.standards)),
-            lambda: self.quarantine.upsert(curate.orphan_rows(raw, "encounters", self.standards)),
+            lambda: self.curated.upsert(curate.usable(judged, "encounters"), batch_id),
+            lambda: self.quarantine.upsert(curate.orphans(judged), batch_id),
         )

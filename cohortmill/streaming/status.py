@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.operators.intake import COMPLETION_KEY, TABLE_KEYS
-from cohortmill.operators.relational import keep_first
+from cohortmill.runtime import materialize
 from cohortmill.sources.keyed import KeyedTable
-from cohortmill.streaming.feeds import start_batches
+from cohortmill.streaming.feeds import start_batches, state_off_heap
 
 
 def delivery_status(notices: DataFrame) -> DataFrame:
@@ -20,7 +19,8 @@ def delivery_status(notices: DataFrame) -> DataFrame:
 
     A delivery is `waiting` until its marker comes, `incomplete` while a table is unannounced, `marked_early` if a
     table was first announced after the marker, and otherwise `complete`. Only `sent_at` orders the notices, so late
-    and repeated ones change nothing. Per delivery the state is two counts and six times.
+    and repeated ones change nothing. A stream's state is two counts and six times per delivery, and, since a repeat may
+    come at any time, at least two entries for every notice ever seen.
     """
     key = F.col("object_key")
     first_sent = [F.min(F.when(key == path, F.col("sent_at"))).alias(table) for table, path in TABLE_KEYS.items()]
@@ -58,9 +58,12 @@ class DeliveryTracker:
     @property
     def statuses(self) -> KeyedTable:
         """Every change to a delivery raises its number of notices, so the row with the most is the current one."""
-        current = partial(keep_first, key=["delivery_id"], order=F.desc("n_notices"))
-        return KeyedTable(self.spark, f"{self.root}/statuses", current)
+        return KeyedTable(self.spark, f"{self.root}/statuses", ["delivery_id"], F.desc("n_notices"))
 
     def start(self, notices: DataFrame, every: str | None = None) -> StreamingQuery:
-        updates = delivery_status(notices)
-        return start_batches(updates, lambda changed, _: self.statuses.upsert(changed), self.root, every, "update")
+        with state_off_heap(self.spark):
+            return start_batches(delivery_status(notices), self._store, self.root, every, "update")
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        """Even a replayed batch, which is not stored again, has to be computed, as that is what updates the state."""
+        self.statuses.upsert(materialize(changed), batch_id)

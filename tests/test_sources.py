@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import random
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmill.operators.relational import keep_first
 from cohortmill.runtime import small_table
 from cohortmill.sources import files
 from cohortmill.sources.csv_tables import read_raw_csv, read_typed_csv, write_csv
@@ -41,8 +42,8 @@ def test_raw_cells_survive_csv_unchanged(spark, tmp_path):
     assert sorted(read_raw_csv(spark, f"{tmp_path}/t").collect()) == [(at, a or "", b or "") for at, a, b in rows]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_files_without_row_numbers_keep_their_order_across_splits(spark, tmp_path, configure, multiline):
+@pytest.mark.parametrize("parallel", [True, False])
+def test_files_without_row_numbers_keep_their_order_across_splits(spark, tmp_path, configure, parallel):
     configure("spark.sql.files.maxPartitionBytes", "2000")
     configure("spark.sql.files.openCostInBytes", "1")
     for name, numbers in {
@@ -52,10 +53,27 @@ def test_files_without_row_numbers_keep_their_order_across_splits(spark, tmp_pat
     }.items():
         (tmp_path / name).write_bytes(b" n \r\n" + b"".join(b"%d\r\n" % number for number in numbers))
     (tmp_path / "readme.txt").write_text("not data")
-    rows = sorted(read_raw_csv(spark, str(tmp_path), multiline).collect())
+    rows = sorted(read_raw_csv(spark, str(tmp_path), parallel=parallel).collect())
     assert [int(row.n) for row in rows] == list(range(2500)) and len({row.row_seq for row in rows}) == 2500
 
 
+@pytest.mark.parametrize(("quoting", "line_end"), [(csv.QUOTE_MINIMAL, "\r\n"), (csv.QUOTE_ALL, "\n")])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, quoting, line_end):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw = random.Random(0)
+    rows = [[str(n), *("".join(draw.choices('aé ,"\n\r', k=draw.randrange(9))) for _ in "ab")] for n in range(1500)]
+    rows[400][1], rows[900][2] = "a note of many lines\n" * 200, '1,"2",3\n\n' * 300
+    text = io.StringIO(newline="")
+    csv.writer(text, quoting=quoting, lineterminator=line_end).writerows([["n", "a", "b"], *rows])
+    (tmp_path / "table.csv").write_bytes(f'{text.getvalue()}{line_end}1500,5" tall,"last\nline"'.encode())
+
+    table = read_raw_csv(spark, str(tmp_path))
+    assert table.select(F.spark_partition_id()).distinct().count() > 4
+    assert [list(row[1:]) for row in sorted(table.collect())] == [*rows, ["1500", '5" tall', "last\nline"]]
+    assert table.select("row_seq").distinct().count() == 1501
+
+
 def test_files_of_different_sites_are_matched_by_column_name(spark, tmp_path):
     texts = {"1 [é].csv": "a,b\n1,2\n", "2%20.csv": '\nb, a ,lot\n"4\n",3,L\n', "3.csv": "a,b\n5,6\n", "4.csv": ""}
     for name, text in texts.items():
@@ -115,7 +133,7 @@ def test_a_half_written_version_is_never_the_latest(spark, tmp_path):
 
 
 def test_upserts_give_the_same_table_before_and_after_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), partial(keep_first, key=["k"]), by_site=True, max_pending_batches=2)
+    table = KeyedTable(spark, str(tmp_path), ["k"], by_site=True, max_parts=2)
     for batch in ([(5, "a", "S1")], [(9, "b", "S1")], [(2, "a", "S2")], [(5, "a", "S1"), (8, "b", "")]):
         table.upsert(small_table(spark, batch, "row_seq int, k string, site_id string"))
     assert sorted(table.read().collect()) == [(2, "a", "S2"), (8, "b", "")]
@@ -124,6 +142,20 @@ def test_upserts_give_the_same_table_before_and_after_compaction(spark, tmp_path
     assert len(table.read().inputFiles()) == 2
 
 
+def test_small_batches_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path, configure):
+    table = KeyedTable(spark, str(tmp_path), ["k"], max_parts=3)
+    table.upsert(spark.range(50_000).selectExpr("id AS row_seq", "md5(string(id)) AS k"), batch_id=0)
+    large = set(table.read().inputFiles())
+    for batch_id in (1, 2, 3, 3, 4, 5, 5):
+        table.upsert(spark.range(batch_id, batch_id + 1).selectExpr("-id AS row_seq", "md5(string(id)) AS k"), batch_id)
+
+    assert large < set(table.read().inputFiles())
+    assert spark.read.parquet(f"{tmp_path}/*batch*").count() == 50_005
+    assert tuple(table.read().agg(F.count("*"), F.count_if(F.col("row_seq") < 0)).first()) == (50_000, 5)
+    configure("spark.sql.adaptive.enabled", "false")
+    assert "SortMergeJoin" not in table.read()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_arrays_are_written_to_csv_as_json(spark, tmp_path):
     write_csv(spark.range(1).select(F.lit(["a", 'b"']).alias("examples")), f"{tmp_path}/t")
     assert read_typed_csv(spark, f"{tmp_path}/t", "examples string").first()[0] == '["a","b\\""]'
