@@ -2,50 +2,90 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.extract import COHORT_TABLES, ROW_SEQ, TABLES, Extract
+from cohortmill.functions.text import quoted
 from cohortmill.operators.relational import first_values, keep_first, lookup
-from cohortmill.operators.standardize import fill_empty_cells, standardize, with_logmar
+from cohortmill.operators.standardize import fill_empty_cells, standardize
+from cohortmill.runtime import store
 from cohortmill.study import Standards
 
+_REGISTERED, _IMPLAUSIBLE = "_is_registered", "_is_implausible"
+
 
 def registered_ids(raw: Extract) -> DataFrame:
     """The distinct patient ids. They are compared exactly, and the empty id is one like any other."""
     return fill_empty_cells(raw["patients"].select(*raw.patient_key)).distinct()
 
 
-def registered_rows(raw: Extract, table: str) -> DataFrame:
-    """The raw rows of an event table whose patient is registered."""
-    return lookup(fill_empty_cells(raw[table]), registered_ids(raw), raw.patient_key, "left_semi").to(raw[table].schema)
+def judged_rows(raw: Extract, table: str, standards: Standards, ids: DataFrame | None = None) -> DataFrame:
+    """Every raw row, typed and marked with what decides its fate. This is an event table's only join to the patients.
 
-
-def orphan_rows(raw: Extract, table: str, standards: Standards) -> DataFrame:
-    """The typed rows of an event table whose patient is not registered, with repeats and unreadable dates kept."""
-    orphans = lookup(fill_empty_cells(raw[table]), registered_ids(raw), raw.patient_key, "left_anti")
-    return standardize(orphans.to(raw[table].schema), table, standards)
+    `usable`, `orphans` and `implausible` pick from the result. Tables that are curated together can share `ids`, the
+    result of `registered_ids`.
+    """
+    if table == "patients":
+        return standardize(raw[table], table, standards)
+    known = (registered_ids(raw) if ids is None else ids).withColumn(_REGISTERED, F.lit(True))
+    rows = lookup(fill_empty_cells(raw[table]), known, raw.patient_key)
+    rows = rows.select(*map(quoted, raw[table].columns), _REGISTERED)
+    return standardize(rows, table, standards, flag_implausible=_IMPLAUSIBLE)
 
 
-def usable_rows(raw: Extract, table: str, standards: Standards) -> DataFrame:
-    """The typed rows that can stand for their record, repeats included.
+def usable(judged: DataFrame, table: str) -> DataFrame:
+    """The rows that can stand for their record, repeats included.
 
     An event needs a registered patient, a date and its whole key. Patients are always usable: one without birth date
     or sex is kept here, and excluded later where the loss is counted.
     """
     if table == "patients":
-        return standardize(raw[table], table, standards)
-    return _complete_events(registered_rows(raw, table), table, standards)
+        return judged
+    return _complete(judged.where(_REGISTERED), table).drop(_REGISTERED, _IMPLAUSIBLE)
 
 
-def curate_table(raw: Extract, table: str, standards: Standards) -> DataFrame:
+def orphans(judged: DataFrame) -> DataFrame:
+    """The events whose patient is not registered, with repeats and unreadable dates kept."""
+    return judged.where(F.col(_REGISTERED).isNull()).drop(_REGISTERED, _IMPLAUSIBLE)
+
+
+def implausible(judged: DataFrame) -> DataFrame:
+    """The measurements of registered patients that were readable but out of range, and so lost their value."""
+    return judged.where(F.col(_REGISTERED) & F.col(_IMPLAUSIBLE)).drop(_REGISTERED, _IMPLAUSIBLE)
+
+
+def first_records(judged: DataFrame, table: str, scope: Sequence[str] = ()) -> DataFrame:
     """The first usable row of each record. A later copy survives when the first has a bad date or patient."""
-    return keep_first(usable_rows(raw, table, standards), [*raw.scope, *TABLES[table].key]).drop(ROW_SEQ)
+    return keep_first(usable(judged, table), [*scope, *TABLES[table].key]).drop(ROW_SEQ)
+
+
+def orphan_rows(raw: Extract, table: str, standards: Standards) -> DataFrame:
+    """The `orphans` of a raw event table."""
+    return orphans(judged_rows(raw, table, standards))
+
+
+def curate_table(raw: Extract, table: str, standards: Standards) -> DataFrame:
+    """The `first_records` of a raw table."""
+    return first_records(judged_rows(raw, table, standards), table, raw.scope)
+
+
+def judge(raw: Extract, standards: Standards) -> Extract:
+    """The `judged_rows` of every table, against patient ids that are worked out once."""
+    ids = store(registered_ids(raw), "patient-ids")
+    return Extract({name: judged_rows(raw, name, standards, ids) for name in raw.tables}, raw.scope)
+
+
+def curate_judged(judged: Extract) -> Extract:
+    """The `first_records` of every table in the result of `judge`."""
+    return Extract({name: first_records(judged[name], name, judged.scope) for name in judged.tables}, judged.scope)
 
 
 def curate(raw: Extract, standards: Standards) -> Extract:
     """Curate every table of the extract."""
-    return Extract({name: curate_table(raw, name, standards) for name in raw.tables}, raw.scope)
+    return curate_judged(judge(raw, standards))
 
 
 def curate_for_cohort(raw: Extract, standards: Standards) -> Extract:
@@ -60,7 +100,7 @@ def curate_for_cohort(raw: Extract, standards: Standards) -> Extract:
         if table == "patients":
             people = standardize(raw[table], table, standards)
             return first_values(people, key, ["birth_date", "sex", "race", "site_id"])
-        events = _complete_events(raw[table], table, standards)
+        events = _complete(standardize(raw[table], table, standards), table)
         if table == "visual_acuity":
             return first_values(events, key, ["logmar"])
         return events.select(*key).distinct() if table == "injections" else events
@@ -68,13 +108,5 @@ def curate_for_cohort(raw: Extract, standards: Standards) -> Extract:
     return Extract({name: lean(name) for name in COHORT_TABLES if name in raw.tables}, raw.scope)
 
 
-def implausible_measurements(raw: Extract, standards: Standards) -> DataFrame:
-    """Raw measurements of registered patients that are readable but out of range, and so lose their value."""
-    readings = with_logmar(fill_empty_cells(raw["visual_acuity"]))
-    implausible = readings.where(~F.col("logmar").between(*standards.logmar_range))
-    return lookup(implausible, registered_ids(raw), raw.patient_key, "left_semi")
-
-
-def _complete_events(events: DataFrame, table: str, standards: Standards) -> DataFrame:
-    spec = TABLES[table]
-    return standardize(events, table, standards).dropna(subset=sorted({spec.date_column, *spec.key}))
+def _complete(events: DataFrame, table: str) -> DataFrame:
+    return events.dropna(subset=sorted({TABLES[table].date_column, *TABLES[table].key}))

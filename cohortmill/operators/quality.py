@@ -1,14 +1,15 @@
 """Evaluate quality rules on a raw extract, grade the findings and reduce them to a gate.
 
-All row-by-row rules of a table share one scan, one parse of its dates and one join to facts about patients. Only
-flagged rows leave that scan.
+All row-by-row rules of a table share one scan, one parse of its dates and one join to facts about patients, which are
+worked out once for all tables. Only a narrow mark of each flagged row leaves that scan, and each task passes
+on just its counts and its first examples.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.extract import ROW_SEQ, Extract
@@ -18,7 +19,7 @@ from cohortmill.operators.relational import first_rows, lookup, union_all
 from cohortmill.operators.rules import STRUCTURAL, Rule, rules_of
 from cohortmill.operators.schema import FAIL, PASS, WARN
 from cohortmill.operators.standardize import fill_empty_cells, standardize, with_logmar, with_parsed_date
-from cohortmill.runtime import small_table
+from cohortmill.runtime import materialize, small_table, store
 from cohortmill.study import Study, Threshold
 
 FINDING_COLUMNS = (
@@ -37,16 +38,16 @@ FINDING_COLUMNS = (
 N_EXAMPLES = 5
 RATE_DECIMALS = 6
 
-# The flagged rows of a rule are split into this many lanes, each of which passes on only its first examples.
-_EXAMPLE_LANES = 2048
 
+def findings(raw: Extract, study: Study, rules: Sequence[Rule], facts: DataFrame | None = None) -> DataFrame:
+    """One graded finding per rule (and per extract, if `raw` has a scope), even when its table is empty.
 
-def findings(raw: Extract, study: Study, rules: Sequence[Rule]) -> DataFrame:
-    """One graded finding per rule (and per extract, if `raw` has a scope), even when its table is empty."""
+    Calls for different rules on one extract can share `facts`, the result of `patient_facts` for all of them.
+    """
     key = [*raw.scope, "rule_no"]
     rows_per_table = union_all([_table_rows(raw, rules, ()), raw.layout().select(*raw.scope, "table_name")])
     counted = _totals(rows_per_table, _rule_table(raw, study, rules), raw.scope).join(
-        _counts_and_examples(_marks(raw, study, rules, ()), key), key, "left"
+        counts_and_examples(materialize(_marks(raw, study, rules, (), facts)), key), key, "left"
     )
     completed = {
         "rate": F.bround("rate", RATE_DECIMALS),
@@ -94,6 +95,46 @@ def report(raw: Extract, study: Study) -> DataFrame:
     return findings(raw, study, rules_of(study)).unionByName(schema_findings(raw))
 
 
+def patient_facts(raw: Extract, study: Study, rules: Sequence[Rule]) -> DataFrame | None:
+    """One row per patient id with the facts that the rules ask for, if any; stored if several tables need them.
+
+    The sources are stacked and folded by one aggregate, which spares a join.
+    """
+    if not (wanted := {fact for rule in rules for fact in rule.facts}):
+        return None
+    key, sources = raw.patient_key, []
+    if wanted - {"first_dme_date"}:
+        people = standardize(raw["patients"], "patients", study.standards)
+        sources.append(people.select(*key, ROW_SEQ, "birth_date", F.lit(True).alias("registered")))
+    if "first_dme_date" in wanted:
+        diagnoses = standardize(raw["diagnoses"], "diagnoses", study.standards)
+        qualifying = F.col("diagnosis_code").isin(*study.cohort.qualifying_codes)
+        sources.append(diagnoses.where(qualifying).select(*key, "diagnosis_date"))
+    facts = {
+        "is_registered": "max(registered)",
+        "registered_birth_date": f"min_by(birth_date, {ROW_SEQ})",
+        "first_dme_date": "min(diagnosis_date)",
+    }
+    folded = union_all(sources).groupBy(*key).agg(*[F.expr(f"{facts[name]} AS {name}") for name in sorted(wanted)])
+    return store(folded, "patient-facts") if len({rule.table for rule in rules if rule.facts}) > 1 else folded
+
+
+def counts_and_examples(marks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the sums of the marks' counts and their first `examples`. Both are reduced before any shuffle."""
+    illustrated = marks.where(F.col("example").isNotNull()).select(*key, ROW_SEQ, "example")
+    earliest = first_rows(illustrated, key, ROW_SEQ, N_EXAMPLES, "rank")
+    parts = [marks.drop(ROW_SEQ, "example"), earliest.select(*key, F.struct("rank", "example").alias("early"))]
+    return (
+        union_all(parts)
+        .groupBy(*key)
+        .agg(
+            F.sum("n_flagged").alias("n_flagged"),
+            F.sum("n_first").alias("n_first"),
+            F.sort_array(F.collect_list("early"))["example"].alias("examples"),
+        )
+    )
+
+
 def grade(counts: DataFrame) -> DataFrame:
     """Add the unrounded `rate` and its `status`. A rate must exceed a threshold, not just reach it."""
     rate = F.coalesce(F.try_divide("n_flagged", "n_total"), F.lit(0.0))
@@ -176,21 +217,26 @@ def _settle(counted: DataFrame) -> DataFrame:
     return counted.withColumn("n_flagged", F.coalesce(n_flagged, F.lit(0)))
 
 
-def _marks(raw: Extract, study: Study, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
+def _marks(
+    raw: Extract, study: Study, rules: Sequence[Rule], by: Sequence[str], facts: DataFrame | None = None
+) -> DataFrame:
     """Rows of `rule_no`, the partial counts `n_flagged` and `n_first`, and a candidate example with its `row_seq`."""
     marks = [_repeat_marks(raw, number, rule, by) for number, rule in enumerate(rules) if rule.unique_on]
     by_table: dict[str, dict[int, Rule]] = {}
     for number, rule in enumerate(rules):
         if not rule.unique_on:
             by_table.setdefault(rule.table, {})[number] = rule
-    marks += [_row_marks(raw, study, table, numbered, by) for table, numbered in by_table.items()]
+    facts = patient_facts(raw, study, rules) if facts is None else facts
+    marks += [_row_marks(raw, study, table, numbered, by, facts) for table, numbered in by_table.items()]
     return union_all(marks)
 
 
-def _row_marks(raw: Extract, study: Study, table: str, rules: dict[int, Rule], by: Sequence[str]) -> DataFrame:
+def _row_marks(
+    raw: Extract, study: Study, table: str, rules: dict[int, Rule], by: Sequence[str], facts: DataFrame | None
+) -> DataFrame:
     rows = fill_empty_cells(raw[table])
     if wanted := {fact for rule in rules.values() for fact in rule.facts}:
-        rows = lookup(rows, _patient_facts(raw, study, wanted), raw.patient_key)
+        rows = lookup(rows, facts.select(*raw.patient_key, *sorted(wanted)), raw.patient_key)
     if "is_registered" in wanted:
         rows = rows.withColumn("is_registered", F.col("is_registered").isNotNull())
     rows = with_parsed_date(with_logmar(rows) if table == "visual_acuity" else rows, table, study.standards)
@@ -209,24 +255,6 @@ def _row_marks(raw: Extract, study: Study, table: str, rules: dict[int, Rule], b
     )
 
 
-def _patient_facts(raw: Extract, study: Study, wanted: set[str]) -> DataFrame:
-    """One row per patient id. Its sources are stacked and folded by one aggregate, which spares a join."""
-    key, sources = raw.patient_key, []
-    if wanted - {"first_dme_date"}:
-        people = standardize(raw["patients"], "patients", study.standards)
-        sources.append(people.select(*key, ROW_SEQ, "birth_date", F.lit(True).alias("registered")))
-    if "first_dme_date" in wanted:
-        diagnoses = standardize(raw["diagnoses"], "diagnoses", study.standards)
-        qualifying = F.col("diagnosis_code").isin(*study.cohort.qualifying_codes)
-        sources.append(diagnoses.where(qualifying).select(*key, "diagnosis_date"))
-    facts = {
-        "is_registered": "max(registered)",
-        "registered_birth_date": f"min_by(birth_date, {ROW_SEQ})",
-        "first_dme_date": "min(diagnosis_date)",
-    }
-    return union_all(sources).groupBy(*key).agg(*[F.expr(f"{facts[name]} AS {name}") for name in sorted(wanted)])
-
-
 def _repeat_marks(raw: Extract, number: int, rule: Rule, by: Sequence[str]) -> DataFrame:
     """Counts of first rows, and the earliest repeats of each key as candidate examples.
 
@@ -244,14 +272,3 @@ def _repeat_marks(raw: Extract, number: int, rule: Rule, by: Sequence[str]) -> D
         )
         .agg(F.lit(number).alias("rule_no"), F.expr("0L AS n_flagged"), F.count_if(~is_repeat).alias("n_first"))
     )
-
-
-def _counts_and_examples(marks: DataFrame, key: Sequence[str]) -> DataFrame:
-    lane = Window.partitionBy(*key, F.pmod(F.hash(ROW_SEQ), F.lit(_EXAMPLE_LANES))).orderBy(F.asc_nulls_last(ROW_SEQ))
-    early = (F.row_number().over(lane) <= N_EXAMPLES) & F.col("example").isNotNull()
-    candidates = marks.withColumn("candidate", F.when(early, F.struct(ROW_SEQ, "example")))
-    return candidates.groupBy(*key).agg(
-        F.sum("n_flagged").alias("n_flagged"),
-        F.sum("n_first").alias("n_first"),
-        F.slice(F.sort_array(F.collect_list("candidate")), 1, N_EXAMPLES)["example"].alias("examples"),
-    )

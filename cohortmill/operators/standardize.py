@@ -27,8 +27,11 @@ def with_logmar(measurements: DataFrame) -> DataFrame:
     return with_costly_column(measurements, "logmar", acuity.logmar("va_snellen"))
 
 
-def standardize(raw: DataFrame, table: str, standards: Standards) -> DataFrame:
-    """Type one raw table. Unreadable values become null and columns that nobody expected pass through."""
+def standardize(raw: DataFrame, table: str, standards: Standards, flag_implausible: str | None = None) -> DataFrame:
+    """Type one raw table. Unreadable values become null and columns that nobody expected pass through.
+
+    An acuity out of range becomes null too; `flag_implausible` names a column to add that says where that happened.
+    """
     rows = fill_empty_cells(raw)
     if table == "patients":
         rows = rows.withColumn("sex", codes.sex("sex"))
@@ -37,8 +40,9 @@ def standardize(raw: DataFrame, table: str, standards: Standards) -> DataFrame:
     elif table == "injections":
         rows = with_costly_column(rows, "medication", text.strip("medication"))
     elif table == "visual_acuity":
-        value = F.col("logmar")
-        rows = with_logmar(rows).withColumn("logmar", F.when(value.between(*standards.logmar_range), value))
+        in_range = F.col("logmar").between(*standards.logmar_range)
+        flags = {flag_implausible: ~in_range} if flag_implausible else {}
+        rows = with_logmar(rows).withColumns({"logmar": F.when(in_range, F.col("logmar")), **flags})
     # The date comes last, so that it is never parsed for rows that a filter on code or drug removes.
     return with_parsed_date(rows, table, standards, TABLES[table].date_column)
 

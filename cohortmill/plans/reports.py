@@ -8,36 +8,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.models.analysis import EXPOSED, CohortAnalysis
+from cohortmill.models.cox import Cox
+from cohortmill.models.logistic import Logistic
 from cohortmill.operators import describe, effects, survival, weighting
 from cohortmill.operators.relational import union_all
-from cohortmill.runtime import concurrently, for_each
+from cohortmill.runtime import concurrently, for_each, small_table
+from cohortmill.sources import files
 from cohortmill.sources.csv_tables import write_csv
-from cohortmill.sources.lake import read_cohort_csv
+from cohortmill.sources.lake import Lake, read_cohort_csv
 from cohortmill.sources.versions import VersionedFolder
 from cohortmill.study import AnalysisPlan
 
+TOTAL_EFFECT = "total effect"
+MARGINAL_EFFECT = "marginal total effect (standardised over observed covariates)"
+DIRECT_EFFECT = "controlled direct effect (mediator held fixed)"
+
+_CONTRASTS = ("marginal_or", "risk_difference", "risk_ratio")
+_CONTEXT_TYPES = {
+    "estimand": "string",
+    "formula": "string",
+    "mediators_adjusted": "array<string>",
+    "risk_treated": "double",
+    "risk_untreated": "double",
+    "n_events": "bigint",
+    "n_at_risk": "bigint",
+}
+
 
 def headline_estimates(analysis: CohortAnalysis, weighted: DataFrame) -> dict[str, dict[str, Any]]:
-    """Each estimator's value, interval and p. They answer different questions, so each says what it estimates."""
+    """Each estimator's value, interval and p, with what a reader needs to interpret it.
+
+    They answer different questions, so each says which. `converged` tells a fit that was given up from an estimate
+    that the data cannot determine.
+    """
+    plan = analysis.plan
     crude, iptw, standardized = concurrently(
         analysis.spark,
-        lambda: effects.crude_odds_ratio(analysis.rows, analysis.plan),
-        lambda: weighting.naive_odds_ratio(weighted, analysis.plan),
+        lambda: effects.crude_odds_ratio(analysis.rows, plan),
+        lambda: weighting.naive_odds_ratio(weighted, plan),
         lambda: effects.g_computation(analysis),
     )
+    adjusted, hazard = effects.adjusted_odds_ratio(analysis), survival.hazard_ratio(analysis)
     estimates = {
         "crude": _described(crude, "unadjusted association"),
-        "adjusted_logistic": _described(effects.adjusted_odds_ratio(analysis), "total effect, given the confounders"),
-        "iptw": _described(iptw, "total effect in the whole cohort, by weighting"),
-        "cox": _described(survival.hazard_ratio(analysis), "effect on the rate of first improvement", "hazard_ratio"),
+        "adjusted_logistic": _described(adjusted, "total effect, given the confounders", analysis.outcome_model)
+        | {"estimand": TOTAL_EFFECT, "formula": analysis.formula(*plan.confounders)},
+        "iptw": _described(iptw, "total effect in the whole cohort, by weighting", analysis.propensity_model),
+        "cox": _described(hazard, "effect on the rate of first improvement", analysis.hazard_model, "hazard_ratio"),
     }
-    for measure in ("marginal_or", "risk_difference", "risk_ratio"):
-        estimates[measure] = _described(standardized, "total effect in the whole cohort, by standardisation", measure)
-    if analysis.plan.mediators:
-        estimates["direct_effect_logistic"] = _described(effects.direct_effect(analysis), "effect with mediators fixed")
+    for measure in _CONTRASTS:
+        question = "total effect in the whole cohort, by standardisation"
+        estimates[measure] = _described(standardized, question, analysis.outcome_model, measure)
+        estimates[measure]["estimand"] = MARGINAL_EFFECT
+    if plan.mediators:
+        direct = _described(effects.direct_effect(analysis), "effect with mediators fixed", analysis.direct_model)
+        estimates["direct_effect_logistic"] = direct | {
+            "estimand": DIRECT_EFFECT,
+            "formula": analysis.formula(*plan.confounders, *plan.mediators),
+            "mediators_adjusted": list(plan.mediators),
+        }
     return estimates
 
 
+def stored_estimates(lake: Lake, run_id: str) -> DataFrame:
+    """What a run stored about each of its estimators. G-computation is represented by its marginal odds ratio."""
+    document = files.read_json(lake.spark, f"{lake.results(run_id)}/estimates.json")
+    estimates = document["estimates"] | {"g_computation": document["estimates"]["marginal_or"]}
+    rows = [
+        (name, stored["estimate"], document["n_analyzed"], document["comparator"], *map(stored.get, _CONTEXT_TYPES))
+        for name, stored in estimates.items()
+        if name not in _CONTRASTS
+    ]
+    context = ", ".join(f"{name} {kind}" for name, kind in _CONTEXT_TYPES.items())
+    schema = f"estimator string, estimate double, n_analyzed bigint, reference_treatment string, {context}"
+    return small_table(lake.spark, rows, schema)
+
+
 def extended_report(
     spark: SparkSession, cohort_path: str, output: str, plan: AnalysisPlan = AnalysisPlan()
 ) -> DataFrame:
@@ -74,13 +120,17 @@ def extended_report(
     return union_all([odds_ratios, _ratio_rows("iptw", weighted_ratio), _ratio_rows("cox", hazard_ratios)])
 
 
-def _described(table: DataFrame, estimand: str, column: str = "odds_ratio") -> dict[str, Any]:
+def _described(
+    table: DataFrame, question: str, model: Logistic | Cox | None = None, column: str = "odds_ratio"
+) -> dict[str, Any]:
     row = table.first().asDict()
     return {
-        "estimand": estimand,
+        "question": question,
         "estimate": row[column],
         **{part: row.get(part) for part in ("ci_low", "ci_high", "p")},
         "interval_kind": row.get("interval_kind", "wald" if "ci_low" in row else None),
+        "converged": model is None or not model.done or model.fit.converged,
+        **{part: row[part] for part in _CONTEXT_TYPES if part in row},
     }
 
 

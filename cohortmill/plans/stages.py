@@ -15,16 +15,13 @@ from cohortmill.operators import cohort, curate, describe, quality, schema, surv
 from cohortmill.operators.relational import union_all
 from cohortmill.operators.rules import rules_of
 from cohortmill.operators.schema import FAIL, PASS
-from cohortmill.plans.reports import headline_estimates
+from cohortmill.plans.reports import TOTAL_EFFECT, headline_estimates
 from cohortmill.plans.run import Run
-from cohortmill.runtime import concurrently, for_each, materialize, small_table
+from cohortmill.runtime import concurrently, for_each, materialize, small_table, store
 from cohortmill.sources import files
 
 log = logging.getLogger(__name__)
 
-_FEW_SITES = 32
-_PATIENTS_OF_A_LARGE_SITE = 5_000
-
 _TRANSFORM_SCHEMA = (
     "table_name string, rows_in bigint, rows_out bigint, rows_dropped bigint, n_sites bigint, "
     "quarantined_orphans bigint, nulled_implausible bigint"
@@ -61,10 +58,10 @@ def validate(run: Run, raw: Extract) -> DataFrame:
     Each table is a Spark job of its own, so that one is already running while the next is being planned.
     """
     raw, rules = raw.with_required_columns(), rules_of(run.study)
-    column_findings = quality.schema_findings(raw)
+    column_findings, facts = quality.schema_findings(raw), quality.patient_facts(raw, run.study, rules)
 
     def findings_of(table: str) -> list[Row]:
-        return quality.findings(raw, run.study, [rule for rule in rules if rule.table == table]).collect()
+        return quality.findings(raw, run.study, [rule for rule in rules if rule.table == table], facts).collect()
 
     by_table = for_each(run.spark, raw.tables, findings_of)
     rows = sorted(chain(column_findings.collect(), *by_table.values()), key=attrgetter("rule", "table_name"))
@@ -80,13 +77,19 @@ def validate(run: Run, raw: Extract) -> DataFrame:
 
 
 def transform(run: Run, raw: Extract) -> DataFrame:
-    """Replace the curated layer and account for every raw row. The caller decides whether the gate allows it."""
+    """Replace the curated layer and account for every raw row. The caller decides whether the gate allows it.
+
+    Each table is joined to the patients once. The two that have a second product are stored after that join.
+    """
+    judged = curate.judge(raw, run.study.standards)
+    stored = for_each(run.spark, ["encounters", "visual_acuity"], lambda name: store(judged[name], name))
+    judged = judged.with_tables(**stored)
     folder, rows_in, n_orphans, n_nulled = concurrently(
         run.spark,
-        lambda: store_curated(run, raw),
+        lambda: run.lake.write_curated(curate.curate_judged(judged)),
         lambda: _row_counts(raw),
-        lambda: quarantine_orphans(run, raw).count(),
-        lambda: curate.implausible_measurements(raw, run.study.standards).count(),
+        lambda: quarantine(run, curate.orphans(judged["encounters"])).count(),
+        lambda: curate.implausible(judged["visual_acuity"]).count(),
     )
     tables = [
         {
@@ -107,19 +110,13 @@ def transform(run: Run, raw: Extract) -> DataFrame:
 
 
 def store_curated(run: Run, raw: Extract) -> str:
-    """Curate the tables of `raw` into a new version of the curated layer, and return its folder.
-
-    Curation leaves the rows evenly spread, so with a few large sites they are written where they are. Only many or
-    small sites, which would leave countless tiny files, are worth another shuffle.
-    """
-    n_patients, n_sites = raw["patients"].agg(F.count("*"), F.approx_count_distinct("site_id")).first()
-    few_and_large = n_sites <= _FEW_SITES and n_patients >= n_sites * _PATIENTS_OF_A_LARGE_SITE
-    return run.lake.write_curated(curate.curate(raw, run.study.standards), rebalance=not few_and_large)
+    """Curate the tables of `raw` into a new version of the curated layer, and return its folder."""
+    return run.lake.write_curated(curate.curate(raw, run.study.standards))
 
 
-def quarantine_orphans(run: Run, raw: Extract) -> DataFrame:
+def quarantine(run: Run, orphans: DataFrame) -> DataFrame:
     """Set aside the encounters of unknown patients, so that their sites can be asked. If none, nothing is written."""
-    orphans = materialize(curate.orphan_rows(raw, "encounters", run.study.standards))
+    orphans = materialize(orphans)
     if not orphans.isEmpty():
         run.write_metadata("quarantined_encounters", orphans)
     return orphans
@@ -167,7 +164,8 @@ def analyze(run: Run, published: DataFrame) -> DataFrame:
     files.write_json(run.spark, f"{run.results}/estimates.json", document)
 
     headlines = {name: estimates[estimator]["estimate"] for name, estimator in _HEADLINE_ESTIMATORS.items()}
-    run.record("analyze", PASS, analysis.n, **headlines)
+    design = {"adjusted_for": list(analysis.plan.confounders), "mediators_excluded": list(analysis.plan.mediators)}
+    run.record("analyze", PASS, analysis.n, **headlines, primary_estimand=TOTAL_EFFECT, **design)
     rows = [(name, e["estimate"], e["ci_low"], e["ci_high"], e["p"], analysis.n) for name, e in estimates.items()]
     return small_table(run.spark, rows, _ESTIMATES_SCHEMA)
 

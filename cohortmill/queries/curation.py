@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortmill.extract import ROW_SEQ, TABLES
 from cohortmill.functions import acuity, codes
 from cohortmill.functions.text import or_empty
-from cohortmill.operators.curate import curate_table
+from cohortmill.operators.curate import curate_table, orphan_rows
 from cohortmill.operators.standardize import all_dates, with_logmar
 from cohortmill.plans import stages
 from cohortmill.queries.inputs import STUDY, new_run
@@ -74,7 +74,8 @@ def curate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters of unknown patients, which are also stored as CSV for their sites to look into."""
-    return stages.quarantine_orphans(new_run(spark), read_extract(spark, data_dir, ["patients", "encounters"]))
+    raw = read_extract(spark, data_dir, ["patients", "encounters"])
+    return stages.quarantine(new_run(spark), orphan_rows(raw, "encounters", STUDY.standards))
 
 
 def _curated(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.extract import COHORT_TABLES
 from cohortmill.operators.audit import HEADLINE_ESTIMATES
 from cohortmill.operators.cohort import with_strata
+from cohortmill.operators.pseudonyms import patient_activity
 from cohortmill.operators.schema import FAIL, WARN
 from cohortmill.plans import jobs, reports, stages
 from cohortmill.plans.run import STAGES, SUMMARY_SCHEMA
@@ -55,6 +56,27 @@ def effect_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.analyze(run, read_cohort_csv(spark, _publish_cohort(run.lake, data_dir)))
 
 
+def estimates_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse the published cohort, and read back each estimate with its estimand, formula, risks and event counts."""
+    run = new_run(spark)
+    stages.analyze(run, read_cohort_csv(spark, _publish_cohort(run.lake, data_dir)))
+    return reports.stored_estimates(run.lake, run.run_id)
+
+
+def pseudonymized_layer(spark: SparkSession, data_dir: str, secret: str = "demo") -> DataFrame:
+    """Publish the curated layer and the cohort under pseudonyms, and give what that copy holds on each patient.
+
+    The default secret is for trying this out on invented data only.
+    """
+    source = new_run(spark)
+    stages.store_curated(source, read_extract(spark, data_dir))
+    copy = jobs.publish_pseudonymized(spark, source.lake.root, STUDY, secret).lake
+    people = patient_activity(copy.read_curated())
+    people = people.select("patient_id", "site_id", "birth_date", "n_events", "last_event_date")
+    members = copy.read_cohort(STUDY).select("patient_id", "index_date", "treatment", "age_at_index", "logmar_change")
+    return people.join(members, "patient_id", "left").withColumnRenamed("patient_id", "pseudonym")
+
+
 def extended_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full statistical report on the published cohort, and give its ratios by model and term."""
     lake = new_lake(spark)

@@ -90,6 +90,36 @@ def test_running_again_repeats_nothing_and_other_parameters_need_another_id(spar
         jobs.run_study(spark, lake.root, replace(STUDY, version="v2"), "first")
 
 
+def test_the_latest_run_pointer_never_moves_back(spark, lake):
+    manifest = document(f"{lake.results('first')}/run_manifest.json")
+    older = Run(lake, STUDY, "older")
+    jobs.run_study(spark, lake.root, STUDY, "newer", stage="ingest")
+    jobs.run_study(spark, lake.root, STUDY, "first")
+    jobs.carry_out(older, ["ingest"])
+    assert lake.latest_run_id() == "newer"
+    assert document(f"{lake.results('first')}/run_manifest.json") == manifest
+
+
+def test_stored_estimates_carry_their_context(finished, small_dir):
+    stored = keyed(reports.stored_estimates(finished.lake, "first"), "estimator")
+    cohort = by_sql(small_dir, "cohort_publish").df()
+    formula = "improved_12mo ~ exposed + age_at_index + C(sex) + C(race) + baseline_logmar + C(site_volume_tertile)"
+    risks = map(approx, brute_force.standardized_risks(brute_force.terms(cohort), cohort.improved_12mo))
+    mediator = "injection_count_yr1"
+    assert {name: row[4:] for name, row in stored.items()} == {
+        "crude": (None,) * 7,
+        "iptw": (None,) * 7,
+        "adjusted_logistic": ("total effect", formula, *[None] * 5),
+        "direct_effect_logistic": (reports.DIRECT_EFFECT, f"{formula} + {mediator}", [mediator], *[None] * 4),
+        "g_computation": (reports.MARGINAL_EFFECT, None, None, *risks, None, None),
+        "cox": (*[None] * 5, cohort.event_observed.sum(), len(cohort)),
+    }
+    assert stored["cox"][1:4] == (finished.summary()["cox_hr"], len(cohort), "Drug B")
+    analysis = document(f"{finished.results}/run_manifest.json")["stages"][-1]
+    assert (analysis["primary_estimand"], analysis["mediators_excluded"]) == ("total effect", [mediator])
+    assert all(entry["converged"] for entry in document(f"{finished.results}/estimates.json")["estimates"].values())
+
+
 def test_a_failed_gate_is_reported_and_leaves_the_curated_layer_alone(spark, lake, raw):
     before = lake.curated.committed()
     lake.land(raw.with_tables(visual_acuity=raw["visual_acuity"].withColumn("va_snellen", F.lit("20/0"))))
@@ -154,14 +184,15 @@ def test_the_extended_report(spark, finished, tmp_path):
     assert len(written) == 9 and {"proportional_hazards_test", "schoenfeld_residuals", "covariate_balance"} < written
 
 
-def test_a_sites_plain_csv_files_are_split_and_landed_in_order(spark, raw, tmp_path, configure):
+def test_a_sites_plain_csv_files_are_split_and_read_in_order(spark, raw, tmp_path, configure, capsys):
     configure("spark.sql.files.maxPartitionBytes", "20000")
     for name, rows in raw.tables.items():
         (tmp_path / name).mkdir()
         rows.orderBy("row_seq").drop("row_seq").toPandas().to_csv(tmp_path / name / f"{name}.csv", index=False)
-    assert cli.main(["run", "--root", f"{tmp_path}/lake", "--large-csv", str(tmp_path), "--stage", "ingest"]) == 0
+    assert cli.main(["run", "--root", f"{tmp_path}/lake", "--csv", str(tmp_path), "--stage", "ingest"]) == 0
+    assert json.loads(capsys.readouterr().out)["raw_rows"] == sum(rows.count() for rows in raw.tables.values())
 
-    landed = read_csv_extract(spark, Lake(spark, f"{tmp_path}/lake").latest_raw())["encounters"]
+    encounters = read_csv_extract(spark, str(tmp_path))["encounters"]
     expected = [tuple(cell or "" for cell in row[1:]) for row in sorted(raw["encounters"].collect())]
-    assert len(landed.inputFiles()) > 1
-    assert [row[1:] for row in sorted(landed.collect())] == expected
+    assert encounters.rdd.getNumPartitions() > 4
+    assert [row[1:] for row in sorted(encounters.collect())] == expected

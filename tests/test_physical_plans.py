@@ -5,8 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from cohortmill.extract import EVENT_TABLES
+from cohortmill.operators import quality as findings
+from cohortmill.operators.rules import Rule
+from cohortmill.plans import stages
 from cohortmill.queries import cohorts, curation, deliveries, estimates, faults, quality
+from cohortmill.queries.inputs import STUDY, new_run
+from cohortmill.sources.parquet import read_extract
 
 
 @pytest.fixture
@@ -56,12 +63,46 @@ def test_a_cohort_reads_each_table_once_and_only_the_columns_it_needs(plan_of, q
     assert "lot_number" not in plan
 
 
-@pytest.mark.parametrize("query", [curation.curate_encounters, quality.duplicate_records, deliveries.latest_run])
+@pytest.mark.parametrize(
+    "query", [curation.curate_encounters, quality.duplicate_records, quality.quality_by_site, deliveries.latest_run]
+)
 def test_copies_are_dropped_before_the_shuffle(plan_of, query):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(query))
 
 
-@pytest.mark.parametrize("query", [curation.curate_measurements, quality.quality_gate, faults.render_dates_by_site])
+@pytest.mark.parametrize(
+    "query", [curation.curate_measurements, quality.quality_gate, quality.quality_by_site, faults.render_dates_by_site]
+)
 def test_generated_methods_are_small_enough_for_the_jvm_to_compile(plan_of, query):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query, "codegen"))
     assert 0 < max(map(int, sizes)) < 8000
+
+
+def test_examples_are_limited_before_the_shuffle_when_every_row_is_flagged(spark, small_dir, plan_of):
+    raw = read_extract(spark, small_dir, ["encounters"])
+    found = findings.findings(raw, STUDY, [Rule("all", "clinical", "encounters", "", F.lit(True), example="row_seq")])
+    first_rows = [str(row.row_seq) for row in raw["encounters"].orderBy("row_seq").take(5)]
+    assert found.select("n_flagged", "examples").collect() == [(raw["encounters"].count(), first_rows)]
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan_of(lambda *_: found))
+    (with_rows,) = [step for step in shuffled if "row_seq" in step]
+    assert re.search("WindowGroupLimit.* 5, Partial", with_rows)
+
+
+def executed_plans(spark, action):
+    """The physical plans of the queries that `action` runs."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore()
+    earlier = history.executionsList()
+    last_id = earlier.last().executionId() if earlier.nonEmpty() else -1
+    action()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    found = (history.execution(n) for n in range(last_id + 1, history.executionsList().last().executionId() + 1))
+    return "\n".join(execution.get().physicalPlanDescription() for execution in found if execution.isDefined())
+
+
+@pytest.mark.parametrize("stage", [stages.validate, stages.transform], ids=lambda stage: stage.__name__)
+def test_a_stage_groups_the_patients_once_and_joins_each_event_table_once(spark, small_dir, plan_of, stage):
+    raw = read_extract(spark, small_dir)
+    plans = executed_plans(spark, lambda: stage(new_run(spark), raw))
+    assert len(re.findall(r"Left keys \[2\]: \[patient_id#\d+, _lane", plans)) == len(EVENT_TABLES)
+    assert len(re.findall(r"InsertIntoHadoopFsRelationCommand\n.*\nArguments: \S*/patient-", plans)) == 1
