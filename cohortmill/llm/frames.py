@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from cohortmill.functions import draws
 from cohortmill.functions.text import or_empty, quoted
 from cohortmill.operators.relational import with_costly_column
-from cohortmill.runtime import new_workspace
-from cohortmill.sources import files
 
 
 def text_of(name: str) -> Column:
@@ -38,17 +36,6 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return extended.withColumns({name: fields[name] for name in names}).drop(fields)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and keep them as Parquet in the shared folder, where they survive the loss of executors.
-
-    Unlike a checkpoint, the table is compressed, can be read column by column, and tells later joins its true size.
-    """
-    spark = rows.sparkSession
-    path = new_workspace(spark, label)
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(files.literal(path))
-
-
 def bounded_sample(rows: DataFrame, total: int, size: int, key: str) -> pa.Table:
     """At most `size` of the `total` rows, drawn by a hash of `key`, so the same however the rows are partitioned."""
     draw = draws.uniform(0, "sample", key)

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.llm.batches import offsets_of
-from cohortmill.llm.frames import store
-from cohortmill.runtime import small_table
+from cohortmill.runtime import small_table, store
 
 ORDER = 4
 SYMBOL_BITS = 16

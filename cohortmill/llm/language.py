@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from cohortmill.functions import draws
 from cohortmill.functions.text import quoted
 from cohortmill.llm.batches import batchwise, share, slices
-from cohortmill.llm.frames import store, text_of, with_fields, with_result
+from cohortmill.llm.frames import text_of, with_fields, with_result
 from cohortmill.llm.kneser_ney import CharacterModel, estimate, ngrams, symbol_table
-from cohortmill.runtime import small_table
+from cohortmill.runtime import small_table, store
 
 UNDETERMINED = "und"
 # At this many symbols, chance adds as much variance to a text's cross-entropy as topic and style do.

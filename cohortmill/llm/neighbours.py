@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.text import quoted
 from cohortmill.llm.batches import batchwise, offsets_of, share
-from cohortmill.llm.frames import bounded_sample, store
+from cohortmill.llm.frames import bounded_sample
 from cohortmill.llm.vector_scan import Block, Quantizer, scan
 from cohortmill.operators.relational import first_rows, keep_first
-from cohortmill.runtime import small_table
+from cohortmill.runtime import small_table, store
 
 # About this many rows of a list meet about this many queries in one call of the scan.
 BLOCK_ROWS = 2048

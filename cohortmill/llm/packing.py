@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.text import quoted
 from cohortmill.llm.batches import places_in, share, slices
-from cohortmill.llm.frames import ids_and_texts, store
+from cohortmill.llm.frames import ids_and_texts
 from cohortmill.llm.vocabulary import Tokens, Vocabulary
-from cohortmill.runtime import small_table
+from cohortmill.runtime import small_table, store
 
 _SLOTS = "length bigint, first_rank bigint, last_rank bigint, first_sequence bigint, per_sequence bigint, place bigint"
 

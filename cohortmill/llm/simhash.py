@@ -22,8 +22,9 @@ from xxhash import xxh64_intdigest
 from cohortmill.functions.text import quoted
 from cohortmill.llm.batches import batchwise, places_in, run_starts, spans, whole_groups
 from cohortmill.llm.components import EDGES, connected_components, stars
-from cohortmill.llm.frames import ids_and_texts, store, text_of
+from cohortmill.llm.frames import ids_and_texts, text_of
 from cohortmill.operators.relational import lookup
+from cohortmill.runtime import store
 
 SEED = 42
 BYTES = 8

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.llm.batches import batchwise, share
-from cohortmill.llm.frames import ids_and_texts, store
+from cohortmill.llm.frames import ids_and_texts
 from cohortmill.llm.vocabulary import Vocabulary
 from cohortmill.operators.relational import keep_first, lookup
-from cohortmill.runtime import small_table
+from cohortmill.runtime import small_table, store
 from cohortmill.sources import files
 
 CACHE_SCHEMA = "content_digest binary, n_tokens bigint, tokenizer_digest string"

@@ -24,9 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortmill.functions.text import quoted
 from cohortmill.llm.batches import SLICE_SIZE, slices
-from cohortmill.llm.frames import bounded_sample, store, text_of
+from cohortmill.llm.frames import bounded_sample, text_of
 from cohortmill.llm.warc_format import InvalidRecord, Record, dictionary_frame, read_records, serialize
 from cohortmill.operators.relational import lookup
+from cohortmill.runtime import store
 from cohortmill.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
