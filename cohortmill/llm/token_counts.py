@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortmill.llm.batches import batchwise, share
 from cohortmill.llm.frames import ids_and_texts
 from cohortmill.llm.vocabulary import Vocabulary
-from cohortmill.operators.relational import keep_first, lookup
+from cohortmill.operators.relational import lookup
 from cohortmill.runtime import small_table, store
 from cohortmill.sources import files
 
@@ -43,19 +43,15 @@ def count_tokens(
     texts = texts.withColumns({"content_digest": F.unhex(F.sha2("text", 256)), "holder": F.xxhash64("doc_id")})
     digests = store(texts.withColumn("n_bytes", F.octet_length("text").cast("long")).drop("text"), "digests")
 
-    # Stacking the two sides lets one aggregation both find the distinct contents and join them to the cache.
-    contents = store(
-        digests.select("content_digest", "holder")
-        .unionByName(read_cache(spark, cache, version), allowMissingColumns=True)
-        .groupBy("content_digest")
-        .agg(F.min("holder").alias("holder"), F.count("holder").alias("copies"), F.min("n_tokens").alias("n_tokens"))
-        .where(F.col("copies") > 0),
-        "contents",
-    )
-    is_cached = F.col("n_tokens").isNotNull()
-    counts = contents.where(is_cached).select("content_digest", "n_tokens", F.lit(True).alias("cached"))
-    if not contents.where(~is_cached).isEmpty():
-        fresh = store(_encode_misses(texts, contents.where(~is_cached), vocabulary), "counts")
+    # Each list is stored, so that Spark knows its size: while it is small, neither the cache nor the texts move.
+    contents = store(digests.groupBy("content_digest").agg(F.min("holder").alias("holder")), "contents")
+    known = read_cache(spark, cache, version).join(contents, "content_digest", "left_semi")
+    hits = store(_one_per_content(known), "hits")
+    misses = store(contents.join(hits, "content_digest", "left_anti"), "misses")
+
+    counts = hits.withColumn("cached", F.lit(True))
+    if not misses.isEmpty():
+        fresh = store(_encode(texts.join(misses, misses.columns, "left_semi"), vocabulary), "counts")
         fresh.withColumn("tokenizer_digest", F.lit(version)).write.parquet(cache, "append", "tokenizer_digest")
         counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
     counted = lookup(digests, counts, ["content_digest"], row_id="holder")
@@ -70,10 +66,11 @@ def read_cache(spark: SparkSession, cache: str, version: str) -> DataFrame:
     return entries.where(F.col("tokenizer_digest") == version).drop("tokenizer_digest")
 
 
-def _encode_misses(texts: DataFrame, misses: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The misses are stored so that Spark knows their size: while they are few, they go to the texts."""
+def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = share(texts.sparkSession, vocabulary)
-    key = ["content_digest", "holder"]
-    wanted = texts.join(store(misses.select(*key), "misses"), key, "left_semi")
-    n_tokens = batchwise(lambda batch: pa.array(shared.value.encode(batch).counts), F.col("text"), "bigint")
-    return keep_first(wanted.select("content_digest", n_tokens.alias("n_tokens")), ["content_digest"], "n_tokens")
+    n_tokens = batchwise(lambda batch: pa.array(shared.value.encode(batch).counts), "text", "bigint")
+    return _one_per_content(texts.select("content_digest", n_tokens.alias("n_tokens")))
+
+
+def _one_per_content(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
