@@ -10,8 +10,9 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ BOUNDARY = ord(" ")
 SUFFIXES = np.array([(1 << SYMBOL_BITS * order) - 1 for order in range(1, ORDER + 1)], np.uint64).view(np.int64)
 # Used where the training text has no n-grams that occur once, or none that occur twice, to estimate a discount from.
 DEFAULT_DISCOUNT = 0.75
+# Scoring takes some tens of bytes of memory for each n-gram, so a long text is worked off in parts.
+NGRAMS_AT_ONCE = 2_200_000
 
 
 class SortedTable(NamedTuple):
@@ -74,22 +77,25 @@ def symbol_table() -> np.ndarray:
     return table
 
 
-def ngrams(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each symbol of the texts, end to end, and the offsets of the texts in them.
+def ngrams(texts: pa.Array, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams that end at each symbol of the texts, a bounded number at a time, and the offsets of the texts there.
 
     Every text is preceded by a boundary, and by zeros before that.
     """
     closed = [text + " " for text in texts.to_pylist()]
-    stream = symbols[np.frombuffer("".join([" ", *closed]).encode("utf-32-le"), "<u4")]
+    points = np.frombuffer("".join([" ", *closed]).encode("utf-32-le"), "<u4")
+    stream = np.concatenate([symbols[points[at : at + NGRAMS_AT_ONCE]] for at in range(0, len(points), NGRAMS_AT_ONCE)])
     counts = (stream[1:] != BOUNDARY) | (stream[:-1] != BOUNDARY)
-    offsets = offsets_of(np.add.reduceat(counts, offsets_of(list(map(len, closed)))[:-1], dtype=np.int64))
+    bounds = offsets_of(list(map(len, closed)))
+    offsets = offsets_of([np.count_nonzero(counts[start:stop]) for start, stop in pairwise(bounds)])
     padded = np.concatenate([np.full(ORDER - 1, BOUNDARY, np.uint16), stream[1:][counts]])
-    grams = np.empty((offsets[-1], ORDER), "<u2")
-    for back in range(ORDER):
-        grams[:, back] = padded[ORDER - 1 - back : len(padded) - back]
-    for place in range(ORDER - 2):
-        grams[offsets[:-1][np.diff(offsets) > place] + place, place + 2 :] = 0
-    return grams.view("<i8").ravel(), offsets
+    for start in range(0, offsets[-1], NGRAMS_AT_ONCE):
+        stop = min(start + NGRAMS_AT_ONCE, offsets[-1])
+        grams = np.stack([padded[start + shift : stop + shift] for shift in reversed(range(ORDER))], axis=1)
+        for place in range(ORDER - 2):
+            early = offsets[:-1][np.diff(offsets) > place] + place
+            grams[early[(early >= start) & (early < stop)] - start, place + 2 :] = 0
+        yield grams.view(np.int64).ravel(), offsets.clip(start, stop) - start
 
 
 def estimate(counts: DataFrame, key: Sequence[str], max_ngrams: int) -> dict[tuple, CharacterModel]:

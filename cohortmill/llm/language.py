@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,6 @@ from cohortmill.runtime import small_table, store
 UNDETERMINED = "und"
 # At this many symbols, chance adds as much variance to a text's cross-entropy as topic and style do.
 NOISE_SYMBOLS = 200
-# Scoring takes some tens of bytes of memory for each byte of text.
-_SLICE_BYTES = 2 * 2**20
 _PREDICTION = "lang_pred string, score double, cross_entropy double, n_symbols bigint, rejected boolean"
 
 
@@ -35,13 +34,12 @@ class LanguageIdentifier:
     tolerance: float = np.inf
 
     def identify(self, texts: pa.Array) -> pa.Array:
-        grams, offsets = ngrams(texts, self.symbols)
-        n_symbols = np.diff(offsets)
+        bits, n_symbols = self._bits(texts)
         scored = (n_symbols > 0) & bool(self.models)
         names = np.full(len(texts), UNDETERMINED, object)
         score, entropy, rejected = np.zeros(len(texts)), np.zeros(len(texts)), n_symbols == 0
         if scored.any():
-            entropies = self._bits(grams, offsets[:-1][scored]) / n_symbols[scored]
+            entropies = bits[:, scored] / n_symbols[scored]
             best, entropy[scored] = entropies.argmin(0), entropies.min(0)
             names[scored] = np.array(list(self.models), object)[best]
             score[scored] = 1 / np.exp2((entropy[scored] - entropies) * np.sqrt(n_symbols[scored])).sum(0)
@@ -52,12 +50,17 @@ class LanguageIdentifier:
             ["lang_pred", "score", "cross_entropy", "n_symbols", "rejected"],
         )
 
-    def _bits(self, grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The bits that each language needs for each text. A model is asked once about each distinct n-gram."""
-        coded = pa.array(grams).dictionary_encode()
-        distinct, occurrences = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        costs = (-np.log2(model.probabilities(distinct)) for model in self.models.values())
-        return np.array([np.add.reduceat(bits[occurrences], starts) for bits in costs])
+    def _bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bits that each language needs for each text, and its symbols. Each distinct n-gram is looked up once."""
+        bits, n_symbols = np.zeros((len(self.models), len(texts))), np.zeros(len(texts), np.int64)
+        for grams, offsets in ngrams(texts, self.symbols):
+            coded, present = pa.array(grams).dictionary_encode(), np.diff(offsets) > 0
+            distinct, occurrences = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            n_symbols += np.diff(offsets)
+            for total, model in zip(bits, self.models.values()):
+                costs = -np.log2(model.probabilities(distinct))
+                total[present] += np.add.reduceat(costs[occurrences], offsets[:-1][present])
+        return bits, n_symbols
 
 
 def excess(cross_entropy, typical, n_symbols):
@@ -130,7 +133,7 @@ def _with_letters(text: str) -> Column:
 
 def _prediction(spark: SparkSession, identifier: LanguageIdentifier, text: str) -> Column:
     shared = share(spark, identifier)
-    return batchwise(lambda texts: shared.value.identify(texts), _with_letters(text), _PREDICTION, _SLICE_BYTES)
+    return batchwise(lambda texts: shared.value.identify(texts), _with_letters(text), _PREDICTION)
 
 
 def _count_ngrams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
@@ -142,8 +145,8 @@ def _count_ngrams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
             for label, aside in set(zip(batch["lang"].to_pylist(), batch["set_aside"].to_pylist())):
                 is_member = pc.and_(pc.equal(batch["lang"], label), pc.equal(batch["set_aside"], aside))
                 texts = batch["text"].filter(is_member)
-                for start, stop in slices(texts, _SLICE_BYTES):
-                    grams, n = pc.value_counts(ngrams(texts[start:stop], shared.value)[0]).flatten()
+                for found, _ in chain.from_iterable(ngrams(texts[a:b], shared.value) for a, b in slices(texts)):
+                    grams, n = pc.value_counts(found).flatten()
                     group = {"lang": pa.repeat(label, len(n)), "set_aside": pa.repeat(aside, len(n))}
                     yield pa.record_batch({**group, "gram": grams, "n": n})
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -113,13 +114,15 @@ def keep_clean(docs: DataFrame, rules: QualityRules = QualityRules(), text: str
 
 
 def repeated_words(words: list[bytes], window: int) -> int:
-    """How many of the words lie in a window that occurs more than once."""
-    windows = list(zip(*(words[shift:] for shift in range(window))))
-    occurrences = Counter(windows)
-    if len(occurrences) == len(windows):
+    """How many of the words lie in a window that occurs more than once. Windows are compared only if hashes agree."""
+    hashes = np.fromiter(map(hash, zip(*(islice(words, shift, None) for shift in range(window)))), np.int64)
+    ordered = np.sort(hashes)
+    if not len(recurring := ordered[1:][ordered[1:] == ordered[:-1]]):
         return 0
-    starts = [at for at, found in enumerate(windows) if occurrences[found] > 1]
-    return window + int(np.minimum(np.diff(starts), window).sum())
+    suspects = np.flatnonzero(np.isin(hashes, recurring, kind="sort")).tolist()
+    occurrences = Counter(b" ".join(words[at : at + window]) for at in suspects)
+    starts = [at for at in suspects if occurrences[b" ".join(words[at : at + window])] > 1]
+    return int(np.minimum(np.diff([*starts, len(words)]), window).sum())
 
 
 def _verdict(text: Column, rules: QualityRules) -> Column:

@@ -11,7 +11,7 @@ that near copies still crowd is cut into tiles of bounded size. No link is lost
 
 from __future__ import annotations
 
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,7 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     def of_text(content: bytes) -> np.ndarray:
         words = content.lower().split()
-        shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
+        shingles = map(b" ".join, zip(*(islice(words, at, None) for at in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
         ones = np.zeros(64, np.int64)
         for at in range(0, len(hashes), _SHINGLES_AT_ONCE):

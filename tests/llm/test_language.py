@@ -64,7 +64,7 @@ def test_a_bounded_model_is_still_a_distribution_and_ties_go_by_name(spark):
     trained = language.train(labelled(spark, [(prose(1, 900), "b"), (prose(1, 900), "a")]), max_ngrams=800)
     model = trained.models["a"]
     assert 0 < len(model.shares[-1].hashes) <= 50
-    for gram in kneser_ney.ngrams(pa.array(["lami zz"]), trained.symbols)[0]:
+    for gram in next(kneser_ney.ngrams(pa.array(["lami zz"]), trained.symbols))[0]:
         assert model.probabilities(gram & ~0xFFFF | np.arange(2**16)).sum() == pytest.approx(1)
     assert language.predict(documents(spark, ["lami"]), trained).select("lang_pred", "score").first() == ("a", 0.5)
 
@@ -94,6 +94,13 @@ def test_odd_texts_have_defined_results_whatever_their_neighbours(spark, identif
             assert (row.lang_pred, row.score, row.cross_entropy, row.rejected) == ("und", 0, None, True)
 
 
+def test_working_off_a_text_in_parts_changes_no_score(identifier, monkeypatch):
+    texts = pa.array(["a", "", "b c", prose(1, 40), "?", "de", prose(2, 9, "east")])
+    whole = identifier.identify(texts).to_pylist()
+    monkeypatch.setattr(kneser_ney, "NGRAMS_AT_ONCE", 3)
+    assert identifier.identify(texts).to_pylist() == [pytest.approx(result) for result in whole]
+
+
 def test_the_whole_text_decides_not_its_beginning(spark, identifier):
     text = prose(1, 1000, "north") + prose(2, 30_000, "east")
     assert language.predict(documents(spark, [text]), identifier).first().lang_pred == "east"
