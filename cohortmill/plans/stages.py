@@ -17,7 +17,7 @@ from cohortmill.operators.rules import rules_of
 from cohortmill.operators.schema import FAIL, PASS
 from cohortmill.plans.reports import TOTAL_EFFECT, headline_estimates
 from cohortmill.plans.run import Run
-from cohortmill.runtime import concurrently, for_each, materialize, small_table, store
+from cohortmill.runtime import concurrently, for_each, materialize, small_table, storing
 from cohortmill.sources import files
 
 log = logging.getLogger(__name__)
@@ -82,15 +82,15 @@ def transform(run: Run, raw: Extract) -> DataFrame:
     Each table is joined to the patients once. The two that have a second product are stored after that join.
     """
     judged = curate.judge(raw, run.study.standards)
-    stored = for_each(run.spark, ["encounters", "visual_acuity"], lambda name: store(judged[name], name))
-    judged = judged.with_tables(**stored)
-    folder, rows_in, n_orphans, n_nulled = concurrently(
-        run.spark,
-        lambda: run.lake.write_curated(curate.curate_judged(judged)),
-        lambda: _row_counts(raw),
-        lambda: quarantine(run, curate.orphans(judged["encounters"])).count(),
-        lambda: curate.implausible(judged["visual_acuity"]).count(),
-    )
+    with storing() as store:
+        stored = for_each(run.spark, ["encounters", "visual_acuity"], lambda name: store(judged[name], name))
+        folder, rows_in, n_orphans, n_nulled = concurrently(
+            run.spark,
+            lambda: run.lake.write_curated(curate.curate_judged(judged.with_tables(**stored))),
+            lambda: _row_counts(raw),
+            lambda: quarantine(run, curate.orphans(stored["encounters"])).count(),
+            lambda: curate.implausible(stored["visual_acuity"]).count(),
+        )
     tables = [
         {
             "table_name": name,

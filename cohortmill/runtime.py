@@ -73,10 +73,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Like `materialize`, but as Parquet: compressed, readable column by column, and of a size that joins can check."""
-    spark = rows.sparkSession
-    path = new_workspace(spark, label)
+    return _stored_at(rows, new_workspace(rows.sparkSession, label))
+
+
+@contextmanager
+def storing() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give a function like `store` whose tables, each in a new folder of its own, are removed when the block ends."""
+    with ExitStack() as cleanup:
+
+        def store_for_now(rows: DataFrame, label: str) -> DataFrame:
+            path = new_workspace(rows.sparkSession, label)
+            cleanup.callback(files.remove, rows.sparkSession, path)
+            return _stored_at(rows, path)
+
+        yield store_for_now
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(files.literal(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
 @contextmanager

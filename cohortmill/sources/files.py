@@ -74,6 +74,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by somebody else in the meantime")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller has just made."""
+    system, target = _resolve(spark, path)
+    system.delete(target, True)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 

@@ -157,7 +157,8 @@ def test_a_crashed_run_resumes_at_the_stage_that_broke_off(spark, lake, finished
     resumed = jobs.resume_study(spark, lake.root, "shaky")
     history = [(record.stage, record.attempt, record.status) for record in resumed.stored_records()]
     assert history == [("cohort", 1, "PASS"), ("analyze", 1, "ERROR"), ("analyze", 2, "PASS")]
-    assert resumed.finished[STAGES[-1]].details == approx(finished.finished[STAGES[-1]].details)
+    expected = {name: approx(value) for name, value in finished.finished[STAGES[-1]].details.items()}
+    assert resumed.finished[STAGES[-1]].details == expected
     assert spark.read.csv(f"{resumed.results}/table_one", header=True).count() == 2
 
 

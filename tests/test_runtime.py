@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from cohortmill.runtime import caching, concurrently, materialize, new_workspace, shared_folder
+from cohortmill.runtime import caching, concurrently, materialize, new_workspace, shared_folder, store, storing
+from cohortmill.sources import files
 
 
 def session_on(master, settings):
@@ -29,6 +30,14 @@ def test_materialised_rows_no_longer_need_their_source(spark, tmp_path):
     assert rows.count() == 2
 
 
+def test_tables_stored_for_a_block_go_with_it_and_no_others(spark):
+    kept = store(spark.range(3), "kept")
+    with storing() as store_for_now:
+        passing = store_for_now(spark.range(5), "passing")
+        assert passing.count() == 5
+    assert not files.exists(spark, passing.inputFiles()[0]) and kept.count() == 3
+
+
 def test_cached_frames_are_released_even_after_an_error(spark):
     rows = spark.range(7)
     with pytest.raises(ZeroDivisionError), caching() as cache:
