@@ -8,7 +8,7 @@ its text in one piece.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -52,29 +52,25 @@ def encode(
     ids. Every row gets a result, also one whose id is null or repeats. Other columns are ignored, and an empty table
     gives no rows.
     """
-    if leaf_chars < 1:
-        raise ValueError("leaf_chars must be at least 1")
-    texts, shared = ids_and_texts(docs, doc_id, text), share(docs.sparkSession, vocabulary)
     ids_type, to_arrow = ("binary", Tokens.packed) if packed else ("array<int>", Tokens.as_lists)
+    texts = ids_and_texts(docs, doc_id, text)
+    return _of_roots(texts, vocabulary, leaf_chars, lambda _, tokens: to_arrow(tokens), ids_type).toDF("doc_id", "ids")
 
-    def join_leaves(leaves):
-        leaves = leaves.sort_by("leaf")
-        parts = zip(*(leaves[name].to_pylist() for name in ("text", "ids", "starts")))
-        nodes = [Node(part, np.frombuffer(ids, "<i4"), np.frombuffer(starts, "<i4")) for part, ids, starts in parts]
-        ids = join_tree(shared.value.tokenizer, nodes).ids
-        root = to_arrow(Tokens(ids, offsets_of([len(ids)])))
-        return leaves.select(["doc_id", "copies"]).slice(0, 1).append_column("ids", root)
 
-    is_leaf = F.length("text") <= leaf_chars
-    leaf_ids = batchwise(lambda batch: to_arrow(shared.value.encode(batch)), F.col("text"), ids_type)
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    roots = (
-        _encoded_leaves(texts.where(~is_leaf), shared, leaf_chars)
-        .groupBy("doc_id", "digest")
-        .applyInArrow(join_leaves, f"doc_id {id_type}, copies bigint, ids {ids_type}")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
-    return texts.where(is_leaf).select("doc_id", leaf_ids.alias("ids")).union(roots.select("doc_id", "ids"))
+def round_trip(
+    docs: DataFrame,
+    vocabulary: JsonVocabulary,
+    leaf_chars: int = LEAF_CHARS,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """A packed `encode` and then `decode`, which shows what a vocabulary loses, in one Python worker per task."""
+
+    def both(loaded, tokens):
+        return pa.StructArray.from_arrays([tokens.packed(), loaded.decode(tokens)], ["ids", "decoded"])
+
+    texts, returns = ids_and_texts(docs, doc_id, text), "struct<ids binary, decoded string>"
+    return _of_roots(texts, vocabulary, leaf_chars, both, returns).select("doc_id", "root.*")
 
 
 def decode(rows: DataFrame, vocabulary: JsonVocabulary, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -148,6 +144,37 @@ def _shifted(starts: np.ndarray, by: int) -> np.ndarray:
     return np.where(starts == _INSIDE_WORD, starts, starts + int(by))
 
 
+def _of_roots(
+    texts: DataFrame,
+    vocabulary: JsonVocabulary,
+    leaf_chars: int,
+    finish: Callable[[JsonVocabulary, Tokens], pa.Array],
+    returns: str,
+) -> DataFrame:
+    """`doc_id`, and as `root` what `finish` makes of the ids of the whole text."""
+    if leaf_chars < 1:
+        raise ValueError("leaf_chars must be at least 1")
+    shared, id_type = share(texts.sparkSession, vocabulary), texts.schema["doc_id"].dataType.simpleString()
+
+    def join_leaves(leaves):
+        leaves = leaves.sort_by("leaf")
+        parts = zip(*(leaves[name].to_pylist() for name in ("text", "ids", "starts")))
+        nodes = [Node(part, np.frombuffer(ids, "<i4"), np.frombuffer(starts, "<i4")) for part, ids, starts in parts]
+        ids = join_tree(shared.value.tokenizer, nodes).ids
+        root = finish(shared.value, Tokens(ids, offsets_of([len(ids)])))
+        return leaves.select(["doc_id", "copies"]).slice(0, 1).append_column("root", root)
+
+    is_leaf = F.length("text") <= leaf_chars
+    of_leaf = batchwise(lambda batch: finish(shared.value, shared.value.encode(batch)), "text", returns)
+    trees = (
+        _encoded_leaves(texts.where(~is_leaf), shared, leaf_chars)
+        .groupBy("doc_id", "digest")
+        .applyInArrow(join_leaves, f"doc_id {id_type}, copies bigint, root {returns}")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
+    return texts.where(is_leaf).select("doc_id", of_leaf.alias("root")).union(trees.select("doc_id", "root"))
+
+
 def _encoded_leaves(texts: DataFrame, shared: Broadcast, leaf_chars: int) -> DataFrame:
     """One row per leaf, with its packed `ids` and `starts` and the number of `copies` of its row in the input."""
 
