@@ -1,13 +1,16 @@
 """BPE encoding by tree concatenation, so that a very long text is encoded by many tasks, and decoding.
 
 A long text is halved again and again, without regard to words, and the leaves are encoded in parallel. Going back up
-the tree, the tokens next to each cut may be wrong. A window around the cut is encoded again, and doubled until its
-outer parts repeat exactly what the two halves have there. Every node thus has the ids that the tokenizer would give
-its text in one piece.
+the tree, the tokens next to each cut may be wrong. A window around the cut is encoded again, and doubled until it
+repeats exactly what each half has over a stretch on its side.
+
+That is enough even inside a word of any length, since a row of tokens is the BPE encoding of its text if each two
+neighbours are that of theirs. Every node thus has the ids that the tokenizer would give its text in one piece.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from cohortmill.functions.text import quoted
 from cohortmill.llm.batches import batchwise, offsets_of, share, slices
@@ -24,18 +28,33 @@ from cohortmill.llm.frames import ids_and_texts
 from cohortmill.llm.vocabulary import JsonVocabulary, Tokens
 
 LEAF_CHARS = 32_768
-# Characters on either side of a cut that are encoded again at first.
-FIRST_REACH = 64
-
-_INSIDE_WORD = -1
+# At first the stretches that must agree are this many characters long, and this far from the cut and the window's ends.
+FIRST_REACH = 32
 
 
 class Node(NamedTuple):
-    """A text with its ids. For the first token of each word `starts` has its offset in the text, and otherwise -1."""
+    """A text, and for each of its tokens a row of the id, the offset in the text and whether it starts a word."""
 
     text: str
-    ids: np.ndarray
-    starts: np.ndarray
+    tokens: np.ndarray
+
+    @property
+    def ids(self) -> np.ndarray:
+        return self.tokens[:, 0].astype("<i4")
+
+    def between(self, start: int, stop: int) -> np.ndarray:
+        """The tokens that start in this range of the text."""
+        return self.tokens[slice(*np.searchsorted(self.tokens[:, 1], [start, stop]))]
+
+    def token_bytes(self) -> bytes:
+        """Column by column and with steps for offsets, which compresses several times better in a shuffle."""
+        ids, offsets, starts_word = self.tokens.T
+        return np.array([ids, 2 * np.diff(offsets, prepend=0) + starts_word], "<i4").tobytes()
+
+    @classmethod
+    def from_bytes(cls, text: str, token_bytes: bytes) -> Node:
+        ids, steps = np.frombuffer(token_bytes, "<i4").reshape(2, -1)
+        return cls(text, np.column_stack([ids, np.cumsum(steps // 2, dtype="<i4"), steps % 2]))
 
 
 def encode(
@@ -96,10 +115,9 @@ def halves(text: str, leaf_chars: int) -> Iterator[str]:
 
 def encode_node(tokenizer: Tokenizer, text: str) -> Node:
     encoding = tokenizer.encode(text, add_special_tokens=False)
-    starts = np.full(len(encoding), _INSIDE_WORD, "<i4")
-    firsts = np.flatnonzero(np.diff(encoding.word_ids, prepend=-1))
-    starts[firsts] = [encoding.token_to_chars(token)[0] for token in firsts.tolist()]
-    return Node(text, np.array(encoding.ids, "<i4"), starts)
+    offsets = np.maximum.accumulate([start for start, _ in encoding.offsets])
+    starts_word = np.diff(encoding.word_ids, prepend=-1) > 0
+    return Node(text, np.column_stack([encoding.ids, offsets, starts_word]).astype("<i4"))
 
 
 def join_tree(tokenizer: Tokenizer, nodes: Sequence[Node]) -> Node:
@@ -111,37 +129,32 @@ def join_tree(tokenizer: Tokenizer, nodes: Sequence[Node]) -> Node:
 
 
 def join(tokenizer: Tokenizer, left: Node, right: Node) -> Node:
-    """The node of two adjacent texts.
-
-    The window starts and stops between words, where the tokenizer carries nothing over. Its margins are the whole
-    words that lie more than half its reach from the cut. Once it holds all of a half, that side has no margin to check.
-    """
+    """The node of two adjacent texts. Once the window holds all of a half, that side has nothing to agree with."""
     text, cut = left.text + right.text, len(left.text)
-    ids, starts = np.concatenate([left.ids, right.ids]), np.concatenate([left.starts, _shifted(right.starts, cut)])
-    words = np.flatnonzero(starts != _INSIDE_WORD)
-    offsets = starts[words]
-    special = [len(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    reach = max(FIRST_REACH, 4 * max(special, default=0))
+    both = Node(text, np.concatenate([left.tokens, _shifted(right.tokens, cut)]))
+    reach = max([FIRST_REACH, *(2 * len(token.content) for token in tokenizer.get_added_tokens_decoder().values())])
     while True:
-        first, head_end = np.searchsorted(offsets, [cut - reach, cut - reach // 2], "right") - 1
-        tail_start, last = np.searchsorted(offsets, [cut + reach // 2, cut + reach])
-        first, last = min(first, head_end - 1), max(last, tail_start + 1)
-        begin, head = (offsets[first], slice(words[first], words[head_end])) if first > 0 else (0, slice(0, 0))
-        end, tail = len(text), slice(len(ids), len(ids))
-        if last < len(words):
-            end, tail = offsets[last], slice(words[tail_start], words[last])
-
-        window = encode_node(tokenizer, text[begin:end])
-        old, new = np.stack([ids, starts], axis=1), np.stack([window.ids, _shifted(window.starts, begin)], axis=1)
-        n_head, n_tail = len(old[head]), len(old[tail])
-        if np.array_equal(new[:n_head], old[head]) and np.array_equal(new[len(new) - n_tail :], old[tail]):
-            joined = np.concatenate([old[: head.start], new, old[tail.stop :]])
-            return Node(text, *np.ascontiguousarray(joined.T))
+        # Starting where a token does keeps the window in step with the left half in a text that repeats itself.
+        begin, end = int(both.between(0, cut - 3 * reach + 1)[-1:, 1].sum()), cut + 3 * reach
+        window = Node(text, _shifted(encode_node(tokenizer, text[begin:end]).tokens, begin))
+        start, stop = cut - reach if begin else 0, cut + reach if end < len(text) else end
+        if (not begin or _agree(window, both, start - reach, start)) and (
+            stop == end or _agree(window, both, stop, stop + reach)
+        ):
+            parts = both.between(0, start), window.between(start, stop), both.between(stop, len(text) + 1)
+            return Node(text, np.concatenate(parts))
         reach *= 2
 
 
-def _shifted(starts: np.ndarray, by: int) -> np.ndarray:
-    return np.where(starts == _INSIDE_WORD, starts, starts + int(by))
+def _agree(one: Node, other: Node, start: int, stop: int) -> bool:
+    """A stretch of only white space and combining marks proves nothing, as normalisers treat such runs as a whole."""
+    tokens = one.between(start, stop)
+    is_solid = any(not (letter.isspace() or unicodedata.category(letter)[0] == "M") for letter in one.text[start:stop])
+    return is_solid and len(tokens) > 1 and np.array_equal(tokens, other.between(start, stop))
+
+
+def _shifted(tokens: np.ndarray, by: int) -> np.ndarray:
+    return tokens + np.array([0, by, 0], "<i4")
 
 
 def _of_roots(
@@ -152,15 +165,14 @@ def _of_roots(
     returns: str,
 ) -> DataFrame:
     """`doc_id`, and as `root` what `finish` makes of the ids of the whole text."""
-    if leaf_chars < 1:
-        raise ValueError("leaf_chars must be at least 1")
+    if leaf_chars < 1 or not isinstance(vocabulary.tokenizer.model, BPE):
+        raise ValueError("tree concatenation needs a BPE vocabulary and leaves of at least one character")
     shared, id_type = share(texts.sparkSession, vocabulary), texts.schema["doc_id"].dataType.simpleString()
 
     def join_leaves(leaves):
         leaves = leaves.sort_by("leaf")
-        parts = zip(*(leaves[name].to_pylist() for name in ("text", "ids", "starts")))
-        nodes = [Node(part, np.frombuffer(ids, "<i4"), np.frombuffer(starts, "<i4")) for part, ids, starts in parts]
-        ids = join_tree(shared.value.tokenizer, nodes).ids
+        parts = zip(*(leaves[name].to_pylist() for name in ("text", "tokens")))
+        ids = join_tree(shared.value.tokenizer, [Node.from_bytes(*part) for part in parts]).ids
         root = finish(shared.value, Tokens(ids, offsets_of([len(ids)])))
         return leaves.select(["doc_id", "copies"]).slice(0, 1).append_column("root", root)
 
@@ -176,7 +188,7 @@ def _of_roots(
 
 
 def _encoded_leaves(texts: DataFrame, shared: Broadcast, leaf_chars: int) -> DataFrame:
-    """One row per leaf, with its packed `ids` and `starts` and the number of `copies` of its row in the input."""
+    """One row per leaf, with its `tokens` and the number of `copies` of its row in the input."""
 
     def cut(batches):
         for batch in batches:
@@ -190,11 +202,10 @@ def _encoded_leaves(texts: DataFrame, shared: Broadcast, leaf_chars: int) -> Dat
             for start, stop in slices(batch["text"]):
                 leaves = batch[start:stop]
                 nodes = [encode_node(shared.value.tokenizer, leaf) for leaf in leaves["text"].to_pylist()]
-                leaves = leaves.append_column("ids", pa.array([node.ids.tobytes() for node in nodes]))
-                yield leaves.append_column("starts", pa.array([node.starts.tobytes() for node in nodes]))
+                yield leaves.append_column("tokens", pa.array([node.token_bytes() for node in nodes]))
 
     columns = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, digest string, leaf bigint, text string"
     leaves = texts.withColumn("digest", F.sha2("text", 256)).mapInArrow(cut, columns)
     # This shuffle deals the leaves of one text out to many tasks, and sends those of a repeated row only once.
     dealt = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
-    return dealt.mapInArrow(encode_leaves, f"{columns}, copies bigint, ids binary, starts binary")
+    return dealt.mapInArrow(encode_leaves, f"{columns}, copies bigint, tokens binary")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,21 +50,19 @@ def test_leaves_of_one_character_are_joined(name):
         assert joined(name, text, 1)[0] == library_ids(name, text)
 
 
-def test_windows_stay_small_in_prose_and_grow_over_a_long_word():
-    ids, windows = joined(WORD_VOCABULARY, prose(5, 3000), 2000)
-    assert ids == library_ids(WORD_VOCABULARY, prose(5, 3000))
-    assert len(windows) == 15 and max(windows) < 200
-
-    text = f"{prose(6, 300)} {'ab' * 700} {prose(7, 300)}"
-    ids, windows = joined(WORD_VOCABULARY, text, 3000)
-    assert ids == library_ids(WORD_VOCABULARY, text)
-    assert 1400 < max(windows) < 2000
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, WORD_VOCABULARY])
+@pytest.mark.parametrize("alphabet", ["the quick, ", "acgt", "aeénrst", "漢字かなの", "=-*'."])
+def test_windows_stay_small_even_in_one_endless_word(name, alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=16_000))
+    ids, windows = joined(name, text, 1000)
+    assert ids == library_ids(name, text)
+    assert len(windows) >= 15 and sum(windows) < len(text) / 3
 
 
 def test_a_window_is_doubled_until_its_margins_agree():
     left, right = (bpe.encode_node(library(WORD_VOCABULARY), prose(seed, 400)) for seed in (1, 2))
     # Deliberately corrupted: the right half is wrong well beyond the first window.
-    right.ids[:40] = 7
+    right.tokens[:40, 0] = 7
     recording = Recording(library(WORD_VOCABULARY))
     assert bpe.join(recording, left, right).ids.tolist() == library_ids(WORD_VOCABULARY, left.text + right.text)
     assert len(recording.lengths) > 1 and recording.lengths == sorted(recording.lengths)
