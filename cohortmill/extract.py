@@ -12,6 +12,8 @@ from cohortmill.runtime import small_table
 
 # Position of a raw row in its export. Spark has no row order, so "first" always means the lowest value here.
 ROW_SEQ = "row_seq"
+# A raw table that several stages read may carry its date already parsed. Neither is a column of the export.
+STAGED_DATE = "_staged_date"
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,8 @@ class Extract:
             return self.headers
         if self.scope:
             raise ValueError("an extract with a scope needs its headers")
-        rows = [(name, [c for c in table.columns if c != ROW_SEQ]) for name, table in self.tables.items()]
+        ours = (ROW_SEQ, STAGED_DATE)
+        rows = [(name, [c for c in table.columns if c not in ours]) for name, table in self.tables.items()]
         return small_table(self.spark, rows, "table_name string, column_names array<string>")
 
     def with_required_columns(self) -> Extract:

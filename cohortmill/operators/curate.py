@@ -22,11 +22,16 @@ def registered_ids(raw: Extract) -> DataFrame:
     return fill_empty_cells(raw["patients"].select(*raw.patient_key)).distinct()
 
 
+def stored_ids(raw: Extract) -> DataFrame:
+    """The `registered_ids`, worked out once for several tables."""
+    return store(registered_ids(raw), "patient-ids")
+
+
 def judged_rows(raw: Extract, table: str, standards: Standards, ids: DataFrame | None = None) -> DataFrame:
     """Every raw row, typed and marked with what decides its fate. This is an event table's only join to the patients.
 
     `usable`, `orphans` and `implausible` pick from the result. Tables that are curated together can share `ids`, the
-    result of `registered_ids`.
+    result of `stored_ids`.
     """
     if table == "patients":
         return standardize(raw[table], table, standards)
@@ -72,20 +77,11 @@ def curate_table(raw: Extract, table: str, standards: Standards) -> DataFrame:
     return first_records(judged_rows(raw, table, standards), table, raw.scope)
 
 
-def judge(raw: Extract, standards: Standards) -> Extract:
-    """The `judged_rows` of every table, against patient ids that are worked out once."""
-    ids = store(registered_ids(raw), "patient-ids")
-    return Extract({name: judged_rows(raw, name, standards, ids) for name in raw.tables}, raw.scope)
-
-
-def curate_judged(judged: Extract) -> Extract:
-    """The `first_records` of every table in the result of `judge`."""
-    return Extract({name: first_records(judged[name], name, judged.scope) for name in judged.tables}, judged.scope)
-
-
 def curate(raw: Extract, standards: Standards) -> Extract:
     """Curate every table of the extract."""
-    return curate_judged(judge(raw, standards))
+    ids = stored_ids(raw)
+    tables = {name: first_records(judged_rows(raw, name, standards, ids), name, raw.scope) for name in raw.tables}
+    return Extract(tables, raw.scope)
 
 
 def curate_for_cohort(raw: Extract, standards: Standards) -> Extract:

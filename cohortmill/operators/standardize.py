@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.extract import ROW_SEQ, TABLES, Extract
+from cohortmill.extract import ROW_SEQ, STAGED_DATE, TABLES, Extract
 from cohortmill.functions import acuity, codes, dates, text
 from cohortmill.operators.relational import union_all, with_costly_column
 from cohortmill.study import Standards
@@ -19,9 +19,16 @@ def fill_empty_cells(rows: DataFrame) -> DataFrame:
 
 def with_parsed_date(rows: DataFrame, table: str, standards: Standards, name: str = "parsed_date") -> DataFrame:
     """Add the table's date column as a date, null where no accepted format reads it."""
+    if STAGED_DATE in rows.columns:
+        return rows.withColumn(name, F.col(STAGED_DATE)).drop(STAGED_DATE)
     return with_costly_column(rows, name, dates.parse_date(TABLES[table].date_column, standards.date_formats))
 
 
+def with_staged_date(raw: DataFrame, table: str, standards: Standards) -> DataFrame:
+    """Parse the dates of a raw table, if it has them, ahead of storing it, so that no later step has to."""
+    return with_parsed_date(raw, table, standards, STAGED_DATE) if TABLES[table].date_column in raw.columns else raw
+
+
 def with_logmar(measurements: DataFrame) -> DataFrame:
     """Add `logmar`, with no check of its range."""
     return with_costly_column(measurements, "logmar", acuity.logmar("va_snellen"))

@@ -81,15 +81,21 @@ def transform(run: Run, raw: Extract) -> DataFrame:
 
     Each table is joined to the patients once. The two that have a second product are stored after that join.
     """
-    judged = curate.judge(raw, run.study.standards)
+    ids, judged = curate.stored_ids(raw), {}
     with storing() as store:
-        stored = for_each(run.spark, ["encounters", "visual_acuity"], lambda name: store(judged[name], name))
-        folder, rows_in, n_orphans, n_nulled = concurrently(
+
+        def curated(name: str) -> DataFrame:
+            rows = curate.judged_rows(raw, name, run.study.standards, ids)
+            judged[name] = store(rows, name) if name in ("encounters", "visual_acuity") else rows
+            return curate.first_records(judged[name], name)
+
+        folder = run.lake.build_curated(raw.tables, curated)
+        rows_in, written, n_orphans, n_nulled = concurrently(
             run.spark,
-            lambda: run.lake.write_curated(curate.curate_judged(judged.with_tables(**stored))),
             lambda: _row_counts(raw),
-            lambda: quarantine(run, curate.orphans(stored["encounters"])).count(),
-            lambda: curate.implausible(stored["visual_acuity"]).count(),
+            lambda: _row_and_site_counts(run.lake.read_curated(raw.tables, folder)),
+            lambda: quarantine(run, curate.orphans(judged["encounters"])),
+            lambda: curate.implausible(judged["visual_acuity"]).count(),
         )
     tables = [
         {
@@ -101,7 +107,7 @@ def transform(run: Run, raw: Extract) -> DataFrame:
             "quarantined_orphans": n_orphans if name == "encounters" else None,
             "nulled_implausible": n_nulled if name == "visual_acuity" else None,
         }
-        for name, (rows_out, n_sites) in _row_and_site_counts(run.lake.read_curated(raw.tables, folder)).items()
+        for name, (rows_out, n_sites) in written.items()
     ]
     files.write_json(run.spark, f"{run.metadata}/transform_statistics.json", tables)
     row_counts = {table["table_name"]: {"in": table["rows_in"], "out": table["rows_out"]} for table in tables}
@@ -114,12 +120,14 @@ def store_curated(run: Run, raw: Extract) -> str:
     return run.lake.write_curated(curate.curate(raw, run.study.standards))
 
 
-def quarantine(run: Run, orphans: DataFrame) -> DataFrame:
-    """Set aside the encounters of unknown patients, so that their sites can be asked. If none, nothing is written."""
-    orphans = materialize(orphans)
-    if not orphans.isEmpty():
+def quarantine(run: Run, orphans: DataFrame) -> int:
+    """Set aside the encounters of unknown patients, so that their sites can be asked, and return their number.
+
+    If there are none, nothing is written. They are read twice, so they should be stored or materialised.
+    """
+    if n_orphans := orphans.count():
         run.write_metadata("quarantined_encounters", orphans)
-    return orphans
+    return n_orphans
 
 
 def build_cohort(run: Run, curated: Extract) -> DataFrame:

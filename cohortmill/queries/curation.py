@@ -12,6 +12,7 @@ from cohortmill.operators.curate import curate_table, orphan_rows
 from cohortmill.operators.standardize import all_dates, with_logmar
 from cohortmill.plans import stages
 from cohortmill.queries.inputs import STUDY, new_run
+from cohortmill.runtime import materialize
 from cohortmill.sources.parquet import read_extract, read_table
 
 
@@ -75,7 +76,9 @@ def curate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encounters of unknown patients, which are also stored as CSV for their sites to look into."""
     raw = read_extract(spark, data_dir, ["patients", "encounters"])
-    return stages.quarantine(new_run(spark), orphan_rows(raw, "encounters", STUDY.standards))
+    orphans = materialize(orphan_rows(raw, "encounters", STUDY.standards))
+    stages.quarantine(new_run(spark), orphans)
+    return orphans
 
 
 def _curated(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -99,10 +99,17 @@ class Lake:
 
     def write_curated(self, curated: Extract) -> str:
         """Replace the curated layer. Readers see all the old tables or all the new ones."""
+        return self.build_curated(curated.tables, curated.tables.get)
+
+    def build_curated(self, tables: Iterable[str], build: Callable[[str], DataFrame]) -> str:
+        """Like `write_curated`, for tables that take jobs of their own to build. None waits for another."""
         with self.curated.new_version() as folder:
-            for_each(self.spark, curated.tables, lambda name: write_by_site(curated[name], f"{folder}/{name}"))
-            schemas = {name: rows.schema.jsonValue() for name, rows in curated.tables.items()}
-            files.write_json(self.spark, f"{folder}/_schemas.json", schemas)
+
+            def write(name: str) -> dict:
+                write_by_site(rows := build(name), f"{folder}/{name}")
+                return rows.schema.jsonValue()
+
+            files.write_json(self.spark, f"{folder}/_schemas.json", for_each(self.spark, tables, write))
         return folder
 
     def read_curated(
