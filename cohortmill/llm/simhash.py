@@ -15,7 +15,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -23,7 +23,7 @@ from cohortmill.functions.text import quoted
 from cohortmill.llm.batches import batchwise, places_in, run_starts, spans, whole_groups
 from cohortmill.llm.components import EDGES, connected_components, stars
 from cohortmill.llm.frames import ids_and_texts, text_of
-from cohortmill.operators.relational import lookup
+from cohortmill.operators.relational import keep_first, lookup
 from cohortmill.runtime import store
 
 SEED = 42
@@ -81,12 +81,16 @@ def drop_near_duplicates(
     Documents are dropped by their id, so one without an id stays. Of rows equal in id and text, one stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text)
+    is_redundant = F.count_if(F.col("doc_id") != F.col("component_id")) > 0
+    by_id = groups.groupBy("doc_id").agg(is_redundant.alias("redundant"), F.count("*").alias("n_rows"))
     # Stored, the list has a known size: while it is small it is sent to the documents, which then need not move.
-    redundant = store(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "redundant")
+    listed = store(by_id.where("redundant OR n_rows > 1"), "redundant")
+
     identity = F.col(quoted(doc_id)).alias("doc_id"), F.xxhash64(text_of(text)).alias("content")
-    rows = docs.select(F.struct("*").alias("row"), *identity)
-    copy = F.row_number().over(Window.partitionBy("doc_id", "content").orderBy("content"))
-    return rows.join(redundant, "doc_id", "left_anti").withColumn("copy", copy).where("copy = 1").select("row.*")
+    kept = docs.select(F.struct("*").alias("row"), *identity).join(listed.where("redundant"), "doc_id", "left_anti")
+    if not listed.where("NOT redundant").isEmpty():
+        kept = keep_first(kept, ["doc_id", "content"], "content")
+    return kept.select("row.*")
 
 
 def group_fingerprints(signed: DataFrame, max_distance: int) -> DataFrame:
