@@ -6,11 +6,12 @@ reach the guaranteed minimum are kept, and their distance is verified.
 
 One index for the corpus would have only 2,048 lists, each a 256th of it. So the index is sharded on the values at three
 positions, chosen so that any pair that can reach the minimum meets in some shard. Copies enter it once, and a shard
-that near copies still crowd is cut into tiles of bounded size. No link is lost either way.
+that near copies crowd beyond chance is cut into tiles of about an ordinary shard's size. No link is lost either way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -29,12 +30,12 @@ from cohortmill.runtime import store
 SEED = 42
 BYTES = 8
 SHARD_BYTES = 3
-# A shard of more than twice this many fingerprints is dealt into parts of about this size; a tile is two parts.
-PART_SIZE = 256
+# A shard of more than two parts is dealt into parts of at least about this many fingerprints; a tile is two parts.
+MIN_PART_SIZE = 256
 
 _SHINGLES_AT_ONCE = 2**16
 _POSTINGS_AT_ONCE = 2**17
-_PAIRS_AT_ONCE = 2**19
+_MEETINGS_AT_ONCE = 2**20
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -110,11 +111,11 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Edges that connect distinct fingerprints exactly as all their pairs within `max_distance` bits would."""
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"max_distance must be from 0 to {BYTES - 1}, or no shared byte is guaranteed")
-    shard = ["mask", "key"]
-    postings = distinct.withColumn("mask", F.explode(F.lit(shard_masks(BYTES - max_distance))))
+    shard, masks = ["mask", "key"], shard_masks(BYTES - max_distance)
+    postings = distinct.withColumn("mask", F.explode(F.lit(masks)))
     postings = postings.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
-    parts = F.ceil(F.count("*") / PART_SIZE).alias("parts")
+    parts = F.ceil(F.count("*") / part_size(distinct.count(), masks)).alias("parts")
     crowded = store(postings.groupBy(*shard).agg(parts).where("parts > 2"), "crowded")
     own = F.pmod(F.xxhash64("fingerprint"), "parts")
     others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own)
@@ -125,15 +126,13 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
 
     def link_tiles(batches):
         for table in whole_groups(batches, [*shard, "tile"], _POSTINGS_AT_ONCE):
-            masks, keys, tile, values = (column.to_numpy() for column in table.columns)
-            bounds = np.append(run_starts(masks, keys, tile), len(values))
-            starts, sizes = bounds[:-1], np.diff(bounds)
-            starts, sizes = starts[sizes > 1], sizes[sizes > 1]
-            for first, stop in spans(sizes**2, _PAIRS_AT_ONCE):
-                start = np.repeat(starts[first:stop], sizes[first:stop])
-                rows = start + places_in(sizes[first:stop])
-                nodes, roots = stars(*close_pairs(values[rows], masks[rows], start, max_distance))
-                yield pa.record_batch({"node": nodes, "root": roots})
+            mask, key, tile, values = (column.to_numpy() for column in table.columns)
+            starts = run_starts(mask, key, tile)
+            tile_of_row = np.repeat(starts, np.diff(starts, append=len(values)))
+            nodes = roots = np.empty(0, np.int64)
+            for one, other in close_pairs(values, mask, tile_of_row, max_distance):
+                nodes, roots = stars(np.append(nodes, one), np.append(roots, other))
+            yield pa.record_batch({"node": nodes, "root": roots})
 
     return tiled.repartition(*shard, "tile").sortWithinPartitions(*shard, "tile").mapInArrow(link_tiles, EDGES)
 
@@ -150,27 +149,44 @@ def shard_masks(min_shared: int) -> np.ndarray:
     return np.array([sum(0xFF << 8 * at for at in positions) for positions in chosen], np.uint64).view(np.int64)
 
 
+def part_size(n_fingerprints: int, masks: np.ndarray) -> int:
+    """No less than the average shard, so that however large the corpus, only unusual shards repeat their postings."""
+    return max(MIN_PART_SIZE, n_fingerprints >> int(_set_bits(masks).min()))
+
+
 def close_pairs(
     values: np.ndarray, masks: np.ndarray, tiles: np.ndarray, max_distance: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of fingerprints in the same tile that differ in at most `max_distance` bits.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of fingerprints in the same tile that differ in at most `max_distance` bits, some at a time.
 
-    The bytes under a tile's mask are shared by all its members. Each of the other positions gets posting lists.
+    The bytes under a tile's mask are shared by all its members. Each of the other positions gets posting lists. A pair
+    is tallied with its later row, so a few rows at a time give whole tallies and memory never grows with the pairs.
     """
-    meetings = []
-    for shift in range(0, 8 * BYTES, 8):
-        rows = np.flatnonzero(masks >> shift & 0xFF == 0)
-        lists = tiles[rows] << 8 | values[rows] >> shift & 0xFF
-        order = np.argsort(lists, kind="stable")
-        rows, n_before = rows[order], places_in(np.diff(run_starts(lists[order]), append=len(rows)))
-        later = np.repeat(np.arange(len(rows)), n_before)
-        meetings.append(rows[later - 1 - places_in(n_before)] * len(values) + rows[later])
-    pairs, tally = np.unique(np.concatenate(meetings), return_counts=True)
-    one, other = np.divmod(pairs, len(values))
-    is_candidate = tally + _set_bits(masks[one]) // 8 >= BYTES - max_distance
-    one, other = values[one[is_candidate]], values[other[is_candidate]]
-    is_close = _set_bits(one ^ other) <= max_distance
-    return one[is_close], other[is_close]
+    index = [_posting_lists(values, masks, tiles, shift) for shift in range(0, 8 * BYTES, 8)]
+    for start, stop in spans(sum(n_before for *_, n_before in index), _MEETINGS_AT_ONCE):
+        meetings = []
+        for members, first, n_before in index:
+            later = np.repeat(np.arange(start, stop), n_before[start:stop])
+            meetings.append(members[first[later] + places_in(n_before[start:stop])] * len(values) + later)
+        pairs, tally = np.unique(np.concatenate(meetings), return_counts=True)
+        one, other = np.divmod(pairs, len(values))
+        is_candidate = tally + _set_bits(masks[one]) // 8 >= BYTES - max_distance
+        one, other = values[one[is_candidate]], values[other[is_candidate]]
+        is_close = _set_bits(one ^ other) <= max_distance
+        yield one[is_close], other[is_close]
+
+
+def _posting_lists(
+    values: np.ndarray, masks: np.ndarray, tiles: np.ndarray, shift: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lists of one position end to end, and for each row where its list starts and how many precede it there."""
+    rows = np.flatnonzero(masks >> shift & 0xFF == 0)
+    lists = tiles[rows] << 8 | values[rows] >> shift & 0xFF
+    order = np.argsort(lists, kind="stable")
+    members, (first, n_before) = rows[order], np.zeros((2, len(values)), np.int64)
+    n_before[members] = places_in(np.diff(run_starts(lists[order]), append=len(rows)))
+    first[members] = np.arange(len(rows)) - n_before[members]
+    return members, first, n_before
 
 
 def _set_bits(values: np.ndarray) -> np.ndarray:

@@ -44,13 +44,22 @@ def test_every_pair_that_can_link_meets_in_a_shard(max_distance):
         assert any(not mask & sum(0xFF << 8 * at for at in differing) for mask in masks)
 
 
-def test_the_index_finds_exactly_the_close_pairs_of_a_tile():
+@pytest.mark.parametrize("n_fingerprints", [0, 10**6, 10**10, 10**12])
+def test_chance_alone_crowds_no_shard_at_any_size(n_fingerprints):
+    sizes = np.random.default_rng(0).poisson(n_fingerprints / 2**24, 10**6)
+    assert sizes.max() <= 2 * simhash.part_size(n_fingerprints, simhash.shard_masks(5))
+
+
+@pytest.mark.parametrize("at_once", [1, 500, 2**20])
+def test_the_index_finds_exactly_the_close_pairs_of_a_tile(monkeypatch, at_once):
+    monkeypatch.setattr(simhash, "_MEETINGS_AT_ONCE", at_once)
     draw = random.Random(1)
     values = sorted({sum(1 << bit for bit in draw.sample(range(24, 64), 3)) for _ in range(300)})
     masks, tiles = np.full(len(values), 0xFFFFFF), np.zeros(len(values), int)
     found = simhash.close_pairs(np.array(values, np.uint64).view(np.int64), masks, tiles, 3)
     expected = {(signed(a), signed(b)) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 3}
-    assert expected and set(zip(*(side.tolist() for side in found))) == expected
+    pairs = [pair for one, other in found for pair in zip(one.tolist(), other.tolist())]
+    assert expected and sorted(pairs) == sorted(expected)
 
 
 def test_odd_and_nearly_equal_texts_are_grouped_as_by_brute_force(spark):
@@ -70,7 +79,7 @@ def test_a_short_text_has_the_hash_that_spark_gives_it(spark):
 
 @pytest.mark.parametrize("max_distance", [1, 3])
 def test_crowded_shards_copies_and_chains_lose_no_link(spark, monkeypatch, without_broadcasts, max_distance):
-    monkeypatch.setattr(simhash, "PART_SIZE", 16)
+    monkeypatch.setattr(simhash, "MIN_PART_SIZE", 16)
     draw = random.Random(2)
     centre, chain = draw.getrandbits(64), [draw.getrandbits(64)]
     crowd = [centre ^ sum(1 << bit for bit in draw.sample(range(30), draw.randint(1, 6))) for _ in range(400)]
