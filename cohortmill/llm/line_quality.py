@@ -1,29 +1,29 @@
 """Line-first cleaning: judge every line, remove those that fail, and reject a document that loses too much.
 
-Words lie between ASCII white space and lines between line feeds. Every measure covers the whole text.
+Words lie between ASCII white space and lines between line feeds. Every measure covers the whole text. A task judges
+all lines of a slice of documents at once, with RE2 patterns, whose time is linear in the text. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from cohortmill.llm.batches import batchwise
-from cohortmill.llm.frames import once, text_of, with_fields, with_result
+from cohortmill.llm.batches import batchwise, binary_array, offsets_of
+from cohortmill.llm.frames import text_of, with_fields, with_result
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 # The end of a sentence or of a lead-in: Latin marks before a space or the line's end, those of other scripts anywhere.
-SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|\z)|:\s*\z|[。！？؟۔।።]"""
+SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:[[:space:]]|\z)|:[[:space:]]*\z|[。！？؟۔।።]"""
 # What stands between the items of a menu or a breadcrumb trail.
-SEPARATOR = r"\s[|»›·•>](?=\s)"
+SEPARATOR = r"[[:space:]][|»›·•>][[:space:]]"
 
 # Labels of links and buttons, which are navigation when they fill a line.
 NAVIGATION_LABELS = (
@@ -56,7 +56,13 @@ BOILERPLATE_PHRASES = (
     "we use cookies",
 )
 
-_WORD_COUNTS = pa.struct({"n_words": pa.int64(), "word_chars": pa.int64(), "n_repeat_words": pa.int64()})
+_VERDICT = """
+    n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean,
+    removed_lines struct<navigation bigint, boilerplate bigint, punctuation bigint>, removed_chars bigint,
+    clean_text string, kept boolean
+"""
+# An odd number, 2**64 over the golden ratio.
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -75,16 +81,15 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
 
-    def line_failures(self, line: Column) -> dict[str, Column]:
-        """Whether a line fails each rule, in the order in which they are tried."""
-        chars, separators = F.length(line), _count(line, SEPARATOR)
-        is_menu = separators >= F.greatest(F.lit(2), chars / self.max_menu_item_chars - 1)
+    def line_failures(self, lines: pa.Array, chars: np.ndarray, symbols: np.ndarray) -> dict[str, np.ndarray]:
+        """Which lines, of so many characters and symbols, fail each rule, in the order in which the rules are tried."""
+        is_menu = _count(lines, SEPARATOR) >= np.maximum(2, chars / self.max_menu_item_chars - 1)
         return {
-            "navigation": is_menu | line.rlike(rf"\A\P{{L}}*+{_any_of(self.navigation_labels)}\P{{L}}*+\z"),
-            "boilerplate": (chars <= self.max_boilerplate_chars) & line.rlike(_any_of(self.boilerplate_phrases)),
-            "punctuation": ~line.rlike(SENTENCE_END)
-            | (_count(line, SYMBOL) * 100 > chars.cast("long") * self.max_symbol_percent)
-            | (_count(line, "[!?][!?]+") > self.max_exclamation_runs),
+            "navigation": is_menu | _has(lines, rf"\A\P{{L}}*{_any_of(self.navigation_labels)}\P{{L}}*\z"),
+            "boilerplate": (chars <= self.max_boilerplate_chars) & _has(lines, _any_of(self.boilerplate_phrases)),
+            "punctuation": ~_has(lines, SENTENCE_END)
+            | (symbols * 100 > chars * self.max_symbol_percent)
+            | (_count(lines, "[!?][!?]+") > self.max_exclamation_runs),
         }
 
 
@@ -113,68 +118,104 @@ def keep_clean(docs: DataFrame, rules: QualityRules = QualityRules(), text: str
     return judged.where(verdict["kept"]).withColumn(text, verdict["clean_text"]).drop(verdict)
 
 
-def repeated_words(words: list[bytes], window: int) -> int:
-    """How many of the words lie in a window that occurs more than once. Windows are compared only if hashes agree."""
-    hashes = np.fromiter(map(hash, zip(*(islice(words, shift, None) for shift in range(window)))), np.int64)
+def _verdict(text: Column, rules: QualityRules) -> Column:
+    return batchwise(lambda texts: _judge(texts, rules), text, _VERDICT)
+
+
+def _judge(texts: pa.Array, rules: QualityRules) -> pa.Array:
+    lines, owners = _parts(pc.split_pattern(texts, "\n"))
+    chars, symbols, has_word = _length(lines), _count(lines, SYMBOL), _has(lines, WORD_CHARACTER)
+
+    def per_text(values):
+        return _totals(owners, values, len(texts))
+
+    stays, removed_lines = np.ones(len(lines), bool), {}
+    for rule, fails in rules.line_failures(lines, chars, symbols).items():
+        removed = stays & has_word & fails
+        removed_lines[rule] = per_text(removed)
+        stays &= ~removed
+    remaining = pa.ListArray.from_arrays(pa.array(offsets_of(per_text(stays)), pa.int32()), lines.filter(stays))
+    removed_chars = per_text(chars * ~stays)
+
+    is_repeat = has_word.copy()
+    is_repeat[np.unique(owners * len(lines) + _codes(lines), return_index=True)[1]] = False
+    n_words, word_chars, n_repeat_words = _word_measures(texts, rules.repeat_window)
+    base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
+    return _struct(
+        n_words=n_words,
+        word_chars=word_chars,
+        n_symbols=per_text(symbols),
+        n_dup_lines=per_text(is_repeat),
+        n_repeat_words=n_repeat_words,
+        base_failed=base_failed,
+        removed_lines=_struct(**removed_lines),
+        removed_chars=removed_chars,
+        clean_text=pc.binary_join(remaining, pa.scalar("\n", lines.type)),
+        kept=~base_failed & (100 * removed_chars <= rules.max_removed_percent * _length(texts)),
+    )
+
+
+def _word_measures(texts: pa.Array, window: int) -> list[np.ndarray]:
+    """For each text its words, the code points in them, and the words in repeated windows."""
+    words, owners = _parts(pc.ascii_split_whitespace(texts))
+    # White space at either end of a text leaves an empty part.
+    is_word = (chars := _length(words)) > 0
+    codes, owners = _codes(words)[is_word], owners[is_word]
+    starts = _repeated_windows(codes, owners, window)
+    return [
+        np.bincount(owners, minlength=len(texts)),
+        _totals(owners, chars[is_word], len(texts)),
+        _totals(owners[starts], np.minimum(np.diff(starts, append=len(codes)), window), len(texts)),
+    ]
+
+
+def _repeated_windows(codes: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
+    """Where the windows start that occur more than once in their text. Words are compared only where hashes agree."""
+    if len(codes) < window:
+        return np.empty(0, np.intp)
+    windows = sliding_window_view(codes.astype(np.uint32), window)
+    hashes = owners[: len(windows)].astype(np.uint64)
+    for column in windows.T:
+        hashes *= _HASH_BASE
+        hashes += column
     ordered = np.sort(hashes)
-    if not len(recurring := ordered[1:][ordered[1:] == ordered[:-1]]):
-        return 0
-    suspects = np.flatnonzero(np.isin(hashes, recurring, kind="sort")).tolist()
-    occurrences = Counter(b" ".join(words[at : at + window]) for at in suspects)
-    starts = [at for at in suspects if occurrences[b" ".join(words[at : at + window])] > 1]
-    return int(np.minimum(np.diff([*starts, len(words)]), window).sum())
+    recurs = pc.is_in(hashes, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])).to_numpy(zero_copy_only=False)
+    suspects = np.flatnonzero(recurs & (owners[: len(windows)] == owners[window - 1 :]))
+    spelt_out = np.column_stack([owners[suspects].astype(np.uint32), windows[suspects]]).ravel()
+    kinds = _codes(binary_array(spelt_out, np.arange(len(suspects) + 1) * (window + 1)))
+    return suspects[np.bincount(kinds)[kinds] > 1]
 
 
-def _verdict(text: Column, rules: QualityRules) -> Column:
-    def judge(line):
-        fault = F.coalesce(*(F.when(fails, name) for name, fails in rules.line_failures(line).items()))
-        has_word = line.rlike(WORD_CHARACTER)
-        return F.struct(line.alias("line"), F.when(has_word, F.coalesce(fault, F.lit("none"))).alias("fault"))
-
-    def summarize(found):
-        words, lines = found["words"], found["lines"]
-        worded = F.filter(lines, lambda judged: judged["fault"].isNotNull())["line"]
-        failed = F.filter(lines, lambda judged: judged["fault"] != "none")
-        passed = F.filter(lines, lambda judged: F.coalesce(judged["fault"] == "none", F.lit(True)))
-        removed_chars = F.length(F.array_join(failed["line"], "")).cast("long")
-        base_failed = (words["n_words"] < rules.min_words) | (
-            100 * words["n_repeat_words"] > rules.max_repeat_percent * words["n_words"]
-        )
-        lost_too_much = 100 * removed_chars > rules.max_removed_percent * F.length(text).cast("long")
-
-        def n_failing(rule):
-            return F.size(F.filter(lines, lambda judged: judged["fault"] == rule)).cast("long").alias(rule)
-
-        return F.struct(
-            words["n_words"].alias("n_words"),
-            words["word_chars"].alias("word_chars"),
-            _count(text, SYMBOL).alias("n_symbols"),
-            (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("n_dup_lines"),
-            words["n_repeat_words"].alias("n_repeat_words"),
-            base_failed.alias("base_failed"),
-            F.struct(*map(n_failing, rules.line_failures(text))).alias("removed_lines"),
-            removed_chars.alias("removed_chars"),
-            F.array_join(passed["line"], "\n").alias("clean_text"),
-            (~base_failed & ~lost_too_much).alias("kept"),
-        )
-
-    lines = F.transform(F.split(text, "\n"), judge)
-    return once(F.struct(_word_counts(text, rules.repeat_window).alias("words"), lines.alias("lines")), summarize)
-
-
-def _word_counts(text: Column, window: int) -> Column:
-    def of_texts(texts):
-        split = (content.split() for content in texts.cast(pa.binary()).to_pylist())
-        counts = [(len(words), len(b"".join(words).decode()), repeated_words(words, window)) for words in split]
-        return pa.array(counts, _WORD_COUNTS)
-
-    return batchwise(of_texts, text, "n_words bigint, word_chars bigint, n_repeat_words bigint")
-
-
-def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern)).cast("long")
+def _parts(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts end to end, and the number of the text that owns each."""
+    return lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+
+
+def _totals(owners: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray:
+    return np.bincount(owners, values, n_texts).astype(np.int64)
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    """Numbers that are equal exactly where the values are."""
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def _struct(**fields) -> pa.Array:
+    return pa.record_batch(fields).to_struct_array()
+
+
+def _length(texts: pa.Array) -> np.ndarray:
+    return pc.utf8_length(texts).to_numpy().astype(np.int64)
+
+
+def _count(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.count_substring_regex(texts, pattern).to_numpy().astype(np.int64)
+
+
+def _has(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
     """A pattern for any of the phrases in any case, which matches nothing if there are none."""
-    return f"(?iu:{'|'.join(map(re.escape, phrases)) or '(?!)'})"
+    return f"(?i:{'|'.join(map(re.escape, phrases))})" if phrases else r"[^\s\S]"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 
 from cohortmill.llm.line_quality import QualityRules, assess, keep_clean
@@ -44,6 +46,17 @@ def test_measures_match_sql_on_odd_rows(spark):
     assert assessed.where("base_failed AND kept OR kept IS NULL").collect() == []
 
 
+def test_repeats_never_reach_into_a_neighbouring_document(spark):
+    draw = random.Random(5)
+    # Made-up texts of two different words, so that windows and lines recur within texts and between them.
+    texts = ["".join(draw.choices(["a ", "b ", "a\n", "\x0b"], k=draw.randrange(40))) for _ in range(300)]
+    docs = documents(spark, texts).coalesce(1)
+    connection = duckdb.connect()
+    connection.register("documents", docs.toArrow())
+    expected = connection.sql(TEXT_MEASURES_SQL)
+    assert_matches(assess(docs).select(*expected.columns), expected)
+
+
 def test_each_rule_removes_its_lines_and_no_others(spark):
     rows = sorted(assess(documents(spark, [f"{line}\n{BODY}" for line in LINES])).collect())
     for row, (line, rule) in zip(rows, LINES.items()):
