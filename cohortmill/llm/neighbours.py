@@ -134,9 +134,9 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable row and store the index in the shared folder.
 
-    At most `sample_size` vectors reach the driver. They place `n_lists` centroids, by default the square root of the
-    number of rows as far as the sample supports, and show how many lists must be probed to find a share `recall` of
-    the true neighbours. Candidates are tested after every `block_width` dimensions.
+    At most `sample_size` vectors are collected. Three quarters place `n_lists` centroids, by default the square root of
+    the number of rows as far as the sample supports. The others show how many lists must be probed to find a share
+    `recall` of the true neighbours. Candidates are tested after every `block_width` dimensions.
 
     A row takes no part if its integer id is null, or its vector is null, empty or zero, holds a null or non-finite
     number, or has another length than most. Repeated rows are separate candidates. An empty index finds nothing.

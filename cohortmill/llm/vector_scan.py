@@ -15,8 +15,10 @@ import numpy as np
 from cohortmill.llm.batches import places_in, run_starts
 
 _KMEANS_ROUNDS = 10
-_CALIBRATION_QUERIES = 512
-_CALIBRATION_NEIGHBOURS = 10
+# The 3 nearest in a quarter of the sample lie about as far away as the 12 nearest in all of it.
+_HELD_OUT_SHARE = 0.25
+_CALIBRATION_NEIGHBOURS = 3
+_CALIBRATION_QUERIES = 2048
 # Numbers that an intermediate matrix may hold.
 _CELLS_AT_ONCE = 2**21
 # Rotated coordinates are single precision. Clipping keeps their squares finite and only ever shortens a distance, and
@@ -44,11 +46,15 @@ class Quantizer(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int, recall: float, block_width: int, seed: int) -> Quantizer:
-        """Run k-means on the distinct vectors of a sample, and probe enough lists to reach `recall` within it."""
+        """Run k-means on most distinct vectors of a sample, and probe enough lists to reach `recall` among the rest.
+
+        A vector that k-means saw has drawn a centroid towards itself, so as a query or as a neighbour it needs fewer
+        probes than the other rows of a large table. Both sides of the calibration are therefore held out.
+        """
         random = np.random.default_rng(seed)
         sample = random.permutation(np.unique(sample, axis=0))
         origin = np.median(sample, axis=0)
-        sample = sample - origin
+        held_out, sample = np.split(sample - origin, [int(len(sample) * _HELD_OUT_SHARE)])
         centroids = sample[:n_lists].copy()
         for _ in range(_KMEANS_ROUNDS):
             lists = _nearest(sample, centroids)
@@ -56,13 +62,7 @@ class Quantizer(NamedTuple):
             np.add.at(sums, lists, sample)
             centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
 
-        lists, needed = _nearest(sample, centroids), [np.ones(1, int)]
-        for queries in _row_chunks(sample[:_CALIBRATION_QUERIES], len(sample)):
-            distances, count = squared_distances(queries, sample), min(_CALIBRATION_NEIGHBOURS, len(sample) - 1)
-            neighbours = np.argpartition(distances, [0, count], axis=1)[:, 1 : count + 1]
-            turn_of_list = squared_distances(queries, centroids).argsort(1).argsort(1) + 1
-            needed.append(np.take_along_axis(turn_of_list, lists[neighbours], 1).ravel())
-        probes = int(np.quantile(np.concatenate(needed), recall, method="higher"))
+        probes = _probes_needed(held_out, centroids, recall)
         rotation, _ = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2))
         return cls(centroids, probes, origin, rotation, block_width)
 
@@ -125,6 +125,19 @@ def survivors(
     return query, candidate
 
 
+def _probes_needed(vectors: np.ndarray, centroids: np.ndarray, recall: float) -> int:
+    """How many lists hold a share `recall` of the neighbours among `vectors`; all, if there is no pair to tell by."""
+    count = min(_CALIBRATION_NEIGHBOURS, len(vectors) - 1)
+    if count < 1:
+        return len(centroids)
+    lists, needed = _nearest(vectors, centroids), []
+    for queries in _row_chunks(vectors[:_CALIBRATION_QUERIES], max(len(vectors), len(centroids))):
+        neighbours = np.argpartition(squared_distances(queries, vectors), [0, count], axis=1)[:, 1 : count + 1]
+        turn_of_list = squared_distances(queries, centroids).argsort(1).argsort(1) + 1
+        needed.append(np.take_along_axis(turn_of_list, lists[neighbours], 1).ravel())
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 def _exact_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     """In double precision and summed from left to right, so equal vectors tie exactly wherever they are compared."""
     return np.sqrt(np.cumsum((vectors.astype(float) - others) ** 2, axis=-1)[..., -1])

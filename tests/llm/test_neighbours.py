@@ -65,6 +65,19 @@ def test_an_index_fitted_on_a_sample_holds_every_row_and_reaches_its_recall(spar
         assert score == pytest.approx(np.linalg.norm(vectors[query].astype(float) - vectors[other]), rel=1e-14)
 
 
+@pytest.mark.parametrize("n_lists", [64, 512])
+def test_the_probed_lists_hold_the_neighbours_of_wide_vectors_outside_the_sample(n_lists):
+    vectors = np.random.default_rng(0).standard_normal((40_000, 256))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries, rows = vectors[:300], vectors[300:]
+    quantizer = Quantizer.fit(rows[:8192], n_lists, 0.98, 16, seed=0)
+    nearest = np.argpartition(vector_scan.squared_distances(queries, rows), 10, axis=1)[:, :10]
+    turn_of_list = quantizer.lists_by_distance(queries).argsort(1)
+    turns = np.take_along_axis(turn_of_list, quantizer.nearest_list(rows)[nearest], 1)
+    assert quantizer.probes < len(quantizer.centroids) == n_lists
+    assert (turns < quantizer.probes).mean() >= 0.97
+
+
 def test_a_repeated_vector_is_split_over_blocks_and_ties_go_to_the_smaller_id(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
     monkeypatch.setattr(neighbours, "LANE_QUERIES", 20)
