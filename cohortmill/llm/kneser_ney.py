@@ -12,7 +12,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,8 @@ SUFFIXES = np.array([(1 << SYMBOL_BITS * order) - 1 for order in range(1, ORDER
 DEFAULT_DISCOUNT = 0.75
 # Scoring takes some tens of bytes of memory for each n-gram, so a long text is worked off in parts.
 NGRAMS_AT_ONCE = 2_200_000
+# About this many n-grams are ranked together where only a part of their class fits in a model.
+LANE_NGRAMS = 100_000
 
 
 class SortedTable(NamedTuple):
@@ -101,9 +103,10 @@ def ngrams(texts: pa.Array, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, n
 def estimate(counts: DataFrame, key: Sequence[str], max_ngrams: int) -> dict[tuple, CharacterModel]:
     """One model for each value of `key`, from the number `n` of occurrences of each `gram` of the highest order.
 
-    All counts, continuation counts, totals and discounts are exact. Only then are the models bounded: together they
-    hold at most `max_ngrams`, an equal number for each model and order, the most frequent first. The share of an
-    n-gram that is left out goes to the order below, so every distribution still adds up to one.
+    All counts, continuation counts, totals and discounts are exact. Only then are the models bounded: those that differ
+    in just the last column of `key` form a set, and each set holds up to `max_ngrams`. A set that fits loses nothing.
+    Otherwise its small tables stay whole and the large ones fill equal parts of the rest, the most frequent first. The
+    share of an n-gram that is left out goes to the order below, so every distribution still adds up to one.
     """
     table = [*key, "order"]
     adjusted = store(_adjusted_counts(store(counts, "ngrams"), key), "kneser-ney")
@@ -113,9 +116,17 @@ def estimate(counts: DataFrame, key: Sequence[str], max_ngrams: int) -> dict[tup
     for *name, _, least, size in classes.collect():
         sizes[tuple(name)][least] = size
 
-    cutoffs = [(*name, at, _cutoff(sizes[name], max_ngrams // len(sizes))) for at, name in enumerate(sorted(sizes))]
-    schema = adjusted.select(*table).schema.add("table", "integer").add("cutoff", "long")
-    kept = adjusted.join(F.broadcast(small_table(counts.sparkSession, cutoffs, schema)), table).where("n >= cutoff")
+    rooms = {}
+    for _, names in groupby(sorted(sizes), lambda name: name[:-2]):
+        needs = {name: sum(sizes[name].values()) for name in names}
+        rooms |= dict.fromkeys(needs, _room(sorted(needs.values()), max_ngrams))
+    limits = [(*name, at, *_limits(sizes[name], rooms[name])) for at, name in enumerate(sorted(sizes))]
+    schema = adjusted.select(*table).schema.add("table", "integer")
+    schema = schema.add("cutoff", "long").add("edge", "long").add("lanes", "long").add("spare", "long")
+    limited = adjusted.join(F.broadcast(small_table(counts.sparkSession, limits, schema)), table)
+    kept = limited.where("n >= cutoff")
+    if any(spare for *_, spare in limits):
+        kept = kept.unionByName(_best_of_edge(limited))
     number, grams, n, totals = (values.to_numpy() for values in kept.select("table", "gram", "n", "total").toArrow())
 
     models = defaultdict(lambda: CharacterModel([], []))
@@ -146,11 +157,36 @@ def _adjusted_counts(counts: DataFrame, key: Sequence[str]) -> DataFrame:
     return all_orders.withColumn("total", F.sum("n").over(same_context))
 
 
-def _cutoff(sizes: dict[int, int], room: int) -> int | None:
-    """The least count from which all classes of n-grams fit in `room`; None if not even the most frequent does."""
-    leasts = sorted(sizes, reverse=True)
-    fitting = np.searchsorted(np.cumsum([sizes[least] for least in leasts]), room, "right")
-    return leasts[fitting - 1] if fitting else None
+def _room(needs: Sequence[int], budget: int) -> int:
+    """The most n-grams that any one table may keep if tables with these ascending `needs` share `budget`."""
+    for at, need in enumerate(needs):
+        if need > (room := budget // (len(needs) - at)):
+            return room
+        budget -= need
+    return needs[-1]
+
+
+def _limits(sizes: dict[int, int], room: int) -> tuple[int | None, int | None, int | None, int]:
+    """How classes of n-grams, with their `sizes` by least count, fill `room`.
+
+    Gives the least count from which all classes fit (None if none does), the least count of the class at the edge that
+    does not fit and the lanes to rank it in (None if all fit), and the room to spare for that class.
+    """
+    cutoff = None
+    for least in sorted(sizes, reverse=True):
+        if sizes[least] > room:
+            return cutoff, least, -(-sizes[least] // LANE_NGRAMS), room
+        cutoff, room = least, room - sizes[least]
+    return cutoff, None, None, 0
+
+
+def _best_of_edge(limited: DataFrame) -> DataFrame:
+    """The n-grams that fill each table's `spare` room: an equal number from each lane, the most frequent first."""
+    edge = limited.where("n >= edge AND (cutoff IS NULL OR n < cutoff)")
+    edge = edge.withColumn("lane", F.pmod(F.xxhash64("gram"), "lanes"))
+    same_lane = Window.partitionBy("table", "lane").orderBy(F.desc("n"), F.xxhash64("gram"), "gram")
+    ranked = edge.withColumn("rank", F.row_number().over(same_lane))
+    return ranked.where("rank <= (spare + lane) DIV lanes").drop("lane", "rank")
 
 
 def _context(grams: np.ndarray) -> np.ndarray:

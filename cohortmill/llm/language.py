@@ -79,9 +79,10 @@ def train(
 ) -> LanguageIdentifier:
     """Learn every language from all rows that have a label and a letter; repeated rows count each time.
 
-    The models, of at most `max_ngrams` in all, are the only thing that reaches the driver. Rejection is calibrated on
-    a `calibration_share` of the texts, drawn by content so that copies stay together, with models that never saw them.
-    The tolerance is set to reject `rejection_rate` of those, but to no less than `min_tolerance` bits per symbol.
+    The models hold up to `max_ngrams` in all, and only models are collected. Rejection is calibrated on a
+    `calibration_share` of the texts, drawn by content so that copies stay together, with models that never saw them.
+    These have a `max_ngrams` of their own, so that they score like the final ones, and are then discarded.
+    The tolerance is set to reject `rejection_rate` of those texts, but to no less than `min_tolerance` bits per symbol.
     A language without such a text is never rejected.
     """
     spark, symbols = docs.sparkSession, symbol_table()

@@ -26,6 +26,14 @@ def grams_of(text):
     return [symbols[at : at + 4] for at in range(len(symbols) - 3)]
 
 
+def held(model):
+    return sum(len(table.hashes) for table in model.shares)
+
+
+def distinct_ngrams(text):
+    return len({gram[at:] for gram in grams_of(text) for at in range(4)})
+
+
 def textbook_entropy(training, text):
     counts = {4: Counter(gram for one in training for gram in grams_of(one))}
     for order in (3, 2, 1):
@@ -63,12 +71,27 @@ def test_cross_entropy_is_that_of_the_textbook_recursion(spark):
 def test_a_bounded_model_is_still_a_distribution_and_ties_go_by_name(spark):
     trained = language.train(labelled(spark, [(prose(1, 900), "b"), (prose(1, 900), "a")]), max_ngrams=800)
     model = trained.models["a"]
-    assert 0 < len(model.shares[-1].hashes) <= 50
+    assert 0 < len(model.shares[-1].hashes) < len(set(grams_of(prose(1, 900))))
+    assert 400 - kneser_ney.ORDER < held(model) == held(trained.models["b"]) <= 400
     for gram in next(kneser_ney.ngrams(pa.array(["lami zz"]), trained.symbols))[0]:
         assert model.probabilities(gram & ~0xFFFF | np.arange(2**16)).sum() == pytest.approx(1)
     assert language.predict(documents(spark, ["lami"]), trained).select("lang_pred", "score").first() == ("a", 0.5)
 
 
+def test_models_of_unequal_size_that_just_fit_the_bound_lose_nothing(spark):
+    texts = {"large": prose(1, 900), "small": prose(2, 10, "north")}
+    needs = {name: distinct_ngrams(text) for name, text in texts.items()}
+    trained = language.train(labelled(spark, zip(texts.values(), texts)), max_ngrams=sum(needs.values()))
+    assert {name: held(model) for name, model in trained.models.items()} == needs
+
+
+def test_equally_rare_ngrams_fill_the_room_that_is_left(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "LANE_NGRAMS", 300)
+    # A made-up text in which no letter occurs twice.
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 2000)))
+    assert held(language.train(labelled(spark, [(text, "any")]), max_ngrams=1000).models["any"]) == 1000
+
+
 def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, identifier):
     names = [name for name in (*KNOWN, "west") for _ in range(30)]
     docs = documents(spark, [prose(1000 + at, 8 + at % 30 * 9, name) for at, name in enumerate(names)])
