@@ -58,3 +58,46 @@ def test_preflight_measures_a_compressed_table_by_its_text(spark, tmp_path):
     lake.write_csv_extract(few, str(tmp_path))
     failed = preflight_extract(spark, str(tmp_path))
     assert "patients" not in failed and failed["diagnoses"] == "minimum_rows"
+
+
+@pytest.fixture
+def run_as_large(configure):
+    """Give the rows of a query and the row count of each of its shuffles, when no table counts as small."""
+
+    def shuffles(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for at in range(node.children().size()):
+            yield from shuffles(node.children().apply(at))
+
+    def run(query):
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+        configure("spark.sql.adaptive.enabled", "false")
+        rows = query()
+        return rows.collect(), sorted(shuffles(rows._jdf.queryExecution().executedPlan()))
+
+    return run
+
+
+@pytest.mark.parametrize("table", ["patients", "encounters", "diagnoses"])
+def test_curation_shuffles_only_possible_orphans_and_repeats(raw, run_as_large, table):
+    some = Extract({"patients": raw["patients"].where("row_seq < 300"), "encounters": raw["encounters"]})
+
+    def curated():
+        return curate.curate(some.with_tables(**{table: raw[table]}), STUDY.standards)[table]
+
+    expected = curated().collect()
+    found, shuffled = run_as_large(curated)
+    assert_same_rows(found, expected)
+    assert 0.9 * N_ROWS < len(found) < N_ROWS and max(shuffled) < N_ROWS / 5
+
+
+@pytest.mark.parametrize("max_words", [1, key_filters.MAX_WORDS])
+def test_a_filter_misses_no_repeat_across_chunks_even_when_full(spark, monkeypatch, configure, max_words):
+    monkeypatch.setattr(key_filters, "MAX_WORDS", max_words)
+    monkeypatch.setattr(key_filters, "CODES_PER_CHUNK", 700)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
+    rows = spark.range(0, 5200, 1, 2).selectExpr("id", "if(id between 300 and 309, NULL, id % 5000) AS key")
+    parts = key_filters.split(rows, key_filters.repeated_keys(rows, ["key"]))
+    alone, rest = ({row.id for row in part.collect()} for part in parts)
+    assert rest >= {*range(200), *range(300, 310), *range(5000, 5200)} and alone == set(range(5200)) - rest
