@@ -14,10 +14,29 @@ from pyspark.sql import functions as F
 from cohortmill.extract import EVENT_TABLES, TABLES, Extract
 from cohortmill.functions.text import quoted
 from cohortmill.operators.relational import union_all
+from cohortmill.runtime import for_each
 
 MAX_SHIFT_DAYS = 365
 # Identifiers that lead back to a source system and that no analysis needs.
 DROPPED_COLUMNS = ("encounter_id", "lot_number")
+# A task can sort this many rows with their pseudonyms in memory.
+ROWS_PER_TASK = 1_000_000
+
+
+def gather_patients(curated: Extract, secret: str) -> Extract:
+    """Bring together the rows of each site and, within it, of each patient, while they still have their short ids.
+
+    A pseudonym is 64 random digits, which compress only where they repeat, in files and in shuffles alike. Patients
+    are placed by a keyed hash, so files do not follow the source ids. A crowded one is cut by date and record.
+    """
+    place = F.xxhash64(F.sha2(F.lit(f"{secret}|place"), 256), "patient_id")
+
+    def gathered(name: str) -> DataFrame:
+        rows, spec = curated[name], TABLES[name]
+        n_tasks = max(rows.count() // ROWS_PER_TASK + 1, curated.spark.sparkContext.defaultParallelism)
+        return rows.repartitionByRange(n_tasks, "site_id", place, spec.date_column, F.hash(*spec.key))
+
+    return curated.with_tables(**for_each(curated.spark, curated.tables, gathered))
 
 
 def pseudonymize(curated: Extract, secret: str) -> Extract:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortmill.extract import COHORT_TABLES
+from cohortmill.extract import COHORT_TABLES, Extract
 from cohortmill.operators.audit import HEADLINE_ESTIMATES
 from cohortmill.operators.cohort import with_strata
 from cohortmill.operators.pseudonyms import patient_activity
@@ -71,10 +72,14 @@ def pseudonymized_layer(spark: SparkSession, data_dir: str, secret: str = "demo"
     source = new_run(spark)
     stages.store_curated(source, read_extract(spark, data_dir))
     copy = jobs.publish_pseudonymized(spark, source.lake.root, STUDY, secret).lake
-    people = patient_activity(copy.read_curated())
+    # Pseudonyms are shuffled as bytes, which take half the room of their digits.
+    as_bytes = {"patient_id": F.unhex("patient_id")}
+    tables = {name: rows.withColumns(as_bytes) for name, rows in copy.read_curated().tables.items()}
+    people = patient_activity(Extract(tables))
     people = people.select("patient_id", "site_id", "birth_date", "n_events", "last_event_date")
     members = copy.read_cohort(STUDY).select("patient_id", "index_date", "treatment", "age_at_index", "logmar_change")
-    return people.join(members, "patient_id", "left").withColumnRenamed("patient_id", "pseudonym")
+    joined = people.join(members.withColumns(as_bytes), "patient_id", "left")
+    return joined.withColumn("patient_id", F.lower(F.hex("patient_id"))).withColumnRenamed("patient_id", "pseudonym")
 
 
 def extended_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

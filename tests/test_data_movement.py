@@ -101,3 +101,13 @@ def test_a_filter_misses_no_repeat_across_chunks_even_when_full(spark, monkeypat
     parts = key_filters.split(rows, key_filters.repeated_keys(rows, ["key"]))
     alone, rest = ({row.id for row in part.collect()} for part in parts)
     assert rest >= {*range(200), *range(300, 310), *range(5000, 5200)} and alone == set(range(5200)) - rest
+
+
+def test_the_analysts_copy_stores_the_rows_of_a_pseudonym_together(spark, raw, tmp_path):
+    source = lake.Lake(spark, str(tmp_path))
+    source.write_curated(curate.curate(raw, STUDY.standards))
+    copy = jobs.publish_pseudonymized(spark, source.root, STUDY, "made-up secret").lake
+    parts = Path(copy.curated.latest()).glob("encounters/*/*.parquet")
+    pseudonyms = [pq.ParquetFile(part).read()["patient_id"].to_pylist() for part in parts]
+    assert all(in_file == sorted(in_file) for in_file in pseudonyms)
+    assert sum(map(len, pseudonyms)) == source.read_curated()["encounters"].count()
