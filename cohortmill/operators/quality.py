@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cohortmill.extract import ROW_SEQ, Extract
 from cohortmill.functions.text import PADDING
 from cohortmill.operators import schema
-from cohortmill.operators.relational import first_rows, lookup, union_all
+from cohortmill.operators.key_filters import repeated_keys, split
+from cohortmill.operators.relational import first_rows, is_small, lookup, union_all
 from cohortmill.operators.rules import STRUCTURAL, Rule, rules_of
 from cohortmill.operators.schema import FAIL, PASS, WARN
 from cohortmill.operators.standardize import fill_empty_cells, standardize, with_logmar, with_parsed_date
@@ -258,12 +259,17 @@ def _row_marks(
 def _repeat_marks(raw: Extract, number: int, rule: Rule, by: Sequence[str]) -> DataFrame:
     """Counts of first rows, and the earliest repeats of each key as candidate examples.
 
-    Later repeats are needed for neither, so a key with a billion copies sends only a handful of rows per task.
+    Later repeats are needed for neither, so a key with a billion copies sends only a handful of rows per task. The
+    rows of a large table whose key is certainly unique are only counted, where they are.
     """
+    rows, key, unique = fill_empty_cells(raw[rule.table]), [*raw.scope, *rule.unique_on], []
+    if not is_small(raw[rule.table]):
+        alone, rows = split(rows, repeated_keys(rows, key))
+        unique.append(alone.withColumn("_rank", F.lit(1)))
     is_repeat = F.col("_rank") > 1
     example = (F.col(rule.example) if rule.example else F.lit(None)).cast("string")
     return (
-        first_rows(fill_empty_cells(raw[rule.table]), [*raw.scope, *rule.unique_on], ROW_SEQ, 1 + N_EXAMPLES, "_rank")
+        union_all([first_rows(rows, key, ROW_SEQ, 1 + N_EXAMPLES, "_rank"), *unique])
         .groupBy(
             *raw.scope,
             *by,

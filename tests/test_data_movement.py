@@ -111,3 +111,13 @@ def test_the_analysts_copy_stores_the_rows_of_a_pseudonym_together(spark, raw, t
     pseudonyms = [pq.ParquetFile(part).read()["patient_id"].to_pylist() for part in parts]
     assert all(in_file == sorted(in_file) for in_file in pseudonyms)
     assert sum(map(len, pseudonyms)) == source.read_curated()["encounters"].count()
+
+
+def test_counting_repeats_shuffles_only_possible_repeats(raw, run_as_large):
+    rules = [rule for rule in rules_of(STUDY) if rule.unique_on and rule.table == "encounters"]
+    expected = quality.breakdown(raw, STUDY, rules, ["site_id"]).collect()
+    with_examples = quality.findings(raw, STUDY, rules).collect()
+    found, shuffled = run_as_large(lambda: quality.breakdown(raw, STUDY, rules, ["site_id"]))
+    assert_same_rows(found, expected)
+    assert all(row.n_flagged for row in found) and max(shuffled) < N_ROWS / 5
+    assert quality.findings(raw, STUDY, rules).collect() == with_examples
