@@ -121,3 +121,12 @@ def test_counting_repeats_shuffles_only_possible_repeats(raw, run_as_large):
     assert_same_rows(found, expected)
     assert all(row.n_flagged for row in found) and max(shuffled) < N_ROWS / 5
     assert quality.findings(raw, STUDY, rules).collect() == with_examples
+
+
+def test_counting_orphans_shuffles_only_possible_orphans(raw, run_as_large):
+    some = raw.with_tables(patients=raw["patients"].where("row_seq < 300"))
+    rules = [rule for rule in rules_of(STUDY) if rule.name == "orphan_encounters" and rule.table == "encounters"]
+    expected = quality.breakdown(some, STUDY, rules, ["site_id"]).collect()
+    found, shuffled = run_as_large(lambda: quality.breakdown(curate.with_unknown_ids(some), STUDY, rules, ["site_id"]))
+    assert_same_rows(found, expected)
+    assert all(row.n_flagged for row in found) and max(shuffled) < N_ROWS / 5
