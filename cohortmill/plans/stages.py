@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from cohortmill.extract import Extract
 from cohortmill.models.analysis import CohortAnalysis
 from cohortmill.operators import cohort, curate, describe, quality, schema, survival, weighting
-from cohortmill.operators.relational import union_all
+from cohortmill.operators.relational import is_small, union_all
 from cohortmill.operators.rules import rules_of
 from cohortmill.operators.schema import FAIL, PASS
 from cohortmill.plans.reports import TOTAL_EFFECT, headline_estimates
 from cohortmill.plans.run import Run
 from cohortmill.runtime import concurrently, for_each, materialize, small_table, storing
 from cohortmill.sources import files
+from cohortmill.sources.parquet import has_few_sites
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +91,7 @@ def transform(run: Run, raw: Extract) -> DataFrame:
             judged[name] = curate.judged_rows(raw, name, run.study.standards, ids, keep)
             return curate.first_records(judged[name], name)
 
-        folder = run.lake.build_curated(raw.tables, curated)
+        folder = run.lake.build_curated(raw.tables, curated, _unshuffled_tables(raw))
         rows_in, written, n_orphans, n_nulled = concurrently(
             run.spark,
             lambda: _row_counts(raw),
@@ -118,7 +119,7 @@ def transform(run: Run, raw: Extract) -> DataFrame:
 
 def store_curated(run: Run, raw: Extract) -> str:
     """Curate the tables of `raw` into a new version of the curated layer, and return its folder."""
-    return run.lake.write_curated(curate.curate(raw, run.study.standards))
+    return run.lake.write_curated(curate.curate(raw, run.study.standards), _unshuffled_tables(raw))
 
 
 def quarantine(run: Run, orphans: DataFrame) -> int:
@@ -179,6 +180,12 @@ def analyze(run: Run, published: DataFrame) -> DataFrame:
     return small_table(run.spark, rows, _ESTIMATES_SCHEMA)
 
 
+def _unshuffled_tables(raw: Extract) -> list[str]:
+    """The large tables of few sites, whose tasks write files of a good size without first gathering each site."""
+    suited = for_each(raw.spark, raw.tables, lambda name: not is_small(raw[name]) and has_few_sites(raw[name]))
+    return [name for name in suited if suited[name]]
+
+
 def _row_counts(extract: Extract) -> dict[str, int]:
     return dict.fromkeys(extract.tables, 0) | dict(_stacked(extract).groupBy("table_name").count().collect())
 

@@ -23,6 +23,9 @@ _NO_SITE = "__HIVE_DEFAULT_PARTITION__"
 # such rows carry their site in the files, in this column.
 _UNFILEABLE_SITE = "_site_text"
 
+# A task writes to fewer site folders than this at once, since each open file holds buffers.
+MAX_OPEN_FILES = 32
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`."""
@@ -34,6 +37,11 @@ def read_extract(spark: SparkSession, folder: str, tables: Iterable[str] = TABLE
     return Extract(for_each(spark, tables, partial(read_table, spark, folder)))
 
 
+def has_few_sites(rows: DataFrame) -> bool:
+    """Whether a task can keep a file open for every site."""
+    return rows.select(SITE).distinct().count() < MAX_OPEN_FILES
+
+
 def write_by_site(
     rows: DataFrame, path: str, append: bool = False, rebalance: bool = True, order: Sequence[str] = ()
 ) -> None:

@@ -130,3 +130,13 @@ def test_counting_orphans_shuffles_only_possible_orphans(raw, run_as_large):
     found, shuffled = run_as_large(lambda: quality.breakdown(curate.with_unknown_ids(some), STUDY, rules, ["site_id"]))
     assert_same_rows(found, expected)
     assert all(row.n_flagged for row in found) and max(shuffled) < N_ROWS / 5
+
+
+def test_only_a_large_table_of_many_sites_is_shuffled_to_be_written(spark, raw, configure):
+    raw = raw.with_tables(diagnoses=raw["diagnoses"].withColumn("site_id", F.expr("string(row_seq % 40)")))
+    expected, found = stages.transform(new_run(spark), raw).collect(), []
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = executed_plans(spark, lambda: found.extend(stages.transform(new_run(spark), raw).collect()))
+    rebalancing = "".join(plan for plan in plans.split("== Physical Plan ==") if "REBALANCE" in plan)
+    assert set(re.findall(r"/curated/[^/]+/(\w+)", rebalancing)) == {"diagnoses"}
+    assert found == expected
