@@ -22,7 +22,7 @@ from cohortmill.operators.cohort import COHORT_TYPES, STRATA_TYPES
 from cohortmill.runtime import concurrently, for_each, small_table
 from cohortmill.sources import files
 from cohortmill.sources.csv_tables import CSV_FILES, read_raw_csv, read_typed_csv, write_csv
-from cohortmill.sources.parquet import read_by_site, write_by_site
+from cohortmill.sources.parquet import read_by_site, several_open_files, write_by_site
 from cohortmill.sources.versions import VersionedFolder
 from cohortmill.study import Study
 
@@ -112,7 +112,7 @@ class Lake:
         order: Sequence[str] = (),
     ) -> str:
         """Like `write_curated`, for tables that take jobs of their own to build. None waits for another."""
-        with self.curated.new_version() as folder:
+        with self.curated.new_version() as folder, several_open_files(self.spark):
 
             def write(name: str) -> dict:
                 write_by_site(rows := build(name), f"{folder}/{name}", rebalance=name not in unshuffled, order=order)

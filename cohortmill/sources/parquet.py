@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote
 
@@ -25,6 +26,7 @@ _UNFILEABLE_SITE = "_site_text"
 
 # A task writes to fewer site folders than this at once, since each open file holds buffers.
 MAX_OPEN_FILES = 32
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +44,19 @@ def has_few_sites(rows: DataFrame) -> bool:
     return rows.select(SITE).distinct().count() < MAX_OPEN_FILES
 
 
+@contextmanager
+def several_open_files(spark: SparkSession) -> Iterator[None]:
+    """In this block a task writes to a few sites at once instead of sorting, unless the session has its own limit."""
+    if spark.conf.get(_OPEN_FILES, None):
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)
+
+
 def write_by_site(
     rows: DataFrame, path: str, append: bool = False, rebalance: bool = True, order: Sequence[str] = ()
 ) -> None:

@@ -140,3 +140,10 @@ def test_only_a_large_table_of_many_sites_is_shuffled_to_be_written(spark, raw,
     rebalancing = "".join(plan for plan in plans.split("== Physical Plan ==") if "REBALANCE" in plan)
     assert set(re.findall(r"/curated/[^/]+/(\w+)", rebalancing)) == {"diagnoses"}
     assert found == expected
+
+
+def test_writing_a_few_sites_needs_no_sort_and_leaves_the_session_as_it_was(spark, raw, tmp_path):
+    layers, people = lake.Lake(spark, str(tmp_path)), Extract({"patients": raw["patients"]})
+    plans = executed_plans(spark, lambda: layers.write_curated(people, unshuffled=["patients"]))
+    assert "Sort" not in plans and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert_same_rows(layers.read_curated(["patients"])["patients"].collect(), raw["patients"].collect())
