@@ -264,11 +264,11 @@ def _row_marks(
 def _repeat_marks(raw: Extract, number: int, rule: Rule, by: Sequence[str]) -> DataFrame:
     """Counts of first rows, and the earliest repeats of each key as candidate examples.
 
-    Later repeats are needed for neither, so a key with a billion copies sends only a handful of rows per task. The
-    rows of a large table whose key is certainly unique are only counted, where they are.
+    Later repeats are needed for neither, so a key with a billion copies sends only a handful of rows per task. If
+    the extract comes with `unknown_ids`, a large table's certainly unique rows are only counted, where they are.
     """
     rows, key, unique = fill_empty_cells(raw[rule.table]), [*raw.scope, *rule.unique_on], []
-    if not is_small(raw[rule.table]):
+    if raw.unknown_ids and not is_small(raw[rule.table]):
         alone, rows = split(rows, repeated_keys(rows, key))
         unique.append(alone.withColumn("_rank", F.lit(1)))
     is_repeat = F.col("_rank") > 1

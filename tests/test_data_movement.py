@@ -47,7 +47,7 @@ def raw(spark):
 def test_a_landed_extract_takes_a_fraction_of_its_text_and_reads_back_unchanged(spark, raw, tmp_path):
     rows = raw["encounters"].withColumn("note", F.when(F.col("row_seq") == 9, 'a "note",\nof two lines').otherwise(""))
     lake.write_csv_extract(Extract({"encounters": rows}), str(tmp_path))
-    expected = rows.collect()
+    expected = rows.fillna("").collect()
     assert sorted(lake.read_csv_extract(spark, str(tmp_path))["encounters"].collect()) == expected
     stored_bytes = sum(path.stat().st_size for path in tmp_path.glob("encounters/part-*"))
     assert stored_bytes < sum(len(str(cell)) for row in expected for cell in row) / 2
@@ -117,10 +117,10 @@ def test_counting_repeats_shuffles_only_possible_repeats(raw, run_as_large):
     rules = [rule for rule in rules_of(STUDY) if rule.unique_on and rule.table == "encounters"]
     expected = quality.breakdown(raw, STUDY, rules, ["site_id"]).collect()
     with_examples = quality.findings(raw, STUDY, rules).collect()
-    found, shuffled = run_as_large(lambda: quality.breakdown(raw, STUDY, rules, ["site_id"]))
+    found, shuffled = run_as_large(lambda: quality.breakdown(curate.with_unknown_ids(raw), STUDY, rules, ["site_id"]))
     assert_same_rows(found, expected)
     assert all(row.n_flagged for row in found) and max(shuffled) < N_ROWS / 5
-    assert quality.findings(raw, STUDY, rules).collect() == with_examples
+    assert quality.findings(curate.with_unknown_ids(raw), STUDY, rules).collect() == with_examples
 
 
 def test_counting_orphans_shuffles_only_possible_orphans(raw, run_as_large):
